@@ -1,6 +1,6 @@
 """Strict JSON objects and the typed values inside them."""
 
-from riskloom.functions.sql import is_finite, quoted
+from riskloom.functions.sql import quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -42,12 +42,15 @@ def last_entries(members: str) -> str:
 
 
 def json_number(variant: str) -> str:
-    """A finite JSON number as a double. Quoted numbers and other kinds of value are null."""
-    value = f"try_cast({variant} AS DOUBLE)"
-    is_number = f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
-    return f"IF({is_number} AND {is_finite(value)}, {value}, NULL)"
+    """A finite JSON number as a double. Quoted numbers and other kinds of value are null.
+
+    It is read from its JSON text, which only a finite number has without quotes or brackets. Casting
+    the variant itself would be slower and would convert strings and flags too.
+    """
+    return f"try_cast(to_json({variant}) AS DOUBLE)"
 
 
 def json_integer(variant: str) -> str:
     """A JSON integer within 32 bits. ``41.0`` and ``"41"`` are null."""
-    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS INT), NULL)"
+    value = f"try_cast(to_json({variant}) AS INT)"
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', {value}, NULL)"

@@ -7,9 +7,9 @@ stands behind a pattern. The parsers expect text that is trimmed already.
 from riskloom.functions.sql import is_finite, is_in, quoted
 
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -20,14 +20,19 @@ FALSE_WORDS = ("0", "false", "f", "no")
 _INTEGER = r"^[+-]?\d++\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = rf"^{_DATE}(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)"
+_TIME = rf"^{_DATE}(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?{_ZONE}?)?\z"
 # The usual spelling, with seconds and a zone, is one that a cast reads as it stands.
 _CASTABLE_TIME = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
 
 
 def trimmed(text: str) -> str:
-    """``text`` without leading and trailing Unicode white space."""
-    return f"btrim({text}, {quoted(WHITE_SPACE)})"
+    """``text`` without leading and trailing Unicode white space.
+
+    Trimming takes time for each character that it looks for, so ASCII text gets the short list.
+    """
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, IF({is_ascii}, {quoted(ASCII_WHITE_SPACE)}, {quoted(WHITE_SPACE)}))"
 
 
 def parse_integer(text: str) -> str:

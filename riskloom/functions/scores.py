@@ -30,16 +30,6 @@ def logistic(bias: str, terms: Iterable[str]) -> str:
     return f"1D / (1D + exp(-{clipped}))"
 
 
-def contributions(
-    features: Iterable[str], means: Iterable[str], slopes: Iterable[str]
-) -> list[str]:
-    """What each feature adds to the logit; a slope is a weight divided by its feature's scale."""
-    return [
-        f"({feature} - {mean}) * {slope}"
-        for feature, mean, slope in zip(features, means, slopes, strict=True)
-    ]
-
-
 def rule_score() -> str:
     """The score of the fixed rule, a baseline that needs no training."""
     terms = (f"{double(weight)} * double({signal})" for signal, weight in RULE_COEFFICIENTS.items())

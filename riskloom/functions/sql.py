@@ -49,8 +49,8 @@ def any_of(conditions: Iterable[str]) -> str:
 
 def labels_where(conditions: Mapping[str, str]) -> str:
     """The array of labels whose condition is true, in the mapping's order."""
-    slots = (f"IF({condition}, {quoted(label)}, '')" for label, condition in conditions.items())
-    return f"array_remove({array(slots)}, '')"
+    slots = (f"IF({condition}, {quoted(label)}, NULL)" for label, condition in conditions.items())
+    return f"array_compact({array(slots)})"
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
@@ -84,3 +84,12 @@ def once(value: str) -> str:
     of the filter's terms. It cannot push one below a generator, here of exactly one row.
     """
     return f"explode(array({value}))"
+
+
+def all_once(*columns: str) -> str:
+    """Select a whole row of named expressions as ``once`` does one.
+
+    Such a step also compiles to a method of its own. Several wide projections in a row would fuse
+    into one that is too long for the JVM to optimise.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"

@@ -18,7 +18,7 @@ from riskloom.workspace import staged
 def create_store(events: DataFrame, path: str) -> VersionedTable:
     """Start a store at ``path`` with a copy of ``events``."""
     store = open_store(events.sparkSession, path)
-    if store.partitions:
+    if store.exists:
         raise FileExistsError(f"there is a store at {path} already")
     store.replace([], events)
     return store

@@ -1,13 +1,13 @@
 """The production risk model: a logistic regression on standardised features."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.features import FEATURES
-from riskloom.functions.scores import contributions, logistic
+from riskloom.functions.scores import logistic
 from riskloom.functions.sql import double
 
 ALGORITHM = "logistic-regression"
@@ -31,10 +31,10 @@ class LogisticModel:
     def to_artifact(self) -> str:
         return json.dumps(asdict(self), allow_nan=False)
 
-    def contributions(self, features: Iterable[str] = FEATURES.values()) -> list[str]:
+    def contributions(self) -> list[str]:
         """Expressions for what each feature adds to a record's logit."""
-        slopes = (weight / scale for weight, scale in zip(self.weights, self.scale, strict=True))
-        return contributions(features, map(double, self.mean), map(double, slopes))
+        terms = zip(FEATURES.values(), self.weights, self.mean, self.scale, strict=True)
+        return [f"({x} - {double(mean)}) * {double(w / scale)}" for x, w, mean, scale in terms]
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add the unrounded ``risk_score`` to a batch or a stream of records, without a shuffle."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.json_values import json_integer, json_number, utf8_text
 from riskloom.functions.parsing import parse_cents, parse_flag, parse_time, trimmed
-from riskloom.functions.sql import all_of, first_label, is_in, named, once
+from riskloom.functions.sql import all_of, all_once, first_label, is_in, named
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.constraints import MEASURE_RULES
 from riskloom.operators.json_objects import with_members, with_object
@@ -37,8 +37,8 @@ _EVENT_READERS = {
     "string": lambda value: value,
     "double": json_number,
     "int": json_integer,
-    "timestamp": lambda value: parse_time(trimmed(value)),
-    "boolean": lambda value: parse_flag(trimmed(value)),
+    "timestamp": parse_time,
+    "boolean": parse_flag,
 }
 
 
@@ -64,15 +64,15 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_lake_verdict(messages: DataFrame) -> DataFrame:
-    fields = (
-        f"{_EVENT_READERS[kind](f'event.{field}')} AS {field}"
-        for field, kind in RECORD_TYPES.items()
-    )
+    values = {field: f"event.{field}" for field in RECORD_FIELDS}
+    values |= {field: trimmed(values[field]) for field in ("event_time", "is_new_device")}
+    typed = (f"{_EVENT_READERS[kind](field)} AS {field}" for field, kind in RECORD_TYPES.items())
     keeps = f"coalesce({all_of(['amount > 0', *MEASURE_RULES.values()])}, false)"
     return (
         with_object(messages, "event", _PAYLOAD_TEXT, EVENT_SCHEMA)
-        .selectExpr(*messages.columns, *fields)
-        .selectExpr("*", f"{once(keeps)} AS etl_keeps")
+        .selectExpr(*messages.columns, *(f"{sql} AS {field}" for field, sql in values.items()))
+        .selectExpr(all_once(*messages.columns, *typed))
+        .selectExpr("*", f"{keeps} AS etl_keeps")
     )
 
 

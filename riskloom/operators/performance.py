@@ -16,8 +16,9 @@ from riskloom.functions.verdicts import passes_gate, performance_status, worst_s
 from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.registry import VERSION_KEY, latest_promotions, usable_versions
-from riskloom.operators.scoring import score_with_every_version
+from riskloom.operators.scoring import score_with_every_model, usable_models
 from riskloom.policy import DEFAULT_POLICY, Policy
+from riskloom.workspace import checkpoint
 
 SEGMENT_DIMENSIONS = ("merchant_category", "country", "currency")
 MONITORED_PERIOD = timedelta(days=7)
@@ -104,8 +105,13 @@ def performance_drift(
 
 def backtest(events: DataFrame, versions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measure every usable version on the same labelled events, whatever it recorded at training."""
-    scored = score_with_every_version(events.where("label IS NOT NULL"), versions, "label")
-    return classification_metrics(scored, VERSION_KEY).selectExpr(
+    # There is a row per event and version, so a number stands in for the version's long key.
+    models = checkpoint(
+        usable_models(versions).selectExpr("*", "monotonically_increasing_id() AS model_no")
+    )
+    scored = score_with_every_model(events.where("label IS NOT NULL"), models, "label")
+    measured = classification_metrics(scored, ["model_no"]).join(models, "model_no")
+    return measured.selectExpr(
         *VERSION_KEY,
         "row_count AS events",
         "reviews",

@@ -11,7 +11,7 @@ A *judged* row keeps its other columns and gains:
 from pyspark.sql import DataFrame
 
 from riskloom.functions.parsing import parse_decimal, parse_flag, parse_integer, parse_time, trimmed
-from riskloom.functions.sql import any_of, first_label, is_in, labels_where, once
+from riskloom.functions.sql import all_once, any_of, array, first_label, is_in, labels_where
 from riskloom.functions.times import iso_text
 from riskloom.operators.json_objects import with_object
 from riskloom.schema import (
@@ -72,28 +72,23 @@ def _pack(raw: DataFrame) -> DataFrame:
 
 
 def _parse(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*", *(f"{trimmed(f'sent.{field}')} AS {field}" for field in RECORD_FIELDS)
-    ).selectExpr(*rows.columns, *(f"{_parsed(field)} AS {field}" for field in RECORD_FIELDS))
+    bare = (f"{trimmed(f'sent.{field}')} AS {field}" for field in RECORD_FIELDS)
+    typed = (f"{_parsed(field)} AS {field}" for field in RECORD_FIELDS)
+    return rows.selectExpr(all_once("*", *bare)).selectExpr(all_once(*rows.columns, *typed))
 
 
 def _judge(parsed: DataFrame) -> DataFrame:
-    stage = first_label(
-        {
-            "malformed": "sent IS NULL",
-            "missing": any_of(MISSING.values()),
-            "parse": any_of(UNREADABLE.values()),
-            "range": any_of(OUT_OF_RANGE.values()),
-        },
-        "valid",
-    )
-    bad_fields = f"""CASE stage
-        WHEN 'missing' THEN {labels_where(MISSING)}
-        WHEN 'parse' THEN array({first_label(UNREADABLE)})
-        WHEN 'range' THEN {labels_where(OUT_OF_RANGE)}
-        ELSE array() END"""
-    return parsed.selectExpr("*", f"{once(stage)} AS stage").selectExpr(
-        "*", f"{bad_fields} AS bad_fields"
+    def verdict(stage: str, bad_fields: str = "array()") -> str:
+        return f"struct('{stage}' AS stage, {bad_fields} AS bad_fields)"
+
+    first_fault = f"""CASE
+        WHEN sent IS NULL THEN {verdict("malformed")}
+        WHEN {any_of(MISSING.values())} THEN {verdict("missing", labels_where(MISSING))}
+        WHEN {any_of(UNREADABLE.values())} THEN {verdict("parse", array([first_label(UNREADABLE)]))}
+        WHEN {any_of(OUT_OF_RANGE.values())} THEN {verdict("range", labels_where(OUT_OF_RANGE))}
+        ELSE {verdict("valid")} END"""
+    return parsed.selectExpr("*", f"{first_fault} AS verdict").selectExpr(
+        *parsed.columns, "inline(array(verdict))"
     )
 
 

@@ -40,7 +40,7 @@ def stream_transaction_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_consume_with_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the consumer sends each message: handled, skipped or to the dead letters."""
     stream, target = stream_table(spark, data_dir, _TOPIC), fresh_target(spark, "consume")
-    ingest.consume(stream, target).query.awaitTermination()
+    ingest.consume(stream, target).wait()
     return ingest.message_outcomes(stream, target)
 
 

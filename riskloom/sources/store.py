@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.times import utc_date
 from riskloom.schema import TABLES, ddl
 from riskloom.sources.files import Folder, OwnFolders
+from riskloom.sources.tables import read_parquet
 
 _VERSIONS = "versions"
 _REVISION = "revision=r"
@@ -48,6 +49,11 @@ class VersionedTable:
             json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else {}
         )
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self._version > 0
+
     @property
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
@@ -55,7 +61,7 @@ class VersionedTable:
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(ddl(self._types)).parquet(*paths, recursiveFileLookup=True)
+        return read_parquet(self._spark, paths, ddl(self._types), recursiveFileLookup=True)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""

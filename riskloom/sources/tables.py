@@ -1,22 +1,37 @@
 """Parquet tables. In a data folder, each table of the platform lies at ``<name>.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.schema import TABLES, ddl
+from riskloom.session import unless_configured
 from riskloom.sources.files import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
     return f"{folder}/{name}.parquet"
 
 
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: object
+) -> DataFrame:
+    """Parquet files with a declared schema, so that nothing is read to infer one.
+
+    Many folders are listed by one task per core, where Spark would start one per folder.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with unless_configured(spark, {_LISTING_TASKS: cores}):
+        return spark.read.schema(schema).parquet(*paths, **options)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a data folder. Its schema is declared, so nothing is read to infer one."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+    """A table of a data folder."""
+    return read_parquet(spark, [table_path(folder, name)], ddl(TABLES[name]))
 
 
 def stream_files(
@@ -38,8 +53,7 @@ def stream_table(
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written there yet."""
-    paths = [path] if Folder(spark, path).has() else []
-    return spark.read.schema(schema).parquet(*paths)
+    return read_parquet(spark, [path] if Folder(spark, path).has() else [], schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -53,7 +67,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     else:
         writer = rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_parquet(rows.sparkSession, [path], rows.schema).select(*rows.columns)
 
 
 def write_json_report(rows: DataFrame, path: str) -> DataFrame:

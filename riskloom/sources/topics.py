@@ -3,9 +3,11 @@
 Both give and take messages in the layout of ``transaction_messages``, so every job runs on either.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -66,17 +68,22 @@ class KafkaTopic:
 
     servers: str
     name: str
-    starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_url(cls, url: str) -> "KafkaTopic":
+        """From ``kafka://host:port[,host:port]/topic[?option=value&...]``."""
+        parts = urlsplit(url)
+        if not parts.netloc or not parts.path.strip("/"):
+            raise ValueError("a Kafka address needs both servers and a topic")
+        return cls(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._connection())
-        return from_kafka_records(
-            reader.load(subscribe=self.name, startingOffsets=self.starting_offsets)
-        )
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        return from_kafka_records(spark.readStream.format("kafka").load(**options))
 
     def publish(self, messages: DataFrame, publication: str) -> int:
         records, sent = _counted(to_kafka_records(messages, publication))
@@ -101,6 +108,8 @@ class FolderTopic:
         return read_if_written(spark, self.path, ddl(types)).select(*types)
 
     def publish(self, messages: DataFrame, publication: str) -> int:
+        if not re.fullmatch(r"[\w.-]+", publication, re.ASCII):
+            raise ValueError(f"{publication!r} cannot be the name of a folder")
         spark = messages.sparkSession
         target = Folder(spark, f"{self.path}/publication={publication}")
 

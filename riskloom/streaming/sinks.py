@@ -1,7 +1,7 @@
 """Starting streams, with outputs that a replayed batch cannot double."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.operators.ordered import last_per_key
+from riskloom.session import unless_configured
 from riskloom.sources.tables import read_if_written
 from riskloom.workspace import run_folder
 
@@ -22,20 +23,12 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
 
     State with an entry per row outgrows the heap, where Spark would keep it by default.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return unless_configured(spark, _STATE_ON_DISK)
 
 
 @dataclass(frozen=True)
@@ -49,9 +42,13 @@ class RunningStream:
         """The same query, with ``view`` applied to its results."""
         return RunningStream(self.query, lambda: view(self.results()))
 
+    def wait(self) -> None:
+        """Wait for the query to end, and raise if it failed."""
+        self.query.awaitTermination()
+
     def finish(self) -> DataFrame:
         """Wait for the query to end, and return its results."""
-        self.query.awaitTermination()
+        self.wait()
         return self.results()
 
 
