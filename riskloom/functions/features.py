@@ -36,7 +36,11 @@ FEATURES = {
     **_one_hot("currency", "currency", CURRENCIES),
 }
 FEATURE_NAMES = tuple(FEATURES)
-NUMERIC_FEATURE_COUNT = FEATURE_NAMES.index("is_new_device")
+
+# The numbers of the features that measure something, and of the 0/1 flags on these fields.
+NUMERIC_FEATURES = range(FEATURE_NAMES.index("is_new_device"))
+FLAG_FEATURES = range(NUMERIC_FEATURES.stop, len(FEATURES))
+CATEGORICAL_FIELDS = ("merchant_category", "country", "currency", "is_new_device")
 
 
 def feature_name(feature_no: str) -> str:

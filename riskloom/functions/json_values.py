@@ -1,8 +1,4 @@
-"""Strict JSON objects and the typed values inside them."""
-
-from riskloom.functions.sql import quoted
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+"""Text and typed values from parsed JSON."""
 
 
 def utf8_text(data: str) -> str:
@@ -10,27 +6,6 @@ def utf8_text(data: str) -> str:
     return f"try_validate_utf8(string({data}))"
 
 
-def _seal(text: str) -> str:
-    return f"string(xxhash64({text}))"
-
-
-def sealed_object(text: str, object_type: str, seal_key: str) -> str:
-    """Parse ``text`` followed by a second object, the seal, as one JSON array.
-
-    ``from_json`` stops after the first value and would accept anything behind it. The seal is only
-    reached if ``text`` is exactly one value. It holds a hash of ``text``, so the text cannot bring
-    a seal of its own.
-    """
-    document = f"""concat('[', {text}, ',{{"{seal_key}":"', {_seal(text)}, '"}}]')"""
-    return f"from_json({document}, {quoted(f'array<{object_type}>')}, {_STRICT})"
-
-
-def unsealed(sealed: str, text: str, seal_key: str) -> str:
-    """The object inside a ``sealed_object``, or null if ``text`` was not one strict JSON object."""
-    intact = f"size({sealed}) = 2 AND string(get({sealed}, 1)[{quoted(seal_key)}]) = {_seal(text)}"
-    return f"IF({intact}, get({sealed}, 0), NULL)"
-
-
 def last_entries(members: str) -> str:
     """The entries of a parsed JSON map, keeping only the last of a key that was given twice."""
     keys, entries = f"map_keys({members})", f"map_entries({members})"

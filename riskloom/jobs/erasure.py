@@ -1,6 +1,6 @@
 """Erasing customers who asked for it from every table that holds or refers to their transactions."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -73,6 +73,5 @@ def erase_subjects(requests: DataFrame, source: str, target: str, tokenizer: Tok
         before, after = rows.count(), kept.count()
         return dict(zip(_REPORT_TYPES, (name, before, before - after, after), strict=True))
 
-    return literal_rows(
-        spark, concurrently(spark, clean, OWNED_TABLES + DEPENDENT_TABLES), _REPORT_TYPES
-    )
+    cleanings = (partial(clean, name) for name in OWNED_TABLES + DEPENDENT_TABLES)
+    return literal_rows(spark, concurrently(spark, *cleanings), _REPORT_TYPES)

@@ -1,5 +1,6 @@
 """The life of a model version: trained, registered, gated, promoted and rolled back."""
 
+import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.errors import RegistryError, UntrainableData
 from riskloom.functions.sql import double, quoted
 from riskloom.jobs.intake import Screening, screen_files
+from riskloom.model import LogisticModel
 from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.features import DEFAULT_SEED, DEFAULT_TEST_RATIO, split_labelled
 from riskloom.operators.fingerprints import dataset_fingerprints
@@ -21,7 +23,8 @@ from riskloom.operators.registry import (
     rollback_targets,
 )
 from riskloom.policy import DEFAULT_POLICY, Policy
-from riskloom.schema import DEFAULT_MODEL_NAME, LABEL_FIELD, METRIC_NAMES
+from riskloom.schema import CONFUSION_COUNTS, DEFAULT_MODEL_NAME, LABEL_FIELD, METRIC_NAMES
+from riskloom.session import concurrently
 from riskloom.sources.registry import Registry, is_version, version_at
 from riskloom.training.descent import fit_by_descent
 from riskloom.training.examples import TrainingSet
@@ -29,6 +32,8 @@ from riskloom.training.experiments import TEST, TRAIN
 from riskloom.training.logistic import L2, fit_logistic
 from riskloom.workspace import checkpoint, staged
 
+logger = logging.getLogger(__name__)
+
 # Two ways to the production objective: its optimum, or the fixed 600 steps towards it.
 SOLVERS = {"lbfgs": fit_logistic, "descent": fit_by_descent}
 
@@ -55,21 +60,28 @@ class TrainingResult:
     metrics: dict[str, float] = field(default_factory=dict)
 
 
+def _fit(split: DataFrame, solver: str) -> tuple[LogisticModel, dict[str, float], int]:
+    data = TrainingSet.of(split.where(TRAIN))
+    model = SOLVERS[solver](data)
+    measured = classification_metrics(model.score(split.where(TEST))).first()
+    return model, {metric: float(measured[metric]) for metric in METRIC_NAMES}, data.count
+
+
 def register_candidate(
     split: DataFrame, text: DataFrame, registry: Registry, version: str, options: TrainingOptions
 ) -> None:
-    """Fit, measure and register ``version``, unless an earlier attempt got that far.
+    """Check the data, then fit, measure and register ``version``, unless that was done before.
 
     ``text`` is the same data as text records, by whose fingerprint it can be recognised later.
     """
     name = options.model_name
     if not registry.has_version(name, version):
-        data = TrainingSet.of(split.where(TRAIN))
-        model = SOLVERS[options.solver](data)
-        measured = classification_metrics(model.score(split.where(TEST))).first()
-        metrics = {metric: float(measured[metric]) for metric in METRIC_NAMES}
-        fingerprint = dataset_fingerprints(text).first().fingerprint
-        registry.register(name, version, model, metrics, data.count, fingerprint)
+        (model, metrics, training_rows), fingerprint = concurrently(
+            registry.spark,
+            lambda: _fit(split, options.solver),
+            lambda: dataset_fingerprints(text).first().fingerprint,
+        )
+        registry.register(name, version, model, metrics, training_rows, fingerprint)
     params = {
         "seed": options.seed,
         "test_ratio": options.test_ratio,
@@ -99,14 +111,21 @@ def _train(
 ) -> TrainingResult:
     name = options.model_name
     split = split_labelled(records, options.seed, options.test_ratio)
-    sizes = split.selectExpr(f"count_if({TRAIN})", f"count_if({TEST})").first()
     try:
         register_candidate(split, text, registry, version, options)
-    except UntrainableData:
+    except UntrainableData as reason:
+        logger.warning("%s was not trained: %s", name, reason)
+        sizes = split.selectExpr(f"count_if({TRAIN})", f"count_if({TEST})").first()
         return TrainingResult("refused", *sizes)
     promoted = options.promote and promote_candidate(registry, name, version, options.policy)
-    metrics = registry.versions().where(is_version(name, version)).first().metrics.asDict()
-    return TrainingResult("promoted" if promoted else "registered", *sizes, version, metrics)
+    stored = registry.versions().where(is_version(name, version)).first()
+    return TrainingResult(
+        "promoted" if promoted else "registered",
+        stored.training_rows,
+        test_rows=int(sum(stored.metrics[count] for count in CONFUSION_COUNTS)),
+        model_version=version,
+        metrics=stored.metrics.asDict(),
+    )
 
 
 def train_on_files(

@@ -27,14 +27,17 @@ def monitor_drift(
     Files with an invalid record take no part and are listed under ``refused_files``. The result is
     the written report, whose ``exit_code`` signals critical drift; it has no row if a side is empty.
     """
-    deliveries = {"reference": reference, "current": current}
 
-    def screened(side: str) -> _Side:
-        screening = screen_files(deliveries[side], f"{output}/refused_files/side={side}")
+    def screened(raw: DataFrame, side: str) -> _Side:
+        screening = screen_files(raw, f"{output}/refused_files/side={side}")
         records = parse_records(screening.accepted_rows).drop("transaction_id", "customer_id")
         return _Side(staged(records), screening.files_refused)
 
-    before, after = concurrently(reference.sparkSession, screened, deliveries)
+    before, after = concurrently(
+        reference.sparkSession,
+        lambda: screened(reference, "reference"),
+        lambda: screened(current, "current"),
+    )
     report = drift_summary(feature_drift(before.records, after.records, policy=policy)).selectExpr(
         "* EXCEPT (features)",
         f"{before.files_refused + after.files_refused}L AS files_refused",

@@ -10,6 +10,7 @@ from riskloom.operators.constraints import STORED_EVENTS, enforce
 from riskloom.operators.labels import latest_verdicts, unusable_updates
 from riskloom.operators.loading import changed_events, incoming_events, unloadable_rows
 from riskloom.operators.privacy import Tokenizer, retention_cutoff
+from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, open_store, partition_names
 from riskloom.sources.tables import write_table
 from riskloom.workspace import staged
@@ -31,8 +32,11 @@ def load_deliveries(
 
     Rows that cannot be loaded go to ``quarantine``. No raw customer id is written anywhere.
     """
-    write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine")
-    changed = staged(changed_events(incoming_events(raw, tokenizer), store.read(), now))
+    changed, _ = concurrently(
+        raw.sparkSession,
+        lambda: staged(changed_events(incoming_events(raw, tokenizer), store.read(), now)),
+        lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine"),
+    )
     # A correction can move an event to another day, and then both days change.
     days = partition_names(changed, utc_date("event_time"), utc_date("stored_time"))
     store.upsert(days, changed, "transaction_id", partial(enforce, constraints=STORED_EVENTS))
@@ -44,13 +48,17 @@ def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None
     The store does not remember when a label was given, so pass all of a transaction's updates.
     """
     events = store.read()
-    write_table(unusable_updates(updates, events), f"{output}/set_aside")
-    relabelled = staged(
+    relabelled = (
         events.join(latest_verdicts(updates), "transaction_id")
         .where("NOT (label <=> verdict)")
         .selectExpr("* EXCEPT (label, verdict, update_id, labeled_at)", "verdict AS label")
     )
-    store.upsert(partition_names(relabelled, utc_date("event_time")), relabelled, "transaction_id")
+    changed, _ = concurrently(
+        updates.sparkSession,
+        lambda: staged(relabelled),
+        lambda: write_table(unusable_updates(updates, events), f"{output}/set_aside"),
+    )
+    store.upsert(partition_names(changed, utc_date("event_time")), changed, "transaction_id")
 
 
 def purge_expired(store: VersionedTable, now: datetime, retention_days: int) -> list[str]:

@@ -1,7 +1,7 @@
 """Drift between a reference and current data, as the population stability index (PSI).
 
-The work has three steps that every report shares. ``decile_cuts`` finds the bins of each group in
-the reference. ``count_bins`` reduces any number of values to ten counters per group inside the
+The work has three steps that every report shares. ``cuts_of`` turns the deciles of each group in
+the reference into bins. ``count_bins`` reduces any number of values to ten counters per group inside the
 tasks that read them. ``stability`` compares two such tables of counters.
 
 Values and cuts are compared at nine decimals, so noise in the last bits never decides a bin.
@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.features import feature_name
+from riskloom.functions.features import CATEGORICAL_FIELDS, feature_name
 from riskloom.functions.sql import array, double, named, rounded
 from riskloom.functions.times import utc_date
 from riskloom.functions.verdicts import drift_status, worst_status
-from riskloom.operators.features import feature_values
+from riskloom.operators.features import flag_values, numeric_values
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import approximate_quantiles, exact_quantiles
 from riskloom.policy import DEFAULT_POLICY, Policy
@@ -28,8 +28,6 @@ PSI_DECIMALS = 6
 # An empty bin is given this share, which keeps the logarithm finite.
 MINIMUM_SHARE = 1e-6
 
-CATEGORICAL_FIELDS = ("merchant_category", "country", "currency", "is_new_device")
-
 
 def _contribution(reference_count: str, current_count: str) -> str:
     before = f"greatest({reference_count} / reference_rows, {double(MINIMUM_SHARE)})"
@@ -41,31 +39,53 @@ def _graded(psi: str, policy: Policy) -> list[str]:
     return [f"round({psi}, {PSI_DECIMALS}) AS psi", f"{drift_status(psi, policy)} AS status"]
 
 
-def decile_cuts(reference: DataFrame, keys: Sequence[str], approximate: bool = False) -> DataFrame:
-    """Per group of ``value``s, its 11 decile ``edges`` and the ``cuts``: the distinct inner ones."""
-    quantiles = (approximate_quantiles if approximate else exact_quantiles)(reference, keys, BINS)
+def cuts_of(deciles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, its 11 rounded decile ``edges`` and the ``cuts``: the distinct inner ones."""
     distinct = "array_distinct(edges)"
     return broadcast_if_small(
-        quantiles.selectExpr(
+        deciles.selectExpr(
             *keys, f"transform(quantiles, edge -> {rounded('edge', CUT_DECIMALS)}) AS edges"
         ).selectExpr("*", f"slice({distinct}, 2, greatest(size({distinct}) - 2, 0)) AS cuts")
     )
 
 
+def tallied_values(records: DataFrame, *kept: str) -> DataFrame:
+    """The values of all features, in fewer rows than one for each record and feature."""
+    return numeric_values(records, *kept).union(flag_values(records, *kept))
+
+
+def feature_cuts(
+    reference: DataFrame, segments: Sequence[str] = (), approximate: bool = False
+) -> DataFrame:
+    """The cuts of each feature in each segment, from a distributed sort or from sketches."""
+    keys = [*segments, "feature_no"]
+    if not approximate:
+        return cuts_of(exact_quantiles(tallied_values(reference, *segments), keys, BINS), keys)
+    # A flag has two values, so its exact deciles take less memory than a sketch would.
+    steps = array(f"{step}D / {BINS}" for step in range(BINS + 1))
+    flags = (
+        flag_values(reference, *segments)
+        .groupBy(*keys)
+        .agg(*named(row_count="sum(copies)", quantiles=f"percentile(value, {steps}, copies)"))
+    )
+    sketched = approximate_quantiles(numeric_values(reference, *segments), keys, BINS)
+    return cuts_of(sketched.union(flags), keys)
+
+
 def count_bins(
     values: DataFrame, cuts: DataFrame, keys: Sequence[str], sides: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and side, ``reaching``: how many values lie in each bin or in a higher one.
 
-    Its first element counts them all. Values of a group without cuts in ``cuts`` have nothing to be
-    compared with and give no row. ``values`` may be a stream.
+    Its first element counts them all. A group that ``cuts`` lacks has nothing to be compared with
+    and gives no row. ``values`` holds ``value`` and ``copies``, and may be a stream.
     """
-    at_or_above = (f"count_if(value >= get(cuts, {cut}))" for cut in range(BINS - 1))
+    at_or_above = (f"sum(IF(value >= get(cuts, {cut}), copies, 0))" for cut in range(BINS - 1))
     return (
-        values.selectExpr(*keys, *sides, f"{rounded('value', CUT_DECIMALS)} AS value")
+        values.selectExpr(*keys, *sides, "copies", f"{rounded('value', CUT_DECIMALS)} AS value")
         .join(cuts.select(*keys, "cuts"), list(keys))
         .groupBy(*keys, *sides)
-        .agg(*named(reaching=array(["count(value)", *at_or_above])))
+        .agg(*named(reaching=array(["sum(copies)", *at_or_above])))
     )
 
 
@@ -92,23 +112,26 @@ def stability(
     )
 
 
-def population_stability(
+def column_drift(
     reference: DataFrame,
     current: DataFrame,
+    column: str,
     keys: Sequence[str],
     sides: Sequence[str] = (),
     policy: Policy = DEFAULT_POLICY,
-    approximate: bool = False,
 ) -> DataFrame:
-    """The PSI of ``value`` for each group of ``keys`` that has rows on both sides.
+    """The PSI of one numeric column for each group of ``keys`` that has values on both sides.
 
     Each combination of ``sides`` in ``current``, such as a day, is compared on its own.
     """
-    cuts = decile_cuts(reference, keys, approximate)
-    compared = stability(
-        count_bins(reference, cuts, keys), count_bins(current, cuts, keys, sides), keys, policy
+    before, after = (
+        rows.where(f"{column} IS NOT NULL").selectExpr(*kept, f"{column} AS value", "1L AS copies")
+        for rows, kept in ((reference, keys), (current, [*keys, *sides]))
+    )
+    cuts = cuts_of(exact_quantiles(before, keys, BINS), keys)
+    return stability(
+        count_bins(before, cuts, keys), count_bins(after, cuts, keys, sides), keys, policy
     )
-    return compared.join(cuts, list(keys))
 
 
 def feature_drift(
@@ -119,17 +142,15 @@ def feature_drift(
     policy: Policy = DEFAULT_POLICY,
     approximate: bool = False,
 ) -> DataFrame:
-    """The PSI of all features of two sets of records. Each of the ``segments`` has its own cuts."""
-    return with_feature_names(
-        population_stability(
-            feature_values(reference, *segments),
-            feature_values(current, *segments, *sides),
-            [*segments, "feature_no"],
-            sides,
-            policy,
-            approximate,
-        )
-    )
+    """The PSI of all features of two sets of records, with the bins behind it.
+
+    Each combination of ``segments`` has its own cuts, while ``sides`` only divide ``current``.
+    """
+    keys = [*segments, "feature_no"]
+    cuts = feature_cuts(reference, segments, approximate)
+    before = count_bins(tallied_values(reference, *segments), cuts, keys)
+    after = count_bins(tallied_values(current, *segments, *sides), cuts, keys, sides)
+    return with_feature_names(stability(before, after, keys, policy).join(cuts, keys))
 
 
 def with_feature_names(drift: DataFrame) -> DataFrame:
@@ -166,17 +187,9 @@ def daily_score_drift(
 ) -> DataFrame:
     """Per model name and UTC day of ``current`` decisions: the PSI of the scores, and the reviews."""
     day = ["model_name", "decision_date"]
-    scores = current.selectExpr(
-        "model_name", f"{utc_date('decided_at')} AS decision_date", "risk_score AS value", "decision"
-    )
-    drift = population_stability(
-        reference.selectExpr("model_name", "risk_score AS value"),
-        scores,
-        ["model_name"],
-        ["decision_date"],
-        policy,
-    )
-    reviews = scores.groupBy(*day).agg(
+    dated = current.selectExpr("*", f"{utc_date('decided_at')} AS decision_date")
+    drift = column_drift(reference, dated, "risk_score", ["model_name"], ["decision_date"], policy)
+    reviews = dated.groupBy(*day).agg(
         *named(decisions="count(*)", review_rate="count_if(decision = 'review') / count(*)")
     )
     return reviews.join(drift.select(*day, "psi", "status"), day)

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.errors import ConstraintViolation
-from riskloom.functions.features import FEATURE_NAMES, FEATURES, NUMERIC_FEATURE_COUNT, feature_name
+from riskloom.functions.features import (
+    CATEGORICAL_FIELDS,
+    FEATURE_NAMES,
+    FEATURES,
+    FLAG_FEATURES,
+    NUMERIC_FEATURES,
+    feature_name,
+)
 from riskloom.functions.hashing import SPLIT_BUCKETS, split_bucket
 from riskloom.functions.sql import array, double, named
 from riskloom.functions.times import utc_month
@@ -24,11 +31,26 @@ def with_features(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def feature_values(
-    records: DataFrame, *kept: str, feature_count: int = len(FEATURES)
+    records: DataFrame, *kept: str, numbers: range = range(len(FEATURES)), copies: str = "1L"
 ) -> DataFrame:
-    """One row per record and feature: the ``kept`` expressions, ``feature_no`` and ``value``."""
-    features = array(list(FEATURES.values())[:feature_count])
-    return records.selectExpr(*kept, f"posexplode({features}) AS (feature_no, value)")
+    """One row per record and feature: ``kept``, ``feature_no``, ``value`` and its ``copies``."""
+    features = array(FEATURES[FEATURE_NAMES[number]] for number in numbers)
+    rows = records.selectExpr(*kept, f"posexplode({features}) AS (at, value)", f"{copies} AS copies")
+    return rows.selectExpr("* EXCEPT (at)", f"at + {numbers.start} AS feature_no")
+
+
+def numeric_values(records: DataFrame, *kept: str) -> DataFrame:
+    """The ``feature_values`` of the eight numeric features."""
+    return feature_values(records, *kept, numbers=NUMERIC_FEATURES)
+
+
+def flag_values(records: DataFrame, *kept: str) -> DataFrame:
+    """The ``feature_values`` of the eighteen 0/1 features.
+
+    They follow from a few codes, so records are counted by those first and only the counts unfold.
+    """
+    tallies = records.groupBy(*dict.fromkeys([*kept, *CATEGORICAL_FIELDS])).count()
+    return feature_values(tallies, *kept, numbers=FLAG_FEATURES, copies="count")
 
 
 def feature_table(events: DataFrame) -> DataFrame:
@@ -69,9 +91,7 @@ def scaling_stats(records: DataFrame) -> DataFrame:
 
 def monthly_deciles(records: DataFrame) -> DataFrame:
     """Approximate deciles of the numeric features per UTC month, from mergeable sketches."""
-    values = feature_values(
-        records, f"{utc_month('event_time')} AS event_month", feature_count=NUMERIC_FEATURE_COUNT
-    )
+    values = numeric_values(records, f"{utc_month('event_time')} AS event_month")
     return (
         approximate_quantiles(values, ["event_month", "feature_no"], 10)
         .selectExpr("*", "posexplode(quantiles) AS (decile, estimate)")

@@ -1,22 +1,36 @@
-"""Columns of text that is meant to be one JSON object."""
+"""Columns of text that is meant to be exactly one object in strict JSON.
+
+``from_json`` alone is too forgiving: it stops after the first value, whatever follows, and it steps
+over a syntax error inside a field. So the text's last brace is replaced by one more member, the
+*seal*, which the parser only meets if that brace really closed the first value. The seal is a hash
+of the text, so no text can bring its own. Errors inside fields show in the corrupt-record column.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.json_values import last_entries, sealed_object, unsealed
-from riskloom.functions.sql import once
+from riskloom.functions.json_values import last_entries
+from riskloom.functions.sql import once, quoted
 from riskloom.schema import ddl
 
+_JSON_SPACE = quoted(" \t\n\r")
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'damage')"
+)
+_IS_OBJECT = "parsed.seal = string(xxhash64(unclosed)) AND parsed.damage IS NULL"
+
 
-def _with_parsed(
-    rows: DataFrame, name: str, text: str, object_type: str, seal_key: str
-) -> DataFrame:
-    kept = rows.columns
+def _with_parsed(rows: DataFrame, text: str, keys: Mapping[str, str]) -> DataFrame:
+    unclosed = f"IF(endswith(bare, '}}'), btrim(left(bare, length(bare) - 1), {_JSON_SPACE}), NULL)"
+    comma = "IF(unclosed = '{', '', ',')"
+    sealed = f"""concat(unclosed, {comma}, '"seal":', string(xxhash64(unclosed)), '}}')"""
+    schema = quoted(ddl({**keys, "seal": "string", "damage": "string"}))
     return (
-        rows.selectExpr("*", f"{text} AS json_text")
-        .selectExpr("*", f"{once(sealed_object('json_text', object_type, seal_key))} AS sealed")
-        .selectExpr(*kept, f"{unsealed('sealed', 'json_text', seal_key)} AS {name}")
+        rows.selectExpr("*", f"btrim({text}, {_JSON_SPACE}) AS bare")
+        .selectExpr(*rows.columns, f"{unclosed} AS unclosed")
+        .selectExpr("*", f"{once(f'from_json({sealed}, {schema}, {_STRICT})')} AS parsed")
     )
 
 
@@ -26,13 +40,18 @@ def with_object(rows: DataFrame, name: str, text: str, keys: Mapping[str, str])
     A key of type 'string' holds any value as text; one of type 'variant' keeps its JSON kind. Keys
     match exactly, and of a key given twice the last counts.
     """
-    return _with_parsed(rows, name, text, f"struct<{ddl(keys)}>", next(iter(keys)))
+    values = ", ".join(f"parsed.{key}" for key in keys)
+    return _with_parsed(rows, text, keys).selectExpr(
+        *rows.columns, f"IF({_IS_OBJECT}, struct({values}), NULL) AS {name}"
+    )
 
 
 def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Keep the rows whose ``text`` is a JSON object, and add its (key, value) array as ``name``."""
+    members = "from_json(concat(unclosed, '}'), 'map<string,string>')"
     return (
-        _with_parsed(rows, name, text, "map<string,string>", "seal")
-        .where(f"{name} IS NOT NULL")
+        _with_parsed(rows, text, {})
+        .where(_IS_OBJECT)
+        .selectExpr(*rows.columns, f"{once(members)} AS {name}")
         .selectExpr(*rows.columns, f"{last_entries(name)} AS {name}")
     )

@@ -54,7 +54,7 @@ def daily_coverage(events: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy(*named(event_date=utc_date("event_time"), value=delay_hours))
         .agg(*named(**counts))
     )
-    medians = exact_quantiles(by_delay, ["event_date"], 2, weight="events")
+    medians = exact_quantiles(by_delay.withColumnRenamed("events", "copies"), ["event_date"], 2)
     return (
         by_delay.groupBy("event_date")
         .agg(*named(**{name: f"sum({name})" for name in counts}))

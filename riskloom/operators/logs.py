@@ -7,9 +7,9 @@ from riskloom.functions.parsing import parse_time, trimmed
 from riskloom.functions.sql import is_in, labels_where, named, quoted, string_array
 from riskloom.functions.times import iso_text, utc_date
 from riskloom.operators.json_objects import with_members, with_object
+from riskloom.schema import LOG_POSITION
 
 SERVICE_NAME = "risk-api"
-LOG_POSITION = ("log_file", "line_no")
 
 # The only keys that a log line may have, in the order in which they are written.
 ALLOWED_KEYS = (

@@ -69,19 +69,17 @@ def running(
     )
 
 
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], parts: int, weight: str = "1"
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     """Per group, the ``parts + 1`` evenly spaced ``quantiles`` of ``value``, and its ``row_count``.
 
     Quantile q lies at the zero-based rank q * (n - 1), interpolated linearly. Equal values are
     counted before anything is sorted, and no task holds a group's values. A row stands for
-    ``weight`` values, and nulls are left out.
+    as many values as its ``copies`` says, and nulls are left out.
     """
     counts = (
         values.where("value IS NOT NULL")
         .groupBy(*keys, "value")
-        .agg(*named(copies=f"sum({weight})"))
+        .agg(*named(copies="sum(copies)"))
     )
     ranked = running(range_slices(counts, keys, "value"), keys, "value", "sum", ["copies"])
 
@@ -99,7 +97,10 @@ def exact_quantiles(
 def approximate_quantiles(
     values: DataFrame, keys: Sequence[str], parts: int, accuracy: int = 5_000
 ) -> DataFrame:
-    """Like ``exact_quantiles`` in one pass: exact ends, and a rank error of 1/``accuracy`` inside."""
+    """Like ``exact_quantiles``, in one pass over rows of one value each.
+
+    The two ends are exact, and the others have a rank error of at most 1 / ``accuracy``.
+    """
     inner = array(f"{step}D / {parts}" for step in range(1, parts))
     sketch = f"percentile_approx(value, {inner}, {accuracy})"
     return values.groupBy(*keys).agg(

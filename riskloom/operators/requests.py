@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import any_of, array, first_label, labels_where, string_array
+from riskloom.functions.sql import all_once, any_of, array, first_label, labels_where, string_array
 from riskloom.operators.records import MISSING, OUT_OF_RANGE, UNREADABLE, VALID, judge_json
 from riskloom.schema import LABEL_FIELD, REQUIRED_FIELDS
 
@@ -49,7 +49,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return (
         judge_json(requests, "body")
         .selectExpr("*", f"{extra_keys('body', REQUIRED_FIELDS)} AS extra_keys")
-        .selectExpr("*", f"{accepted} AS accepted")
+        .selectExpr(all_once("*", f"{accepted} AS accepted"))
     )
 
 

@@ -28,25 +28,17 @@ RECORD_FIELDS = tuple(RECORD_TYPES)
 LABEL_FIELD = "is_fraud"
 REQUIRED_FIELDS = tuple(field for field in RECORD_FIELDS if field != LABEL_FIELD)
 
-# Where a record came from: its place in a delivered file, or its place in the topic.
+# Where a row came from: its place in a delivered file, in a log file or in the topic.
 FILE_POSITION = ("source_file", "line_no")
+LOG_POSITION = ("log_file", "line_no")
 TOPIC_POSITION = ("topic_partition", "topic_offset")
 ARRIVAL_ORDER = ("received_at", *TOPIC_POSITION)
 
 DEFAULT_MODEL_NAME = "risk-scorer"
 
 # The metrics recorded with every registered model version.
-METRIC_NAMES = (
-    "accuracy",
-    "precision",
-    "recall",
-    "f1",
-    "roc_auc",
-    "true_positive",
-    "false_positive",
-    "true_negative",
-    "false_negative",
-)
+CONFUSION_COUNTS = ("true_positive", "false_positive", "true_negative", "false_negative")
+METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc", *CONFUSION_COUNTS)
 
 
 def ddl(types: Mapping[str, str]) -> str:

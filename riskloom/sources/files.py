@@ -52,6 +52,18 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
+def row_groups(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The number of row groups and of rows in the Parquet file at ``path``; None for a folder."""
+    location, conf = spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()
+    if not location.getFileSystem(conf).isFile(location):
+        return None
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(conf, location)
+    try:
+        return reader.getRowGroups().size(), reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 class OwnFolders:
     """Folders with fresh names that this object hands out, and that it alone may remove from."""
 

@@ -5,12 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.schema import TABLES, ddl
+from riskloom.schema import FILE_POSITION, LOG_POSITION, TABLES, TOPIC_POSITION, ddl
 from riskloom.session import unless_configured
-from riskloom.sources.files import Folder
+from riskloom.sources.files import Folder, row_groups
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# The tables whose rows are text that has to be parsed, with keys that spread them evenly.
+_TEXT_TABLE_KEYS = {
+    "raw_transactions": FILE_POSITION,
+    "transaction_messages": TOPIC_POSITION,
+    "scoring_requests": ("request_no",),
+    "service_logs": LOG_POSITION,
+}
+_ROWS_WORTH_A_TASK = 4_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -29,9 +38,25 @@ def read_parquet(
         return spark.read.schema(schema).parquet(*paths, **options)
 
 
+def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Deal out a text table that is one file of too few row groups to keep the cores busy.
+
+    A row group is read by one task, and parsing its rows takes ten times as long as shuffling them.
+    Tables of several files are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _TEXT_TABLE_KEYS and (layout := row_groups(rows.sparkSession, path)):
+        groups, count = layout
+        tasks = min(cores, count // _ROWS_WORTH_A_TASK)
+        if tasks >= 4 * max(groups, 1):
+            return rows.repartition(tasks, *_TEXT_TABLE_KEYS[name])
+    return rows
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a data folder."""
-    return read_parquet(spark, [table_path(folder, name)], ddl(TABLES[name]))
+    path = table_path(folder, name)
+    return _on_all_cores(read_parquet(spark, [path], ddl(TABLES[name])), path, name)
 
 
 def stream_files(
@@ -48,7 +73,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table of a data folder as a stream."""
-    return stream_files(spark, table_path(folder, name), TABLES[name], files_per_batch)
+    path = table_path(folder, name)
+    return _on_all_cores(stream_files(spark, path, TABLES[name], files_per_batch), path, name)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

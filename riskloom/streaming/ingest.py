@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
-from riskloom.operators.logs import LOG_POSITION, SERVICE_NAME, parse_log_lines
+from riskloom.operators.logs import SERVICE_NAME, parse_log_lines
 from riskloom.operators.messages import judge_messages, lake_events, valid_messages
-from riskloom.schema import ARRIVAL_ORDER, RECORD_FIELDS, RECORD_TYPES, TOPIC_POSITION
+from riskloom.schema import ARRIVAL_ORDER, LOG_POSITION, RECORD_FIELDS, RECORD_TYPES, TOPIC_POSITION
+from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, partition_names
 from riskloom.streaming.sinks import RunningStream, StreamTarget, state_on_disk
 from riskloom.workspace import cached
@@ -48,9 +49,12 @@ def consume(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            target.write_batch(handler(_handled(batch)), table, batch_id)
-            target.write_batch(_dead_letters(batch), "dead_letters", batch_id)
-            target.write_batch(_tombstones(batch), "tombstones", batch_id)
+            concurrently(
+                batch.sparkSession,
+                lambda: target.write_batch(handler(_handled(batch)), table, batch_id),
+                lambda: target.write_batch(_dead_letters(batch), "dead_letters", batch_id),
+                lambda: target.write_batch(_tombstones(batch), "tombstones", batch_id),
+            )
 
     judged = judge_messages(messages).selectExpr(
         "* EXCEPT (sent, payload)", "IF(outcome = 'dead_letter', payload, NULL) AS payload"

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import named, ratio
 from riskloom.functions.times import HOUR, period_start
 from riskloom.functions.verdicts import within_invalid_rate
-from riskloom.operators.drift import count_bins, decile_cuts, stability, with_feature_names
+from riskloom.operators.drift import (
+    count_bins,
+    feature_cuts,
+    stability,
+    tallied_values,
+    with_feature_names,
+)
 from riskloom.operators.features import feature_values
 from riskloom.operators.labels import decision_outcomes, hot_transaction_ids
 from riskloom.operators.lookups import broadcast_if_small
@@ -60,9 +66,9 @@ def _frozen_baseline(reference: DataFrame, path: str) -> DataFrame:
     spark = reference.sparkSession
     if Folder(spark, path).has("_SUCCESS"):
         return spark.read.parquet(path)
-    values = feature_values(reference)
-    cuts = decile_cuts(values, _FEATURE)
-    return write_table(count_bins(values, cuts, _FEATURE).join(cuts, _FEATURE), path)
+    cuts = feature_cuts(reference)
+    counted = count_bins(tallied_values(reference), cuts, _FEATURE)
+    return write_table(counted.join(cuts, _FEATURE), path)
 
 
 def watch_drift(
