@@ -86,10 +86,10 @@ def watch_latency(spark: SparkSession, args: Namespace) -> None:
 
 def watch_outcomes(spark: SparkSession, args: Namespace) -> None:
     """Pair decisions with the verdicts that follow them."""
+    sides = {"model_decisions": args.decisions, "label_updates": args.updates}
     monitors.watch_outcomes(
-        stream_files(spark, args.decisions, TABLES["model_decisions"]),
-        stream_files(spark, args.updates, TABLES["label_updates"]),
-        history=table_at(spark, args.decisions, "model_decisions"),
+        *(stream_files(spark, path, TABLES[side]) for side, path in sides.items()),
+        history=tuple(table_at(spark, path, side) for side, path in sides.items()),
         target=_target(args),
     ).wait()
 

@@ -41,9 +41,14 @@ def period_start(time: str, length: timedelta) -> str:
     return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(length)}))"
 
 
+def day_number(time: str) -> str:
+    """The number of whole UTC days from the epoch to ``time``."""
+    return f"int(floor(unix_seconds({time}) / 86400))"
+
+
 def utc_date(time: str) -> str:
     """The UTC date of ``time``."""
-    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+    return f"date_from_unix_date({day_number(time)})"
 
 
 def utc_month(time: str) -> str:

@@ -1,20 +1,27 @@
-"""Changes to the transaction store. Each rewrites only the days it touches, and can be rerun."""
+"""Changes to the transaction store, all of which can be rerun.
+
+Each finds the days it concerns from the ids alone, and reads and rewrites whole rows only there.
+"""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.parsing import trimmed
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.constraints import STORED_EVENTS, enforce
-from riskloom.operators.labels import latest_verdicts, unusable_updates
+from riskloom.operators.labels import latest_verdicts, locate_updates
 from riskloom.operators.loading import changed_events, incoming_events, unloadable_rows
+from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.privacy import Tokenizer, retention_cutoff
 from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, open_store, partition_names
 from riskloom.sources.tables import write_table
 from riskloom.workspace import staged
 
+_DAY = utc_date("event_time")
+
 
 def create_store(events: DataFrame, path: str) -> VersionedTable:
     """Start a store at ``path`` with a copy of ``events``."""
@@ -25,6 +32,10 @@ def create_store(events: DataFrame, path: str) -> VersionedTable:
     return store
 
 
+def _check(rewritten: DataFrame, whole: DataFrame) -> None:
+    enforce(rewritten, STORED_EVENTS, unique_in=whole)
+
+
 def load_deliveries(
     raw: DataFrame, store: VersionedTable, tokenizer: Tokenizer, output: str, now: datetime
 ) -> None:
@@ -32,14 +43,20 @@ def load_deliveries(
 
     Rows that cannot be loaded go to ``quarantine``. No raw customer id is written anywhere.
     """
+
+    def changes() -> DataFrame:
+        ids = raw.selectExpr(f"{trimmed('transaction_id')} AS transaction_id").distinct()
+        known_days = partition_names(store.read().join(ids, "transaction_id", "left_semi"), _DAY)
+        return staged(changed_events(incoming_events(raw, tokenizer), store.read(known_days), now))
+
     changed, _ = concurrently(
         raw.sparkSession,
-        lambda: staged(changed_events(incoming_events(raw, tokenizer), store.read(), now)),
+        changes,
         lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine"),
     )
     # A correction can move an event to another day, and then both days change.
-    days = partition_names(changed, utc_date("event_time"), utc_date("stored_time"))
-    store.upsert(days, changed, "transaction_id", partial(enforce, constraints=STORED_EVENTS))
+    days = partition_names(changed, _DAY, utc_date("stored_time"))
+    store.upsert(days, changed, "transaction_id", _check)
 
 
 def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None:
@@ -47,18 +64,14 @@ def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None
 
     The store does not remember when a label was given, so pass all of a transaction's updates.
     """
-    events = store.read()
-    relabelled = (
-        events.join(latest_verdicts(updates), "transaction_id")
-        .where("NOT (label <=> verdict)")
-        .selectExpr("* EXCEPT (label, verdict, update_id, labeled_at)", "verdict AS label")
-    )
-    changed, _ = concurrently(
-        updates.sparkSession,
-        lambda: staged(relabelled),
-        lambda: write_table(unusable_updates(updates, events), f"{output}/set_aside"),
-    )
-    store.upsert(partition_names(changed, utc_date("event_time")), changed, "transaction_id")
+    located = staged(locate_updates(updates, store.read()))
+    unusable = located.where("reason IS NOT NULL").select(*updates.columns, "reason")
+    write_table(unusable, f"{output}/set_aside")
+    changes = latest_verdicts(located.where("reason IS NULL")).where("NOT stored_label <=> verdict")
+    if days := partition_names(changes, _DAY):
+        verdicts = broadcast_if_small(changes.select("transaction_id", "verdict"))
+        joined = store.read(days).join(verdicts, "transaction_id", "left")
+        store.replace(days, joined.withColumn("label", F.coalesce("verdict", "label")))
 
 
 def purge_expired(store: VersionedTable, now: datetime, retention_days: int) -> list[str]:

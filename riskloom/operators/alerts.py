@@ -14,6 +14,7 @@ from riskloom.functions.times import (
     seconds_between,
     shifted,
 )
+from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import range_slices, running
 
 READINESS_PATH = "/health/ready"
@@ -79,7 +80,7 @@ def not_ready_periods(requests: DataFrame, patience: timedelta = INSTANCE_PATIEN
     )
     ending = ["last_failed_at", "resolved_at", "failed_times"]
     return (
-        numbered.join(long_runs, run)
+        numbered.join(broadcast_if_small(long_runs), run)
         .where(f"ready = 0 AND finished_at >= {due}")
         .groupBy(*instance, "started_at", *ending)
         .agg(*named(fired_at="min(finished_at)"))

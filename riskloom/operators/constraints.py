@@ -67,8 +67,13 @@ LOGGED_DECISIONS = Constraints(
 )
 
 
-def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
-    """One row per rule and column with the number of rows that break it, also where that is 0."""
+def constraint_report(
+    rows: DataFrame, constraints: Constraints, unique_in: DataFrame | None = None
+) -> DataFrame:
+    """One row per rule and column with the number of rows that break it, also where that is 0.
+
+    If ``rows`` are only the new part of a table, ``unique_in`` is the whole, for its primary key.
+    """
     table_name, key = quoted(constraints.table_name), constraints.primary_key
     counts = array(
         f"struct('{rule}' AS rule, '{name}' AS field, count_if({broken}) AS violations)"
@@ -78,7 +83,8 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
         f"{table_name} AS table_name", "inline(counts)", "rows_checked"
     )
     by_key = (
-        rows.groupBy(key)
+        (rows if unique_in is None else unique_in)
+        .groupBy(key)
         .agg(*named(copies="count(*)"))
         .selectExpr(
             f"{table_name} AS table_name",
@@ -91,9 +97,9 @@ def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
     return by_key.unionByName(by_row)
 
 
-def enforce(rows: DataFrame, constraints: Constraints) -> None:
+def enforce(rows: DataFrame, constraints: Constraints, unique_in: DataFrame | None = None) -> None:
     """Raise ``ConstraintViolation`` naming every rule that ``rows`` break."""
-    broken = constraint_report(rows, constraints).where("violations > 0").collect()
+    broken = constraint_report(rows, constraints, unique_in).where("violations > 0").collect()
     if broken:
         details = ", ".join(f"{row.rule} on {row.field} ({row.violations} rows)" for row in broken)
         raise ConstraintViolation(f"{constraints.table_name} breaks {details}")

@@ -6,13 +6,21 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskloom.functions.hashing import row_hash
 from riskloom.functions.sql import named
-from riskloom.schema import RECORD_FIELDS
+from riskloom.schema import FILE_POSITION, RECORD_FIELDS, ddl
 
+# Line numbers are unique within a file, so a chunk never holds more lines than this.
+LINES_PER_CHUNK = 256
+
+_CHECKSUM_TYPES = {
+    "source_file": "string",
+    "row_count": "bigint",
+    "size_bytes": "bigint",
+    "sha256": "string",
+}
 _HEADER = (",".join(RECORD_FIELDS) + "\r\n").encode()
 
 
@@ -30,42 +38,32 @@ def _csv_cell(field: str) -> str:
     return f"""IF({field} RLIKE '[,"\\r\\n]', {in_quotes}, coalesce({field}, ''))"""
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
-    """The name, line count and bytes of each stretch of a batch that belongs to one file."""
-    for batch in batches:
-        files = pc.run_end_encode(batch["source_file"])
-        lines = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line"])
-        joined = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
-        for name, stretch, content in zip(files.values, lines, joined, strict=True):
-            yield name.as_py(), len(stretch), content.as_buffer()
-
-
 def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, stretches in groupby(_stretches(batches), key=itemgetter(0)):
+    in_order = (chunk for batch in batches for chunk in batch.to_pylist())
+    for name, chunks in groupby(in_order, key=itemgetter("source_file")):
         digest, rows, size = hashlib.sha256(_HEADER), 0, len(_HEADER)
-        for _, lines, content in stretches:
-            digest.update(content)
-            rows += lines
-            size += len(content)
-        yield pa.record_batch(
-            [[name], [rows], [size], [digest.hexdigest()]],
-            names=["source_file", "row_count", "size_bytes", "sha256"],
-        )
+        for chunk in chunks:
+            digest.update(chunk["content"])
+            rows += chunk["lines"]
+            size += len(chunk["content"])
+        yield pa.record_batch([[name], [rows], [size], [digest.hexdigest()]], list(_CHECKSUM_TYPES))
 
 
-def file_checksums(raw: DataFrame) -> DataFrame:
+def file_checksums(raw: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """The SHA-256 of each delivered file, rebuilt as CSV with CR LF and minimal quoting.
 
-    Lines are rendered in parallel. SHA-256 is a chain that cannot be split, so a file's lines then
-    stream through one task, sorted on disk and one Arrow batch at a time; no file is held in
-    memory. ``dataset_fingerprints`` is the fully parallel digest, and the one that training uses.
+    All tasks share the work of rendering, ordering and joining a file's lines into chunks. SHA-256
+    itself is a chain that cannot be split, so the chunks then stream through one digest, a batch at
+    a time. ``dataset_fingerprints`` is the fully parallel digest, and the one that training uses.
     """
-    line = f"binary(concat(concat_ws(',', {', '.join(map(_csv_cell, RECORD_FIELDS))}), '\\r\\n'))"
+    line = f"concat(concat_ws(',', {', '.join(map(_csv_cell, RECORD_FIELDS))}), '\\r\\n')"
+    content = "binary(array_join(sort_array(collect_list(struct(line_no, line))).line, ''))"
+    chunk = ["source_file", "chunk_no"]
     return (
-        raw.selectExpr("source_file", "line_no", f"{line} AS line")
+        raw.selectExpr(*FILE_POSITION, f"line_no div {lines_per_chunk} AS chunk_no", f"{line} AS line")
+        .groupBy(*chunk)
+        .agg(*named(lines="count(*)", content=content))
         .repartition("source_file")
-        .sortWithinPartitions("source_file", "line_no")
-        .mapInArrow(
-            _digest_files, "source_file string, row_count bigint, size_bytes bigint, sha256 string"
-        )
+        .sortWithinPartitions(*chunk)
+        .mapInArrow(_digest_files, ddl(_CHECKSUM_TYPES))
     )

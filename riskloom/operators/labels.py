@@ -12,7 +12,7 @@ from riskloom.workspace import checkpoint
 
 VERDICT_HORIZON = timedelta(days=30)
 
-# A transaction is hot above this share of the decisions, so fewer than 1 / HOT_SHARE can be.
+# A transaction is hot above this share of a table's rows, so fewer than 1 / HOT_SHARE can be.
 HOT_SHARE = 0.002
 _HOT_SAMPLE_ROWS = 100_000
 
@@ -30,13 +30,13 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
     return last_per_key(verdicts, ["transaction_id"], ["labeled_at", "update_id"])
 
 
-def unusable_updates(updates: DataFrame, events: DataFrame) -> DataFrame:
-    """The updates that cannot be merged, with the ``reason``."""
-    incomplete = updates.where(f"({_COUNTS}) IS NOT TRUE")
-    unknown = counting_updates(updates).join(events, "transaction_id", "left_anti")
-    return incomplete.selectExpr("*", "'not_a_verdict' AS reason").unionByName(
-        unknown.selectExpr("*", "'unknown_transaction' AS reason")
+def locate_updates(updates: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``event_time`` and ``stored_label`` of each update's event, or else a ``reason``."""
+    stored = events.selectExpr("transaction_id", "event_time", "label AS stored_label")
+    reason = first_label(
+        {"not_a_verdict": f"({_COUNTS}) IS NOT TRUE", "unknown_transaction": "event_time IS NULL"}
     )
+    return updates.join(stored, "transaction_id", "left").selectExpr("*", f"{reason} AS reason")
 
 
 def daily_coverage(events: DataFrame, updates: DataFrame) -> DataFrame:
@@ -68,39 +68,45 @@ def daily_coverage(events: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def hot_transaction_ids(decisions: DataFrame) -> list[str]:
-    """The few transactions with more than ``HOT_SHARE`` of the decisions, judged by a sample."""
-    total = decisions.count()
+def hot_transaction_ids(rows: DataFrame) -> list[str]:
+    """The few transactions with more than ``HOT_SHARE`` of the rows, judged by a sample."""
+    total = rows.count()
     sampled = min(total, _HOT_SAMPLE_ROWS)
-    counts = decisions.sample(sampled / max(total, 1), seed=0).groupBy("transaction_id").count()
-    return sorted(row[0] for row in counts.where(f"count > {max(HOT_SHARE * sampled, 2)}").collect())
+    counts = rows.sample(sampled / max(total, 1), seed=0).groupBy("transaction_id").count()
+    hot = counts.where(f"transaction_id IS NOT NULL AND count > {max(HOT_SHARE * sampled, 8)}")
+    return sorted(row.transaction_id for row in hot.collect())
 
 
 def decision_outcomes(
     decisions: DataFrame,
     updates: DataFrame,
-    hot_ids: Sequence[str] = (),
+    often_decided: Sequence[str] = (),
+    often_labelled: Sequence[str] = (),
     spread: int = 1,
     horizon: timedelta = VERDICT_HORIZON,
 ) -> DataFrame:
     """Pair each decision with every verdict that follows it within ``horizon``.
 
-    Both sides may be streams, where nothing splits a hot key by itself. So the decisions of each of
-    the ``hot_ids`` are dealt out over ``spread`` lanes, and its verdicts are copied to all of them.
+    Both sides may be streams, where nothing splits a hot key by itself. So the rows of an id that is
+    hot on one side are dealt out over ``spread`` lanes, and the other side's are copied to each.
     """
-    lanes = f"IF({is_in('transaction_id', hot_ids)}, {spread}, 1)" if hot_ids else "1"
+
+    def lanes(hot_ids: Sequence[str]) -> str:
+        return f"IF({is_in('transaction_id', hot_ids)}, {spread}, 1)" if hot_ids else "1"
+
     dealt = decisions.selectExpr(
-        "transaction_id",
-        f"pmod(hash(request_id), {lanes}) AS lane",
-        "request_id",
-        "model_version",
-        "decision",
-        "decided_at",
+        "* EXCEPT (model_name, risk_score)",
+        f"pmod(hash(request_id), {lanes(often_decided)}) AS decision_lane",
+        f"explode(sequence(0, {lanes(often_labelled)} - 1)) AS verdict_lane",
     )
     verdicts = (
         counting_updates(updates)
         .dropDuplicates(["update_id"])
-        .selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
+        .selectExpr(
+            "*",
+            f"explode(sequence(0, {lanes(often_decided)} - 1)) AS decision_lane",
+            f"pmod(hash(update_id), {lanes(often_labelled)}) AS verdict_lane",
+        )
     )
     outcome = first_label(
         {
@@ -111,7 +117,7 @@ def decision_outcomes(
         "cleared",
     )
     return (
-        dealt.join(verdicts, ["transaction_id", "lane"])
+        dealt.join(verdicts, ["transaction_id", "decision_lane", "verdict_lane"])
         .where(f"{micros_between('decided_at', 'labeled_at')} BETWEEN 0 AND {micros(horizon)}")
         .selectExpr(
             "request_id",

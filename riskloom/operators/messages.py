@@ -15,7 +15,7 @@ from riskloom.operators.constraints import MEASURE_RULES
 from riskloom.operators.json_objects import with_members, with_object
 from riskloom.operators.lookups import literal_rows
 from riskloom.operators.records import VALID, judge_json, valid_rows, wire_values
-from riskloom.operators.requests import extra_keys, rejection
+from riskloom.operators.requests import with_contract_verdict
 from riskloom.schema import (
     ARRIVAL_ORDER,
     LABEL_FIELD,
@@ -96,11 +96,11 @@ def lake_events(messages: DataFrame) -> DataFrame:
 def rule_set_verdicts(messages: DataFrame) -> DataFrame:
     """Count messages by the verdicts of the lake filter, the record rules and the serving contract."""
     filtered = _with_lake_verdict(messages.select("payload").where("payload IS NOT NULL"))
-    # The label is set aside for the serving contract, as no request would carry one.
-    api_accepts = f"{rejection(extra_keys(_PAYLOAD_TEXT, RECORD_FIELDS))} IS NULL"
+    judged = judge_messages(filtered.select("payload", "etl_keeps"))
     counts = (
-        judge_messages(filtered.select("payload", "etl_keeps"))
-        .groupBy("etl_keeps", *named(domain_valid=VALID, api_accepts=api_accepts))
+        # The label is tolerated here, as no request would have carried it.
+        with_contract_verdict(judged, _PAYLOAD_TEXT, allowed=RECORD_FIELDS)
+        .groupBy("etl_keeps", *named(domain_valid=VALID, api_accepts="accepted"))
         .agg(*named(messages="count(*)"))
     )
     # Three verdicts make at most eight rows.

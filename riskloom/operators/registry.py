@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import FEATURE_NAMES, FEATURE_SCHEMA_VERSION
-from riskloom.functions.sql import double, first_label, named, quoted, string_array
+from riskloom.functions.sql import all_of, double, first_label, named, quoted, string_array
+from riskloom.functions.times import day_number
 from riskloom.functions.verdicts import gate_failures, passes_gate
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import last_per_key
@@ -66,15 +67,25 @@ def with_promotion_in_force(
 ) -> DataFrame:
     """Add the row of ``periods`` in force at ``time`` as the struct ``promotion``, or null.
 
-    The periods of one key do not overlap, so the join never multiplies a row.
+    A row is not compared with its key's whole history. A period that has ended is listed under each
+    day it touches, and the row looks up its own day, and the one period that is still open.
     """
-    lookup = broadcast_if_small(periods.selectExpr("struct(*) AS promotion"))
-    conditions = [
-        *(f"{key} = promotion.{key}" for key in keys),
-        f"{time} >= promotion.promoted_at",
-        f"(promotion.replaced_at IS NULL OR {time} < promotion.replaced_at)",
-    ]
-    return rows.join(lookup, F.expr(" AND ".join(conditions)), "left")
+    days = f"sequence({day_number('promoted_at')}, {day_number('replaced_at')})"
+    calendar = broadcast_if_small(
+        periods.selectExpr("struct(*) AS period", f"explode_outer({days}) AS period_day")
+    )
+    ended = calendar.where("period_day IS NOT NULL").selectExpr("period AS ended", "period_day")
+    ongoing = calendar.where("period_day IS NULL").selectExpr("period AS ongoing")
+
+    def has_begun(period: str) -> list[str]:
+        return [*(f"{key} = {period}.{key}" for key in keys), f"{time} >= {period}.promoted_at"]
+
+    not_over = [f"period_day = {day_number(time)}", f"{time} < ended.replaced_at"]
+    return (
+        rows.join(ended, F.expr(all_of(has_begun("ended") + not_over)), "left")
+        .join(ongoing, F.expr(all_of(has_begun("ongoing"))), "left")
+        .selectExpr(*rows.columns, "coalesce(ended, ongoing) AS promotion")
+    )
 
 
 def champion_report(versions: DataFrame, promotions: DataFrame) -> DataFrame:

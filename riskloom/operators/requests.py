@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import all_once, any_of, array, first_label, labels_where, string_array
-from riskloom.operators.records import MISSING, OUT_OF_RANGE, UNREADABLE, VALID, judge_json
+from riskloom.functions.sql import all_once, any_of, array, labels_where, string_array
+from riskloom.operators.records import MISSING, OUT_OF_RANGE, UNREADABLE, judge_json
 from riskloom.schema import LABEL_FIELD, REQUIRED_FIELDS
 
 MAX_ID_LENGTH = 128
@@ -26,47 +26,42 @@ FIELD_FAULTS = {
 }
 
 
-def extra_keys(text: str, allowed: Sequence[str]) -> str:
-    """The top-level keys of a judged JSON ``text`` that are not ``allowed``."""
-    keys = f"array_except(json_object_keys({text}), {string_array(allowed)})"
-    return f"IF(sent IS NULL, array(), {keys})"
+def _violations() -> str:
+    fields_at_fault = {
+        "extra": "extra_keys",
+        **{violation: labels_where(faults) for violation, faults in FIELD_FAULTS.items()},
+    }
+    kinds = array(
+        f"struct('{violation}' AS violation, {fields} AS fields)"
+        for violation, fields in fields_at_fault.items()
+    )
+    malformed = "array(struct('malformed' AS violation, array('') AS fields))"
+    return f"IF(sent IS NULL, {malformed}, filter({kinds}, kind -> size(kind.fields) > 0))"
+
+
+# For a judged request: each kind of ``violation`` that it has, with all the ``fields`` concerned.
+VIOLATIONS = _violations()
 
 
-def rejection(extra: str) -> str:
-    """The first kind of violation in a judged row with these ``extra`` keys; null if acceptable."""
-    return first_label(
-        {
-            "malformed": "sent IS NULL",
-            "extra": f"size({extra}) > 0",
-            **{violation: any_of(faults.values()) for violation, faults in FIELD_FAULTS.items()},
-        }
+def with_contract_verdict(judged: DataFrame, text: str, allowed: Sequence[str]) -> DataFrame:
+    """Add the ``extra_keys`` of a judged JSON ``text``, and whether it is ``accepted``."""
+    extra = f"array_except(json_object_keys({text}), {string_array(allowed)})"
+    faults = any_of(broken for kind in FIELD_FAULTS.values() for broken in kind.values())
+    return judged.selectExpr("*", f"IF(sent IS NULL, array(), {extra}) AS extra_keys").selectExpr(
+        all_once("*", f"size(extra_keys) = 0 AND NOT {faults} AS accepted")
     )
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
-    """Judge each ``body`` as a record, and add its ``extra_keys`` and whether it is ``accepted``."""
-    accepted = f"{VALID} AND size(extra_keys) = 0 AND NOT {any_of(TOO_LONG.values())}"
-    return (
-        judge_json(requests, "body")
-        .selectExpr("*", f"{extra_keys('body', REQUIRED_FIELDS)} AS extra_keys")
-        .selectExpr(all_once("*", f"{accepted} AS accepted"))
-    )
+    """Judge each ``body`` as a record and under the serving contract."""
+    return with_contract_verdict(judge_json(requests, "body"), "body", REQUIRED_FIELDS)
 
 
 def contract_violations(requests: DataFrame) -> DataFrame:
     """One row for every violation of every request; no violation hides another."""
-    fields_at_fault = {
-        "extra": "extra_keys",
-        **{violation: labels_where(faults) for violation, faults in FIELD_FAULTS.items()},
-    }
-    kinds = array(
-        f"struct('{violation}' AS violation, {fields} AS fields)"
-        for violation, fields in fields_at_fault.items()
-    )
-    malformed = "array(struct('malformed' AS violation, array('') AS fields))"
     return (
         judge_requests(requests)
         .where("NOT accepted")
-        .selectExpr("request_no", f"inline(IF(sent IS NULL, {malformed}, {kinds}))")
+        .selectExpr("request_no", f"inline({VIOLATIONS})")
         .selectExpr("request_no", "violation", "explode(fields) AS field")
     )

@@ -117,9 +117,9 @@ def stale_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delayed_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed decision paired with the verdicts that came within 30 days."""
+    sides = ("model_decisions", "label_updates")
     return monitors.watch_outcomes(
-        stream_table(spark, data_dir, "model_decisions"),
-        stream_table(spark, data_dir, "label_updates"),
-        history=read_table(spark, data_dir, "model_decisions"),
+        *(stream_table(spark, data_dir, side) for side in sides),
+        history=tuple(read_table(spark, data_dir, side) for side in sides),
         target=fresh_target(spark, "outcomes"),
     ).finish()

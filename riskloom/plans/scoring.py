@@ -45,7 +45,7 @@ def serve_scoring_requests(
         run_folder(spark, "serve"),
         datetime.now(UTC),
     )
-    return answers.drop("received_at", "accepted", "rejection")
+    return answers.drop("received_at", "accepted", "violations")
 
 
 def request_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

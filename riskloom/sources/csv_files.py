@@ -9,6 +9,7 @@ from riskloom.functions.sql import array, named, quoted, string_array
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import over_earlier
 from riskloom.schema import RECORD_FIELDS, REQUIRED_FIELDS, TABLES, ddl
+from riskloom.sources.tables import output_writer
 from riskloom.workspace import staged
 
 # RFC 4180, with padding left alone. A null is written as nothing, and an empty text as "".
@@ -116,7 +117,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
     """Write CSV files with a header in place of the earlier ones, and count the rows on the way."""
     written = Observation()
     observed = rows.observe(written, *named(rows="count(*)"))
-    observed.write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
+    output_writer(observed, path).options(**_DIALECT).csv(path, header=True)
     return written.get["rows"]
 
 

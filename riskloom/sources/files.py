@@ -1,6 +1,7 @@
 """The little that jobs ask of a file system directly, through Hadoop so that any URI works."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -52,14 +53,22 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-def row_groups(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The number of row groups and of rows in the Parquet file at ``path``; None for a folder."""
+class FileLayout(NamedTuple):
+    size_bytes: int
+    row_groups: int
+    rows: int
+
+
+def parquet_layout(spark: SparkSession, path: str) -> FileLayout | None:
+    """What the footer of the Parquet file at ``path`` says, or None if ``path`` is no single file."""
     location, conf = spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()
-    if not location.getFileSystem(conf).isFile(location):
+    system = location.getFileSystem(conf)
+    if not system.isFile(location):
         return None
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(conf, location)
     try:
-        return reader.getRowGroups().size(), reader.getRecordCount()
+        size = system.getFileStatus(location).getLen()
+        return FileLayout(size, reader.getRowGroups().size(), reader.getRecordCount())
     finally:
         reader.close()
 

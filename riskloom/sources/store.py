@@ -23,6 +23,9 @@ from riskloom.sources.tables import read_parquet
 _VERSIONS = "versions"
 _REVISION = "revision=r"
 
+# Given the rewritten rows and the whole table as it would become, it stops a change by raising.
+type Check = Callable[[DataFrame, DataFrame], None]
+
 
 class VersionedTable:
     """The table at ``path`` as it stands when this object is made, and after its own changes.
@@ -78,12 +81,11 @@ class VersionedTable:
         self,
         partitions: Iterable[str],
         rows: DataFrame,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Put ``rows`` in the place of the named partitions, all at once or not at all.
 
-        Rows may also start new partitions. ``check`` sees the whole table as it would become, and
-        stops the change by raising.
+        Rows may also start new partitions.
         """
         revision = self._own.new(_REVISION)
         (
@@ -98,7 +100,7 @@ class VersionedTable:
             if strays := sorted(written.keys() & kept.keys()):
                 raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
             if check:
-                check(self._scan((kept | written).values()))
+                check(self._scan(written.values()), self._scan((kept | written).values()))
         except Exception:
             self._own.remove_if_own(revision)
             raise
@@ -111,7 +113,7 @@ class VersionedTable:
         partitions: Collection[str],
         rows: DataFrame,
         key: str,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         """Add ``rows`` in the place of those with the same ``key``.
 

@@ -1,13 +1,14 @@
 """Parquet tables. In a data folder, each table of the platform lies at ``<name>.parquet``."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.schema import FILE_POSITION, LOG_POSITION, TABLES, TOPIC_POSITION, ddl
 from riskloom.session import unless_configured
-from riskloom.sources.files import Folder, row_groups
+from riskloom.sources.files import Folder, parquet_layout
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -19,6 +20,8 @@ _TEXT_TABLE_KEYS = {
     "service_logs": LOG_POSITION,
 }
 _ROWS_WORTH_A_TASK = 4_000
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,16 +42,16 @@ def read_parquet(
 
 
 def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out a text table that is one file of too few row groups to keep the cores busy.
+    """Deal out a text table that is one file, too small or too coarse to keep the cores busy.
 
-    A row group is read by one task, and parsing its rows takes ten times as long as shuffling them.
-    Tables of several files are left as they are.
+    One task reads a row group, and parsing its rows takes far longer than shuffling them. Tables of
+    several files are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_KEYS and (layout := row_groups(rows.sparkSession, path)):
-        groups, count = layout
-        tasks = min(cores, count // _ROWS_WORTH_A_TASK)
-        if tasks >= 4 * max(groups, 1):
+    if name in _TEXT_TABLE_KEYS and (file := parquet_layout(rows.sparkSession, path)):
+        readers = min(file.row_groups, math.ceil(file.size_bytes / _SMALLEST_SPLIT_BYTES))
+        tasks = min(cores, file.rows // _ROWS_WORTH_A_TASK)
+        if tasks >= 4 * max(readers, 1):
             return rows.repartition(tasks, *_TEXT_TABLE_KEYS[name])
     return rows
 
@@ -59,22 +62,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _on_all_cores(read_parquet(spark, [path], ddl(TABLES[name])), path, name)
 
 
-def stream_files(
-    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at or under ``path`` as a stream, from the first on and as more appear."""
-    reader = spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def stream_files(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The Parquet files at or under ``path`` as a stream, from the first on and as more appear.
+
+    A backlog is worked off in batches that suit the size of the cluster.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(types)).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a data folder as a stream."""
     path = table_path(folder, name)
-    return _on_all_cores(stream_files(spark, path, TABLES[name], files_per_batch), path, name)
+    return _on_all_cores(stream_files(spark, path, TABLES[name]), path, name)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -82,26 +83,38 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | str) ->
     return read_parquet(spark, [path] if Folder(spark, path).has() else [], schema)
 
 
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of the one that an earlier attempt left at ``path``.
+
+    A hidden file beside the folder marks it as a job's output. Anything else that is found there is
+    someone's data, and is refused instead of replaced.
+    """
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    folder, mark = Folder(rows.sparkSession, parent or "."), f".{name}.output"
+    if not folder.has(mark):
+        if folder.has(name):
+            raise FileExistsError(f"{path} exists and is not the output of a job")
+        folder.create_text(mark, "")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's output in place of its earlier one, and return it as read from the files.
+    """Write a job's output as Parquet, and return it as read from the files.
 
     Before a partitioned write, rows are rebalanced: small partitions get one file each, and large
     ones are split over many tasks.
     """
-    if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+    output_writer(balanced, path).parquet(path, partitionBy=partition_by)
     return read_parquet(rows.sparkSession, [path], rows.schema).select(*rows.columns)
 
 
 def write_json_report(rows: DataFrame, path: str) -> DataFrame:
-    """Write a report as JSON lines in place of the earlier one, and return it as read back."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    """Write a job's report as JSON lines, and return it as read back."""
+    output_writer(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a single text column as lines, in place of the earlier output."""
-    lines.write.mode("overwrite").text(path)
+    """Write a job's single text column as lines."""
+    output_writer(lines, path).text(path)

@@ -15,7 +15,7 @@ from riskloom.errors import DeliveryError
 from riskloom.functions.sql import named, quoted
 from riskloom.schema import FILE_POSITION, TABLES, ddl
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import read_if_written, stream_files
+from riskloom.sources.tables import output_writer, read_if_written, stream_files
 
 _MESSAGE_TYPES = TABLES["transaction_messages"]
 
@@ -97,10 +97,9 @@ class FolderTopic:
     """Parquet files of messages. Each publication is a folder, and one publisher writes at a time."""
 
     path: str
-    files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, _MESSAGE_TYPES, self.files_per_batch)
+        return stream_files(spark, self.path, _MESSAGE_TYPES)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, with the file and line that they came from."""
@@ -129,7 +128,7 @@ class FolderTopic:
                 *FILE_POSITION,
             )
         )
-        placed.write.mode("overwrite").parquet(target.path)
+        output_writer(placed, target.path).parquet(target.path)
         if (found := delivered()) != sent.get["messages"]:
             raise DeliveryError(f"{sent.get['messages']} messages were sent, but {found} arrived")
         return found

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import named
 from riskloom.operators.logs import SERVICE_NAME, parse_log_lines
 from riskloom.operators.messages import judge_messages, lake_events, valid_messages
+from riskloom.operators.timeliness import WATERMARK_DELAY
 from riskloom.schema import ARRIVAL_ORDER, LOG_POSITION, RECORD_FIELDS, RECORD_TYPES, TOPIC_POSITION
 from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, partition_names
@@ -17,8 +18,14 @@ _UNIQUE_TYPES = {**RECORD_TYPES, **dict.fromkeys(TOPIC_POSITION, "bigint"), "fir
 
 
 def feed_lake(messages: DataFrame, target: StreamTarget) -> RunningStream:
-    """Append the events that pass the lake's range filter to ``events``, by ``event_date``."""
-    return target.append(lake_events(messages), "events", partition_by=["event_date"])
+    """Append the events that pass the lake's range filter to ``events``, by ``event_date``.
+
+    The watermark shows in the query's progress how far event time has come. Nothing here holds
+    state, so it drops no late event.
+    """
+    delay = f"{WATERMARK_DELAY.seconds} seconds"
+    events = lake_events(messages).withWatermark("event_time", delay)
+    return target.append(events, "events", partition_by=["event_date"])
 
 
 def _handled(judged: DataFrame) -> DataFrame:
@@ -82,6 +89,11 @@ def message_outcomes(messages: DataFrame, target: StreamTarget) -> DataFrame:
     )
 
 
+def unique_transactions(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that ``deduplicate`` keeps under ``output``."""
+    return VersionedTable(spark, f"{output}/transactions", _UNIQUE_TYPES, "batch_time", "first_read")
+
+
 def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:
     """Keep each transaction's first valid message, by arrival at the broker, in ``transactions``.
 
@@ -91,15 +103,12 @@ def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:
     """
     spark = messages.sparkSession
     content = [field for field in RECORD_FIELDS if field != "transaction_id"]
-
-    def table() -> VersionedTable:
-        path = f"{target.output}/transactions"
-        return VersionedTable(spark, path, _UNIQUE_TYPES, "batch_time", "first_read")
+    table = unique_transactions(spark, target.output)
 
     def store(touched: DataFrame, _: int) -> None:
         news = touched.where("earliest.read = last_read")
         with cached(news.select("transaction_id", "earliest.*", "first_read")) as rows:
-            table().upsert(partition_names(rows, "first_read"), rows, "transaction_id")
+            table.upsert(partition_names(rows, "first_read"), rows, "transaction_id")
 
     # In a stream the current time is that of the batch, and stays the same when it is replayed.
     firsts = (
@@ -116,7 +125,7 @@ def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:
     )
     with state_on_disk(spark):
         query = target.for_each_batch(firsts, store, mode="update")
-    return RunningStream(query, lambda: table().read().drop("first_read"))
+    return RunningStream(query, lambda: table.read().drop("first_read"))
 
 
 def index_logs(logs: DataFrame, target: StreamTarget, service: str = SERVICE_NAME) -> RunningStream:

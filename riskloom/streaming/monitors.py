@@ -32,7 +32,7 @@ from riskloom.operators.service_metrics import (
 from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import write_table
-from riskloom.streaming.sinks import RunningStream, StreamTarget, state_on_disk
+from riskloom.streaming.sinks import RunningStream, StreamTarget, state_on_disk, state_partitions
 
 _FEATURE = ["feature_no"]
 
@@ -107,19 +107,25 @@ def watch_latency(requests: DataFrame, target: StreamTarget) -> RunningStream:
 
 
 def watch_outcomes(
-    decisions: DataFrame, updates: DataFrame, history: DataFrame, target: StreamTarget
+    decisions: DataFrame,
+    updates: DataFrame,
+    history: tuple[DataFrame, DataFrame],
+    target: StreamTarget,
 ) -> RunningStream:
     """Append to ``outcomes`` each decision paired with each verdict that follows within 30 days.
 
     Either side may arrive first and however late, so both stay in state. Transactions that are hot
-    in ``history``, the decisions so far, are spread over all state partitions. That choice is saved
-    with the checkpoint, because a restart must look for a row where it was put.
+    in ``history``, the decisions and the updates so far, are spread over all state partitions. That
+    choice is saved with the checkpoint, because a restart must look for a row where it was put.
     """
     spark = decisions.sparkSession
     saved = Folder(spark, target.checkpoint)
     if not saved.has("lanes.json"):
-        spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lanes = {"hot_ids": hot_transaction_ids(history), "spread": spread}
+        lanes = {
+            "often_decided": hot_transaction_ids(history[0]),
+            "often_labelled": hot_transaction_ids(history[1]),
+            "spread": state_partitions(spark),
+        }
         saved.create_text("lanes.json", json.dumps(lanes))
     pairs = decision_outcomes(decisions, updates, **json.loads(saved.read_text("lanes.json")))
     with state_on_disk(spark):

@@ -10,9 +10,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.operators.ordered import last_per_key
 from riskloom.session import unless_configured
-from riskloom.sources.tables import read_if_written
+from riskloom.sources.tables import output_writer, read_if_written
 from riskloom.workspace import run_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -23,6 +24,11 @@ _STATE_ON_DISK = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core; a stream keeps them from its first start."""
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
 
@@ -64,16 +70,17 @@ class StreamTarget:
     checkpoint: str
     every: str | None = None
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/progress")
+        with unless_configured(spark, {_PARTITIONS: str(state_partitions(spark))}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/progress")
 
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> RunningStream:
         """Append to a Parquet table through Spark's file sink, which commits each batch once."""
         path = f"{self.output}/{table}"
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
         return RunningStream(
-            self._start(writer),
+            self._start(rows.sparkSession, writer),
             lambda: read_if_written(rows.sparkSession, path, rows.schema).select(*rows.columns),
         )
 
@@ -81,11 +88,12 @@ class StreamTarget:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch. Progress is saved only after it has returned."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def write_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Write a batch as its own partition of ``table``; a replay writes the same one anew."""
-        rows.write.mode("overwrite").parquet(f"{self.output}/{table}/batch_id={batch_id}")
+        path = f"{self.output}/{table}/batch_id={batch_id}"
+        output_writer(rows, path).parquet(path)
 
     def read_batches(self, table: str, like: DataFrame) -> DataFrame:
         """All batches of ``table``, with the columns of ``like`` and ``batch_id``."""

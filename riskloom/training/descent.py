@@ -19,14 +19,13 @@ import numpy as np
 from riskloom.model import LogisticModel
 from riskloom.training.examples import TrainingSet, sigmoid
 from riskloom.training.logistic import L2
-from riskloom.workspace import cached
 
 STEPS = 600
 LEARNING_RATE = 0.08
 
-_CURVATURE_POINTS = 40
+_CURVATURE_POINTS = 80
 # Once the path moves less than this, every step is measured; and then, less than this, it is final.
-_ROUGHLY_SETTLED = 1e-2
+_ROUGHLY_SETTLED = 0.1
 _SETTLED = 1e-9
 # Rows taken at a time, so that their probabilities at all points stay in the processor's cache.
 _CHUNK_ROWS = 128
@@ -43,8 +42,10 @@ def _measure(
         x = np.column_stack([features[chunk], np.ones(len(labels[chunk]))])
         risks = sigmoid(points @ x.T)
         gradients += (risks - labels[chunk]) @ x
-        products = np.einsum("ni,nj->nij", x, x).reshape(len(x), -1)
-        hessians += (risks[curved] * (1 - risks[curved])) @ products
+        # The curvature only sets how fast the path settles, not where, so single precision will do.
+        rough_x, rough_risks = x.astype(np.float32), risks[curved].astype(np.float32)
+        products = np.einsum("ni,nj->nij", rough_x, rough_x).reshape(len(x), -1)
+        hessians += (rough_risks * (1 - rough_risks)) @ products
     return np.concatenate([gradients.ravel(), hessians.ravel()])
 
 
@@ -73,11 +74,10 @@ def fit_by_descent(
     # The path bends most at its start, so the curvature is measured more densely there.
     knots = np.unique(np.geomspace(1, steps, _CURVATURE_POINTS).round().astype(int)) - 1
     measured, path = knots, np.zeros((steps + 1, width))
-    with cached(data.examples()) as examples:
+    with data.in_memory(data.dealt()) as blocks:
         for _ in range(2 * steps + 1):
-            means = data.mean_over(
-                examples, partial(_measure, path[measured], np.searchsorted(measured, knots))
-            )
+            curved = np.searchsorted(measured, knots)
+            means = blocks.mean_of(partial(_measure, path[measured], curved))
             gradients, hessians = np.split(means, [len(measured) * width])
             hessians = _at_every_step(hessians.reshape(-1, width, width), knots, steps)
             offsets = gradients.reshape(-1, width) - np.einsum(

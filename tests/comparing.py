@@ -18,6 +18,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; once the result has been fetched, the final one of adaptive execution."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "timestamp"

@@ -93,6 +93,14 @@ def test_inspection_for_training_hands_on_only_valid_labelled_rows(spark, tmp_pa
     assert report["errors"] == ["row 4: range amount,country", "1 rows are missing is_fraud"]
 
 
+def test_a_job_refuses_to_replace_a_folder_that_is_not_its_output(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records/theirs.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        exports.export_records(frame(spark, "transaction_events", [event("a")]), str(tmp_path))
+    assert (tmp_path / "records/theirs.txt").read_text() == "keep"
+
+
 def test_exported_files_are_plain_csv(spark, tmp_path):
     texts = [text for text in ODD_TEXT if text is not None]
     events = frame(spark, "transaction_events", map(event, texts))
@@ -121,15 +129,15 @@ def test_every_stored_value_can_be_read_from_the_export(spark, awkward_dir):
         assert text == {name: str(spelled[name]) for name in text}
 
 
-@pytest.mark.parametrize("rows_per_batch", ["3", "10000"])
-def test_checksums_equal_those_of_the_files(spark, rows_per_batch):
+@pytest.mark.parametrize(("lines_per_chunk", "rows_per_batch"), [(2, "3"), (256, "10000")])
+def test_checksums_equal_those_of_the_files(spark, lines_per_chunk, rows_per_batch):
     files = {
         name: [delivered(n, name, customer_id=text) for n, text in enumerate(ODD_TEXT[:size])]
         for name, size in (("a.csv", 1), ("b.csv", 7), ("c.csv", len(ODD_TEXT)))
     }
     raw = frame(spark, "raw_transactions", reversed([row for f in files.values() for row in f]))
     with unless_configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
-        found = tuples(file_checksums(raw), "source_file", "row_count", "size_bytes", "sha256")
+        found = tuples(file_checksums(raw, lines_per_chunk), "*")
     contents = {name: csv_text(rows).encode() for name, rows in files.items()}
     assert found == [
         (name, len(files[name]), len(content), hashlib.sha256(content).hexdigest())

@@ -12,10 +12,11 @@ from riskloom.operators.lookups import BROADCAST_LIMIT_SETTING, broadcast_if_sma
 from riskloom.operators.messages import valid_messages
 from riskloom.operators.ordered import SLICE, exact_quantiles, range_slices, running
 from riskloom.plans.catalog import named_queries, plain_sql
+from riskloom.session import unless_configured
 from riskloom.sources.tables import read_table
 from tests.brute_force import pairwise_auc
-from tests.comparing import assert_same_rows, run_sql
-from tests.rows import at, dicts, event, frame, tuples
+from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.rows import add_file, at, decision, dicts, event, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -112,6 +113,25 @@ def test_queries_give_the_same_without_broadcasts(spark, awkward_dir, name):
     assert_same_rows(named_queries()[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["delayed_label_monitor", "evaluate_model_versions", "decision_replay_audit"]
+)
+def test_adaptive_execution_can_split_a_hot_transaction(spark, tmp_path, name):
+    add_file(tmp_path, "transaction_events", [event(f"t{n}") for n in range(100)])
+    for part in range(4):
+        ids = ["t1" if n % 20 else f"t{n // 20}" for n in range(2000)]
+        decisions = (decision(f"{part}-{n}", key, model_version=str(n)) for n, key in enumerate(ids))
+        add_file(tmp_path, "model_decisions", decisions)
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with unless_configured(spark, scaled_down):
+        result = named_queries()[name](spark, str(tmp_path))
+        result.collect()
+    assert "skew=true" in physical_plan(result)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("1000", False)])
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, scored, capsys, limit, is_broadcast):
     spark.conf.set(BROADCAST_LIMIT_SETTING, limit)

@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.plans.catalog import named_queries, plain_sql
 from tests.awkward import AWKWARD_ROWS
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.rows import add_file
 
 QUERIES, SQL = named_queries(), plain_sql()
@@ -23,10 +23,6 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-def physical_plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def run_ahead(request, spark, data_dir: str, test: str) -> Iterator[dict[str, Future]]:
     """Start the selected cases of ``test`` a few at a time; on small data they mostly wait."""
 

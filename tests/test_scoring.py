@@ -80,7 +80,8 @@ def test_a_request_scores_like_the_stored_event_and_leaves_no_trace(spark, champ
         serving.serve_requests(requests, champion, str(tmp_path), NOON), "request_no"
     )
     [offline] = dicts(scoring.decide(frame(spark, "transaction_events", [event("t1")]), champion))
-    assert scored["risk_score"] == offline["risk_score"] and rejected["rejection"] == "extra"
+    assert scored["risk_score"] == offline["risk_score"]
+    assert rejected["violations"] == [{"violation": "extra", "fields": ["memo"]}]
 
     [(line,)] = tuples(spark.read.text(f"{tmp_path}/prediction_log"), "value")
     assert set(json.loads(line)) <= set(ALLOWED_KEYS)

@@ -86,7 +86,7 @@ def test_a_load_that_stops_leaves_the_store_as_it_was(spark, store, path, monkey
 
 
 def test_a_table_that_breaks_its_constraints_is_not_published(spark, path):
-    doubled = [event("twice", event_time=at(days=-day), velocity_1h=-1) for day in (1, 2)]
+    doubled = [event("twice", event_time=at(days=-day), velocity_1h=-1) for day in (0, 1)]
     create_store(frame(spark, "transaction_events", doubled), str(path))
     before = data_files(path)
     with pytest.raises(ConstraintViolation, match="primary_key on transaction_id.*velocity_1h"):

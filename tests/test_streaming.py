@@ -71,8 +71,9 @@ class Streams:
         return monitors.watch_latency(self._stream("http_requests"), target)
 
     def stream_delayed_label_join(self, target):
-        sides = map(self._stream, ("model_decisions", "label_updates"))
-        return monitors.watch_outcomes(*sides, self._table("model_decisions"), target)
+        sides = ("model_decisions", "label_updates")
+        history = tuple(map(self._table, sides))
+        return monitors.watch_outcomes(*map(self._stream, sides), history, target)
 
 
 STREAM_NAMES = [name for name in vars(Streams) if name.startswith("stream_")]
@@ -152,12 +153,12 @@ def test_a_running_stream_takes_up_promotions(spark, tmp_path):
 def test_a_hot_transaction_is_spread_over_tasks_and_still_meets_its_verdicts(spark, tmp_path):
     decisions = [rows.decision(f"r{n}", "probe" if n % 3 else f"t{n}") for n in range(90)]
     add_file(tmp_path, "model_decisions", decisions)
-    add_file(tmp_path, "label_updates", [rows.update(n % 2, "probe", n % 2) for n in range(4)])
+    add_file(tmp_path, "label_updates", [rows.update(n % 10, "probe", n % 2) for n in range(20)])
     assert hot_transaction_ids(frame(spark, "model_decisions", decisions)) == ["probe"]
 
     target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
     pairs = Streams(spark, tmp_path, str(tmp_path)).stream_delayed_label_join(target).finish()
-    expected = sorted((f"r{n}", update_id) for n in range(90) if n % 3 for update_id in (0, 1))
+    expected = sorted((f"r{n}", update_id) for n in range(90) if n % 3 for update_id in range(10))
     assert tuples(pairs, "request_id", "update_id") == expected
     assert pairs.selectExpr("input_file_name()").distinct().count() > 2
 

@@ -18,7 +18,7 @@ from riskloom.schema import METRIC_NAMES
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import read_table
 from riskloom.training import examples, experiments
-from riskloom.training.examples import TrainingSet
+from riskloom.training.examples import Blocks, TrainingSet
 from riskloom.training.logistic import fit_logistic
 from riskloom.training.trees import fit_trees
 from tests.brute_force import Store, optimum, pairwise_auc, risk, with_intercept
@@ -68,8 +68,8 @@ def held_out(result, store) -> list[float]:
 def test_descent_takes_the_plain_steps_in_few_passes(
     spark, medium_dir, store, descended, monkeypatch
 ):
-    passes, one_pass = [], TrainingSet.mean_over
-    monkeypatch.setattr(TrainingSet, "mean_over", lambda *args: passes.append(1) or one_pass(*args))
+    passes, one_pass = [], Blocks.mean_of
+    monkeypatch.setattr(Blocks, "mean_of", lambda *args: passes.append(1) or one_pass(*args))
     terms = {row["term"]: row for row in dicts(training.fit_logistic_descent(spark, medium_dir))}
 
     weights = [terms[term]["weight"] for term in (*FEATURE_NAMES, "bias")]
