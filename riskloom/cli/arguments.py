@@ -16,7 +16,7 @@ from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.schema import DEFAULT_MODEL_NAME, TABLES, ddl
 from riskloom.sources.csv_files import read_delivery
 from riskloom.sources.registry import Registry
-from riskloom.sources.store import open_store
+from riskloom.sources.store import VersionedTable, open_store
 from riskloom.sources.tables import read_parquet
 from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -37,7 +37,7 @@ LOCATIONS = {
     "logs": "Parquet files of log lines",
     "registry": "the folder of the model registry",
     "data": "a data folder, with each table at <name>.parquet",
-    "topic": "kafka://<servers>/<topic>[?<option>=<value>&...], or a folder that stands for a topic",
+    "topic": "kafka://<servers>/<topic>[?<option>=<value>&...], or a folder of messages",
     "checkpoint": "the folder in which the stream keeps its progress",
 }
 
@@ -116,6 +116,13 @@ def table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_parquet(spark, [path], ddl(TABLES[name])).select(*TABLES[name])
 
 
+def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
+    store = open_store(spark, args.store)
+    if not store.exists:
+        raise JobRefused(f"there is no transaction store at {args.store}")
+    return store
+
+
 def events_of(spark: SparkSession, args: Namespace) -> DataFrame:
     store = open_store(spark, args.events)
     return store.read() if store.exists else table_at(spark, args.events, "transaction_events")

@@ -11,12 +11,14 @@ from riskloom.cli.arguments import (
     delivered_rows,
     events_of,
     policy_of,
+    store_of,
     table_at,
     tell,
     tokenizer,
     topic_of,
 )
 from riskloom.jobs import erasure, exports, intake, publishing, store
+from riskloom.operators.constraints import STORED_EVENTS, enforce
 from riskloom.sources.csv_files import read_delivery
 from riskloom.sources.store import open_store
 from riskloom.sources.tables import read_table
@@ -63,8 +65,10 @@ def pseudonymize(spark: SparkSession, args: Namespace) -> None:
 
 
 def create_store(spark: SparkSession, args: Namespace) -> None:
-    """Start a transaction store from existing events."""
-    tell(days=len(store.create_store(events_of(spark, args), args.store).partitions))
+    """Start a transaction store from existing events that keep its constraints."""
+    events = events_of(spark, args)
+    enforce(events, STORED_EVENTS)
+    tell(days=len(store.create_store(events, args.store).partitions))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -78,13 +82,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def merge_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge late verdicts into the labels of the transaction store."""
     updates = table_at(spark, args.updates, "label_updates")
-    store.merge_labels(updates, open_store(spark, args.store), args.output)
+    store.merge_labels(updates, store_of(spark, args), args.output)
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Take expired events out of the store, and list the folders that may now be deleted."""
-    table = open_store(spark, args.store)
-    tell(unused_folders=store.purge_expired(table, args.now, args.retention_days))
+    tell(unused_folders=store.purge_expired(store_of(spark, args), args.now, args.retention_days))
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:

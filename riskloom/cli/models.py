@@ -52,7 +52,10 @@ def train(spark: SparkSession, args: Namespace) -> bool:
     """Train on CSV files, register the model and promote it; code 2 if it fails the gate."""
     options = _options_of(args)
     screening, result = lifecycle.train_on_files(
-        delivered_rows(spark, args, args.input), Registry(spark, args.registry), args.output, options
+        delivered_rows(spark, args, args.input),
+        Registry(spark, args.registry),
+        args.output,
+        options,
     )
     tell(files_refused=screening.files_refused, **asdict(result))
     return _went_as_asked(result, args)

@@ -31,7 +31,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and write its result or show the first rows."""
     plan = named_queries()[args.name]
     takes_settings = "settings" in inspect.signature(plan).parameters
-    result = plan(spark, args.data, _settings_of(args)) if takes_settings else plan(spark, args.data)
+    result = plan(spark, args.data, *([_settings_of(args)] if takes_settings else []))
     if args.output:
         tell(rows_written=write_table(result, f"{args.output}/{args.name}").count())
     else:
@@ -41,7 +41,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands: Commands) -> None:
     parser = commands.add(query, "data")
     parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in named_queries().items())
+    parser.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in named_queries().items())
     parser.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those below")
     parser.add_argument("--output", help="the folder under which the result is written as Parquet")
     parser.add_argument("--model-name", default=DEFAULT_MODEL_NAME)

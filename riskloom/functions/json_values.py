@@ -19,8 +19,8 @@ def last_entries(members: str) -> str:
 def json_number(variant: str) -> str:
     """A finite JSON number as a double. Quoted numbers and other kinds of value are null.
 
-    It is read from its JSON text, which only a finite number has without quotes or brackets. Casting
-    the variant itself would be slower and would convert strings and flags too.
+    It is read from its JSON text, which only a finite number has without quotes or brackets.
+    Casting the variant itself would be slower and would convert strings and flags too.
     """
     return f"try_cast(to_json({variant}) AS DOUBLE)"
 

@@ -1,5 +1,6 @@
 """Literals and small building blocks of SQL expressions."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ def quoted(value: str) -> str:
 
 def double(value: float) -> str:
     """A double literal; a bare ``0.1`` would be a decimal in SQL."""
-    return f"({float(value)!r}D)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(elements: Iterable[str]) -> str:

@@ -1,4 +1,4 @@
-"""Erasing customers who asked for it from every table that holds or refers to their transactions."""
+"""Erasing customers from every table that holds or refers to their transactions."""
 
 from functools import partial, reduce
 
@@ -13,7 +13,12 @@ from riskloom.sources.files import Folder
 from riskloom.sources.tables import read_if_written, read_table, table_path, write_table
 
 # Tables whose rows name their customer, and tables that only name a transaction.
-OWNED_TABLES = ("transaction_events", "raw_transactions", "transaction_messages", "scoring_requests")
+OWNED_TABLES = (
+    "transaction_events",
+    "raw_transactions",
+    "transaction_messages",
+    "scoring_requests",
+)
 DEPENDENT_TABLES = ("model_decisions", "label_updates")
 
 LEDGER = "erased_transactions"
@@ -37,12 +42,14 @@ def _extend_ledger(found: DataFrame, source: str, target: str) -> DataFrame:
     return ledger(target)
 
 
-def erase_subjects(requests: DataFrame, source: str, target: str, tokenizer: Tokenizer) -> DataFrame:
+def erase_subjects(
+    requests: DataFrame, source: str, target: str, tokenizer: Tokenizer
+) -> DataFrame:
     """Write the tables of the data folder ``source`` to ``target`` without the requesters' rows.
 
     The ids of the erased transactions go into a ledger before any table is written. A rerun thus
-    finds their decisions and verdicts even if the rows that led to them are gone. Each written table
-    is read back and searched for the subjects again. Returns the row counts per table.
+    finds their decisions and verdicts even if the rows that led to them are gone. Each written
+    table is read back and searched for the subjects again. Returns the row counts per table.
     """
     spark = requests.sparkSession
     if Folder(spark, source).uri == Folder(spark, target).uri:

@@ -1,4 +1,4 @@
-"""Tables and files derived for other teams: features, records, pseudonyms, logs and audit trails."""
+"""Tables and files for other teams: features, records, pseudonyms, logs and audit trails."""
 
 import logging
 
@@ -13,7 +13,7 @@ from riskloom.operators.records import events_as_text
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import write_lines, write_table
-from riskloom.workspace import staged
+from riskloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -33,13 +33,13 @@ def export_records(events: DataFrame, output: str) -> int:
 
 
 def export_pseudonymized(raw: DataFrame, tokenizer: Tokenizer, output: str) -> DataFrame:
-    """Write ``pseudonymized``: the rows as delivered, with a token in the place of each customer."""
+    """Write ``pseudonymized``: the rows as delivered, with tokens for customer ids."""
     return write_table(tokenizer.pseudonymize(raw), f"{output}/pseudonymized")
 
 
 def export_redacted_logs(logs: DataFrame, output: str) -> DataFrame:
     """Write ``redacted`` as JSON lines, and return each line with what was kept and removed."""
-    redacted = staged(redact(logs))
+    redacted = checkpoint(redact(logs))
     write_lines(redacted.select("redacted_line"), f"{output}/redacted")
     return redacted
 

@@ -4,6 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_date
 from riskloom.operators.batches import file_invalid_rates, file_reports, file_verdicts
@@ -13,7 +14,7 @@ from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.schema import LABEL_FIELD
 from riskloom.sources.csv_files import Delivery
 from riskloom.sources.tables import write_json_report, write_table
-from riskloom.workspace import staged
+from riskloom.workspace import staging
 
 logger = logging.getLogger(__name__)
 
@@ -33,14 +34,15 @@ def ingest(delivery: Delivery, output: str) -> DataFrame:
     and ``refused_files``. The CSV text is read and judged only once.
     """
     write_json_report(delivery.refused_files, f"{output}/refused_files")
-    judged = staged(
-        judge_records(delivery.rows).selectExpr("* EXCEPT (sent)", f"IF({VALID}, NULL, sent) AS sent")
-    )
-    write_table(as_delivered(judged.where(f"NOT {VALID}")), f"{output}/quarantine")
-    dated = valid_rows(judged).selectExpr(
-        "* EXCEPT (folder)", f"{utc_date('event_time')} AS event_date"
-    )
-    return write_table(dated, f"{output}/transactions", partition_by="event_date")
+    # Only the quarantine needs the delivered text.
+    lean = judge_records(delivery.rows).withColumn("sent", F.expr(f"IF({VALID}, NULL, sent)"))
+    with staging(lean.sparkSession) as stage:
+        judged = stage(lean)
+        write_table(as_delivered(judged.where(f"NOT {VALID}")), f"{output}/quarantine")
+        dated = valid_rows(judged).selectExpr(
+            "* EXCEPT (folder)", f"{utc_date('event_time')} AS event_date"
+        )
+        return write_table(dated, f"{output}/transactions", partition_by="event_date")
 
 
 def inspect(raw: DataFrame, output: str, require_labels: bool = False) -> DataFrame:

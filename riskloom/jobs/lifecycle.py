@@ -30,7 +30,7 @@ from riskloom.training.descent import fit_by_descent
 from riskloom.training.examples import TrainingSet
 from riskloom.training.experiments import TEST, TRAIN
 from riskloom.training.logistic import L2, fit_logistic
-from riskloom.workspace import checkpoint, staged
+from riskloom.workspace import checkpoint, staging
 
 logger = logging.getLogger(__name__)
 
@@ -68,20 +68,25 @@ def _fit(split: DataFrame, solver: str) -> tuple[LogisticModel, dict[str, float]
 
 
 def register_candidate(
-    split: DataFrame, text: DataFrame, registry: Registry, version: str, options: TrainingOptions
-) -> None:
-    """Check the data, then fit, measure and register ``version``, unless that was done before.
-
-    ``text`` is the same data as text records, by whose fingerprint it can be recognised later.
+    split: DataFrame,
+    text: DataFrame,
+    registry: Registry,
+    version: str | None,
+    options: TrainingOptions,
+) -> str:
+    """Check the data, then fit, measure and register a model, and return its version.
+
+    Nothing is trained if the given ``version`` is registered already. ``text`` is the same data as
+    text records, by whose fingerprint it can be recognised later.
     """
     name = options.model_name
-    if not registry.has_version(name, version):
+    if version is None or not registry.has_version(name, version):
         (model, metrics, training_rows), fingerprint = concurrently(
             registry.spark,
             lambda: _fit(split, options.solver),
             lambda: dataset_fingerprints(text).first().fingerprint,
         )
-        registry.register(name, version, model, metrics, training_rows, fingerprint)
+        version = registry.register(name, model, metrics, training_rows, fingerprint, version)
     params = {
         "seed": options.seed,
         "test_ratio": options.test_ratio,
@@ -89,6 +94,7 @@ def register_candidate(
         "l2": L2,
     }
     registry.log_run(name, version, options.experiment, params)
+    return version
 
 
 def promote_candidate(registry: Registry, name: str, version: str, policy: Policy) -> bool:
@@ -107,12 +113,16 @@ def promote_candidate(registry: Registry, name: str, version: str, policy: Polic
 
 
 def _train(
-    records: DataFrame, text: DataFrame, registry: Registry, version: str, options: TrainingOptions
+    records: DataFrame,
+    text: DataFrame,
+    registry: Registry,
+    version: str | None,
+    options: TrainingOptions,
 ) -> TrainingResult:
     name = options.model_name
     split = split_labelled(records, options.seed, options.test_ratio)
     try:
-        register_candidate(split, text, registry, version, options)
+        version = register_candidate(split, text, registry, version, options)
     except UntrainableData as reason:
         logger.warning("%s was not trained: %s", name, reason)
         sizes = split.selectExpr(f"count_if({TRAIN})", f"count_if({TEST})").first()
@@ -138,8 +148,10 @@ def train_on_files(
     """
     screening = screen_files(raw, f"{output}/refused_files", require_labels=True)
     text = screening.accepted_rows
-    records = staged(parse_records(text).drop("customer_id").withColumnRenamed(LABEL_FIELD, "label"))
-    return screening, _train(records, text, registry, version_at(datetime.now(UTC)), options)
+    parsed = parse_records(text).withColumnRenamed(LABEL_FIELD, "label")
+    with staging(registry.spark) as stage:
+        records = stage(parsed.drop("customer_id"))
+        return screening, _train(records, text, registry, None, options)
 
 
 def retrain(
@@ -182,6 +194,6 @@ def roll_back(
     registry.promote_all(rollbacks)
     serving = champion_report(registry.versions(), registry.promotions()).where("status = 'ready'")
     if failed := rollbacks.join(serving, VERSION_KEY, "left_anti").first():
-        raise RegistryError(f"{failed.model_name} does not serve {failed.to_version} after rollback")
+        raise RegistryError(f"{failed.model_name} still does not serve {failed.to_version}")
     registry.record_incidents(rollbacks, reason)
     return plan

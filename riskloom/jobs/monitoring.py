@@ -11,7 +11,7 @@ from riskloom.operators.records import parse_records
 from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.session import concurrently
 from riskloom.sources.tables import write_json_report
-from riskloom.workspace import staged
+from riskloom.workspace import staging
 
 
 class _Side(NamedTuple):
@@ -25,23 +25,25 @@ def monitor_drift(
     """Compare the features of two deliveries, and write ``drift_report`` as one JSON object.
 
     Files with an invalid record take no part and are listed under ``refused_files``. The result is
-    the written report, whose ``exit_code`` signals critical drift; it has no row if a side is empty.
+    the written report, whose ``exit_code`` signals critical drift; it has no row if a side is
+    empty.
     """
-
-    def screened(raw: DataFrame, side: str) -> _Side:
-        screening = screen_files(raw, f"{output}/refused_files/side={side}")
-        records = parse_records(screening.accepted_rows).drop("transaction_id", "customer_id")
-        return _Side(staged(records), screening.files_refused)
-
-    before, after = concurrently(
-        reference.sparkSession,
-        lambda: screened(reference, "reference"),
-        lambda: screened(current, "current"),
-    )
-    report = drift_summary(feature_drift(before.records, after.records, policy=policy)).selectExpr(
-        "* EXCEPT (features)",
-        f"{before.files_refused + after.files_refused}L AS files_refused",
-        f"IF(overall_status = 'critical', {EXIT_REFUSED}, 0) AS exit_code",
-        "features",
-    )
-    return write_json_report(report, f"{output}/drift_report")
+    spark = reference.sparkSession
+    with staging(spark) as stage:
+
+        def screened(raw: DataFrame, side: str) -> _Side:
+            screening = screen_files(raw, f"{output}/refused_files/side={side}")
+            records = parse_records(screening.accepted_rows).drop("transaction_id", "customer_id")
+            return _Side(stage(records), screening.files_refused)
+
+        before, after = concurrently(
+            spark, lambda: screened(reference, "reference"), lambda: screened(current, "current")
+        )
+        summary = drift_summary(feature_drift(before.records, after.records, policy=policy))
+        report = summary.selectExpr(
+            "* EXCEPT (features)",
+            f"{before.files_refused + after.files_refused}L AS files_refused",
+            f"IF(overall_status = 'critical', {EXIT_REFUSED}, 0) AS exit_code",
+            "features",
+        )
+        return write_json_report(report, f"{output}/drift_report")

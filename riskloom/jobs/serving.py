@@ -29,7 +29,7 @@ def score_events(
 def serve_requests(
     requests: DataFrame, champion: Champion | None, output: str, run_at: datetime
 ) -> DataFrame:
-    """Write ``answers``, with the reason for each rejection, and a ``prediction_log`` of JSON lines.
+    """Write ``answers``, with the reasons for rejections, and a ``prediction_log`` of JSON lines.
 
     Neither holds a customer id or a request body.
     """

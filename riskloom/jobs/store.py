@@ -18,7 +18,7 @@ from riskloom.operators.privacy import Tokenizer, retention_cutoff
 from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, open_store, partition_names
 from riskloom.sources.tables import write_table
-from riskloom.workspace import staged
+from riskloom.workspace import staging
 
 _DAY = utc_date("event_time")
 
@@ -43,20 +43,19 @@ def load_deliveries(
 
     Rows that cannot be loaded go to ``quarantine``. No raw customer id is written anywhere.
     """
-
-    def changes() -> DataFrame:
-        ids = raw.selectExpr(f"{trimmed('transaction_id')} AS transaction_id").distinct()
-        known_days = partition_names(store.read().join(ids, "transaction_id", "left_semi"), _DAY)
-        return staged(changed_events(incoming_events(raw, tokenizer), store.read(known_days), now))
-
-    changed, _ = concurrently(
-        raw.sparkSession,
-        changes,
-        lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine"),
-    )
-    # A correction can move an event to another day, and then both days change.
-    days = partition_names(changed, _DAY, utc_date("stored_time"))
-    store.upsert(days, changed, "transaction_id", _check)
+    spark = raw.sparkSession
+    ids = raw.selectExpr(f"{trimmed('transaction_id')} AS transaction_id").distinct()
+    known_days = partition_names(store.read().join(ids, "transaction_id", "left_semi"), _DAY)
+    changes = changed_events(incoming_events(raw, tokenizer), store.read(known_days), now)
+    with staging(spark) as stage:
+        changed, _ = concurrently(
+            spark,
+            lambda: stage(changes),
+            lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine"),
+        )
+        # A correction can move an event to another day, and then both days change.
+        days = partition_names(changed, _DAY, utc_date("stored_time"))
+        store.upsert(days, changed, "transaction_id", _check)
 
 
 def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None:
@@ -64,14 +63,16 @@ def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None
 
     The store does not remember when a label was given, so pass all of a transaction's updates.
     """
-    located = staged(locate_updates(updates, store.read()))
-    unusable = located.where("reason IS NOT NULL").select(*updates.columns, "reason")
-    write_table(unusable, f"{output}/set_aside")
-    changes = latest_verdicts(located.where("reason IS NULL")).where("NOT stored_label <=> verdict")
-    if days := partition_names(changes, _DAY):
-        verdicts = broadcast_if_small(changes.select("transaction_id", "verdict"))
-        joined = store.read(days).join(verdicts, "transaction_id", "left")
-        store.replace(days, joined.withColumn("label", F.coalesce("verdict", "label")))
+    with staging(updates.sparkSession) as stage:
+        located = stage(locate_updates(updates, store.read()))
+        unusable = located.where("reason IS NOT NULL").select(*updates.columns, "reason")
+        write_table(unusable, f"{output}/set_aside")
+        verdicts = latest_verdicts(located.where("reason IS NULL"))
+        changes = verdicts.where("verdict IS DISTINCT FROM stored_label")
+        if days := partition_names(changes, _DAY):
+            lookup = broadcast_if_small(changes.select("transaction_id", "verdict"))
+            joined = store.read(days).join(lookup, "transaction_id", "left")
+            store.replace(days, joined.withColumn("label", F.coalesce("verdict", "label")))
 
 
 def purge_expired(store: VersionedTable, now: datetime, retention_days: int) -> list[str]:

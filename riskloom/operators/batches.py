@@ -36,7 +36,8 @@ def file_reports(judged: DataFrame, require_labels: bool = False) -> DataFrame:
             )
         )
         .selectExpr(
-            "*", "row_number() OVER (PARTITION BY source_file ORDER BY line_no NULLS FIRST) AS place"
+            "*",
+            "row_number() OVER (PARTITION BY source_file ORDER BY line_no NULLS FIRST) AS place",
         )
         .where(f"place <= {ERRORS_SHOWN + 1}")
     )

@@ -90,7 +90,7 @@ def constraint_report(
             f"{table_name} AS table_name",
             "'primary_key' AS rule",
             f"'{key}' AS field",
-            f"coalesce(sum(copies) FILTER (WHERE copies > 1 AND {key} IS NOT NULL), 0) AS violations",
+            f"coalesce(sum(IF(copies > 1 AND {key} IS NOT NULL, copies, 0)), 0) AS violations",
             "coalesce(sum(copies), 0) AS rows_checked",
         )
     )

@@ -1,8 +1,8 @@
 """Drift between a reference and current data, as the population stability index (PSI).
 
 The work has three steps that every report shares. ``cuts_of`` turns the deciles of each group in
-the reference into bins. ``count_bins`` reduces any number of values to ten counters per group inside the
-tasks that read them. ``stability`` compares two such tables of counters.
+the reference into bins. ``count_bins`` reduces any number of values to ten counters per group
+inside the tasks that read them. ``stability`` compares two such tables of counters.
 
 Values and cuts are compared at nine decimals, so noise in the last bits never decides a bin.
 Deciles of a 0/1 feature leave no cut, so its PSI is 0; ``categorical_drift`` watches those fields.
@@ -101,7 +101,8 @@ def stability(
         return bins.selectExpr(
             "* EXCEPT (reaching)",
             f"reaching[0] AS {name}_rows",
-            f"transform(reaching, (n, bin) -> n - coalesce(get(reaching, bin + 1), 0)) AS {name}_bins",
+            "transform(reaching, (n, bin) -> n - coalesce(get(reaching, bin + 1), 0))"
+            f" AS {name}_bins",
         )
 
     terms = f"zip_with(reference_bins, current_bins, (r, c) -> {_contribution('r', 'c')})"
@@ -185,7 +186,7 @@ def drift_summary(drift: DataFrame) -> DataFrame:
 def daily_score_drift(
     reference: DataFrame, current: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Per model name and UTC day of ``current`` decisions: the PSI of the scores, and the reviews."""
+    """Per model name and UTC day of ``current`` decisions: the scores' PSI and the review rate."""
     day = ["model_name", "decision_date"]
     dated = current.selectExpr("*", f"{utc_date('decided_at')} AS decision_date")
     drift = column_drift(reference, dated, "risk_score", ["model_name"], ["decision_date"], policy)

@@ -73,11 +73,11 @@ def classification_metrics(
     flagged: str = AT_METRIC_THRESHOLD,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group, the nine recorded metrics and the counts ``row_count``, ``frauds`` and ``reviews``.
+    """Per group, the nine recorded metrics, and ``row_count``, ``frauds`` and ``reviews``.
 
     A row is predicted as fraud where ``flagged`` holds. A tie in scores counts half, unless
-    ``tie_break`` names columns that order the rows. A ratio with a divisor of 0 is 0, and ROC AUC is
-    0.5 where a class is absent.
+    ``tie_break`` names columns that order the rows. A ratio with a divisor of 0 is 0, and ROC AUC
+    is 0.5 where a class is absent.
     """
     rows = scored.selectExpr(*keys, *tie_break, "risk_score", "label", f"{flagged} AS flagged")
     slices = (

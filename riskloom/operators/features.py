@@ -35,7 +35,9 @@ def feature_values(
 ) -> DataFrame:
     """One row per record and feature: ``kept``, ``feature_no``, ``value`` and its ``copies``."""
     features = array(FEATURES[FEATURE_NAMES[number]] for number in numbers)
-    rows = records.selectExpr(*kept, f"posexplode({features}) AS (at, value)", f"{copies} AS copies")
+    rows = records.selectExpr(
+        *kept, f"posexplode({features}) AS (at, value)", f"{copies} AS copies"
+    )
     return rows.selectExpr("* EXCEPT (at)", f"at + {numbers.start} AS feature_no")
 
 
@@ -61,7 +63,7 @@ def feature_table(events: DataFrame) -> DataFrame:
 
 
 def require_published_features(table: DataFrame, others: Sequence[str]) -> None:
-    """Raise unless the columns besides ``others`` are the published features, as doubles in order."""
+    """Raise unless the columns besides ``others`` are the published features: doubles, in order."""
     found = [(name, kind) for name, kind in table.dtypes if name not in others]
     if found != [(name, "double") for name in FEATURE_NAMES]:
         raise ConstraintViolation(f"the columns {found} are not the published features")
@@ -85,7 +87,9 @@ def scaling_stats(records: DataFrame) -> DataFrame:
         feature_values(records)
         .groupBy("feature_no")
         .agg(*named(**stats))
-        .selectExpr("feature_no + 1 AS position", f"{feature_name('feature_no')} AS feature", *stats)
+        .selectExpr(
+            "feature_no + 1 AS position", f"{feature_name('feature_no')} AS feature", *stats
+        )
     )
 
 

@@ -60,7 +60,7 @@ def file_checksums(raw: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Da
     content = "binary(array_join(sort_array(collect_list(struct(line_no, line))).line, ''))"
     chunk = ["source_file", "chunk_no"]
     return (
-        raw.selectExpr(*FILE_POSITION, f"line_no div {lines_per_chunk} AS chunk_no", f"{line} AS line")
+        raw.select(*FILE_POSITION, *named(chunk_no=f"line_no div {lines_per_chunk}", line=line))
         .groupBy(*chunk)
         .agg(*named(lines="count(*)", content=content))
         .repartition("source_file")

@@ -87,8 +87,8 @@ def decision_outcomes(
 ) -> DataFrame:
     """Pair each decision with every verdict that follows it within ``horizon``.
 
-    Both sides may be streams, where nothing splits a hot key by itself. So the rows of an id that is
-    hot on one side are dealt out over ``spread`` lanes, and the other side's are copied to each.
+    Both sides may be streams, where nothing splits a hot key by itself. So the rows of an id that
+    is hot on one side are dealt out over ``spread`` lanes, and the other side's are copied to each.
     """
 
     def lanes(hot_ids: Sequence[str]) -> str:

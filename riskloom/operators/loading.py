@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from riskloom.functions.parsing import parse_cents, trimmed
-from riskloom.functions.sql import once
+from riskloom.functions.sql import named, once
 from riskloom.functions.times import instant
 from riskloom.operators.ordered import last_per_key
 from riskloom.operators.privacy import Tokenizer
@@ -52,7 +52,7 @@ def changed_events(incoming: DataFrame, stored: DataFrame, now: datetime) -> Dat
     """
     row = f"struct({', '.join(EVENT_COLUMNS)})"
     return (
-        incoming.join(stored.selectExpr("transaction_id", f"{row} AS old"), "transaction_id", "left")
+        incoming.join(stored.select("transaction_id", *named(old=row)), "transaction_id", "left")
         .selectExpr(
             "* EXCEPT (label)",
             "coalesce(label, old.label) AS label",

@@ -29,7 +29,7 @@ _NUMBER_READERS = {"status_code": json_integer, "duration_ms": json_number}
 
 
 def parse_log_lines(logs: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
-    """The allowed keys of each line as typed columns. A line that is no JSON becomes the message."""
+    """Each line's allowed keys as typed columns. A line that is no JSON becomes the message."""
     keys = {key: "variant" if key in _NUMBER_READERS else "string" for key in ALLOWED_KEYS}
     columns = {key: f"entry.{key}" for key in ALLOWED_KEYS if key != "timestamp"}
     columns |= {key: read(f"entry.{key}") for key, read in _NUMBER_READERS.items()}
@@ -60,7 +60,8 @@ def redact(logs: DataFrame) -> DataFrame:
         .selectExpr(*LOG_POSITION, f"struct({kept}) AS kept", f"size({others}) AS removed_keys")
         .selectExpr(
             *LOG_POSITION,
-            f"{labels_where({key: f'kept.{key} IS NOT NULL' for key in ALLOWED_KEYS})} AS kept_keys",
+            labels_where({key: f"kept.{key} IS NOT NULL" for key in ALLOWED_KEYS})
+            + " AS kept_keys",
             "removed_keys",
             "to_json(kept, map('ignoreNullFields', 'true')) AS redacted_line",
         )

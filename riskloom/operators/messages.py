@@ -94,7 +94,7 @@ def lake_events(messages: DataFrame) -> DataFrame:
 
 
 def rule_set_verdicts(messages: DataFrame) -> DataFrame:
-    """Count messages by the verdicts of the lake filter, the record rules and the serving contract."""
+    """Count messages by the verdicts of the lake filter, record rules and serving contract."""
     filtered = _with_lake_verdict(messages.select("payload").where("payload IS NOT NULL"))
     judged = judge_messages(filtered.select("payload", "etl_keeps"))
     counts = (
@@ -112,7 +112,7 @@ def rule_set_verdicts(messages: DataFrame) -> DataFrame:
 
 
 def field_audit(messages: DataFrame) -> DataFrame:
-    """For each record field and each other key sent: how often it has a value, is null or absent."""
+    """For each record field and other key sent: how often it has a value, is null or is absent."""
     # One more member with a null key counts the objects themselves in the same scan.
     members = "array_append(members, named_struct('key', string(NULL), 'value', string(NULL)))"
     sent = (

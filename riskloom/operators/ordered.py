@@ -36,10 +36,11 @@ def over_earlier(keys: Sequence[str], order: str) -> str:
 def range_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Number slices of about equal size along ``keys`` and ``order``, whatever the skew.
 
-    Rows should be unique by ``keys`` and ``order``, as ties cannot be split. The bounds are sampled,
-    so the result is checkpointed: all its readers, and retried tasks, see the same slices.
+    Rows should be unique by ``keys`` and ``order``, as ties cannot be split. The bounds are
+    sampled, so the result is checkpointed: all its readers, and retried tasks, see the same slices.
     """
-    return checkpoint(rows.repartitionByRange(*keys, order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, order)
+    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running(

@@ -104,7 +104,7 @@ def performance_drift(
 
 
 def backtest(events: DataFrame, versions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Measure every usable version on the same labelled events, whatever it recorded at training."""
+    """Measure every usable version on the same labelled events."""
     # There is a row per event and version, so a number stands in for the version's long key.
     models = checkpoint(
         usable_models(versions).selectExpr("*", "monotonically_increasing_id() AS model_no")

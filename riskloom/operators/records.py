@@ -116,7 +116,7 @@ def valid_rows(judged: DataFrame) -> DataFrame:
 
 
 def as_delivered(judged: DataFrame) -> DataFrame:
-    """Judged rows with the delivered text in place of the typed fields, as a quarantine holds them."""
+    """Judged rows with their delivered text in place of the typed fields, for a quarantine."""
     return judged.drop(*RECORD_FIELDS).select("*", "sent.*").drop("sent")
 
 
@@ -129,4 +129,4 @@ def wire_values() -> dict[str, str]:
 def events_as_text(events: DataFrame) -> DataFrame:
     """Stored events in the record layout, all text, with the token standing in for the customer."""
     records = events.withColumnsRenamed({"customer_token": "customer_id", "label": LABEL_FIELD})
-    return records.selectExpr(*(f"string({sql}) AS {field}" for field, sql in wire_values().items()))
+    return records.selectExpr(*(f"string({sql}) AS {name}" for name, sql in wire_values().items()))

@@ -55,7 +55,7 @@ def latest_promotions(promotions: DataFrame) -> DataFrame:
 
 
 def promotion_periods(promotions: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``replaced_at``, the time of the next promotion with the same ``keys``, if there is one."""
+    """Add ``replaced_at``, the time of the next promotion with the same ``keys``, or null."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(PROMOTION_ORDER)}"
     return _with_thresholds(promotions).selectExpr(
         "*", f"lead(promoted_at) OVER ({window}) AS replaced_at"
@@ -164,8 +164,10 @@ def candidate_outcomes(
 def rollback_targets(
     versions: DataFrame, promotions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """For each promoted name, the last other version it served that is usable and passes the gate."""
-    current = latest_promotions(promotions).selectExpr("model_name", "model_version AS from_version")
+    """For each promoted name, its last other promoted version that is usable and good enough."""
+    current = latest_promotions(promotions).selectExpr(
+        "model_name", "model_version AS from_version"
+    )
     healthy = (
         usable_versions(versions)
         .where(passes_gate("metrics.roc_auc", "metrics.recall", policy))

@@ -1,4 +1,4 @@
-"""The counters, histograms and rates of the serving dashboard, from the request and decision logs."""
+"""The counters, histograms and rates of the serving dashboard, from the service's logs."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -18,7 +18,7 @@ _UPPER_BOUNDS = array(map(double, LATENCY_BOUNDS))
 
 
 def decision_counts(decisions: DataFrame) -> DataFrame:
-    """Predictions by version and decision, with their share of the version and the overall total."""
+    """Predictions by version and decision, with their share of the version, and the total."""
     counts = decisions.groupBy("model_version", "decision").agg(*named(predictions="count(*)"))
     return counts.selectExpr(
         "*", "predictions / sum(predictions) OVER (PARTITION BY model_version) AS version_share"
@@ -49,7 +49,7 @@ def bucket_counts(requests: DataFrame, keys: Sequence[str], seconds: str) -> Dat
 
 
 def latency_histogram(requests: DataFrame, keys: Sequence[str], seconds: str) -> DataFrame:
-    """The cumulative histogram of ``seconds``: one row per group and bucket, empty ones included."""
+    """The cumulative histogram of ``seconds``: a row per group and bucket, empty ones included."""
     return (
         bucket_counts(requests, keys, seconds)
         .selectExpr("*", "posexplode(cumulative) AS (bucket_no, cumulative_count)")
@@ -98,7 +98,7 @@ def hourly_latency_percentiles(requests: DataFrame, path: str = SCORING_PATH) ->
 
 
 def hourly_error_rates(requests: DataFrame, path: str = SCORING_PATH) -> DataFrame:
-    """Rejections and failures of POSTs to one path per hour and instance, beside the fleet's rate."""
+    """Rejections and failures of POSTs to one path per hour and instance, and the fleet's rate."""
     fleet = "OVER (PARTITION BY hour_start)"
     return (
         requests.where(f"http_method = 'POST' AND url_path = {quoted(path)}")
@@ -124,7 +124,9 @@ def decisions_per_minute(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy(*minute, "decision").agg(*named(decisions="count(*)"))
 
 
-def sliding_decision_rates(per_minute: DataFrame, window: timedelta = DASHBOARD_WINDOW) -> DataFrame:
+def sliding_decision_rates(
+    per_minute: DataFrame, window: timedelta = DASHBOARD_WINDOW
+) -> DataFrame:
     """Windows that start every minute, summed from minutes so that no decision is copied."""
     starts = array(shifted("minute_start", -back * MINUTE) for back in range(window // MINUTE))
     return (

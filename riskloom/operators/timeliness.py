@@ -86,7 +86,9 @@ def _count_across_slices(events: DataFrame) -> DataFrame:
     """The same steps as one running sum per customer, merged by time and cut into even slices."""
     key = ["customer_token", "at"]
     steps = (
-        events.selectExpr("customer_token", f"stack(2, at, 1, at + {micros(HOUR)}, -1) AS (at, step)")
+        events.selectExpr(
+            "customer_token", f"stack(2, at, 1, at + {micros(HOUR)}, -1) AS (at, step)"
+        )
         .groupBy(*key)
         .agg(*named(step="sum(step)"))
     )
@@ -98,7 +100,7 @@ def _count_across_slices(events: DataFrame) -> DataFrame:
 
 
 def observed_velocity(events: DataFrame, crowded_hour_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
-    """For each event, its customer's stored events in the hour before it, beside the reported count.
+    """For each event, its customer's stored events in the hour before, and the reported count.
 
     A busy customer is spread over tasks by the hour. A sample finds the customers for whom even one
     hour is too much; it only picks the method, and both methods count exactly.

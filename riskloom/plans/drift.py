@@ -23,7 +23,7 @@ def _periods(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Da
 
 
 def drift_monitor(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
-    """The written drift report on the delivered reference and current files, one row per feature."""
+    """The written drift report on the delivered reference and current files, feature by feature."""
     raw = read_table(spark, data_dir, "raw_transactions")
     report = monitor_drift(
         raw.where("folder = 'reference'"),

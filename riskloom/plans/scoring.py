@@ -83,7 +83,7 @@ def stream_score_transactions(
 def stream_score_across_promotions(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
 ) -> DataFrame:
-    """Decisions on the live topic, each by the version that was promoted when its message arrived."""
+    """Decisions on the live topic, each by the version promoted when its message arrived."""
     decisions = score_stream_as_promoted(
         stream_table(spark, data_dir, "transaction_messages"),
         Registry(spark, data_dir),

@@ -10,7 +10,7 @@ from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import over_earlier
 from riskloom.schema import RECORD_FIELDS, REQUIRED_FIELDS, TABLES, ddl
 from riskloom.sources.tables import output_writer
-from riskloom.workspace import staged
+from riskloom.workspace import checkpoint
 
 # RFC 4180, with padding left alone. A null is written as nothing, and an empty text as "".
 _DIALECT = {
@@ -19,9 +19,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With its default null marker, the empty text, Spark would read "" as null too. U+FFFF is set
-# aside by Unicode for such internal use.
-_READ_DIALECT = {**_DIALECT, "nullValue": "\uffff"}
+# With its default null marker, the empty text, Spark would read "" as null too. This marker is made
+# of code points that Unicode sets aside for such internal use.
+_READ_DIALECT = {**_DIALECT, "nullValue": "\ufdd0\uffff\ufdd0"}
 
 _RAW_COLUMNS = tuple(TABLES["raw_transactions"])
 _HEADER_CELL = r',("(?:[^"]|"")*+"|[^,]*+)'
@@ -60,7 +60,7 @@ def _numbered(records: DataFrame) -> DataFrame:
     """Give records their place in their file, the header being 1, without sorting a file."""
     part = ["file", "part_start"]
     # Ids count up inside each part of a file. Writing them down keeps them the same for both uses.
-    counted = staged(records.selectExpr("*", "monotonically_increasing_id() AS id"))
+    counted = checkpoint(records.selectExpr("*", "monotonically_increasing_id() AS id"))
     earlier = f"coalesce(sum(records) {over_earlier(['file'], 'part_start')}, 0)"
     offsets = (
         counted.groupBy(*part)
@@ -76,8 +76,8 @@ def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> Del
     """Read all CSV files at or under ``path``. Columns may stand in any order, per file.
 
     ``source_file``, ``line_no`` and ``folder`` come from columns of those names where a file has
-    them, and otherwise from its path and the record's place in it. A file whose fields may hold line
-    breaks can only be read from its start; pass ``multiline=False`` to have large files split.
+    them, and otherwise from its path and the record's place in it. A file whose fields may hold
+    line breaks can only be read from its start; pass ``multiline=False`` to have large files split.
     """
     headers = broadcast_if_small(_headers(spark, path))
     accepted = headers.where("size(missing_fields) = 0")

@@ -60,7 +60,7 @@ class FileLayout(NamedTuple):
 
 
 def parquet_layout(spark: SparkSession, path: str) -> FileLayout | None:
-    """What the footer of the Parquet file at ``path`` says, or None if ``path`` is no single file."""
+    """What the footer of the Parquet file at ``path`` says, or None if that is no single file."""
     location, conf = spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()
     system = location.getFileSystem(conf)
     if not system.isFile(location):

@@ -79,13 +79,18 @@ class Registry:
     def register(
         self,
         name: str,
-        version: str,
         model: LogisticModel,
         metrics: Mapping[str, float],
         training_rows: int,
         data_fingerprint: str,
-    ) -> None:
-        """Add a version with the checksum of its artifact. It is not served until promoted."""
+        version: str | None = None,
+    ) -> str:
+        """Add a model with the checksum of its artifact. It is not served until it is promoted.
+
+        Returns its version, which is the time of registration unless one is given.
+        """
+        now = datetime.now(UTC)
+        version = version or version_at(now)
         if self.has_version(name, version):
             raise RegistryError(f"{name} has a version {version} already")
         artifact = model.to_artifact()
@@ -93,7 +98,7 @@ class Registry:
             "model_versions",
             model_name=name,
             model_version=version,
-            registered_at=datetime.now(UTC),
+            registered_at=now,
             feature_schema_version=FEATURE_SCHEMA_VERSION,
             feature_names=FEATURE_NAMES,
             training_rows=training_rows,
@@ -103,8 +108,11 @@ class Registry:
             artifact=artifact,
             artifact_sha256=hashlib.sha256(artifact.encode()).hexdigest(),
         )
+        return version
 
-    def log_run(self, name: str, version: str, experiment: str, params: Mapping[str, object]) -> None:
+    def log_run(
+        self, name: str, version: str, experiment: str, params: Mapping[str, object]
+    ) -> None:
         """Record how a registered version was trained, with its metrics and artifact, once."""
         if not self.training_runs().where(is_version(name, version)).isEmpty():
             return

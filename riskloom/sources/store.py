@@ -46,6 +46,7 @@ class VersionedTable:
         self._column, self._partition_by = partition_column, partition_by
         self._folder = Folder(spark, path)
         self._own = OwnFolders(self._folder)
+        self._last_scan: tuple[list[str], DataFrame] | None = None
         versions = self._folder.names(_VERSIONS)
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
         self._in_force: dict[str, str] = (
@@ -63,13 +64,18 @@ class VersionedTable:
         return sorted(self._in_force)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return read_parquet(self._spark, paths, ddl(self._types), recursiveFileLookup=True)
+        """Folders never change once written, so the same ones need not be listed twice running."""
+        paths = sorted(f"{self._folder.path}/{folder}" for folder in folders)
+        last = self._last_scan
+        if last is None or last[0] != paths:
+            rows = read_parquet(self._spark, paths, ddl(self._types), recursiveFileLookup=True)
+            last = self._last_scan = paths, rows
+        return last[1]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
         wanted = self._in_force.keys() if partitions is None else self._in_force.keys() & partitions
-        return self._scan(self._in_force[name] for name in sorted(wanted))
+        return self._scan(self._in_force[name] for name in wanted)
 
     def _written(self, revision: str) -> dict[str, str]:
         return {
@@ -142,7 +148,7 @@ class VersionedTable:
 def partition_names(rows: DataFrame, *values: str) -> list[str]:
     """The partitions that the expressions ``values`` name in any row; one entry for each folder."""
     names = rows.selectExpr(f"explode(array({', '.join(values)})) AS value").distinct()
-    return [row[0] for row in names.where("value IS NOT NULL").selectExpr("string(value)").collect()]
+    return [name for (name,) in names.dropna().selectExpr("string(value)").collect()]
 
 
 def open_store(spark: SparkSession, path: str) -> VersionedTable:

@@ -27,7 +27,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, publication: str) -> int:
         """Send each ``message_key`` and ``payload``, marked with the file and line it came from.
 
-        Return how many were sent, and raise if any was not. A retry passes the same ``publication``.
+        Return how many were sent, and raise if any was not. A retry passes the same
+        ``publication``.
         """
 
 
@@ -94,7 +95,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. Each publication is a folder, and one publisher writes at a time."""
+    """Parquet files of messages, a folder for each publication. One publisher writes at a time."""
 
     path: str
 

@@ -85,13 +85,16 @@ def message_outcomes(messages: DataFrame, target: StreamTarget) -> DataFrame:
     return (
         handled.unionByName(dead_letters, allowMissingColumns=True)
         .unionByName(tombstones, allowMissingColumns=True)
-        .select(*TOPIC_POSITION, "outcome", "transaction_id", "error_stage", "bad_fields", "payload")
+        .select(
+            *TOPIC_POSITION, "outcome", "transaction_id", "error_stage", "bad_fields", "payload"
+        )
     )
 
 
 def unique_transactions(spark: SparkSession, output: str) -> VersionedTable:
     """The table that ``deduplicate`` keeps under ``output``."""
-    return VersionedTable(spark, f"{output}/transactions", _UNIQUE_TYPES, "batch_time", "first_read")
+    path = f"{output}/transactions"
+    return VersionedTable(spark, path, _UNIQUE_TYPES, "batch_time", "first_read")
 
 
 def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:

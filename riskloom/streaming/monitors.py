@@ -40,7 +40,7 @@ _FEATURE = ["feature_no"]
 def watch_input_quality(
     messages: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
 ) -> RunningStream:
-    """Keep ``input_quality``: per hour of arrival, the share of invalid messages and its verdict."""
+    """Keep ``input_quality``: per hour of arrival, the share of invalid messages and a verdict."""
     counts = (
         judge_messages(messages)
         .groupBy(*named(hour_start=period_start("received_at", HOUR)))
@@ -62,7 +62,7 @@ def watch_input_quality(
 
 
 def _frozen_baseline(reference: DataFrame, path: str) -> DataFrame:
-    """The reference's cuts and bin counts as of the first start, which the saved counters rely on."""
+    """The reference's cuts and bin counts as of the first start; the saved counters need these."""
     spark = reference.sparkSession
     if Folder(spark, path).has("_SUCCESS"):
         return spark.read.parquet(path)
@@ -74,7 +74,7 @@ def _frozen_baseline(reference: DataFrame, path: str) -> DataFrame:
 def watch_drift(
     messages: DataFrame, reference: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
 ) -> RunningStream:
-    """Keep ``hourly_drift``: each feature's PSI against ``reference`` for each hour of event time."""
+    """Keep ``hourly_drift``: each feature's PSI against ``reference`` per hour of event time."""
     baseline = broadcast_if_small(_frozen_baseline(reference, f"{target.checkpoint}/baseline"))
     hour = f"{period_start('event_time', HOUR)} AS hour_start"
     values = feature_values(valid_messages(messages), hour)
@@ -102,7 +102,7 @@ def watch_latency(requests: DataFrame, target: StreamTarget) -> RunningStream:
         f"{period_start('finished_at', DASHBOARD_WINDOW)} AS window_start", "duration_s"
     )
     counts = bucket_counts(windowed, ["window_start"], "duration_s")
-    p95 = with_bucket_percentile(counts, 95, "p95_s").select("window_start", "observations", "p95_s")
+    p95 = with_bucket_percentile(counts, 95, "p95_s").drop("cumulative", "sum_s")
     return target.keep_current(p95, "latency", ["window_start"])
 
 

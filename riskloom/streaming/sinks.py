@@ -25,7 +25,7 @@ _STATE_ON_DISK = {
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions, or one per core; a stream keeps them from its first start."""
+    """The session's shuffle partitions, or one per core. A stream keeps its first number."""
     return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
@@ -75,7 +75,9 @@ class StreamTarget:
         with unless_configured(spark, {_PARTITIONS: str(state_partitions(spark))}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/progress")
 
-    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> RunningStream:
+    def append(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()
+    ) -> RunningStream:
         """Append to a Parquet table through Spark's file sink, which commits each batch once."""
         path = f"{self.output}/{table}"
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
@@ -88,7 +90,8 @@ class StreamTarget:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch. Progress is saved only after it has returned."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        return self._start(rows.sparkSession, writer)
 
     def write_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Write a batch as its own partition of ``table``; a replay writes the same one anew."""

@@ -56,7 +56,7 @@ def _at_every_step(values: np.ndarray, known_steps: np.ndarray, steps: int) -> n
 
 
 def _replay(offsets: np.ndarray, hessians: np.ndarray, learning_rate: float) -> np.ndarray:
-    """The descent from zero if the loss gradient at step k were offsets[k] + hessians[k] @ point."""
+    """The descent from zero, given a loss gradient of offsets[k] + hessians[k] @ x at step k."""
     steps, width = offsets.shape
     penalty = np.append(np.full(width - 1, L2), 0)
     path = np.zeros((steps + 1, width))

@@ -2,23 +2,27 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.files import Folder, OwnFolders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
     Only a local session, whose executors share one disk, may leave the setting out.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured and not current.startswith(Folder(spark, configured).uri):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
 
 
@@ -33,12 +37,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for wide rows whose readers each need a few columns."""
-    spark = frame.sparkSession
-    path = run_folder(spark, "staged")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that computes a frame once into Parquet, for use within this block.
+
+    It suits wide rows whose readers each need a few columns. Such rows may name customers, so the
+    files are removed when the block ends.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    own = OwnFolders(shared)
+    name = own.new("staging-")
+
+    def stage(frame: DataFrame) -> DataFrame:
+        path = f"{shared.path}/{name}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        own.remove_if_own(name)
 
 
 @contextmanager

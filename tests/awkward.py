@@ -1,4 +1,4 @@
-"""Rows on the edges of the rules. All of them, the broken text included, are made up for the tests."""
+"""Rows on the edges of the rules. All, the broken text included, are made up for the tests."""
 
 import json
 import math
@@ -15,7 +15,7 @@ from tests.rows import NOON, TICK, at, fields
 _CUTOFF = datetime(2026, 1, 31, tzinfo=UTC)
 
 _TEXT_CHANGES = [
-    {"transaction_id": " twice\xa0", "amount": "1.005", "currency": " eur\t"},
+    {"transaction_id": "\u2003twice\xa0", "amount": "1.005", "currency": " eur\t"},
     {"transaction_id": "twice", "amount": "+1005e-3", "event_time": "2026-04-27 14+0200"},
     {"transaction_id": "Twice", "amount": "2.675", "is_fraud": "null"},
     {"transaction_id": "dust", "amount": "0.004"},
@@ -24,7 +24,7 @@ _TEXT_CHANGES = [
     {"transaction_id": 'q"uo,te\\\r\nżółć', "customer_id": " leaver\n", "is_new_device": " YES"},
     {"transaction_id": " only-raw ", "customer_id": "leaver", "amount": "free"},
     {"amount": "1e999"},
-    {"amount": "1000000.01", "country": "P L", "is_fraud": "2", "customer_id": "　"},
+    {"amount": "1000000.01", "country": "P L", "is_fraud": "2", "customer_id": "\u3000"},
     {"is_fraud": " ", "amount": "x"},
     {"velocity_1h": "2147483648"},
     {"event_time": "2026-02-29", "country": None, "amount": None},

@@ -62,7 +62,8 @@ class Store:
         self.ids = np.array(table["transaction_id"].to_pylist())
         self.x = np.column_stack([column.to_numpy() for column in table.columns[1:-1]])
         self.labels = table["label"].to_numpy()
-        times = {e["transaction_id"]: e["event_time"] for e in stored(data_dir, "transaction_events")}
+        events = stored(data_dir, "transaction_events")
+        times = {event["transaction_id"]: event["event_time"] for event in events}
         self.times = np.array([times[key] for key in self.ids])
         digests = (hashlib.md5(f"42{key}".encode()).hexdigest() for key in self.ids)
         held_out = np.array([int(digest[:8], 16) % 10_000 >= 8_000 for digest in digests])

@@ -65,7 +65,7 @@ def delivered(line_no: int = 2, source_file: str = "a.csv", folder: str = "curre
     return {"source_file": source_file, "line_no": line_no, "folder": folder} | text | changes
 
 
-def message(offset: int, payload: dict | bytes | None, partition: int = 0, received_at=None) -> dict:
+def message(offset: int, payload: dict | bytes | None, partition=0, received_at=None) -> dict:
     return {
         "topic_partition": partition,
         "topic_offset": offset,

@@ -1,20 +1,24 @@
-"""The command line, from delivered files to decisions, and the exit codes that schedulers act on."""
+"""The command line, from delivered files to decisions, and the exit codes for schedulers."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from riskloom.cli import main
 from riskloom.cli.arguments import SECRET_VARIABLE
+from riskloom.session import concurrently
 from tests.rows import add_file, csv_text, delivered, update
 
+# Made up for these tests.
+SECRET = "cli-test-secret"
+
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
     """Run a command line, and give its exit code and the summary that it printed."""
-    # Made up for the test.
-    monkeypatch.setenv(SECRET_VARIABLE, "cli-test-secret")
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
 
     def run_command(line: str) -> tuple[int, dict]:
         code = main(line.split(), spark)
@@ -26,7 +30,8 @@ def run(spark, capsys, monkeypatch):
 def write_delivery(path: Path, factor: int = 1, **changes: str) -> Path:
     """A hundred made-up payments, of which the largest are frauds."""
     rows = [
-        delivered(transaction_id=f"t{n}", amount=str(n * factor), is_fraud=str(int(n > 60))) | changes
+        delivered(transaction_id=f"t{n}", amount=str(n * factor), is_fraud=str(int(n > 60)))
+        | changes
         for n in range(1, 101)
     ]
     path.write_text(csv_text(rows))
@@ -47,7 +52,8 @@ def test_from_files_to_decisions(run, tmp_path, small_dir):
     assert run(f"promote {registry} --version {trained['model_version']}")[0] == 0
     scored = {"model_version": trained["model_version"], "decisions": 100}
     assert run(f"score --events {store} {registry} {output}") == (0, scored)
-    assert run(f"answer --requests {small_dir}/scoring_requests.parquet {registry} {output}")[0] == 0
+    requests = f"--requests {small_dir}/scoring_requests.parquet"
+    assert run(f"answer {requests} {registry} {output}")[0] == 0
     assert run(f"roll-back {registry} --reason drill")[0] == 2
 
     code, purged = run(f"purge --store {store} --retention-days 1 --now 2026-05-01")
@@ -56,7 +62,8 @@ def test_from_files_to_decisions(run, tmp_path, small_dir):
 
 
 def test_unhealthy_input_ends_with_code_2(run, tmp_path):
-    unlabelled = f"--input {write_delivery(tmp_path / 'in.csv', is_fraud='')} --output {tmp_path}/out"
+    delivery = write_delivery(tmp_path / "in.csv", is_fraud="")
+    unlabelled = f"--input {delivery} --output {tmp_path}/out"
     assert run(f"inspect {unlabelled}") == (0, {"files": 1, "unhealthy_files": 0})
     assert run(f"inspect {unlabelled} --require-labels") == (2, {"files": 1, "unhealthy_files": 1})
     (tmp_path / "in.csv").write_text("transaction_id\nt1\n")
@@ -65,7 +72,8 @@ def test_unhealthy_input_ends_with_code_2(run, tmp_path):
 
 
 def test_critical_drift_ends_with_code_2_after_the_report_is_written(run, tmp_path):
-    before, after = write_delivery(tmp_path / "a.csv"), write_delivery(tmp_path / "b.csv", factor=40)
+    before = write_delivery(tmp_path / "a.csv")
+    after = write_delivery(tmp_path / "b.csv", factor=40)
     monitor = f"monitor --reference {before} --current {after} --output {tmp_path}/out"
     assert run(f"{monitor} --psi-warning 0.5 --psi-critical 0.2") == (2, {})
     assert not (tmp_path / "out").exists()
@@ -87,7 +95,52 @@ def test_from_files_through_a_topic_into_the_lake(run, spark, tmp_path):
     assert without_source.value.code == 2
 
 
-def test_a_named_query_takes_its_clock_and_secret_from_the_caller(run, small_dir, tmp_path, monkeypatch):
+def test_every_other_command_writes_its_output(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
+    files = f"--input {write_delivery(tmp_path / 'in.csv')}"
+    topic, events, decisions, updates, logs, requests = (
+        f"--{flag} {small_dir}/{table}.parquet"
+        for flag, table in {
+            "topic": "transaction_messages",
+            "events": "transaction_events",
+            "decisions": "model_decisions",
+            "updates": "label_updates",
+            "logs": "service_logs",
+            "requests": "http_requests",
+        }.items()
+    )
+    batch, stream = "--output {0}", "--output {0} --checkpoint {0}/saved"
+    written_by = {
+        f"release {files} {batch}": "released",
+        f"pseudonymize {files} {batch}": "pseudonymized",
+        f"create-store {events} --store {{0}}": ".",
+        f"erase --data {small_dir} {batch}": "model_decisions.parquet",
+        f"export-features {events} {batch}": "features",
+        f"redact-logs {logs} {batch}": "redacted",
+        f"retrain {events} --registry {{0}} --solver descent": "model_promotions.parquet",
+        f"consume {topic} {stream}": "dead_letters",
+        f"deduplicate {topic} {stream}": "transactions",
+        f"index-logs {logs} {stream}": "logs",
+        f"score-stream {topic} --registry {small_dir} {stream}": "decisions",
+        f"score-stream {topic} --registry {small_dir} --follow-promotions {stream}": "decisions",
+        f"watch-input {topic} {stream}": "input_quality",
+        f"watch-drift {topic} {events} {stream}": "hourly_drift",
+        f"watch-decisions {decisions} {stream}": "decisions_per_minute",
+        f"watch-latency {requests} {stream}": "latency",
+        f"watch-outcomes {decisions} {updates} {stream}": "outcomes",
+    }
+
+    def check(line: str, folder: Path) -> None:
+        assert main(line.format(folder).split(), spark) == 0, line
+        assert list((folder / written_by[line]).rglob("part-*")), line
+
+    checks = (partial(check, line, tmp_path / str(n)) for n, line in enumerate(written_by))
+    concurrently(spark, *checks)
+
+
+def test_a_named_query_takes_its_clock_and_secret_from_the_caller(
+    run, small_dir, tmp_path, monkeypatch
+):
     where = f"--data {small_dir} --output {tmp_path}"
     assert run(f"query delayed_label_monitor {where} --now 2026-05-01")[1]["rows_written"] > 0
     assert run(f"query delayed_label_monitor {where} --now 2030-01-01") == (0, {"rows_written": 0})

@@ -20,7 +20,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import csv_text, delivered, dicts, event, frame, stored, tuples
 
 ODD_TEXT = ["", " ", None, '"', '""', "a,b", "back\\", '\\"', "l\nf", "c\rr", "cr\r\nlf", "\n", "#"]
-ODD_TEXT += [" pad ", "żółć\U0001f4b3", "null", "\t", "x" * 70_000]
+ODD_TEXT += [" pad ", "żółć\U0001f4b3", "null", "\t", "nul\x00", "\uffff", "x" * 70_000]
 
 
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     rows = [delivered(transaction_id="first\nline"), delivered(transaction_id="second")]
     files = {
         "usual.csv": csv_text(rows) + ",".join(RECORD_FIELDS) + "\r\nshort,c1\r\n",
-        "turned.csv": "﻿"
+        "turned.csv": "\ufeff"
         + csv_text(rows, ["a,b", *reversed(REQUIRED_FIELDS)], quoting=csv.QUOTE_ALL),
         "lacking.csv": csv_text(rows, RECORD_FIELDS[2:]),
     }

@@ -1,4 +1,4 @@
-"""Operators that split a group over tasks give what one task would, also when one group dominates."""
+"""Operators that split a group over tasks give what one task would, however large the group."""
 
 import random
 from datetime import timedelta
@@ -48,7 +48,8 @@ def test_a_hot_group_is_spread_and_its_running_sum_carries_over(scored, scored_r
     assert len(sizes) == 8 and max(sizes) < len(scored_rows) / 4
     for row in dicts(running(sliced, ["model"], "arrival", "sum", ["label"])):
         group = [other for other in scored_rows if other["model"] == row["model"]]
-        assert row["label_before"] == sum(r["label"] for r in group if r["arrival"] < row["arrival"])
+        earlier = [other for other in group if other["arrival"] < row["arrival"]]
+        assert row["label_before"] == sum(r["label"] for r in earlier)
         assert row["label_total"] == sum(r["label"] for r in group)
 
 
@@ -120,7 +121,9 @@ def test_adaptive_execution_can_split_a_hot_transaction(spark, tmp_path, name):
     add_file(tmp_path, "transaction_events", [event(f"t{n}") for n in range(100)])
     for part in range(4):
         ids = ["t1" if n % 20 else f"t{n // 20}" for n in range(2000)]
-        decisions = (decision(f"{part}-{n}", key, model_version=str(n)) for n, key in enumerate(ids))
+        decisions = (
+            decision(f"{part}-{n}", key, model_version=str(n)) for n, key in enumerate(ids)
+        )
         add_file(tmp_path, "model_decisions", decisions)
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -1,4 +1,4 @@
-"""Every named query against its plain SQL, on tables without rows, and for the shape of its plan."""
+"""Every named query against its plain SQL, on empty tables, and for the shape of its plan."""
 
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor

@@ -6,7 +6,8 @@ import pytest
 
 from riskloom.operators.features import split_labelled
 from riskloom.policy import Policy
-from riskloom.workspace import run_folder, shared_folder
+from riskloom.sources.files import Folder
+from riskloom.workspace import run_folder, shared_folder, staging
 from tests.rows import frame
 
 
@@ -46,6 +47,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_staged_rows_are_removed_even_if_the_job_fails(spark):
+    with pytest.raises(KeyError), staging(spark) as stage:
+        file = Folder(spark, stage(spark.range(3)).inputFiles()[0])
+        assert file.has()
+        raise KeyError
+    assert not file.has()
+
+
 def test_every_run_gets_its_own_folder_in_the_shared_one(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

@@ -102,7 +102,8 @@ def test_a_rerun_finds_dependent_rows_whose_owners_are_gone(erase, source, tmp_p
         erase(source, tmp_path / "clean")
 
     for name, content in TABLES.items():
-        add_file(tmp_path / "halfway", name, content[1:] if name in erasure.OWNED_TABLES else content)
+        is_cleaned = name in erasure.OWNED_TABLES
+        add_file(tmp_path / "halfway", name, content[1:] if is_cleaned else content)
     removed = erase(tmp_path / "halfway", tmp_path / "clean")
     assert {name for name, count in removed.items() if count} == set(erasure.DEPENDENT_TABLES)
 

@@ -27,7 +27,7 @@ def evaluate(spark, expression: str, values: list) -> list:
         (
             parsing.parse_integer,
             {"0": 0, "+007": 7, "-2147483648": -(2**31)},
-            ["", "41.0", "1e2", "1_000", "2147483648", "٣", "- 1", "1\x00"],
+            ["", "41.0", "1e2", "1_000", "2147483648", "\u0663", "- 1", "1\x00"],
         ),
         (
             parsing.parse_decimal,
@@ -82,7 +82,7 @@ def test_all_white_space_is_trimmed_and_nothing_else(spark):
     spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     padded = [f"{space}a b{space}{space}" for space in spaces]
     assert set(evaluate(spark, parsing.trimmed("x"), padded)) == {"a b"}
-    bare = ["​a﻿", "\x1fa\x00", "àą", ""]
+    bare = ["\u200ba\ufeff", "\x1fa\x00", "àą", ""]
     assert evaluate(spark, parsing.trimmed("x"), bare) == bare
 
 
@@ -100,13 +100,14 @@ def test_a_valid_record_is_normalised(spark):
 
 def test_the_first_stage_that_fails_decides(spark):
     cases = [
-        ({"velocity_1h": None, "amount": None, "country": "?"}, "missing", ["amount", "velocity_1h"]),
+        ({"currency": None, "country": None, "amount": "?"}, "missing", ["country", "currency"]),
         ({"amount": "?", "is_fraud": "NULL", "country": "XX"}, "parse", ["is_fraud"]),
         ({"distance_km": "?", "event_time": "?"}, "parse", ["event_time"]),
         ({"country": "XX", "customer_id": " "}, "range", ["customer_id", "country"]),
         ({"amount": "1000000", "device_trust_score": "1", "is_fraud": None}, "valid", []),
     ]
-    raw = frame(spark, "raw_transactions", [delivered(n, **case[0]) for n, case in enumerate(cases)])
+    rows = [delivered(n, **case[0]) for n, case in enumerate(cases)]
+    raw = frame(spark, "raw_transactions", rows)
     found = tuples(judge_records(raw), "line_no", "stage", "bad_fields")
     assert found == [(n, *case[1:]) for n, case in enumerate(cases)]
 

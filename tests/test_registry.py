@@ -23,9 +23,9 @@ def registry_of(spark, folder, versions: list[dict], promotions: list[dict]) ->
 
 def test_a_version_is_immutable_and_served_only_once_promoted(spark, tmp_path):
     registry = Registry(spark, f"{tmp_path}/here")
-    registry.register(NAME, "v1", flat_model(0.1), {"roc_auc": 0.9}, 10, "data")
+    registry.register(NAME, flat_model(0.1), {"roc_auc": 0.9}, 10, "data", "v1")
     with pytest.raises(RegistryError):
-        registry.register(NAME, "v1", flat_model(0.2), {}, 10, "data")
+        registry.register(NAME, flat_model(0.2), {}, 10, "data", "v1")
     with pytest.raises(RegistryError):
         registry.promote(NAME, "v2", 0.5)
     assert registry.champion(NAME) is None
@@ -45,7 +45,9 @@ def test_a_version_is_immutable_and_served_only_once_promoted(spark, tmp_path):
         ({"model_name": "another"}, "version_missing"),
     ],
 )
-def test_a_damaged_champion_is_not_replaced_by_an_earlier_one(spark, tmp_path, caplog, damage, reason):
+def test_a_damaged_champion_is_not_replaced_by_an_earlier_one(
+    spark, tmp_path, caplog, damage, reason
+):
     versions = [version("v1"), version("v2", **damage)]
     registry = registry_of(spark, tmp_path, versions, [promotion(1, "v1"), promotion(2, "v2")])
     assert registry.champion(NAME) is None

@@ -29,7 +29,7 @@ STREAMED_TABLES = (MESSAGES, "model_decisions", "label_updates", "http_requests"
 
 
 class Streams:
-    """Starts each stream on the tables arriving in ``inbox``; named like the query it stands for."""
+    """Starts the stream behind each named query on the tables that arrive in ``inbox``."""
 
     def __init__(self, spark, inbox: Path, data_dir: str) -> None:
         self._stream = lambda table: stream_table(spark, str(inbox), table)
@@ -89,7 +89,8 @@ def run_with_a_stop(spark, name: str, data_dir: str, folder: Path):
     for table, content in tables.items():
         add_file(folder / "inbox", table, content[::2])
     start(StreamTarget(f"{folder}/output", f"{folder}/complete")).wait()
-    shutil.copytree(folder / "complete", folder / "stopped", ignore=shutil.ignore_patterns("commits"))
+    without_commits = shutil.ignore_patterns("commits")
+    shutil.copytree(folder / "complete", folder / "stopped", ignore=without_commits)
     for table, content in tables.items():
         add_file(folder / "inbox", table, content[1::2])
     restarted = start(StreamTarget(f"{folder}/output", f"{folder}/stopped"))
@@ -100,7 +101,9 @@ def run_with_a_stop(spark, name: str, data_dir: str, folder: Path):
 def stopped_runs(spark, awkward_dir, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
         return {
-            name: pool.submit(run_with_a_stop, spark, name, awkward_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                run_with_a_stop, spark, name, awkward_dir, tmp_path_factory.mktemp(name)
+            )
             for name in STREAM_NAMES
         }
 
@@ -117,7 +120,7 @@ def test_only_an_earlier_copy_replaces_a_deduplicated_row(spark, tmp_path):
     target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
     batches = [
         [message(5, fields(amount=5)), message(6, fields(transaction_id="t2", amount=6))],
-        [message(7, fields(transaction_id="t2", amount=7)), message(1, fields(amount=1), partition=1)],
+        [message(7, fields(transaction_id="t2")), message(1, fields(amount=1), partition=1)],
     ]
     for batch in batches:
         add_file(tmp_path, MESSAGES, batch)
@@ -126,7 +129,7 @@ def test_only_an_earlier_copy_replaces_a_deduplicated_row(spark, tmp_path):
 
 
 def test_a_running_stream_takes_up_promotions(spark, tmp_path):
-    versions = [rows.version("v1", -1), rows.version("v2", 1), rows.version("v3", artifact="altered")]
+    versions = [rows.version("v1", -1), rows.version("v2", 1), rows.version("v3", artifact="{}")]
     add_file(tmp_path, "model_versions", versions)
     add_file(tmp_path, "model_promotions", [rows.promotion(1, "v1", promoted_at=at(seconds=1))])
     add_file(tmp_path, MESSAGES, [message(0, fields()), message(1, fields())])

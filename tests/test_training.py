@@ -95,7 +95,9 @@ def test_the_balanced_fit_reaches_its_optimum(spark, medium_dir, store):
 
 
 @pytest.mark.usefixtures("several_partitions")
-def test_the_network_ranks_well_and_ignores_test_labels(spark, medium_dir, split, store, baseline_auc):
+def test_the_network_ranks_well_and_ignores_test_labels(
+    spark, medium_dir, split, store, baseline_auc
+):
     scores = held_out(training.fit_neural_net(spark, medium_dir), store)
     assert pairwise_auc(scores, store.labels[store.test]) > baseline_auc - 0.05
     assert np.mean(scores) == pytest.approx(store.labels[store.test].mean(), abs=0.02)
@@ -114,7 +116,8 @@ def test_boosted_trees_rank_about_as_well_as_the_baseline(spark, medium_dir, sto
 def test_families_are_compared_on_the_same_rows(medium_dir, split, store, baseline_auc):
     # The full ensemble has a test of its own.
     families = experiments.FAMILIES | {"boosted_trees": partial(fit_trees, trees=20)}
-    report = {r["family"]: r for r in dicts(experiments.family_comparison(split, families=families))}
+    compared = experiments.family_comparison(split, families=families)
+    report = {row["family"]: row for row in dicts(compared)}
     labels = store.labels[store.test]
     assert set(report) == set(families)
     for row in report.values():
@@ -135,7 +138,8 @@ def test_each_month_is_tested_with_a_model_of_the_months_before(spark, medium_di
     found = dicts(training.walk_forward_retraining(spark, medium_dir), "event_month")
     assert [row["event_month"] for row in found] == sorted(set(months[labelled]))[1:]
     for row in found:
-        past, month = labelled & (months < row["event_month"]), labelled & (months == row["event_month"])
+        past = labelled & (months < row["event_month"])
+        month = labelled & (months == row["event_month"])
         x, labels = store.standardised(past), store.labels[month]
         scores = risk(x[month], optimum(x[past], store.labels[past], 0.002))
         assert (row["training_rows"], row["test_rows"]) == (past.sum(), month.sum())
@@ -155,7 +159,7 @@ def test_training_on_files_refuses_the_unhealthy_ones(spark, medium_dir):
     files = [file for file in files if file["source_file"].startswith("training/")]
     healthy = [file["total_rows"] for file in files if file["is_healthy"]]
     [run] = dicts(training.train_register_promote(spark, medium_dir))
-    assert (run["files_accepted"], run["files_refused"]) == (len(healthy), len(files) - len(healthy))
+    assert run["files_accepted"] == len(healthy) == len(files) - run["files_refused"]
     assert run["training_rows"] + run["test_rows"] == sum(healthy)
     assert run["status"] == "promoted" and run["roc_auc"] > 0.85
     assert re.fullmatch(r"\d{20}", run["model_version"])
@@ -172,7 +176,7 @@ def test_a_freshly_trained_champion_answers_requests(spark, medium_dir):
     assert all((row["risk_score"] >= 0.5) == (row["decision"] == "review") for row in scored)
 
 
-def test_nightly_retraining_adds_one_version_and_promotes_it(spark, medium_dir, store, baseline_auc):
+def test_nightly_retraining_adds_a_version_and_promotes_it(spark, medium_dir, store, baseline_auc):
     given = Registry(spark, medium_dir)
     [run] = dicts(training.nightly_retraining(spark, medium_dir))
     assert (run["training_rows"], run["test_rows"]) == (store.train.sum(), store.test.sum())
