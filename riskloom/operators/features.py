@@ -78,7 +78,8 @@ def scaling_stats(records: DataFrame) -> DataFrame:
     """The mean and the scale that standardise each feature, and its extremes."""
     stats = {
         "row_count": "count(*)",
-        "mean": "round(avg(value), 9)",
+        # Rounding off the noise of summation first keeps row order from deciding an exact tie.
+        "mean": "round(round(avg(value), 12), 9)",
         "scale": scale_of("value"),
         "min_value": "min(value)",
         "max_value": "max(value)",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import first_label, is_in, named
 from riskloom.functions.times import HOUR, micros, micros_between, seconds_between, utc_date
+from riskloom.operators.copies import drop_copies
 from riskloom.operators.ordered import exact_quantiles, last_per_key
 from riskloom.workspace import checkpoint
 
@@ -99,14 +100,10 @@ def decision_outcomes(
         f"pmod(hash(request_id), {lanes(often_decided)}) AS decision_lane",
         f"explode(sequence(0, {lanes(often_labelled)} - 1)) AS verdict_lane",
     )
-    verdicts = (
-        counting_updates(updates)
-        .dropDuplicates(["update_id"])
-        .selectExpr(
-            "*",
-            f"explode(sequence(0, {lanes(often_decided)} - 1)) AS decision_lane",
-            f"pmod(hash(update_id), {lanes(often_labelled)}) AS verdict_lane",
-        )
+    verdicts = drop_copies(counting_updates(updates), ["update_id"]).selectExpr(
+        "*",
+        f"explode(sequence(0, {lanes(often_decided)} - 1)) AS decision_lane",
+        f"pmod(hash(update_id), {lanes(often_labelled)}) AS verdict_lane",
     )
     outcome = first_label(
         {

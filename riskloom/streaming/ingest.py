@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import named
+from riskloom.operators.copies import drop_copies
 from riskloom.operators.logs import SERVICE_NAME, parse_log_lines
 from riskloom.operators.messages import judge_messages, lake_events, valid_messages
 from riskloom.operators.timeliness import WATERMARK_DELAY
@@ -133,6 +134,6 @@ def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:
 
 def index_logs(logs: DataFrame, target: StreamTarget, service: str = SERVICE_NAME) -> RunningStream:
     """Append each log line once, parsed, to ``logs``, which has one partition per day."""
-    entries = parse_log_lines(logs.dropDuplicates(list(LOG_POSITION)), service)
+    entries = parse_log_lines(drop_copies(logs, LOG_POSITION), service)
     with state_on_disk(logs.sparkSession):
         return target.append(entries, "logs", partition_by=["log_date"])
