@@ -13,11 +13,11 @@ from riskloom.errors import JobRefused, RegistryError
 from riskloom.model import Champion
 from riskloom.operators.privacy import Tokenizer
 from riskloom.policy import DEFAULT_POLICY, Policy
-from riskloom.schema import DEFAULT_MODEL_NAME, TABLES, ddl
+from riskloom.schema import DEFAULT_MODEL_NAME
 from riskloom.sources.csv_files import read_delivery
+from riskloom.sources.data_folder import read_table_at
 from riskloom.sources.registry import Registry
 from riskloom.sources.store import VersionedTable, open_store
-from riskloom.sources.tables import read_parquet
 from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
 # The secret comes from the environment, because arguments show in process lists and Spark's logs.
@@ -112,10 +112,6 @@ def champion_of(spark: SparkSession, args: Namespace) -> Champion:
     return champion
 
 
-def table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_parquet(spark, [path], ddl(TABLES[name])).select(*TABLES[name])
-
-
 def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
     store = open_store(spark, args.store)
     if not store.exists:
@@ -124,8 +120,7 @@ def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
 
 
 def events_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    store = open_store(spark, args.events)
-    return store.read() if store.exists else table_at(spark, args.events, "transaction_events")
+    return read_table_at(spark, args.events, "transaction_events")
 
 
 def delivered_rows(spark: SparkSession, args: Namespace, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ from riskloom.cli.arguments import (
     events_of,
     policy_of,
     store_of,
-    table_at,
     tell,
     tokenizer,
     topic_of,
@@ -20,8 +19,8 @@ from riskloom.cli.arguments import (
 from riskloom.jobs import erasure, exports, intake, publishing, store
 from riskloom.operators.constraints import STORED_EVENTS, enforce
 from riskloom.sources.csv_files import read_delivery
+from riskloom.sources.data_folder import read_table, read_table_at
 from riskloom.sources.store import open_store
-from riskloom.sources.tables import read_table
 
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -81,7 +80,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def merge_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge late verdicts into the labels of the transaction store."""
-    updates = table_at(spark, args.updates, "label_updates")
+    updates = read_table_at(spark, args.updates, "label_updates")
     store.merge_labels(updates, store_of(spark, args), args.output)
 
 
@@ -109,7 +108,7 @@ def export_features(spark: SparkSession, args: Namespace) -> None:
 
 def redact_logs(spark: SparkSession, args: Namespace) -> None:
     """Rewrite log lines as JSON lines with only the allowed keys."""
-    logs = table_at(spark, args.logs, "service_logs")
+    logs = read_table_at(spark, args.logs, "service_logs")
     tell(lines_written=exports.export_redacted_logs(logs, args.output).count())
 
 

@@ -13,12 +13,12 @@ from riskloom.cli.arguments import (
     delivered_rows,
     events_of,
     policy_of,
-    table_at,
     tell,
 )
 from riskloom.errors import JobRefused
 from riskloom.jobs import lifecycle, monitoring, serving
 from riskloom.jobs.lifecycle import TrainingOptions, TrainingResult
+from riskloom.sources.data_folder import read_table_at
 from riskloom.sources.registry import Registry
 
 
@@ -98,7 +98,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def answer(spark: SparkSession, args: Namespace) -> bool:
     """Answer recorded scoring requests; code 2 if there is no champion to score them."""
     champion = Registry(spark, args.registry).champion(args.model_name)
-    requests = table_at(spark, args.requests, "scoring_requests")
+    requests = read_table_at(spark, args.requests, "scoring_requests")
     answers = serving.serve_requests(requests, champion, args.output, args.run_at)
     tell(answers_by_status=dict(answers.groupBy("status_code").count().collect()))
     return champion is not None

@@ -12,11 +12,11 @@ from riskloom.cli.arguments import (
     champion_of,
     events_of,
     policy_of,
-    table_at,
     topic_of,
 )
 from riskloom.functions.times import instant
 from riskloom.schema import TABLES
+from riskloom.sources.data_folder import read_table_at
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import stream_files
 from riskloom.streaming import ingest, monitors, scoring
@@ -89,7 +89,7 @@ def watch_outcomes(spark: SparkSession, args: Namespace) -> None:
     sides = {"model_decisions": args.decisions, "label_updates": args.updates}
     monitors.watch_outcomes(
         *(stream_files(spark, path, TABLES[side]) for side, path in sides.items()),
-        history=tuple(table_at(spark, path, side) for side, path in sides.items()),
+        history=tuple(read_table_at(spark, path, side) for side, path in sides.items()),
         target=_target(args),
     ).wait()
 

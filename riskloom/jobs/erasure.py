@@ -9,8 +9,9 @@ from riskloom.operators.lookups import broadcast_if_small, literal_rows
 from riskloom.operators.privacy import Tokenizer, subjects_of, with_owner
 from riskloom.schema import TABLES, ddl
 from riskloom.session import concurrently
+from riskloom.sources.data_folder import read_table, table_path
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import read_if_written, read_table, table_path, write_table
+from riskloom.sources.tables import read_if_written, write_table
 
 # Tables whose rows name their customer, and tables that only name a transaction.
 OWNED_TABLES = (

@@ -7,7 +7,7 @@ from riskloom.operators import batches, constraints, fingerprints
 from riskloom.operators.records import judge_records, parse_records, valid_rows
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import FILE_POSITION
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from riskloom.workspace import run_folder
 
 

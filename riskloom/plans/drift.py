@@ -6,7 +6,7 @@ from riskloom.functions.times import utc_date
 from riskloom.jobs.monitoring import monitor_drift
 from riskloom.operators import drift
 from riskloom.plans.settings import SAMPLE, Settings
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.streaming import monitors
 from riskloom.streaming.sinks import fresh_target
 from riskloom.workspace import run_folder

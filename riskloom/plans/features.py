@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import exports
 from riskloom.operators import features
 from riskloom.plans.settings import SAMPLE, Settings
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from riskloom.workspace import run_folder
 
 

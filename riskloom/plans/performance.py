@@ -6,8 +6,8 @@ from riskloom.jobs import exports
 from riskloom.operators import audit, evaluation, performance
 from riskloom.plans.drift import feature_drift_report
 from riskloom.plans.settings import SAMPLE, Settings
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.sources.registry import Registry
-from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming import monitors
 from riskloom.streaming.sinks import fresh_target
 from riskloom.workspace import run_folder

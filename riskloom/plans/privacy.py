@@ -8,7 +8,7 @@ from riskloom.operators.logs import leaked_keys
 from riskloom.operators.privacy import Tokenizer, subject_inventory
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import FILE_POSITION
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from riskloom.workspace import run_folder
 
 

@@ -11,8 +11,8 @@ from riskloom.operators.messages import valid_messages
 from riskloom.operators.requests import contract_violations
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import TOPIC_POSITION
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.sources.registry import Registry
-from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.scoring import DECISION_COLUMNS, score_stream, score_stream_as_promoted
 from riskloom.streaming.sinks import fresh_target
 from riskloom.workspace import run_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import alerts, service_metrics
 from riskloom.plans.settings import SAMPLE, Settings
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.streaming import ingest, monitors
 from riskloom.streaming.sinks import fresh_target
 

@@ -11,7 +11,7 @@ from riskloom.operators.privacy import Tokenizer
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import RECORD_FIELDS
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from riskloom.workspace import run_folder
 
 

@@ -6,7 +6,7 @@ from riskloom.jobs import publishing
 from riskloom.operators import messages, timeliness
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import FILE_POSITION
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming import ingest
 from riskloom.streaming.sinks import fresh_target

@@ -23,7 +23,8 @@ from riskloom.operators.registry import (
     verified_versions,
 )
 from riskloom.schema import TABLES, ddl
-from riskloom.sources.tables import read_if_written, table_path
+from riskloom.sources.data_folder import table_path
+from riskloom.sources.tables import read_if_written
 
 logger = logging.getLogger(__name__)
 

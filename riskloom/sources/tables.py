@@ -1,34 +1,18 @@
-"""Parquet tables. In a data folder, each table of the platform lies at ``<name>.parquet``."""
+"""Reading Parquet by a declared schema, and writing the outputs of jobs."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.schema import FILE_POSITION, LOG_POSITION, TABLES, TOPIC_POSITION, ddl
+from riskloom.schema import ddl
 from riskloom.session import unless_configured
-from riskloom.sources.files import Folder, parquet_layout
+from riskloom.sources.files import Folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-# The tables whose rows are text that has to be parsed, with keys that spread them evenly.
-_TEXT_TABLE_KEYS = {
-    "raw_transactions": FILE_POSITION,
-    "transaction_messages": TOPIC_POSITION,
-    "scoring_requests": ("request_no",),
-    "service_logs": LOG_POSITION,
-}
-_ROWS_WORTH_A_TASK = 4_000
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where the table ``name`` lies in a data folder."""
-    return f"{folder}/{name}.parquet"
-
-
 def read_parquet(
     spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: object
 ) -> DataFrame:
@@ -41,27 +25,6 @@ def read_parquet(
         return spark.read.schema(schema).parquet(*paths, **options)
 
 
-def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out a text table that is one file, too small or too coarse to keep the cores busy.
-
-    One task reads a row group, and parsing its rows takes far longer than shuffling them. Tables of
-    several files are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_KEYS and (file := parquet_layout(rows.sparkSession, path)):
-        readers = min(file.row_groups, math.ceil(file.size_bytes / _SMALLEST_SPLIT_BYTES))
-        tasks = min(cores, file.rows // _ROWS_WORTH_A_TASK)
-        if tasks >= 4 * max(readers, 1):
-            return rows.repartition(tasks, *_TEXT_TABLE_KEYS[name])
-    return rows
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a data folder."""
-    path = table_path(folder, name)
-    return _on_all_cores(read_parquet(spark, [path], ddl(TABLES[name])), path, name)
-
-
 def stream_files(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The Parquet files at or under ``path`` as a stream, from the first on and as more appear.
 
@@ -72,12 +35,6 @@ def stream_files(spark: SparkSession, path: str, types: Mapping[str, str]) -> Da
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a data folder as a stream."""
-    path = table_path(folder, name)
-    return _on_all_cores(stream_files(spark, path, TABLES[name]), path, name)
-
-
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written there yet."""
     return read_parquet(spark, [path] if Folder(spark, path).has() else [], schema)

@@ -14,7 +14,7 @@ from riskloom.plans.features import approx_feature_deciles
 from riskloom.plans.service import approx_latency_percentiles
 from riskloom.plans.settings import SAMPLE
 from riskloom.policy import DEFAULT_POLICY
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from tests.brute_force import Store, is_near_quantile, psi
 from tests.rows import add_file, at, delivered, dicts, frame, response, tuples
 

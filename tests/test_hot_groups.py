@@ -13,7 +13,7 @@ from riskloom.operators.messages import valid_messages
 from riskloom.operators.ordered import SLICE, exact_quantiles, range_slices, running
 from riskloom.plans.catalog import named_queries, plain_sql
 from riskloom.session import unless_configured
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from tests.brute_force import pairwise_auc
 from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.rows import add_file, at, decision, dicts, event, frame, tuples

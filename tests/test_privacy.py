@@ -8,7 +8,7 @@ from riskloom.errors import ErasureIncomplete
 from riskloom.jobs import erasure, exports
 from riskloom.operators.logs import ALLOWED_KEYS, redact
 from riskloom.operators.privacy import Tokenizer
-from riskloom.sources.tables import read_table
+from riskloom.sources.data_folder import read_table
 from tests import rows
 from tests.brute_force import strict_object, token
 from tests.rows import NOON, add_file, delivered, dicts, fields, frame, tuples

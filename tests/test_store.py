@@ -8,6 +8,7 @@ import pytest
 from riskloom.errors import ConstraintViolation
 from riskloom.jobs.store import create_store, load_deliveries, merge_labels, purge_expired
 from riskloom.operators.privacy import Tokenizer
+from riskloom.sources.data_folder import read_table
 from riskloom.sources.files import Folder
 from riskloom.sources.store import open_store
 from tests.brute_force import token
@@ -25,7 +26,7 @@ EVENTS = [
 
 @pytest.fixture
 def path(tmp_path) -> Path:
-    return tmp_path / "store"
+    return tmp_path / "transaction_events.parquet"
 
 
 @pytest.fixture
@@ -39,7 +40,8 @@ def load(spark, path: Path, rows: list[dict]) -> None:
 
 
 def content(spark, path: Path) -> list[dict]:
-    return dicts(open_store(spark, str(path)).read(), "transaction_id")
+    """The store as the named queries see it, being a table of a data folder."""
+    return dicts(read_table(spark, str(path.parent), "transaction_events"), "transaction_id")
 
 
 def data_files(path: Path) -> set[Path]:

@@ -15,8 +15,8 @@ from riskloom.plans.catalog import plain_sql
 from riskloom.plans.settings import SAMPLE
 from riskloom.plans.topic import publish_transactions
 from riskloom.schema import RECORD_FIELDS
+from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.sources.registry import Registry
-from riskloom.sources.tables import read_table, stream_table
 from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from riskloom.streaming import ingest, monitors, scoring
 from riskloom.streaming.sinks import StreamTarget

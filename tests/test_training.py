@@ -15,8 +15,8 @@ from riskloom.plans import training
 from riskloom.plans.catalog import plain_sql
 from riskloom.policy import Policy
 from riskloom.schema import METRIC_NAMES
+from riskloom.sources.data_folder import read_table
 from riskloom.sources.registry import Registry
-from riskloom.sources.tables import read_table
 from riskloom.training import examples, experiments
 from riskloom.training.examples import Blocks, TrainingSet
 from riskloom.training.logistic import fit_logistic
