@@ -91,6 +91,7 @@ def watch_outcomes(spark: SparkSession, args: Namespace) -> None:
         *(stream_files(spark, path, TABLES[side]) for side, path in sides.items()),
         history=tuple(read_table_at(spark, path, side) for side, path in sides.items()),
         target=_target(args),
+        max_lateness=args.max_lateness,
     ).wait()
 
 
@@ -115,4 +116,6 @@ def add_commands(commands: Commands) -> None:
     add_time(drifting, "--reference-end", "the reference is the events before this")
     add(watch_decisions, "decisions")
     add(watch_latency, "requests")
-    add(watch_outcomes, "decisions", "updates")
+    add(watch_outcomes, "decisions", "updates").add_argument(
+        "--max-lateness", help="bound the state by promising that no row is later than: '7 days'"
+    )

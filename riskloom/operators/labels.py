@@ -100,7 +100,7 @@ def decision_outcomes(
         f"pmod(hash(request_id), {lanes(often_decided)}) AS decision_lane",
         f"explode(sequence(0, {lanes(often_labelled)} - 1)) AS verdict_lane",
     )
-    verdicts = drop_copies(counting_updates(updates), ["update_id"]).selectExpr(
+    verdicts = drop_copies(counting_updates(updates), ["update_id", "labeled_at"]).selectExpr(
         "*",
         f"explode(sequence(0, {lanes(often_decided)} - 1)) AS decision_lane",
         f"pmod(hash(update_id), {lanes(often_labelled)}) AS verdict_lane",
@@ -113,9 +113,13 @@ def decision_outcomes(
         },
         "cleared",
     )
+    # Spark works out from plain interval bounds which rows a watermarked stream may forget. Such
+    # intervals follow daylight saving, so the upper one is generous and the exact test comes after.
+    reach = f"INTERVAL {horizon.days + 2} DAYS"
     return (
         dealt.join(verdicts, ["transaction_id", "decision_lane", "verdict_lane"])
-        .where(f"{micros_between('decided_at', 'labeled_at')} BETWEEN 0 AND {micros(horizon)}")
+        .where(f"labeled_at >= decided_at AND labeled_at <= decided_at + {reach}")
+        .where(f"{micros_between('decided_at', 'labeled_at')} <= {micros(horizon)}")
         .selectExpr(
             "request_id",
             "update_id",

@@ -84,10 +84,7 @@ class VersionedTable:
         }
 
     def replace(
-        self,
-        partitions: Iterable[str],
-        rows: DataFrame,
-        check: Check | None = None,
+        self, partitions: Iterable[str], rows: DataFrame, check: Check | None = None
     ) -> None:
         """Put ``rows`` in the place of the named partitions, all at once or not at all.
 
@@ -115,11 +112,7 @@ class VersionedTable:
         self._version, self._in_force = self._version + 1, kept | written
 
     def upsert(
-        self,
-        partitions: Collection[str],
-        rows: DataFrame,
-        key: str,
-        check: Check | None = None,
+        self, partitions: Collection[str], rows: DataFrame, key: str, check: Check | None = None
     ) -> None:
         """Add ``rows`` in the place of those with the same ``key``.
 
@@ -135,14 +128,13 @@ class VersionedTable:
         Such folders of earlier runs may still have readers and are not this run's to remove. Their
         paths are returned, for the owner of the storage to delete.
         """
-        in_force = set(self._in_force.values())
-        return [
-            f"{self._folder.path}/{folder}"
-            for revision in self._folder.names()
-            if revision.startswith(_REVISION)
-            for folder in self._written(revision).values()
-            if folder not in in_force and not self._own.remove_if_own(folder)
-        ]
+        revisions = (name for name in self._folder.names() if name.startswith(_REVISION))
+        written = {folder for revision in revisions for folder in self._written(revision).values()}
+        left_over = []
+        for folder in sorted(written - set(self._in_force.values())):
+            if not self._own.remove_if_own(folder):
+                left_over.append(f"{self._folder.path}/{folder}")
+        return left_over
 
 
 def partition_names(rows: DataFrame, *values: str) -> list[str]:

@@ -46,8 +46,8 @@ def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     A hidden file beside the folder marks it as a job's output. Anything else that is found there is
     someone's data, and is refused instead of replaced.
     """
-    parent, _, name = str(path).rstrip("/").rpartition("/")
-    folder, mark = Folder(rows.sparkSession, parent or "."), f".{name}.output"
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    folder, mark = Folder(rows.sparkSession, parent + slash or "."), f".{name}.output"
     if not folder.has(mark):
         if folder.has(name):
             raise FileExistsError(f"{path} exists and is not the output of a job")

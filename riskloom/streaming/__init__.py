@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Their results do not depend on batch boundaries, restarts or the order of arrival. For that reason
-none of them drops rows behind a watermark: events can be days late and still count.
+none of them drops rows behind a watermark unless asked to: events can be days late and still count.
 """

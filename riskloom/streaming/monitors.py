@@ -111,14 +111,22 @@ def watch_outcomes(
     updates: DataFrame,
     history: tuple[DataFrame, DataFrame],
     target: StreamTarget,
+    max_lateness: str | None = None,
 ) -> RunningStream:
     """Append to ``outcomes`` each decision paired with each verdict that follows within 30 days.
 
-    Either side may arrive first and however late, so both stay in state. Transactions that are hot
-    in ``history``, the decisions and the updates so far, are spread over all state partitions. That
-    choice is saved with the checkpoint, because a restart must look for a row where it was put.
+    Either side may arrive first and however late, so both stay in state. Where the sources promise
+    a ``max_lateness``, such as '7 days', rows that can no longer match are forgotten; a row that
+    breaks the promise may then go unpaired.
+
+    Transactions that are hot in ``history``, the decisions and the updates so far, are spread over
+    all state partitions. That choice is saved with the checkpoint, because a restart must look for
+    a row where it was put.
     """
     spark = decisions.sparkSession
+    if max_lateness:
+        decisions = decisions.withWatermark("decided_at", max_lateness)
+        updates = updates.withWatermark("labeled_at", max_lateness)
     saved = Folder(spark, target.checkpoint)
     if not saved.has("lanes.json"):
         lanes = {

@@ -70,10 +70,10 @@ class Streams:
     def stream_latency_p95(self, target):
         return monitors.watch_latency(self._stream("http_requests"), target)
 
-    def stream_delayed_label_join(self, target):
+    def stream_delayed_label_join(self, target, max_lateness=None):
         sides = ("model_decisions", "label_updates")
         history = tuple(map(self._table, sides))
-        return monitors.watch_outcomes(*map(self._stream, sides), history, target)
+        return monitors.watch_outcomes(*map(self._stream, sides), history, target, max_lateness)
 
 
 STREAM_NAMES = [name for name in vars(Streams) if name.startswith("stream_")]
@@ -166,6 +166,19 @@ def test_a_hot_transaction_is_spread_over_tasks_and_still_meets_its_verdicts(spa
     assert pairs.selectExpr("input_file_name()").distinct().count() > 2
 
 
+def test_a_promised_lateness_lets_the_outcome_join_forget_old_rows(spark, tmp_path):
+    add_file(tmp_path, "model_decisions", [rows.decision(f"r{n}", f"t{n}") for n in range(50)])
+    add_file(tmp_path, "model_decisions", [rows.decision("late", decided_at=at(days=60))])
+    updates = [rows.update(1, "t1", 1, at(days=30)), rows.update(2, "t1", 0, at(days=60))]
+    add_file(tmp_path, "label_updates", updates)
+
+    target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    stream = Streams(spark, tmp_path, str(tmp_path)).stream_delayed_label_join(target, "7 days")
+    assert tuples(stream.finish(), "request_id", "update_id") == [("late", 2), ("r1", 1)]
+    operators = [state for batch in stream.query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in operators) >= 50
+
+
 def test_published_payloads_hold_the_parsed_records(spark, awkward_dir):
     parsed, verdicts = (
         run_sql(awkward_dir, plain_sql()[name]).to_pylist()
