@@ -1,5 +1,5 @@
 """Batch jobs: operators joined up with what they write.
 
 A job with an ``output`` folder writes only into subfolders that it names itself, and a rerun writes
-them anew, so nothing is doubled.
+them anew, so nothing is doubled. No two jobs use the same name, so they can share a folder.
 """

@@ -31,9 +31,9 @@ def ingest(delivery: Delivery, output: str) -> DataFrame:
     """Write the valid records, typed and partitioned by ``event_date``, and return that table.
 
     Writes ``transactions``, ``quarantine`` (invalid rows as delivered, with stage and bad fields)
-    and ``refused_files``. The CSV text is read and judged only once.
+    and ``refused_headers``. The CSV text is read and judged only once.
     """
-    write_json_report(delivery.refused_files, f"{output}/refused_files")
+    write_json_report(delivery.refused_files, f"{output}/refused_headers")
     # Only the quarantine needs the delivered text.
     lean = judge_records(delivery.rows).withColumn("sent", F.expr(f"IF({VALID}, NULL, sent)"))
     with staging(lean.sparkSession) as stage:
@@ -46,14 +46,14 @@ def ingest(delivery: Delivery, output: str) -> DataFrame:
 
 
 def inspect(raw: DataFrame, output: str, require_labels: bool = False) -> DataFrame:
-    """Write each file's health to ``report`` as JSON, and return it.
+    """Write each file's health to ``inspection`` as JSON, and return it.
 
     With ``require_labels``, the valid rows that have a label are handed on in ``labelled``.
     """
     judged = judge_records(raw)
     if require_labels:
         write_table(valid_rows(judged).where(f"{LABEL_FIELD} IS NOT NULL"), f"{output}/labelled")
-    return write_json_report(file_reports(judged, require_labels), f"{output}/report")
+    return write_json_report(file_reports(judged, require_labels), f"{output}/inspection")
 
 
 def release_files(raw: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -143,10 +143,10 @@ def train_on_files(
 ) -> tuple[Screening, TrainingResult]:
     """Train on the delivered files whose rows are all valid and labelled.
 
-    The others are listed in ``refused_files``. The candidate is registered before the gate, so one
-    that fails stays on record.
+    The others are listed in ``training_refusals``. The candidate is registered before the gate, so
+    one that fails stays on record.
     """
-    screening = screen_files(raw, f"{output}/refused_files", require_labels=True)
+    screening = screen_files(raw, f"{output}/training_refusals", require_labels=True)
     text = screening.accepted_rows
     parsed = parse_records(text).withColumnRenamed(LABEL_FIELD, "label")
     with staging(registry.spark) as stage:

@@ -24,7 +24,7 @@ def monitor_drift(
 ) -> DataFrame:
     """Compare the features of two deliveries, and write ``drift_report`` as one JSON object.
 
-    Files with an invalid record take no part and are listed under ``refused_files``. The result is
+    Files with an invalid record take no part and are listed under ``drift_refusals``. The result is
     the written report, whose ``exit_code`` signals critical drift; it has no row if a side is
     empty.
     """
@@ -32,7 +32,7 @@ def monitor_drift(
     with staging(spark) as stage:
 
         def screened(raw: DataFrame, side: str) -> _Side:
-            screening = screen_files(raw, f"{output}/refused_files/side={side}")
+            screening = screen_files(raw, f"{output}/drift_refusals/side={side}")
             records = parse_records(screening.accepted_rows).drop("transaction_id", "customer_id")
             return _Side(stage(records), screening.files_refused)
 

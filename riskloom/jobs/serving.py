@@ -15,7 +15,7 @@ from riskloom.sources.tables import write_lines, write_table
 def score_events(
     events: DataFrame, champion: Champion | None, output: str, run_at: datetime
 ) -> DataFrame:
-    """Add a decision for every event to the table ``decisions``, and return this run's.
+    """Add a decision for every event to the table ``scored_events``, and return this run's.
 
     ``run_at`` names the run. A retry with the same time writes the same request ids to the same
     partition, so it doubles nothing. Decisions that break the log's constraints are not written.
@@ -23,7 +23,7 @@ def score_events(
     run_id = version_at(run_at)
     decisions = decision_log(events, champion, run_id, run_at)
     enforce(decisions, LOGGED_DECISIONS)
-    return write_table(decisions, f"{output}/decisions/run={run_id}")
+    return write_table(decisions, f"{output}/scored_events/run={run_id}")
 
 
 def serve_requests(

@@ -41,7 +41,7 @@ def load_deliveries(
 ) -> None:
     """Upsert delivered records into the store, which only changes if it keeps its constraints.
 
-    Rows that cannot be loaded go to ``quarantine``. No raw customer id is written anywhere.
+    Rows that cannot be loaded go to ``load_quarantine``. No raw customer id is written anywhere.
     """
     spark = raw.sparkSession
     ids = raw.selectExpr(f"{trimmed('transaction_id')} AS transaction_id").distinct()
@@ -51,7 +51,7 @@ def load_deliveries(
         changed, _ = concurrently(
             spark,
             lambda: stage(changes),
-            lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/quarantine"),
+            lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/load_quarantine"),
         )
         # A correction can move an event to another day, and then both days change.
         days = partition_names(changed, _DAY, utc_date("stored_time"))

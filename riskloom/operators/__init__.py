@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They take no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They take no paths and publish nothing.
+
+Those that rank a large group or measure a lookup run that part when they are called, and keep its
+result in the shared checkpoint folder.
+"""

@@ -86,7 +86,8 @@ def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> Del
         f"count_if(places[{_RAW_COLUMNS.index('line_no')}] < 0) = 0",
     ).first()
 
-    cells = [f"cell_{at}" for at in range(width)]
+    # Cells are read by position. Their names only spare files in the usual layout a warning.
+    cells = [*RECORD_FIELDS[:width], *(f"cell_{at}" for at in range(len(RECORD_FIELDS), width))]
     cell = {name: f"get(cells, places[{at}])" for at, name in enumerate(_RAW_COLUMNS)}
     records = (
         spark.read.options(**_READ_DIALECT)

@@ -28,7 +28,7 @@ class Folder:
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted names of the visible entries, none if there is no such folder."""
-        if not self.has(inside):
+        if not (self._system.isDirectory(self._at()) and self.has(inside)):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._at(inside)))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -59,7 +59,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         (4, "transaction_id", "parse"),
         (5, "short", "missing"),
     ]
-    [refused] = dicts(spark.read.json(f"{tmp_path}/out/refused_files"))
+    [refused] = dicts(spark.read.json(f"{tmp_path}/out/refused_headers"))
     assert refused["missing_fields"] == ["customer_id", "transaction_id"]
     assert (tmp_path / "out/transactions/event_date=2026-04-27").is_dir()
     assert intake.ingest(read_delivery(spark, f"{tmp_path}/in"), f"{tmp_path}/out").count() == 4
@@ -89,7 +89,7 @@ def test_inspection_for_training_hands_on_only_valid_labelled_rows(spark, tmp_pa
     rows = [delivered(2), delivered(3, is_fraud=""), delivered(4, country="XX", amount="0")]
     intake.inspect(frame(spark, "raw_transactions", rows), str(tmp_path), require_labels=True)
     assert tuples(spark.read.parquet(f"{tmp_path}/labelled"), "line_no") == [(2,)]
-    report = json.loads("".join(part.read_text() for part in tmp_path.glob("report/*.json")))
+    report = json.loads("".join(part.read_text() for part in tmp_path.glob("inspection/*.json")))
     assert report["errors"] == ["row 4: range amount,country", "1 rows are missing is_fraud"]
 
 

@@ -59,7 +59,7 @@ def test_the_monitor_reports_inflated_amounts_and_refused_files(spark, tmp_path)
     }
     assert tuple(feature["name"] for feature in features) == FEATURE_NAMES
     assert [f["name"] for f in features if f["status"] != "stable"] == ["log_amount"]
-    refused = spark.read.json(f"{tmp_path}/refused_files")
+    refused = spark.read.json(f"{tmp_path}/drift_refusals")
     assert tuples(refused, "side", "source_file") == [("current", "faulty.csv")]
 
 

@@ -48,7 +48,7 @@ def test_a_retried_scoring_run_doubles_no_decision(spark, champion, tmp_path):
         for run_at in (NOON, NOON, at(days=1))
     )
     assert first == retry and list(first[0]) == list(TABLES["model_decisions"])
-    written = spark.read.parquet(f"{tmp_path}/decisions")
+    written = spark.read.parquet(f"{tmp_path}/scored_events")
     assert tuples(written, "request_id") == sorted({(r["request_id"],) for r in first + next_run})
     assert written.count() == 4
 

@@ -67,7 +67,7 @@ def test_a_load_upserts_and_loading_again_writes_nothing(spark, store, path):
     ]
     after = data_files(path)
     assert {file.parent.name for file in after - before} == {"event_date=2026-04-27"}
-    quarantine = spark.read.parquet(f"{path.parent}/quarantine")
+    quarantine = spark.read.parquet(f"{path.parent}/load_quarantine")
     assert tuples(quarantine, "line_no", "reason") == [(3, "rounds_to_zero"), (5, "range")]
     assert "customer_id" not in quarantine.columns
 
