@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.times import utc_date
 from riskloom.schema import TABLES, ddl
 from riskloom.sources.files import Folder, OwnFolders
-from riskloom.sources.tables import read_parquet
+from riskloom.sources.tables import read_parquet, rebalanced
 
 _VERSIONS = "versions"
 _REVISION = "revision=r"
@@ -91,12 +91,9 @@ class VersionedTable:
         Rows may also start new partitions.
         """
         revision = self._own.new(_REVISION)
-        (
-            rows.selectExpr(*self._types, f"{self._partition_by} AS {self._column}")
-            .hint("rebalance", self._column)
-            .write.partitionBy(self._column)
-            .parquet(f"{self._folder.path}/{revision}")
-        )
+        placed = rows.selectExpr(*self._types, f"{self._partition_by} AS {self._column}")
+        with rebalanced(placed, self._column) as arranged:
+            arranged.write.parquet(f"{self._folder.path}/{revision}", partitionBy=self._column)
         written, replaced = self._written(revision), set(partitions)
         kept = {name: folder for name, folder in self._in_force.items() if name not in replaced}
         try:

@@ -1,6 +1,7 @@
 """Reading Parquet by a declared schema, and writing the outputs of jobs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from riskloom.session import unless_configured
 from riskloom.sources.files import Folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -55,14 +57,21 @@ def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's output as Parquet, and return it as read from the files.
+@contextmanager
+def rebalanced(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """``rows`` arranged for a write that is partitioned by ``column``, within this block.
 
-    Before a partitioned write, rows are rebalanced: small partitions get one file each, and large
-    ones are split over many tasks.
+    A small partition gets one file and a large one is split over many tasks. Opening a file takes
+    time however little goes into it, so even few rows are not merged into a single task.
     """
-    balanced = rows.hint("rebalance", partition_by) if partition_by else rows
-    output_writer(balanced, path).parquet(path, partitionBy=partition_by)
+    with unless_configured(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
+        yield rows.hint("rebalance", column)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's output as Parquet, and return it as read from the files."""
+    with rebalanced(rows, partition_by) if partition_by else nullcontext(rows) as arranged:
+        output_writer(arranged, path).parquet(path, partitionBy=partition_by)
     return read_parquet(rows.sparkSession, [path], rows.schema).select(*rows.columns)
 
 
