@@ -23,7 +23,12 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)"
 _TIME = rf"^{_DATE}(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?{_ZONE}?)?\z"
 # The usual spelling, with seconds and a zone, is one that a cast reads as it stands.
-_CASTABLE_TIME = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
+_CASTABLE_TIME = (
+    rf"^(?!0001|9999){_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
+)
+
+# The first and the last microsecond of the years 1 to 9999, counted from the epoch.
+_FIRST_MICROS, _LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def trimmed(text: str) -> str:
@@ -60,10 +65,21 @@ def parse_flag(text: str) -> str:
     )
 
 
+def _within_calendar(micros: str) -> str:
+    """``micros``, or null outside the calendar.
+
+    Each end is shifted onto the limit of a bigint, where one step more overflows to null. Unlike a
+    comparison, that does not repeat the long expression.
+    """
+    up, down = 2**63 - 1 - _LAST_MICROS, 2**63 + _FIRST_MICROS
+    return f"try_subtract(try_add({micros}, {up}L) - {up}L, {down}L) + {down}L"
+
+
 def parse_time(text: str) -> str:
     """An existing time ``YYYY-MM-DD[(T| )hh[:mm[:ss[.fraction]]][Z|+hh[:]mm]]``.
 
     It is UTC unless it has an offset. Omitted fields are 0 and the fraction is cut to microseconds.
+    An offset may not push it out of the years 1 to 9999, where it could not be written again.
     """
     clock = f"regexp_extract({text}, '^.{{10}}[^Z+-]*', 0)"
     padded = f"concat({clock}, substr('0000-00-00T00:00:00', length({clock}) + 1), 'Z')"
@@ -72,5 +88,6 @@ def parse_time(text: str) -> str:
     utc_micros = f"unix_micros(try_cast({padded} AS TIMESTAMP)) - {offset_minutes} * 60000000"
     return (
         f"CASE WHEN {text} RLIKE {quoted(_CASTABLE_TIME)} THEN try_cast({text} AS TIMESTAMP)"
-        f" WHEN {text} RLIKE {quoted(_TIME)} THEN timestamp_micros({utc_micros}) END"
+        f" WHEN {text} RLIKE {quoted(_TIME)}"
+        f" THEN timestamp_micros({_within_calendar(utc_micros)}) END"
     )

@@ -6,5 +6,6 @@ FROM model_decisions AS d
 LEFT JOIN transaction_events USING (transaction_id)
 LEFT JOIN model_versions USING (model_name, model_version)
 LEFT JOIN promotions AS p
-    ON p.model_name = d.model_name AND p.model_version = d.model_version AND promoted_at <= decided_at
+    ON p.model_name = d.model_name AND p.model_version = d.model_version
+    AND promoted_at <= decided_at
 ORDER BY recency

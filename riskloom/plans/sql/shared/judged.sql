@@ -1,9 +1,9 @@
 -- uses: readings
 -- Each distinct record, as the list `sent` of its 14 texts, with its parsed fields `r` and verdict.
 record_fields AS (
-    SELECT ['transaction_id', 'customer_id', 'event_time', 'amount', 'currency', 'merchant_category',
-        'country', 'device_trust_score', 'account_age_days', 'is_new_device', 'velocity_1h',
-        'distance_km', 'chargeback_history', 'is_fraud'] AS names
+    SELECT ['transaction_id', 'customer_id', 'event_time', 'amount', 'currency',
+        'merchant_category', 'country', 'device_trust_score', 'account_age_days', 'is_new_device',
+        'velocity_1h', 'distance_km', 'chargeback_history', 'is_fraud'] AS names
 ),
 file_records AS (
     SELECT source_file, line_no, folder,

@@ -9,7 +9,8 @@ WITH owned AS (
             UNION ALL SELECT 'transaction_messages', r FROM topic
             UNION ALL SELECT 'scoring_requests', r FROM bodies
         ) LEFT JOIN tokens ON customer = r.customer_id
-        UNION ALL SELECT 'transaction_events', transaction_id, customer_token FROM transaction_events
+        UNION ALL
+        SELECT 'transaction_events', transaction_id, customer_token FROM transaction_events
     )
 ),
 dependent AS (

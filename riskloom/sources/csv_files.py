@@ -78,6 +78,8 @@ def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> Del
     ``source_file``, ``line_no`` and ``folder`` come from columns of those names where a file has
     them, and otherwise from its path and the record's place in it. A file whose fields may hold
     line breaks can only be read from its start; pass ``multiline=False`` to have large files split.
+
+    In a file whose lines end in CR LF, that pair is read as LF inside a quoted field.
     """
     headers = broadcast_if_small(_headers(spark, path))
     accepted = headers.where("size(missing_fields) = 0")

@@ -46,6 +46,7 @@ def evaluate(spark, expression: str, values: list) -> list:
                 *("12:00:00", "2026-4-27", "20260427", "2026-02-29", "0000-01-01", "2026-04-27Z"),
                 *("2026-04-27T24:00", "2026-04-27T12:00:60Z", "2026-04-27T12:00+24:00", "now"),
                 *("2026-04-27T12:00:00+02", "2026-04-27T", "2026-04-27T12:00:00.Z", ""),
+                *("9999-12-31T23:59:00-00:01", "0001-01-01T00:00:59.999999+00:01"),
             ],
         ),
     ],
@@ -64,6 +65,7 @@ def test_times_in_every_style_equal_pythons_reading(spark):
         + pick(["", "Z", "+05:45", "-0330", "+19:00", "-23:59"])
         for _ in range(400)
     ]
+    texts += ["0001-01-01T05:00:00+05:00", "9999-12-31T18:59:59.999999-05:00"]
     read = [datetime.fromisoformat(text) for text in texts]
     moments = [(t if t.tzinfo else t.replace(tzinfo=UTC)).astimezone(UTC) for t in read]
     assert evaluate(spark, parsing.parse_time("x"), texts) == moments
