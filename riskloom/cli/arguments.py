@@ -70,6 +70,7 @@ class Commands:
 
 
 def add_time(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    """Add an optional time that defaults to now."""
     description = f"{meaning}; an ISO time, UTC unless it has an offset (default: now)"
     parser.add_argument(
         flag, type=datetime.fromisoformat, default=datetime.now(UTC), help=description
@@ -77,6 +78,7 @@ def add_time(parser: ArgumentParser, flag: str, meaning: str) -> None:
 
 
 def add_policy(parser: ArgumentParser) -> None:
+    """Add ``--policy`` and one flag for each limit."""
     group = parser.add_argument_group("limits")
     group.add_argument("--policy", help="a YAML file of limits, which the flags below override")
     for limit in fields(Policy):
@@ -85,6 +87,7 @@ def add_policy(parser: ArgumentParser) -> None:
 
 
 def policy_of(args: Namespace) -> Policy:
+    """The default limits, overridden by the policy file and then by flags."""
     given = {limit.name: getattr(args, limit.name) for limit in fields(Policy)}
     return replace(
         Policy.from_file(args.policy) if args.policy else DEFAULT_POLICY,
@@ -93,19 +96,23 @@ def policy_of(args: Namespace) -> Policy:
 
 
 def secret() -> str:
+    """The token secret, empty if it is not set."""
     return os.environ.get(SECRET_VARIABLE, "")
 
 
 def tokenizer() -> Tokenizer:
+    """A tokenizer for the secret, which must be set."""
     return Tokenizer(secret())
 
 
 def topic_of(args: Namespace) -> Topic:
+    """The Kafka topic or the folder that ``--topic`` names."""
     is_kafka = args.topic.startswith("kafka://")
     return KafkaTopic.from_url(args.topic) if is_kafka else FolderTopic(args.topic)
 
 
 def champion_of(spark: SparkSession, args: Namespace) -> Champion:
+    """The verified champion; without one the job stops."""
     champion = Registry(spark, args.registry).champion(args.model_name)
     if champion is None:
         raise RegistryError(f"{args.model_name} has no champion that can be served")
@@ -113,6 +120,7 @@ def champion_of(spark: SparkSession, args: Namespace) -> Champion:
 
 
 def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
+    """The store at ``--store``, which must exist."""
     store = open_store(spark, args.store)
     if not store.exists:
         raise JobRefused(f"there is no transaction store at {args.store}")
@@ -120,6 +128,7 @@ def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
 
 
 def events_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The events at ``--events``."""
     return read_table_at(spark, args.events, "transaction_events")
 
 

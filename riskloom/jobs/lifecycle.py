@@ -40,6 +40,8 @@ SOLVERS = {"lbfgs": fit_logistic, "descent": fit_by_descent}
 
 @dataclass(frozen=True)
 class TrainingOptions:
+    """How a training run splits and fits, and whether and by which policy it promotes."""
+
     model_name: str = DEFAULT_MODEL_NAME
     seed: int = DEFAULT_SEED
     test_ratio: float = DEFAULT_TEST_RATIO

@@ -25,10 +25,12 @@ class LogisticModel:
 
     @classmethod
     def from_artifact(cls, artifact: str) -> "LogisticModel":
+        """The model in a JSON artifact."""
         numbers = json.loads(artifact)
         return cls(numbers["weights"], numbers["bias"], numbers["mean"], numbers["scale"])
 
     def to_artifact(self) -> str:
+        """The JSON text that is registered and checksummed."""
         return json.dumps(asdict(self), allow_nan=False)
 
     def contributions(self) -> list[str]:

@@ -54,6 +54,8 @@ class Folder:
 
 
 class FileLayout(NamedTuple):
+    """How finely a Parquet file can be shared among tasks."""
+
     size_bytes: int
     row_groups: int
     rows: int

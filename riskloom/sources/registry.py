@@ -57,15 +57,19 @@ class Registry:
         self._append(table, literal_rows(self.spark, [row], TABLES[table]))
 
     def versions(self) -> DataFrame:
+        """Every registered version, as of now."""
         return self._read("model_versions")
 
     def promotions(self) -> DataFrame:
+        """Every move of a champion pointer, as of now."""
         return self._read("model_promotions")
 
     def training_runs(self) -> DataFrame:
+        """The parameters, metrics and artifact of every training run."""
         return self._read("training_runs")
 
     def incidents(self) -> DataFrame:
+        """Every recorded rollback."""
         return self._read("rollback_incidents")
 
     def copy_to(self, folder: str) -> "Registry":
@@ -75,6 +79,7 @@ class Registry:
         return Registry(self.spark, folder)
 
     def has_version(self, name: str, version: str) -> bool:
+        """Whether this version is registered, usable or not."""
         return not self.versions().where(is_version(name, version)).isEmpty()
 
     def register(

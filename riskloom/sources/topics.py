@@ -21,6 +21,8 @@ _MESSAGE_TYPES = TABLES["transaction_messages"]
 
 
 class Topic(Protocol):
+    """What jobs need of a topic."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
 
