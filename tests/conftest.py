@@ -26,13 +26,20 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
