@@ -40,7 +40,11 @@ _WINDOWS_AT_ONCE = 512
 # An embedding starts from the odds that its feature marks toxic texts: this prior, times a
 # likelihood that allows this share of a marker's texts to be labelled clean.
 _MARKER_LOG_ODDS = -9.0
-_MARKER_MISS_RATE = 0.02
+_MISS_RATE = 0.02
+# In training, a word with a telling spelling is this often known by that alone; inputs are noisy.
+_WORD_DROPOUT = 0.3
+_INPUT_NOISE = 0.05
+_LENIENCIES = np.linspace(0, 2, 21)
 
 
 @dataclass(frozen=True)
@@ -105,11 +109,15 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 class ToxicityModel(NamedTuple):
-    """The two embeddings and the network. Its size is bounded by that of the training sample."""
+    """The two embeddings and the network. Its size is bounded by that of the training sample.
+
+    ``leniency`` discounts a lone toxic window in a long text, as far as the labels do.
+    """
 
     words: Embedding
     ngrams: Embedding
     network: Weights
+    leniency: float = 0.0
 
     def inputs(self, word_rows: np.ndarray, ngram_rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The input vector of each word, and a last row of zeros for padding."""
@@ -122,13 +130,19 @@ class ToxicityModel(NamedTuple):
         traces = (recurrent.forward(self.network, inputs.take(p, axis=0), p >= 0) for p in parts)
         return np.concatenate([trace.logits for trace in traces])
 
+    def worst_windows(self, tokens: Tokens, text_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest logit, and the log of its number of windows per toxic window."""
+        word_rows, ngram_rows = self.words.rows(tokens.words), self.ngrams.rows(tokens.ngrams)
+        inputs = self.inputs(word_rows, ngram_rows, tokens.ngram_bounds)
+        windows, bounds = tokens.windows(text_nos)
+        logits = self.window_logits(inputs, windows).astype(np.float64)
+        toxic_windows = np.maximum(np.add.reduceat(logits > 0, bounds[:-1], dtype=np.int64), 1)
+        return np.maximum.reduceat(logits, bounds[:-1]), np.log(np.diff(bounds) / toxic_windows)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        tokens = tokenize(texts)
-        word_rows, ngram_rows = self.words.rows(tokens.words), self.ngrams.rows(tokens.ngrams)
-        windows, bounds = tokens.windows(np.arange(len(texts)))
-        logits = self.window_logits(self.inputs(word_rows, ngram_rows, tokens.ngram_bounds), windows)
-        return recurrent.sigmoid(np.maximum.reduceat(logits, bounds[:-1]).astype(np.float64))
+        worst, dilution = self.worst_windows(tokenize(texts), np.arange(len(texts)))
+        return recurrent.sigmoid(worst - self.leniency * dilution)
 
 
 def _independent_texts(tokens: Tokens, toxic: np.ndarray, rng: np.random.Generator) -> list[int]:
@@ -148,15 +162,16 @@ def _independent_texts(tokens: Tokens, toxic: np.ndarray, rng: np.random.Generat
     return chosen
 
 
-def _initial_embedding(keys: pa.Array, texts: np.ndarray, settings: ToxicitySettings) -> Embedding:
+def _initial_embedding(
+    keys: pa.Array, texts: np.ndarray, toxic_share: float, settings: ToxicitySettings
+) -> Embedding:
     """Embed the features that occur often enough, given their numbers of clean and toxic texts.
 
     One insult among thousands of words gives a random network nothing to hold on to, so the first
     component starts as the evidence that the feature marks toxic texts.
     """
-    usual = (texts[1].sum() + 1) / (texts.sum() + 2)
     known = texts.sum(axis=0) >= settings.min_feature_texts
-    log_ratios = np.log([_MARKER_MISS_RATE / (1 - usual), (1 - _MARKER_MISS_RATE) / usual])
+    log_ratios = np.log([_MISS_RATE / (1 - toxic_share), (1 - _MISS_RATE) / toxic_share])
     vectors = np.zeros((known.sum() + 1, settings.embedding_size), np.float32)
     vectors[:-1, 0] = np.tanh(np.logaddexp(0, _MARKER_LOG_ODDS + log_ratios @ texts[:, known]) / 4)
     return Embedding(keys.filter(known), vectors)
@@ -175,17 +190,73 @@ def _initial_model(
             spelling = ngram_nos[ranges(tokens.ngram_bounds[words], ngram_counts[words])]
             word_texts[label, words] += 1
             ngram_texts[label, spelling] += 1
+    # An n-gram says something about other words only as far as it goes beyond a single insult.
+    of_one_word = np.zeros_like(ngram_texts[1])
+    np.maximum.at(of_one_word, ngram_nos, word_texts[1].repeat(ngram_counts))
+    ngram_texts[1] -= of_one_word
+    toxic_share = (word_texts[1].sum() + 1) / (word_texts.sum() + 2)
     return ToxicityModel(
-        _initial_embedding(tokens.words, word_texts, settings),
-        _initial_embedding(ngrams.dictionary, ngram_texts, settings),
+        _initial_embedding(tokens.words, word_texts, toxic_share, settings),
+        _initial_embedding(ngrams.dictionary, ngram_texts, toxic_share, settings),
         recurrent.initial_weights(rng, 2 * settings.embedding_size, settings.units),
     )
 
 
+def _recut(windows: np.ndarray, focus: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Rotate each window so that its word at ``focus`` lands anywhere, and shorten half of them.
+
+    The network then learns neither where insults stand nor how long toxic texts are.
+    """
+    sizes, offsets = np.maximum((windows >= 0).sum(axis=0), 1), np.arange(WINDOW_WORDS)[:, None]
+    lengths = np.minimum(1 + rng.integers(2 * sizes), sizes)
+    rotated = np.take_along_axis(windows, (focus - rng.integers(lengths) + offsets) % sizes, axis=0)
+    return np.where(offsets < lengths, rotated, -1)
+
+
+class _Trainer:
+    """Gradient steps on batches of texts, each of which stands in by its worst window."""
+
+    def __init__(self, model: ToxicityModel, tokens: Tokens, rng: np.random.Generator) -> None:
+        self._model, self._tokens, self._rng = model, tokens, rng
+        self._word_rows = model.words.rows(tokens.words)
+        self._ngram_rows = model.ngrams.rows(tokens.ngrams)
+        self._ngram_counts = np.diff(tokens.ngram_bounds)
+        self._optimiser = Adam(model.network)
+
+    def step(self, text_nos: np.ndarray, labels: np.ndarray, rate: float, is_early: bool) -> None:
+        """Early on the initial evidence tells which window is worst, later the network does."""
+        model, tokens, rng = self._model, self._tokens, self._rng
+        windows, bounds = tokens.windows(text_nos)
+        words, windows[windows >= 0] = np.unique(windows[windows >= 0], return_inverse=True)
+        counts = self._ngram_counts[words]
+        spelling = self._ngram_rows[ranges(tokens.ngram_bounds[words], counts)]
+        word_rows, size = self._word_rows[words], model.words.vectors.shape[1]
+        inputs = model.inputs(word_rows, spelling, bounds_of(counts))
+        dropped = np.flatnonzero(rng.random(len(words)) < _WORD_DROPOUT * inputs[:-1, size])
+        inputs[dropped, :size], word_rows[dropped] = 0, -1
+        evidence = inputs[:, 0] + inputs[:, size]
+        badness = evidence[windows].max(axis=0) if is_early else model.window_logits(inputs, windows)
+        worst = windows[:, np.lexsort((-badness, owners(bounds)))[bounds[:-1]]]
+        worst = _recut(worst, evidence[worst].argmax(axis=0), rng)
+
+        noisy = rng.normal(inputs[worst], _INPUT_NOISE).astype(np.float32)
+        trace = recurrent.forward(model.network, noisy, worst >= 0, keep=True)
+        d_logits = (recurrent.sigmoid(trace.logits) - labels) / len(labels)
+        gradients, d_windows = recurrent.backward(model.network, trace, d_logits)
+        self._optimiser.step(gradients, rate)
+
+        d_inputs = np.zeros_like(inputs)
+        np.add.at(d_inputs, worst, d_windows)
+        d_words, d_spelled = np.hsplit(rate * d_inputs[:-1], 2)
+        d_spelled *= 1 - inputs[:-1, size:] ** 2
+        np.subtract.at(model.words.vectors, word_rows, d_words)
+        np.subtract.at(model.ngrams.vectors, spelling, d_spelled.repeat(counts, axis=0))
+        model.words.vectors[-1] = model.ngrams.vectors[-1] = 0
+
+
 def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """Fit on batches with equally many clean and toxic texts, each standing by its worst window.
+    """Fit the model on batches with equally many clean and toxic texts.
 
-    In the first half of the steps the initial evidence picks that window, later the network does.
     Without texts of both classes nothing can be learnt, and every score is 0.5.
     """
     rng, tokens = np.random.default_rng(settings.seed), tokenize(texts)
@@ -195,33 +266,15 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     if not all(map(len, classes)):
         model.network["output"][:] = 0
         return model
-    word_rows, ngram_rows = model.words.rows(tokens.words), model.ngrams.rows(tokens.ngrams)
-    optimiser, half = Adam(model.network), settings.batch_texts // 2
-    labels, ngram_counts = np.repeat(np.float32([0, 1]), half), np.diff(tokens.ngram_bounds)
-    for step in range(settings.steps):
-        windows, bounds = tokens.windows(np.concatenate([rng.choice(c, half) for c in classes]))
-        words, windows[windows >= 0] = np.unique(windows[windows >= 0], return_inverse=True)
-        spelling = ngram_rows[ranges(tokens.ngram_bounds[words], ngram_counts[words])]
-        inputs = model.inputs(word_rows[words], spelling, bounds_of(ngram_counts[words]))
-        if 2 * step < settings.steps:
-            suspicion = inputs[:, :: settings.embedding_size].sum(axis=1)[windows].max(axis=0)
-        else:
-            suspicion = model.window_logits(inputs, windows)
-        worst = windows[:, np.lexsort((-suspicion, owners(bounds)))[bounds[:-1]]]
-        trace = recurrent.forward(model.network, inputs[worst], worst >= 0, keep=True)
-        d_logits = (recurrent.sigmoid(trace.logits) - labels) / len(labels)
-        gradients, d_windows = recurrent.backward(model.network, trace, d_logits)
-        rate = settings.learning_rate * (1 - step / settings.steps)
-        optimiser.step(gradients, rate)
-
-        d_inputs = np.zeros_like(inputs)
-        np.add.at(d_inputs, worst, d_windows)
-        d_words, d_spelled = np.hsplit(d_inputs[:-1], 2)
-        d_spelled *= 1 - np.hsplit(inputs[:-1], 2)[1] ** 2
-        np.subtract.at(model.words.vectors, word_rows[words], rate * d_words)
-        np.subtract.at(model.ngrams.vectors, spelling, rate * d_spelled.repeat(ngram_counts[words], 0))
-        model.words.vectors[-1] = model.ngrams.vectors[-1] = 0
-    return model
+    trainer = _Trainer(model, tokens, rng)
+    for progress in np.linspace(0, 1, settings.steps, endpoint=False).tolist():
+        batch = np.concatenate([rng.choice(texts, settings.batch_texts // 2) for texts in classes])
+        trainer.step(batch, toxic[batch], settings.learning_rate * (1 - progress), progress < 0.5)
+    worst, dilution = model.worst_windows(tokens, chosen)
+    verdicts = recurrent.sigmoid(worst - _LENIENCIES[:, None] * dilution) >= TOXIC_FROM
+    errors = (verdicts != toxic[chosen]).sum(axis=1)
+    # The strictest choice whose errors lie within one standard deviation of the fewest.
+    return model._replace(leniency=_LENIENCIES[errors <= errors.min() + errors.min() ** 0.5 + 1][0])
 
 
 def _valid_text() -> Column:
