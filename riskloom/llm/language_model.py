@@ -71,15 +71,17 @@ class Vocabulary(NamedTuple):
         return cls(rows, classes, np.log(smoothed / np.bincount(classes, smoothed)[classes]))
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Windows, np.ndarray]:
-        """Texts as chunks, and each text's bounds among them. The end id also stands before a text."""
+        """Texts as chunks, and each text's bounds among them. The end id also opens a text."""
         chunk_bounds = bounds_of(-(-np.diff(bounds) // STRIDE))
-        places = ranges(chunk_bounds[:-1] * STRIDE, np.diff(bounds))
+        places, shape = ranges(chunk_bounds[:-1] * STRIDE, np.diff(bounds)), (-1, STRIDE)
         padded = np.full((chunk_bounds[-1] + 1) * STRIDE + 1, len(self.rows) - 1)
         padded[places + STRIDE + 1] = ids
-        real, opens = np.zeros((chunk_bounds[-1], STRIDE), np.float32), np.zeros(chunk_bounds[-1], bool)
+        inputs = self.rows[padded[:-1]].reshape(shape)
+        targets = self.classes[padded[STRIDE + 1 :]].reshape(shape)
+        real, opens = np.zeros(targets.shape, np.float32), np.zeros(len(targets), bool)
         real.ravel()[places] = opens[chunk_bounds[:-1]] = True
-        inputs, targets = self.rows[padded[:-1]], self.classes[padded[STRIDE + 1 :]]
-        return Windows(inputs.reshape(-1, STRIDE), targets.reshape(-1, STRIDE), real, opens), chunk_bounds
+        inputs[1:][opens, 0] = self.rows[-1]
+        return Windows(inputs, targets, real, opens), chunk_bounds
 
 
 def _ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:

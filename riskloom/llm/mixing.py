@@ -245,5 +245,5 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     added = ["copy", "shard", "position"]
     rows = docs.drop(*added).select(_member_key(), F.struct("*").alias("row"))
-    drawn = rows.join(checkpoint(mix.draws), "member").select("row.*", *added)
-    return drawn.repartition("shard").sortWithinPartitions("shard", "position")
+    drawn = rows.dropDuplicates(["member"]).join(checkpoint(mix.draws), "member")
+    return drawn.select("row.*", *added).repartition("shard").sortWithinPartitions("shard", "position")

@@ -80,7 +80,9 @@ def test_exactly_one_row_of_each_class_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id") == Counter({(leader,) for _, _, leader in expected_classes(rows)})
+    leaders = {value: leader for _, value, leader in expected_classes(rows)}
+    classes = {min(members) for members in close_groups(leaders).values()}
+    assert bag(kept, "doc_id") == Counter((leaders[value],) for value in classes)
 
 
 @pytest.mark.parametrize("segments", [2, 3])
