@@ -1,8 +1,11 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,12 +25,14 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job with many steps, or a stream, otherwise compiles the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "riskloom", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -39,15 +44,25 @@ def build_session(
 
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for one block, leaving alone those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings for one block, leaving alone those that the session sets itself.
+
+    Blocks of several threads may overlap; a setting stays until the last of them has ended.
+    """
+    with _SETTINGS_LOCK:
+        users = _SETTING_USERS.setdefault(spark, Counter())
+        ours = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            if not users[key]:
+                spark.conf.set(key, settings[key])
+        users.update(ours)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)
 
 
 def concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
