@@ -1,4 +1,18 @@
-"""Text and typed values from parsed JSON."""
+"""Text and typed values from parsed JSON, and the exact text of an object's members."""
+
+from riskloom.functions.sql import quoted
+
+JSON_SPACE = quoted(" \t\n\r")
+
+# Marks that valid JSON cannot hold: between two members, and between a key and its value.
+MEMBER_MARK, VALUE_MARK = "chr(1)", "chr(2)"
+
+# The tokens of RFC 8259, each with the space before it. Any other character is a token by itself.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\[u][0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TOKEN = quoted(rf"(?s)[ \t\n\r]*+(?:{_STRING}|{_NUMBER}|true|false|null|.)")
+# A whole array or object of strings (s) and other values (v), spelled backwards.
+_CLOSED = quoted(r"^(?:\](?:[sv](?:,[sv])*+)?\[|\}(?:[sv]:s(?:,[sv]:s)*+)?\{)")
 
 
 def utf8_text(data: str) -> str:
@@ -6,6 +20,36 @@ def utf8_text(data: str) -> str:
     return f"try_validate_utf8(string({data}))"
 
 
+def to_json_text(value: str) -> str:
+    """A string, number or null as JSON."""
+    return f"btrim(to_json(array({value})), '[]')"
+
+
+def marked_members(text: str) -> str:
+    """The inside of a JSON object as written, with marks for its own commas and colons.
+
+    Null unless the trimmed ``text`` is an object. Tokens pile up as symbols, and a closed container
+    shrinks to one, so there is no limit on depth. It is slow, and meant for rare rows.
+    """
+    symbol = """CASE WHEN instr('{}[],:', core) > 0 THEN core
+        WHEN length(core) > 1 THEN IF(startswith(core, '"'), 's', 'v')
+        WHEN core >= '0' AND core <= '9' THEN 'v' ELSE '?' END"""
+    tokens = f"""transform(regexp_extract_all({text}, {_TOKEN}, 0), written -> struct(
+        written AS text,
+        transform(array(btrim(written, {JSON_SPACE})), core -> {symbol})[0] AS symbol))"""
+    piled, closes = "concat(token.symbol, seen.pile)", "token.symbol IN ('}', ']')"
+    step = f"""struct(
+        seen.depth + int(token.symbol IN ('{{', '[')) - int({closes}) AS depth,
+        IF({closes}, regexp_replace({piled}, {_CLOSED}, 'v'), {piled}) AS pile,
+        concat(seen.inside, CASE WHEN seen.depth = 0 OR seen.depth = 1 AND {closes} THEN ''
+            WHEN seen.depth = 1 AND token.symbol = ',' THEN {MEMBER_MARK}
+            WHEN seen.depth = 1 AND token.symbol = ':' THEN {VALUE_MARK}
+            ELSE token.text END) AS inside)"""
+    return f"""aggregate({tokens}, struct(0 AS depth, '' AS pile, '' AS inside),
+        (seen, token) -> {step},
+        seen -> IF(seen.pile = 'v' AND startswith({text}, '{{'), seen.inside, NULL))"""
+
+
 def last_entries(members: str) -> str:
     """The entries of a parsed JSON map, keeping only the last of a key that was given twice."""
     keys, entries = f"map_keys({members})", f"map_entries({members})"

@@ -4,17 +4,27 @@
 over a syntax error inside a field. So the text's last brace is replaced by one more member, the
 *seal*, which the parser only meets if that brace really closed the first value. The seal is a hash
 of the text, so no text can bring its own. Errors inside fields show in the corrupt-record column.
+
+It is also inexact: it respells numbers, and gives up on deep nesting and on repeated nested keys.
+One pattern finds the rare rows at risk, and their values are turned into plain strings beforehand.
 """
 
 from collections.abc import Mapping
+from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.json_values import last_entries
-from riskloom.functions.sql import once, quoted
+from riskloom.functions.json_values import (
+    JSON_SPACE,
+    MEMBER_MARK,
+    VALUE_MARK,
+    last_entries,
+    marked_members,
+    to_json_text,
+)
+from riskloom.functions.sql import is_in, once, quoted
 from riskloom.schema import ddl
 
-_JSON_SPACE = quoted(" \t\n\r")
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damage')"
@@ -22,32 +32,88 @@ _STRICT = (
 _IS_OBJECT = "parsed.seal = string(xxhash64(unclosed)) AND parsed.damage IS NULL"
 
 
-def _with_parsed(rows: DataFrame, text: str, keys: Mapping[str, str]) -> DataFrame:
-    unclosed = f"IF(endswith(bare, '}}'), btrim(left(bare, length(bare) - 1), {_JSON_SPACE}), NULL)"
+class Read(Enum):
+    """How a key's value is read. JSON null is null in each way."""
+
+    TEXT = "a string's content, or any other value as written"
+    DECIMAL = "as TEXT, but a short decimal may come in another spelling of the same number"
+    NUMBER = "a variant, for json_number and json_integer"
+    JSON = "JSON text of an equal value"
+
+
+def _is_rare(keys: Mapping[str, Read]) -> str:
+    """Whether ``bare`` may hold a nested value, or a number that would not be read as it is."""
+    risks = [r"\s*+(?:[\[{]|-0(?!\.)|-?[\d.]++[eE]|-?[\d.]{16})"]
+    if Read.TEXT in keys.values():
+        others = "".join(f'(?<!"{key}":)' for key, read in keys.items() if read != Read.TEXT)
+        risks.append(rf"(?=\s*+-?\d++\.){others}")
+    pattern = rf':(?<=["\s]:)(?:{"|".join(risks)})'
+    return f"endswith(bare, '}}') AND bare RLIKE {quoted(pattern)}"
+
+
+def _made_plain(keys: Mapping[str, Read]) -> str:
+    """The object ``bare`` without its last brace, and with values that are safe to parse."""
+
+    def is_read_as(wanted: Read) -> str:
+        chosen = [key for key, read in keys.items() if read == wanted]
+        name = "from_json(concat('[', pair[0], ']'), 'array<string>')[0]"
+        return is_in(name, chosen) if chosen else "false"
+
+    value = f"btrim(pair[1], {JSON_SPACE})"
+    plain = f"""CASE WHEN {value} = 'null' THEN {value}
+        WHEN {is_read_as(Read.NUMBER)} THEN IF({value} RLIKE '^-?[0-9]{{1,15}}$', {value},
+            {to_json_text(f"try_cast({value} AS DOUBLE)")})
+        WHEN startswith({value}, '"') AND NOT {is_read_as(Read.JSON)} THEN {value}
+        ELSE {to_json_text(value)} END"""
+    members = f"array_remove(split({marked_members('bare')}, {MEMBER_MARK}), '')"
+    pairs = f"transform({members}, member -> split(member, {VALUE_MARK}))"
+    return f"concat('{{', array_join(transform({pairs}, pair -> pair[0] || ':' || {plain}), ','))"
+
+
+def _with_parsed(rows: DataFrame, text: str, keys: Mapping[str, Read]) -> DataFrame:
+    unclosed = f"""CASE WHEN is_rare THEN {_made_plain(keys)}
+        WHEN endswith(bare, '}}') THEN btrim(left(bare, length(bare) - 1), {JSON_SPACE}) END"""
     comma = "IF(unclosed = '{', '', ',')"
     sealed = f"""concat(unclosed, {comma}, '"seal":', string(xxhash64(unclosed)), '}}')"""
-    schema = quoted(ddl({**keys, "seal": "string", "damage": "string"}))
+    types = {
+        key: "variant" if read in (Read.NUMBER, Read.JSON) else "string"
+        for key, read in keys.items()
+    }
+    schema = quoted(ddl({**types, "seal": "string", "damage": "string"}))
     return (
-        rows.selectExpr("*", f"btrim({text}, {_JSON_SPACE}) AS bare")
-        .selectExpr(*rows.columns, f"{unclosed} AS unclosed")
+        rows.selectExpr("*", f"btrim({text}, {JSON_SPACE}) AS bare")
+        .selectExpr("*", f"{_is_rare(keys)} AS is_rare")
+        .selectExpr(*rows.columns, "is_rare", f"{unclosed} AS unclosed")
         .selectExpr("*", f"{once(f'from_json({sealed}, {schema}, {_STRICT})')} AS parsed")
     )
 
 
-def with_object(rows: DataFrame, name: str, text: str, keys: Mapping[str, str]) -> DataFrame:
+def with_object(
+    rows: DataFrame, name: str, text: str, keys: Mapping[str, Read], all_keys: str | None = None
+) -> DataFrame:
     """Add the struct ``name`` of these top-level ``keys``; null unless ``text`` is a JSON object.
 
-    A key of type 'string' holds any value as text; one of type 'variant' keeps its JSON kind. Keys
-    match exactly, and of a key given twice the last counts.
+    Keys match exactly, and of a key given twice the last counts. ``all_keys`` names one more column
+    for the list of the keys that the object has.
     """
-    values = ", ".join(f"parsed.{key}" for key in keys)
+
+    def value(key: str) -> str:
+        as_json = f"IF(is_rare, string(parsed.{key}), nullif(to_json(parsed.{key}), 'null'))"
+        return f"{as_json} AS {key}" if keys[key] == Read.JSON else f"parsed.{key}"
+
+    added = {name: f"struct({', '.join(map(value, keys))})"}
+    if all_keys:
+        added[all_keys] = "json_object_keys(concat(unclosed, '}'))"
     return _with_parsed(rows, text, keys).selectExpr(
-        *rows.columns, f"IF({_IS_OBJECT}, struct({values}), NULL) AS {name}"
+        *rows.columns, *(f"IF({_IS_OBJECT}, {sql}, NULL) AS {to}" for to, sql in added.items())
     )
 
 
 def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Keep the rows whose ``text`` is a JSON object, and add its (key, value) array as ``name``."""
+    """Keep the rows whose ``text`` is a JSON object, and add its (key, value) array as ``name``.
+
+    It is for audits of keys: a number's text may be another spelling.
+    """
     members = "from_json(concat(unclosed, '}'), 'map<string,string>')"
     return (
         _with_parsed(rows, text, {})

@@ -6,7 +6,7 @@ from riskloom.functions.json_values import json_integer, json_number
 from riskloom.functions.parsing import parse_time, trimmed
 from riskloom.functions.sql import is_in, labels_where, named, quoted, string_array
 from riskloom.functions.times import iso_text, utc_date
-from riskloom.operators.json_objects import with_members, with_object
+from riskloom.operators.json_objects import Read, with_members, with_object
 from riskloom.schema import LOG_POSITION
 
 SERVICE_NAME = "risk-api"
@@ -30,7 +30,7 @@ _NUMBER_READERS = {"status_code": json_integer, "duration_ms": json_number}
 
 def parse_log_lines(logs: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
     """Each line's allowed keys as typed columns. A line that is no JSON becomes the message."""
-    keys = {key: "variant" if key in _NUMBER_READERS else "string" for key in ALLOWED_KEYS}
+    keys = {key: Read.NUMBER if key in _NUMBER_READERS else Read.TEXT for key in ALLOWED_KEYS}
     columns = {key: f"entry.{key}" for key in ALLOWED_KEYS if key != "timestamp"}
     columns |= {key: read(f"entry.{key}") for key, read in _NUMBER_READERS.items()}
     columns["message"] = "IF(entry IS NULL, log_line, entry.message)"
@@ -50,20 +50,20 @@ def parse_log_lines(logs: DataFrame, service: str = SERVICE_NAME) -> DataFrame:
 
 def redact(logs: DataFrame) -> DataFrame:
     """Rewrite each JSON line once, with nothing but its allowed keys that have a value."""
-    kept = ", ".join(
-        f"IF(is_variant_null(entry.{key}), NULL, entry.{key}) AS {key}" for key in ALLOWED_KEYS
-    )
-    others = f"array_except(json_object_keys(log_line), {string_array(ALLOWED_KEYS)})"
+    members = ", ".join(f"""concat('"{key}":', entry.{key})""" for key in ALLOWED_KEYS)
+    # A line break can only be space inside a nested value.
+    line = f"concat('{{', replace(replace(concat_ws(',', {members}), chr(10)), chr(13)), '}}')"
+    keys = dict.fromkeys(ALLOWED_KEYS, Read.JSON)
     return (
-        with_object(logs.distinct(), "entry", "log_line", dict.fromkeys(ALLOWED_KEYS, "variant"))
+        with_object(logs.distinct(), "entry", "log_line", keys, all_keys="keys")
         .where("entry IS NOT NULL")
-        .selectExpr(*LOG_POSITION, f"struct({kept}) AS kept", f"size({others}) AS removed_keys")
-        .selectExpr(
+        .select(
             *LOG_POSITION,
-            labels_where({key: f"kept.{key} IS NOT NULL" for key in ALLOWED_KEYS})
-            + " AS kept_keys",
-            "removed_keys",
-            "to_json(kept, map('ignoreNullFields', 'true')) AS redacted_line",
+            *named(
+                kept_keys=labels_where({key: f"entry.{key} IS NOT NULL" for key in ALLOWED_KEYS}),
+                removed_keys=f"size(array_except(keys, {string_array(ALLOWED_KEYS)}))",
+                redacted_line=line,
+            ),
         )
     )
 

@@ -12,10 +12,10 @@ from riskloom.functions.parsing import parse_cents, parse_flag, parse_time, trim
 from riskloom.functions.sql import all_of, all_once, first_label, is_in, named
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.constraints import MEASURE_RULES
-from riskloom.operators.json_objects import with_members, with_object
+from riskloom.operators.json_objects import Read, with_members, with_object
 from riskloom.operators.lookups import literal_rows
 from riskloom.operators.records import VALID, judge_json, valid_rows, wire_values
-from riskloom.operators.requests import with_contract_verdict
+from riskloom.operators.requests import judge_as_request
 from riskloom.schema import (
     ARRIVAL_ORDER,
     LABEL_FIELD,
@@ -28,9 +28,9 @@ from riskloom.workspace import checkpoint
 
 _PAYLOAD_TEXT = utf8_text("payload")
 
-# The declared schema of the lake feed. Numbers are read as variants to tell 3 from "3".
+# The declared schema of the lake feed. Its numbers must be JSON numbers: 3, not "3".
 EVENT_SCHEMA = {
-    field: "variant" if kind in ("double", "int") else "string"
+    field: Read.NUMBER if kind in ("double", "int") else Read.TEXT
     for field, kind in RECORD_TYPES.items()
 }
 _EVENT_READERS = {
@@ -96,10 +96,9 @@ def lake_events(messages: DataFrame) -> DataFrame:
 def rule_set_verdicts(messages: DataFrame) -> DataFrame:
     """Count messages by the verdicts of the lake filter, record rules and serving contract."""
     filtered = _with_lake_verdict(messages.select("payload").where("payload IS NOT NULL"))
-    judged = judge_messages(filtered.select("payload", "etl_keeps"))
     counts = (
         # The label is tolerated here, as no request would have carried it.
-        with_contract_verdict(judged, _PAYLOAD_TEXT, allowed=RECORD_FIELDS)
+        judge_as_request(filtered.select("payload", "etl_keeps"), _PAYLOAD_TEXT, RECORD_FIELDS)
         .groupBy("etl_keeps", *named(domain_valid=VALID, api_accepts="accepted"))
         .agg(*named(messages="count(*)"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.parsing import parse_decimal, parse_flag, parse_integer, parse_time, trimmed
 from riskloom.functions.sql import all_once, any_of, array, first_label, is_in, labels_where
 from riskloom.functions.times import iso_text
-from riskloom.operators.json_objects import with_object
+from riskloom.operators.json_objects import Read, with_object
 from riskloom.schema import (
     COUNTRIES,
     CURRENCIES,
@@ -50,6 +50,11 @@ UNREADABLE = {
 }
 OUT_OF_RANGE = {field: f"NOT ({rule})" for field, rule in RANGE_RULES.items()}
 
+# How the fields are taken from a JSON object.
+RECORD_READS = {
+    field: Read.DECIMAL if kind == "double" else Read.TEXT for field, kind in RECORD_TYPES.items()
+}
+
 _PARSERS = {
     "timestamp": parse_time,
     "double": parse_decimal,
@@ -102,12 +107,13 @@ def judge_records(raw: DataFrame) -> DataFrame:
     return _judge(_parse(_pack(raw)))
 
 
-def judge_json(rows: DataFrame, text: str) -> DataFrame:
+def judge_json(rows: DataFrame, text: str, all_keys: str | None = None) -> DataFrame:
     """Judge rows whose ``text`` is meant to be a JSON object of the 14 fields.
 
-    Every value is read as its text, so ``3`` and ``"3"`` are alike. Other keys are ignored.
+    Every value is read as its text, so ``3`` and ``"3"`` are alike. Other keys are ignored,
+    unless ``all_keys`` names a column in which to list them all.
     """
-    return _judge(_parse(with_object(rows, "sent", text, dict.fromkeys(RECORD_FIELDS, "string"))))
+    return _judge(_parse(with_object(rows, "sent", text, RECORD_READS, all_keys)))
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

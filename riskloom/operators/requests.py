@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import all_once, any_of, array, labels_where, string_array
 from riskloom.operators.records import MISSING, OUT_OF_RANGE, UNREADABLE, judge_json
-from riskloom.schema import LABEL_FIELD, REQUIRED_FIELDS
+from riskloom.schema import LABEL_FIELD, RECORD_TYPES, REQUIRED_FIELDS
 
 MAX_ID_LENGTH = 128
 
@@ -43,18 +43,36 @@ def _violations() -> str:
 VIOLATIONS = _violations()
 
 
-def with_contract_verdict(judged: DataFrame, text: str, allowed: Sequence[str]) -> DataFrame:
-    """Add the ``extra_keys`` of a judged JSON ``text``, and whether it is ``accepted``."""
-    extra = f"array_except(json_object_keys({text}), {string_array(allowed)})"
+def _well_formed() -> str:
+    typed = [name for name in REQUIRED_FIELDS if RECORD_TYPES[name] not in ("string", "timestamp")]
+    faults = [
+        *MISSING.values(),
+        *(f"length(sent.{field}) NOT BETWEEN 1 AND {MAX_ID_LENGTH}" for field in TOO_LONG),
+        *(UNREADABLE[field] for field in typed),
+        *(OUT_OF_RANGE[field] for field in typed if field in OUT_OF_RANGE),
+    ]
+    return f"size(extra_keys) = 0 AND NOT {any_of(faults)}"
+
+
+# For a judged request: whether it has the right shape, leaving aside its codes, its time and ids
+# that are only blank. The service looks at those only once it has a model to score with.
+WELL_FORMED = _well_formed()
+
+
+def judge_as_request(rows: DataFrame, text: str, allowed: Sequence[str]) -> DataFrame:
+    """Judge a JSON ``text`` as a record; add its ``extra_keys`` and whether it is ``accepted``."""
+    extra = f"IF(sent IS NULL, array(), array_except(keys, {string_array(allowed)}))"
     faults = any_of(broken for kind in FIELD_FAULTS.values() for broken in kind.values())
-    return judged.selectExpr("*", f"IF(sent IS NULL, array(), {extra}) AS extra_keys").selectExpr(
-        all_once("*", f"size(extra_keys) = 0 AND NOT {faults} AS accepted")
+    return (
+        judge_json(rows, text, all_keys="keys")
+        .selectExpr("* EXCEPT (keys)", f"{extra} AS extra_keys")
+        .selectExpr(all_once("*", f"size(extra_keys) = 0 AND NOT {faults} AS accepted"))
     )
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Judge each ``body`` as a record and under the serving contract."""
-    return with_contract_verdict(judge_json(requests, "body"), "body", REQUIRED_FIELDS)
+    return judge_as_request(requests, "body", REQUIRED_FIELDS)
 
 
 def contract_violations(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from riskloom.functions import parsing
 from riskloom.functions.sql import quoted
 from riskloom.functions.times import iso_text, seconds_between, utc_date, utc_hour
-from riskloom.operators.json_objects import with_members, with_object
+from riskloom.operators.json_objects import Read, with_members, with_object
 from riskloom.operators.records import judge_records
 from tests.brute_force import strict_object
 from tests.rows import NOON, delivered, dicts, fields, frame, tuples
@@ -126,7 +126,7 @@ def test_damaged_json_is_judged_as_a_strict_parser_does(spark):
     rows = spark.createDataFrame(pa.table({"text": sorted(texts)}))
     objects = {text: found for text in texts if (found := strict_object(text)) is not None}
 
-    typed = with_object(rows, "object", "text", {"a": "string", "d": "variant"})
+    typed = with_object(rows, "object", "text", {"a": Read.TEXT, "d": Read.NUMBER})
     assert {text for (text,) in tuples(typed.where("object IS NOT NULL"), "text")} == set(objects)
     members = {
         row["text"]: sorted((member["key"], member["value"] is None) for member in row["members"])
