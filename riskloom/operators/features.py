@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.errors import ConstraintViolation
 from riskloom.functions.features import (
@@ -24,6 +27,8 @@ DEFAULT_TEST_RATIO = 0.2
 # A feature that varies less than this is treated as constant and left unscaled.
 MINIMUM_SCALE = 1e-8
 
+FEATURE_ARRAY = array(FEATURES.values())
+
 
 def with_features(records: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` expressions, followed by the 26 features."""
@@ -69,27 +74,47 @@ def require_published_features(table: DataFrame, others: Sequence[str]) -> None:
         raise ConstraintViolation(f"the columns {found} are not the published features")
 
 
-def scale_of(feature: str) -> str:
-    """An aggregate: the population standard deviation, or 1 for a constant feature."""
-    return f"IF(stddev_pop({feature}) < {double(MINIMUM_SCALE)}, 1D, stddev_pop({feature}))"
+def with_vector(records: DataFrame) -> DataFrame:
+    """Add ``features`` as the vector that Spark ML takes."""
+    return records.withColumn("features", array_to_vector(F.expr(FEATURE_ARRAY)))
+
+
+def feature_profile(records: DataFrame, **aggregates: str) -> DataFrame:
+    """One row, or none without records: ``row_count``, the ``aggregates`` and arrays by feature.
+
+    Those are ``mean``, ``min``, ``max`` and ``scale``, the population's standard deviation or 1 for
+    a constant feature. Each record is one update of a vector, so nothing is exploded.
+    """
+    metrics = ("mean", "variance", "min", "max")
+    summary = Summarizer.metrics(*metrics).summary(F.col("features")).alias("summary")
+    deviation = "sqrt(v * (row_count - 1) / row_count)"
+    scale = f"transform(variance, v -> IF({deviation} < {double(MINIMUM_SCALE)}, 1D, {deviation}))"
+    return (
+        with_vector(records)
+        .groupBy(F.lit("all"))
+        .agg(summary, *named(row_count="count(*)", **aggregates))
+        .select(
+            "row_count", *aggregates, *(vector_to_array(f"summary.{m}").alias(m) for m in metrics)
+        )
+        .selectExpr("* EXCEPT (variance)", f"{scale} AS scale")
+    )
 
 
 def scaling_stats(records: DataFrame) -> DataFrame:
     """The mean and the scale that standardise each feature, and its extremes."""
-    stats = {
-        "row_count": "count(*)",
-        # Rounding off the noise of summation first keeps row order from deciding an exact tie.
-        "mean": "round(round(avg(value), 12), 9)",
-        "scale": scale_of("value"),
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-    }
+    by_feature = "posexplode(arrays_zip(mean, scale, min, max)) AS (feature_no, stats)"
     return (
-        feature_values(records)
-        .groupBy("feature_no")
-        .agg(*named(**stats))
+        feature_profile(records)
+        .selectExpr("row_count", by_feature)
         .selectExpr(
-            "feature_no + 1 AS position", f"{feature_name('feature_no')} AS feature", *stats
+            "feature_no + 1 AS position",
+            f"{feature_name('feature_no')} AS feature",
+            "row_count",
+            # Rounding off the noise of summation first keeps row order from deciding an exact tie.
+            "round(round(stats.mean, 12), 9) AS mean",
+            "stats.scale",
+            "stats.min AS min_value",
+            "stats.max AS max_value",
         )
     )
 

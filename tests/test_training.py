@@ -20,6 +20,7 @@ from riskloom.sources.registry import Registry
 from riskloom.training import examples, experiments
 from riskloom.training.examples import Blocks, TrainingSet
 from riskloom.training.logistic import fit_logistic
+from riskloom.training.network import fit_network
 from riskloom.training.trees import fit_trees
 from tests.brute_force import Store, optimum, pairwise_auc, risk, with_intercept
 from tests.comparing import run_sql
@@ -107,6 +108,16 @@ def test_the_network_ranks_well_and_ignores_test_labels(
     assert [row["risk_score"] for row in again] == pytest.approx(scores, abs=1e-9)
 
 
+def test_the_network_is_the_same_for_any_number_of_partitions(spark, small_dir, monkeypatch):
+    small = split_labelled(read_table(spark, small_dir, "transaction_events"))
+    data, scores = TrainingSet.of(small.where(experiments.TRAIN)), []
+    for partitions in (1, 4, 16):
+        monkeypatch.setattr(examples, "MIN_PARTITIONS", partitions)
+        scored = fit_network(data, epochs=8).score(small.where(experiments.TEST))
+        scores.append([row["risk_score"] for row in dicts(scored, "transaction_id")])
+    assert np.ptp(scores, axis=0).max() < 1e-6
+
+
 def test_boosted_trees_rank_about_as_well_as_the_baseline(spark, medium_dir, store, baseline_auc):
     scores = held_out(training.fit_boosted_trees(spark, medium_dir), store)
     assert 0 <= min(scores) <= max(scores) <= 1
