@@ -5,22 +5,30 @@ Each finds the days it concerns from the ids alone, and reads and rewrites whole
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import trimmed
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.constraints import STORED_EVENTS, enforce
 from riskloom.operators.labels import latest_verdicts, locate_updates
-from riskloom.operators.loading import changed_events, incoming_events, unloadable_rows
+from riskloom.operators.loading import changed_events, incoming_events, load_verdicts
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.privacy import Tokenizer, retention_cutoff
+from riskloom.schema import TABLES, ddl
 from riskloom.session import concurrently
-from riskloom.sources.store import VersionedTable, open_store, partition_names
-from riskloom.sources.tables import write_table
+from riskloom.sources.store import (
+    VersionedTable,
+    days_between,
+    open_store,
+    partition_names,
+    partition_of,
+)
+from riskloom.sources.tables import read_if_written, write_table
 from riskloom.workspace import staging
 
 _DAY = utc_date("event_time")
+_KEY = "transaction_id"
+_UPDATE_TYPES = TABLES["label_updates"]
 
 
 def create_store(events: DataFrame, path: str) -> VersionedTable:
@@ -32,8 +40,14 @@ def create_store(events: DataFrame, path: str) -> VersionedTable:
     return store
 
 
-def _check(rewritten: DataFrame, whole: DataFrame) -> None:
-    enforce(rewritten, STORED_EVENTS, unique_in=whole)
+def check_events(events: DataFrame) -> None:
+    """Raise unless these rows keep the store's constraints."""
+    enforce(events, STORED_EVENTS)
+
+
+def ids_of(rows: DataFrame) -> DataFrame:
+    """The distinct transaction ids. While they are few, looking them up shuffles no other table."""
+    return broadcast_if_small(rows.select(_KEY).distinct())
 
 
 def load_deliveries(
@@ -42,36 +56,58 @@ def load_deliveries(
     """Upsert delivered records into the store, which only changes if it keeps its constraints.
 
     Rows that cannot be loaded go to ``load_quarantine``. No raw customer id is written anywhere.
+    Every day that holds a changed id is rewritten, so the key is only checked in those days.
     """
     spark = raw.sparkSession
-    ids = raw.selectExpr(f"{trimmed('transaction_id')} AS transaction_id").distinct()
-    known_days = partition_names(store.read().join(ids, "transaction_id", "left_semi"), _DAY)
-    changes = changed_events(incoming_events(raw, tokenizer), store.read(known_days), now)
     with staging(spark) as stage:
-        changed, _ = concurrently(
+        verdicts = stage(load_verdicts(raw, tokenizer))
+        refused = verdicts.where("refused IS NOT NULL").select("refused.*")
+        incoming, _ = concurrently(
             spark,
-            lambda: stage(changes),
-            lambda: write_table(unloadable_rows(raw, tokenizer), f"{output}/load_quarantine"),
+            lambda: stage(incoming_events(verdicts)),
+            lambda: write_table(refused, f"{output}/load_quarantine"),
         )
+        ids = ids_of(incoming)
+        known_days = partition_names(store.read().join(ids, _KEY, "left_semi"), _DAY)
+        known = store.read(known_days).join(ids, _KEY, "left_semi")
+        changed = stage(changed_events(incoming, known, now))
         # A correction can move an event to another day, and then both days change.
         days = partition_names(changed, _DAY, utc_date("stored_time"))
-        store.upsert(days, changed, "transaction_id", _check)
+        store.upsert(days, changed, [_KEY], check_events)
+
+
+def merged_verdicts(spark: SparkSession, store_path: str) -> DataFrame:
+    """The updates that have won a merge into this store, in the layout of ``label_updates``."""
+    return read_if_written(spark, f"{store_path}/verdicts", ddl(_UPDATE_TYPES))
+
+
+def remember_verdicts(updates: DataFrame, store_path: str) -> None:
+    """Add to ``merged_verdicts``."""
+    if not updates.isEmpty():
+        updates.select(*_UPDATE_TYPES).write.mode("append").parquet(f"{store_path}/verdicts")
 
 
 def merge_labels(updates: DataFrame, store: VersionedTable, output: str) -> None:
     """Give each stored event the label of its last verdict; unusable updates go to ``set_aside``.
 
-    The store does not remember when a label was given, so pass all of a transaction's updates.
+    Winners are remembered beside the store before it changes, and compete with all later updates.
+    Verdicts may therefore arrive in any order, over any number of runs.
     """
-    with staging(updates.sparkSession) as stage:
-        located = stage(locate_updates(updates, store.read()))
+    spark, ids = updates.sparkSession, ids_of(updates)
+    with staging(spark) as stage:
+        stored = stage(store.read().join(ids, _KEY, "semi").select(_KEY, "event_time", "label"))
+        located = locate_updates(updates, stored)
         unusable = located.where("reason IS NOT NULL").select(*updates.columns, "reason")
         write_table(unusable, f"{output}/set_aside")
-        verdicts = latest_verdicts(located.where("reason IS NULL"))
-        changes = verdicts.where("verdict IS DISTINCT FROM stored_label")
+        earlier = merged_verdicts(spark, store.path).join(ids, _KEY, "semi")
+        contenders = located.where("reason IS NULL").select(*earlier.columns).union(earlier)
+        winners = stage(latest_verdicts(contenders))
+        as_updates = winners.withColumnRenamed("verdict", "label").select(*earlier.columns)
+        remember_verdicts(stage(as_updates.subtract(earlier)), store.path)
+        changes = winners.join(stored, _KEY).where("verdict IS DISTINCT FROM label")
         if days := partition_names(changes, _DAY):
-            lookup = broadcast_if_small(changes.select("transaction_id", "verdict"))
-            joined = store.read(days).join(lookup, "transaction_id", "left")
+            lookup = broadcast_if_small(changes.select(_KEY, "verdict"))
+            joined = store.read(days).join(lookup, _KEY, "left")
             store.replace(days, joined.withColumn("label", F.coalesce("verdict", "label")))
 
 
@@ -79,12 +115,21 @@ def purge_expired(store: VersionedTable, now: datetime, retention_days: int) ->
     """Take the events that are past retention out of the store.
 
     Whole days are dropped unread; only the day of the cutoff is rewritten. Files of this run are
-    removed at once. The folders of earlier runs that are now unused are returned for deletion.
+    removed at once. Those of earlier runs are not the job's to delete, so it returns the folders
+    that still hold expired rows. The purge is complete only when there are none.
     """
     cutoff = retention_cutoff(now, retention_days)
-    last_day = cutoff.date().isoformat()
-    # Days compare as text, except that a year of five digits is written with a plus sign.
-    days = [day for day in store.partitions if day <= last_day and not day.startswith("+")]
+    last_day, is_expired = cutoff.date().isoformat(), f"event_time < {instant(cutoff)}"
+    days = set(days_between(store.partitions, None, cutoff))
+    if store.read([last_day]).where(is_expired).isEmpty():
+        days.discard(last_day)
     if days:
-        store.replace(days, store.read([last_day]).where(f"event_time >= {instant(cutoff)}"))
-    return store.retire()
+        store.replace(days, store.read(days & {last_day}).where(f"NOT {is_expired}"))
+    store.tidy(grace=0)
+
+    def holds_expired(folder: str) -> bool:
+        if partition_of(folder) == last_day:
+            return not store.scan([folder]).where(is_expired).isEmpty()
+        return bool(days_between([partition_of(folder)], None, cutoff))
+
+    return [f"{store.path}/{folder}" for folder in store.unused_folders() if holds_expired(folder)]

@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 
 from riskloom.errors import ConstraintViolation
 from riskloom.functions.sql import array, named, quoted
 from riskloom.operators.records import RANGE_RULES
 from riskloom.schema import LABEL_FIELD, REQUIRED_FIELDS, TABLES
+from riskloom.sources.files import Folder, OwnFolders
+from riskloom.sources.tables import read_parquet
 
 
 @dataclass(frozen=True)
@@ -67,39 +69,69 @@ LOGGED_DECISIONS = Constraints(
 )
 
 
-def constraint_report(
-    rows: DataFrame, constraints: Constraints, unique_in: DataFrame | None = None
-) -> DataFrame:
-    """One row per rule and column with the number of rows that break it, also where that is 0.
-
-    If ``rows`` are only the new part of a table, ``unique_in`` is the whole, for its primary key.
-    """
-    table_name, key = quoted(constraints.table_name), constraints.primary_key
-    counts = array(
+def _row_violations(constraints: Constraints) -> str:
+    return array(
         f"struct('{rule}' AS rule, '{name}' AS field, count_if({broken}) AS violations)"
         for rule, name, broken in constraints.row_faults()
     )
-    by_row = rows.agg(*named(counts=counts, rows_checked="count(*)")).selectExpr(
-        f"{table_name} AS table_name", "inline(counts)", "rows_checked"
-    )
-    by_key = (
-        (rows if unique_in is None else unique_in)
-        .groupBy(key)
+
+
+def _key_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    key = constraints.primary_key
+    return (
+        rows.groupBy(key)
         .agg(*named(copies="count(*)"))
         .selectExpr(
-            f"{table_name} AS table_name",
             "'primary_key' AS rule",
             f"'{key}' AS field",
             f"coalesce(sum(IF(copies > 1 AND {key} IS NOT NULL, copies, 0)), 0) AS violations",
             "coalesce(sum(copies), 0) AS rows_checked",
         )
     )
-    return by_key.unionByName(by_row)
 
 
-def enforce(rows: DataFrame, constraints: Constraints, unique_in: DataFrame | None = None) -> None:
+def constraint_report(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """One row per rule and column with the number of rows that break it, also where that is 0."""
+    counted = rows.agg(*named(counts=_row_violations(constraints), rows_checked="count(*)"))
+    return (
+        _key_report(rows, constraints)
+        .unionByName(counted.selectExpr("inline(counts)", "rows_checked"))
+        .selectExpr(f"{quoted(constraints.table_name)} AS table_name", "*")
+    )
+
+
+def _by_rule(report: Sequence[Row]) -> dict[str, int]:
+    return {f"{row.rule} on {row.field}": row.violations for row in report}
+
+
+def _refuse_violations(violations: Mapping[str, int], constraints: Constraints) -> None:
+    if broken := [f"{rule} ({rows} rows)" for rule, rows in violations.items() if rows]:
+        raise ConstraintViolation(f"{constraints.table_name} breaks {', '.join(broken)}")
+
+
+def enforce(rows: DataFrame, constraints: Constraints) -> None:
     """Raise ``ConstraintViolation`` naming every rule that ``rows`` break."""
-    broken = constraint_report(rows, constraints, unique_in).where("violations > 0").collect()
-    if broken:
-        details = ", ".join(f"{row.rule} on {row.field} ({row.violations} rows)" for row in broken)
-        raise ConstraintViolation(f"{constraints.table_name} breaks {details}")
+    _refuse_violations(_by_rule(constraint_report(rows, constraints).collect()), constraints)
+
+
+def publish_checked(rows: DataFrame, constraints: Constraints, output: str, name: str) -> DataFrame:
+    """Make ``rows`` appear as the table ``name`` under ``output``, if they keep the constraints.
+
+    They are computed once: row rules are counted while a draft is written, and the key is checked
+    on that one column of the draft. If the table is there already, it is returned as it stands.
+    """
+    spark = rows.sparkSession
+    faults = {f"{rule} on {on}": f"count_if({sql})" for rule, on, sql in constraints.row_faults()}
+    if not (folder := Folder(spark, output)).has(name):
+        own, counted = OwnFolders(folder), Observation()
+        draft = own.new("draft-")
+        try:
+            rows.observe(counted, *named(**faults)).write.parquet(f"{folder.path}/{draft}")
+            written = read_parquet(spark, [f"{folder.path}/{draft}"], rows.schema)
+            by_key = _key_report(written, constraints).collect()
+            if by_key[0].rows_checked:
+                _refuse_violations(_by_rule(by_key) | counted.get, constraints)
+            own.publish(draft, name)
+        finally:
+            own.remove_if_own(draft)
+    return read_parquet(spark, [f"{folder.path}/{name}"], rows.schema)

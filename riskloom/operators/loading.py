@@ -9,39 +9,42 @@ from riskloom.functions.sql import named, once
 from riskloom.functions.times import instant
 from riskloom.operators.ordered import last_per_key
 from riskloom.operators.privacy import Tokenizer
-from riskloom.operators.records import VALID, as_delivered, judge_records
-from riskloom.schema import FILE_POSITION, LABEL_FIELD, TABLES
+from riskloom.operators.records import VALID, judge_records
+from riskloom.schema import FILE_POSITION, LABEL_FIELD, RECORD_FIELDS, TABLES
 
 EVENT_COLUMNS = tuple(TABLES["transaction_events"])
 _DELIVERED_COLUMNS = [name for name in EVENT_COLUMNS if name != "created_at"]
 
+# A valid judged record's amount as the store keeps it, rounded from the digits that were sent.
+CENTS = f"IF({VALID}, {parse_cents(trimmed('sent.amount'))}, NULL)"
 
-def _with_cents(raw: DataFrame) -> DataFrame:
-    cents = f"IF({VALID}, {parse_cents(trimmed('sent.amount'))}, NULL)"
-    return judge_records(raw).selectExpr("*", f"{once(cents)} AS cents")
 
+def load_verdicts(raw: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Judge and tokenise each delivered row once, so that no raw customer id is left.
 
-def incoming_events(raw: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The last loadable delivery of each transaction, tokenised and typed as the store wants it."""
-    candidates = (
-        _with_cents(raw)
-        .where("cents > 0")
-        .selectExpr(
-            f"* EXCEPT (sent, stage, bad_fields, amount, cents, {LABEL_FIELD})",
-            "cents AS amount",
-            f"smallint({LABEL_FIELD}) AS label",
-        )
+    Beside its position, a row has either the ``event`` that it would be stored as, or else
+    ``refused``: its fields as sent, with the ``reason``.
+    """
+    judged = judge_records(raw).selectExpr("*", f"{once(CENTS)} AS cents")
+    stored = {"amount": "cents AS amount", "label": f"smallint({LABEL_FIELD}) AS label"}
+    event = ", ".join(stored.get(name, name) for name in _DELIVERED_COLUMNS)
+    refused = [
+        *(column for column in raw.columns if column not in RECORD_FIELDS),
+        "bad_fields",
+        *("customer_token" if f == "customer_id" else f"sent.{f}" for f in RECORD_FIELDS),
+        f"IF({VALID}, 'rounds_to_zero', stage) AS reason",
+    ]
+    return tokenizer.with_token(judged, "sent.customer_id", "customer_token").selectExpr(
+        *FILE_POSITION,
+        f"IF(cents > 0, struct({event}), NULL) AS event",
+        f"IF(cents > 0, NULL, struct({', '.join(refused)})) AS refused",
     )
-    winners = last_per_key(candidates, ["transaction_id"], FILE_POSITION)
-    return tokenizer.pseudonymize(winners).select(*_DELIVERED_COLUMNS)
 
 
-def unloadable_rows(raw: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The deliveries that cannot be loaded, as sent but tokenised, with the ``reason``."""
-    refused = as_delivered(_with_cents(raw).where("(cents > 0) IS NOT TRUE"))
-    return tokenizer.pseudonymize(refused).selectExpr(
-        "* EXCEPT (stage, cents)", f"IF({VALID}, 'rounds_to_zero', stage) AS reason"
-    )
+def incoming_events(verdicts: DataFrame) -> DataFrame:
+    """The last loadable delivery of each transaction among ``load_verdicts``."""
+    candidates = verdicts.where("event IS NOT NULL").select(*FILE_POSITION, "event.*")
+    return last_per_key(candidates, ["transaction_id"], FILE_POSITION).select(*_DELIVERED_COLUMNS)
 
 
 def changed_events(incoming: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:

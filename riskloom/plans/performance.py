@@ -6,7 +6,7 @@ from riskloom.jobs import exports
 from riskloom.operators import audit, evaluation, performance
 from riskloom.plans.drift import feature_drift_report
 from riskloom.plans.settings import SAMPLE, Settings
-from riskloom.sources.data_folder import read_table, stream_table
+from riskloom.sources.data_folder import read_events, read_table, stream_table
 from riskloom.sources.registry import Registry
 from riskloom.streaming import monitors
 from riskloom.streaming.sinks import fresh_target
@@ -24,7 +24,9 @@ def delayed_label_monitor(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
 ) -> DataFrame:
     """Per model version, how last week's decisions look now that labels have come in."""
-    return performance.recent_label_rates(*_decisions_and_events(spark, data_dir), settings.now)
+    recent = read_events(spark, data_dir, since=settings.now - performance.MONITORED_PERIOD)
+    decisions = read_table(spark, data_dir, "model_decisions")
+    return performance.recent_label_rates(decisions, recent, settings.now)
 
 
 def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +74,8 @@ def backtest_model_versions(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
 ) -> DataFrame:
     """Every usable version measured on the same labelled events of the current period."""
-    events = read_table(spark, data_dir, "transaction_events")
     return performance.backtest(
-        events.where(settings.in_current("event_time")),
+        read_events(spark, data_dir, since=settings.current_start),
         Registry(spark, data_dir).versions(),
         settings.policy,
     )

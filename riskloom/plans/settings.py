@@ -1,6 +1,6 @@
 """What the named queries need to know besides the data folder."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from riskloom.functions.times import instant
@@ -16,7 +16,6 @@ class Settings:
     now: datetime
     reference_end: datetime
     current_start: datetime
-    secret: str = field(repr=False)
     topic_retention: timedelta = timedelta(days=7)
     retention_days: int = 90
     model_name: str = DEFAULT_MODEL_NAME
@@ -32,16 +31,10 @@ class Settings:
         """The condition that ``time`` lies after the reference period."""
         return f"{time} >= {instant(self.reference_end)}"
 
-    def in_current(self, time: str) -> str:
-        """The condition that ``time`` lies in the current period."""
-        return f"{time} >= {instant(self.current_start)}"
 
-
-# The sample service ran from January to April 2026. Its secret is made up and protects nothing; the
-# command line never falls back on it.
+# The sample service ran from January to April 2026.
 SAMPLE = Settings(
     now=datetime(2026, 5, 1, tzinfo=UTC),
     reference_end=datetime(2026, 3, 1, tzinfo=UTC),
     current_start=datetime(2026, 4, 1, tzinfo=UTC),
-    secret="fixture-secret-1",
 )

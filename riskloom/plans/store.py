@@ -26,7 +26,7 @@ def load_transaction_events(
     output = run_folder(spark, "load")
     store = create_store(_events(spark, data_dir), f"{output}/store")
     raw = read_table(spark, data_dir, "raw_transactions")
-    load_deliveries(raw, store, Tokenizer(settings.secret), output, settings.now)
+    load_deliveries(raw, store, Tokenizer.from_environment(), output, settings.now)
     return store.read()
 
 

@@ -136,7 +136,7 @@ TABLES = {
         "customer_token": "string",
         "requested_at": "timestamp",
     },
-    "erased_transactions": {"transaction_id": "string"},
+    "erased_transactions": {"transaction_id": "string", "was_stored": "boolean"},
     "http_requests": {
         "finished_at": "timestamp",
         "instance_name": "string",
@@ -148,4 +148,5 @@ TABLES = {
         "prediction_s": "double",
     },
     "service_logs": {"log_file": "string", "line_no": "bigint", "log_line": "string"},
+    "instance_scrapes": {"scraped_at": "timestamp", "instance_name": "string", "is_up": "boolean"},
 }

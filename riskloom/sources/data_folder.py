@@ -1,23 +1,15 @@
 """A data folder: each table of the platform as a Parquet file or folder at ``<name>.parquet``."""
 
-import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.schema import FILE_POSITION, LOG_POSITION, TABLES, TOPIC_POSITION, ddl
-from riskloom.sources.files import parquet_layout
-from riskloom.sources.store import open_store
+from riskloom.functions.times import instant
+from riskloom.schema import TABLES, ddl
+from riskloom.sources.store import days_between, open_store
 from riskloom.sources.tables import read_parquet, stream_files
 
-# The tables whose rows are text that has to be parsed, with keys that spread them evenly.
-_TEXT_TABLE_KEYS = {
-    "raw_transactions": FILE_POSITION,
-    "transaction_messages": TOPIC_POSITION,
-    "scoring_requests": ("request_no",),
-    "service_logs": LOG_POSITION,
-}
-_ROWS_WORTH_A_TASK = 4_000
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_EVENTS = "transaction_events"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,27 +17,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out a text table that is one file, too small or too coarse to keep the cores busy.
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return read_parquet(spark, [path], ddl(TABLES[name])).selectExpr(*TABLES[name])
 
-    One task reads a row group, and parsing its rows takes far longer than shuffling them. Tables of
-    several files are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_KEYS and (file := parquet_layout(rows.sparkSession, path)):
-        readers = min(file.row_groups, math.ceil(file.size_bytes / _SMALLEST_SPLIT_BYTES))
-        tasks = min(cores, file.rows // _ROWS_WORTH_A_TASK)
-        if tasks >= 4 * max(readers, 1):
-            return rows.repartition(tasks, *_TEXT_TABLE_KEYS[name])
-    return rows
+
+def read_events_at(
+    spark: SparkSession, path: str, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """The events of a period, from Parquet files or a store. A store lists only those days."""
+    store = open_store(spark, path)
+    if store.exists:
+        events = store.read(days_between(store.partitions, since, before))
+    else:
+        events = _read_files(spark, path, _EVENTS)
+    if since:
+        events = events.where(f"event_time >= {instant(since)}")
+    return events.where(f"event_time < {instant(before)}") if before else events
+
+
+def read_events(
+    spark: SparkSession, folder: str, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """The events of a period in a data folder."""
+    return read_events_at(spark, table_path(folder, _EVENTS), since, before)
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The table ``name`` wherever it lies. Events may also lie in a transaction store."""
-    if name == "transaction_events" and (store := open_store(spark, path)).exists:
-        return store.read()
-    rows = read_parquet(spark, [path], ddl(TABLES[name])).selectExpr(*TABLES[name])
-    return _on_all_cores(rows, path, name)
+    """The table ``name`` wherever it lies."""
+    return read_events_at(spark, path) if name == _EVENTS else _read_files(spark, path, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,7 +52,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(folder, name), name)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a data folder as a stream."""
-    path = table_path(folder, name)
-    return _on_all_cores(stream_files(spark, path, TABLES[name]), path, name)
+def stream_table(spark: SparkSession, folder: str, name: str, batched: bool = True) -> DataFrame:
+    """A table of a data folder as a stream; see ``stream_files``."""
+    return stream_files(spark, table_path(folder, name), TABLES[name], batched)

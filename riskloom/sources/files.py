@@ -1,7 +1,6 @@
 """The little that jobs ask of a file system directly, through Hadoop so that any URI works."""
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +21,11 @@ class Folder:
         """The folder's full address, the same however its path was spelled."""
         return self._system.makeQualified(self._at()).toString()
 
+    @property
+    def is_file(self) -> bool:
+        """Whether there is a file in the folder's place."""
+        return self._system.isFile(self._at())
+
     def has(self, name: str = "") -> bool:
         """Whether the entry ``name``, or by default the folder itself, exists."""
         return self._system.exists(self._at(name))
@@ -53,30 +57,8 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class FileLayout(NamedTuple):
-    """How finely a Parquet file can be shared among tasks."""
-
-    size_bytes: int
-    row_groups: int
-    rows: int
-
-
-def parquet_layout(spark: SparkSession, path: str) -> FileLayout | None:
-    """What the footer of the Parquet file at ``path`` says, or None if that is no single file."""
-    location, conf = spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()
-    system = location.getFileSystem(conf)
-    if not system.isFile(location):
-        return None
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(conf, location)
-    try:
-        size = system.getFileStatus(location).getLen()
-        return FileLayout(size, reader.getRowGroups().size(), reader.getRecordCount())
-    finally:
-        reader.close()
-
-
 class OwnFolders:
-    """Folders with fresh names that this object hands out, and that it alone may remove from."""
+    """Folders and files that this object makes under a parent, and that it alone may remove."""
 
     def __init__(self, parent: Folder) -> None:
         self._parent = parent
@@ -88,9 +70,22 @@ class OwnFolders:
         self._made.add(name)
         return name
 
+    def create_text(self, name: str, content: str) -> None:
+        """Make a small file as ``Folder.create_text`` does."""
+        self._parent.create_text(name, content)
+        self._made.add(name)
+
+    def publish(self, own_name: str, name: str) -> None:
+        """Make a folder from ``new`` appear as ``name``, which must not exist yet."""
+        parent, system = self._parent, self._parent._system
+        system.mkdirs(parent._at(name).getParent())
+        if parent.has(name) or not system.rename(parent._at(own_name), parent._at(name)):
+            raise FileExistsError(f"{parent.path}/{name}")
+
     def remove_if_own(self, name: str) -> bool:
-        """Remove ``name`` if it is, or lies in, a folder from ``new``. Tell whether it did."""
-        if name.split("/")[0] not in self._made or ".." in name.split("/"):
+        """Remove ``name`` if this object made it or the folder it lies in. Tell whether it did."""
+        if self._made.isdisjoint((name, name.split("/")[0])) or ".." in name.split("/"):
             return False
         self._parent._system.delete(self._parent._at(name), True)
+        self._made.discard(name)
         return True

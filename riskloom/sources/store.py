@@ -11,11 +11,13 @@ One job writes at a time; a writer that was overtaken fails instead of undoing t
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.times import utc_date
+from riskloom.functions.times import as_utc, utc_date
 from riskloom.schema import TABLES, ddl
 from riskloom.sources.files import Folder, OwnFolders
 from riskloom.sources.tables import read_parquet, rebalanced
@@ -23,8 +25,35 @@ from riskloom.sources.tables import read_parquet, rebalanced
 _VERSIONS = "versions"
 _REVISION = "revision=r"
 
-# Given the rewritten rows and the whole table as it would become, it stops a change by raising.
-type Check = Callable[[DataFrame, DataFrame], None]
+# Appending to a table rewrites as one each partition that lies in this many folders.
+MAX_PARTITION_FOLDERS = 64
+
+# Given the newly written rows, it stops a change by raising.
+type Check = Callable[[DataFrame], None]
+
+
+def partition_of(folder: str) -> str:
+    """The name of the partition whose rows ``folder`` holds."""
+    return folder.rpartition("=")[2]
+
+
+def _revision_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _listing(version: int) -> str:
+    return f"{_VERSIONS}/{version:010d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    return max((int(name.removesuffix(".json")) for name in folder.names(_VERSIONS)), default=0)
+
+
+def _latest_listing(folder: Folder) -> tuple[int, set[str]]:
+    """The version and its folders. Older listings map each partition to its only folder."""
+    version = _latest_version(folder)
+    listed = json.loads(folder.read_text(_listing(version))) if version else []
+    return version, set(listed.values() if isinstance(listed, dict) else listed)
 
 
 class VersionedTable:
@@ -47,11 +76,13 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._own = OwnFolders(self._folder)
         self._last_scan: tuple[list[str], DataFrame] | None = None
-        versions = self._folder.names(_VERSIONS)
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._in_force: dict[str, str] = (
-            json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else {}
-        )
+        self._superseded: list[list[str]] = []
+        self._version, self._in_force = _latest_listing(self._folder)
+
+    @property
+    def path(self) -> str:
+        """The table's folder."""
+        return self._folder.path
 
     @property
     def exists(self) -> bool:
@@ -61,11 +92,11 @@ class VersionedTable:
     @property
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
-        return sorted(self._in_force)
+        return sorted(set(map(partition_of, self._in_force)))
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        """Folders never change once written, so the same ones need not be listed twice running."""
-        paths = sorted(f"{self._folder.path}/{folder}" for folder in folders)
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in these folders. Those never change, so they are not listed twice running."""
+        paths = sorted(f"{self.path}/{folder}" for folder in folders)
         last = self._last_scan
         if last is None or last[0] != paths:
             rows = read_parquet(self._spark, paths, ddl(self._types), recursiveFileLookup=True)
@@ -74,64 +105,96 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        wanted = self._in_force.keys() if partitions is None else self._in_force.keys() & partitions
-        return self._scan(self._in_force[name] for name in wanted)
-
-    def _written(self, revision: str) -> dict[str, str]:
-        return {
-            name.removeprefix(f"{self._column}="): f"{revision}/{name}"
-            for name in self._folder.names(revision)
-        }
-
-    def replace(
-        self, partitions: Iterable[str], rows: DataFrame, check: Check | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the named partitions, all at once or not at all.
-
-        Rows may also start new partitions.
-        """
+        wanted = set(self.partitions if partitions is None else partitions)
+        return self.scan(folder for folder in self._in_force if partition_of(folder) in wanted)
+
+    def _written(self, revision: str) -> set[str]:
+        return {f"{revision}/{name}" for name in self._folder.names(revision)}
+
+    def _refuse_foreign_data(self) -> None:
+        """A first listing would hide whatever else the folder holds from every reader."""
+        names = self._folder.names()
+        if self._folder.is_file or not all(n.startswith((_REVISION, _VERSIONS)) for n in names):
+            raise FileExistsError(f"{self.path} holds data, but is not a store")
+
+    def _publish(self, folders: set[str]) -> None:
+        if _latest_version(self._folder) != self._version:
+            raise FileExistsError(f"another job has changed {self.path}")
+        self._own.create_text(_listing(self._version + 1), json.dumps(sorted(folders), indent=1))
+        dropped = self._in_force - folders
+        emptied = set(map(_revision_of, dropped)) - set(map(_revision_of, folders))
+        self._superseded.append([_listing(self._version), *dropped, *emptied])
+        self._version, self._in_force = self._version + 1, folders
+
+    def _change(self, dropped: set[str], rows: DataFrame, check: Check | None, add: bool) -> None:
+        if not self.exists:
+            self._refuse_foreign_data()
         revision = self._own.new(_REVISION)
         placed = rows.selectExpr(*self._types, f"{self._partition_by} AS {self._column}")
         with rebalanced(placed, self._column) as arranged:
-            arranged.write.parquet(f"{self._folder.path}/{revision}", partitionBy=self._column)
-        written, replaced = self._written(revision), set(partitions)
-        kept = {name: folder for name, folder in self._in_force.items() if name not in replaced}
+            arranged.write.parquet(f"{self.path}/{revision}", partitionBy=self._column)
+        written = self._written(revision)
+        kept = {folder for folder in self._in_force if partition_of(folder) not in dropped}
+        strays = sorted(set(map(partition_of, written)) & set(map(partition_of, kept)))
         try:
-            if strays := sorted(written.keys() & kept.keys()):
+            if strays and not add:
                 raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
             if check:
-                check(self._scan(written.values()), self._scan((kept | written).values()))
+                check(self.scan(written))
         except Exception:
             self._own.remove_if_own(revision)
             raise
-        listing = json.dumps(kept | written, indent=1, sort_keys=True)
-        self._folder.create_text(f"{_VERSIONS}/{self._version + 1:010d}.json", listing)
-        self._version, self._in_force = self._version + 1, kept | written
+        self._publish(kept | written)
+
+    def replace(
+        self, partitions: Iterable[str], rows: DataFrame, check: Check | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the named partitions, all at once or not at all.
+
+        Rows may also start new partitions.
+        """
+        self._change(set(partitions), rows, check, add=False)
+
+    def append(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Add ``rows`` all at once or not at all, rewriting only partitions of too many folders."""
+        folders = Counter(map(partition_of, self._in_force))
+        merged = {name for name, count in folders.items() if count >= MAX_PARTITION_FOLDERS}
+        self._change(merged, self.read(merged).union(rows.select(*self._types)), check, add=True)
 
     def upsert(
-        self, partitions: Collection[str], rows: DataFrame, key: str, check: Check | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        key: Sequence[str],
+        check: Check | None = None,
     ) -> None:
         """Add ``rows`` in the place of those with the same ``key``.
 
         ``partitions`` names all that hold either kind of row; no other is read or written.
         """
         if partitions:
-            untouched = self.read(partitions).join(rows, key, "left_anti")
+            untouched = self.read(partitions).join(rows, list(key), "left_anti")
             self.replace(partitions, untouched.unionByName(rows.select(*self._types)), check)
 
-    def retire(self) -> list[str]:
-        """Remove the folders that this object wrote and that are no longer in force.
+    def tidy(self, grace: int = 2) -> None:
+        """Remove what this object wrote and superseded, but for its last ``grace`` changes.
 
-        Such folders of earlier runs may still have readers and are not this run's to remove. Their
-        paths are returned, for the owner of the storage to delete.
+        That gives readers time to finish.
         """
+        while len(self._superseded) > grace:
+            for name in self._superseded.pop(0):
+                self._own.remove_if_own(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that hold rows but are not in force, from any run."""
         revisions = (name for name in self._folder.names() if name.startswith(_REVISION))
-        written = {folder for revision in revisions for folder in self._written(revision).values()}
-        left_over = []
-        for folder in sorted(written - set(self._in_force.values())):
-            if not self._own.remove_if_own(folder):
-                left_over.append(f"{self._folder.path}/{folder}")
-        return left_over
+        return sorted(set().union(*map(self._written, revisions)) - self._in_force)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows in force in any such table that has some, with the schema of its files."""
+    _, folders = _latest_listing(Folder(spark, path))
+    return spark.read.parquet(*(f"{path}/{name}" for name in folders), recursiveFileLookup=True)
 
 
 def partition_names(rows: DataFrame, *values: str) -> list[str]:
@@ -140,6 +203,14 @@ def partition_names(rows: DataFrame, *values: str) -> list[str]:
     return [name for (name,) in names.dropna().selectExpr("string(value)").collect()]
 
 
+def days_between(days: Iterable[str], start: datetime | None, end: datetime | None) -> list[str]:
+    """The day partitions from that of ``start`` to that of ``end``; None leaves a side open."""
+    first = as_utc(start).date().isoformat() if start else ""
+    last = as_utc(end).date().isoformat() if end else "~~"
+    # Days compare as text, except that a year of five digits is written with a plus sign.
+    return [day for day in days if first <= day.replace("+", "~") <= last]
+
+
 def open_store(spark: SparkSession, path: str) -> VersionedTable:
     """The transaction store at ``path``, with one partition for each UTC day of ``event_time``."""
     return VersionedTable(

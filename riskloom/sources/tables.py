@@ -4,14 +4,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from riskloom.schema import ddl
-from riskloom.session import unless_configured
+from riskloom.session import SESSION_DEFAULTS, unless_configured
 from riskloom.sources.files import Folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_TIME_TYPE = "spark.sql.parquet.outputTimestampType"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -27,13 +28,18 @@ def read_parquet(
         return spark.read.schema(schema).parquet(*paths, **options)
 
 
-def stream_files(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, types: Mapping[str, str], batched: bool = True
+) -> DataFrame:
     """The Parquet files at or under ``path`` as a stream, from the first on and as more appear.
 
-    A backlog is worked off in batches that suit the size of the cluster.
+    A backlog is worked off in batches that suit the size of the cluster. They follow the order of
+    the files; where that is not the order of arrival and this matters, turn off ``batched``.
     """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(ddl(types)).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(ddl(types))
+    if batched:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
@@ -42,16 +48,32 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | str) ->
     return read_parquet(spark, [path] if Folder(spark, path).has() else [], schema)
 
 
+def read_output(spark: SparkSession, path: str, partition_by: str | None) -> DataFrame | None:
+    """A written table with the schema of its files and its partitions as text; None if no files."""
+    if not Folder(spark, path).names():
+        return None
+    schema = StructType([f for f in spark.read.parquet(path).schema if f.name != partition_by])
+    if partition_by:
+        schema.add(partition_by, StringType())
+    return read_parquet(spark, [path], schema)
+
+
+def _output_mark(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return Folder(spark, parent + slash or "."), f".{name}.output"
+
+
 def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output takes the place of the one that an earlier attempt left at ``path``.
 
-    A hidden file beside the folder marks it as a job's output. Anything else that is found there is
-    someone's data, and is refused instead of replaced.
+    A hidden file beside the folder, or beside the table of which it is a partition, marks it as a
+    job's output. Anything else that is found there is someone's data, and is refused.
     """
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    folder, mark = Folder(rows.sparkSession, parent + slash or "."), f".{name}.output"
+    spark = rows.sparkSession
+    folder, mark = _output_mark(spark, path)
     if not folder.has(mark):
-        if folder.has(name):
+        in_output = "=" in mark and Folder.has(*_output_mark(spark, folder.path))
+        if Folder(spark, path).has() and not in_output:
             raise FileExistsError(f"{path} exists and is not the output of a job")
         folder.create_text(mark, "")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -62,9 +84,11 @@ def rebalanced(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     """``rows`` arranged for a write that is partitioned by ``column``, within this block.
 
     A small partition gets one file and a large one is split over many tasks. Opening a file takes
-    time however little goes into it, so even few rows are not merged into a single task.
+    time however little goes into it, so even few rows are not merged into a single task. In any
+    session, times are written with statistics that readers can skip by.
     """
-    with unless_configured(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
+    settings = {_SMALLEST_TASK: "16k", _TIME_TYPE: SESSION_DEFAULTS[_TIME_TYPE]}
+    with unless_configured(rows.sparkSession, settings):
         yield rows.hint("rebalance", column)
 
 

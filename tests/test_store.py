@@ -1,5 +1,6 @@
 """Changing the transaction store: all at once, only where needed, and safely twice."""
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 from riskloom.errors import ConstraintViolation
 from riskloom.jobs.store import create_store, load_deliveries, merge_labels, purge_expired
 from riskloom.operators.privacy import Tokenizer
-from riskloom.sources.data_folder import read_table
+from riskloom.sources import store as stores
+from riskloom.sources.data_folder import read_events, read_table
 from riskloom.sources.files import Folder
 from riskloom.sources.store import open_store
 from tests.brute_force import token
-from tests.rows import NOON, TICK, at, delivered, dicts, event, frame, tuples, update
+from tests.rows import NOON, TICK, add_file, at, delivered, dicts, event, frame, tuples, update
 
 # Made up for these tests.
 SECRET = "store-test-secret"
@@ -88,7 +90,7 @@ def test_a_load_that_stops_leaves_the_store_as_it_was(spark, store, path, monkey
 
 
 def test_a_table_that_breaks_its_constraints_is_not_published(spark, path):
-    doubled = [event("twice", event_time=at(days=-day), velocity_1h=-1) for day in (0, 1)]
+    doubled = [event("twice", event_time=at(hours=hour), velocity_1h=-1) for hour in (0, 1)]
     create_store(frame(spark, "transaction_events", doubled), str(path))
     before = data_files(path)
     with pytest.raises(ConstraintViolation, match="primary_key on transaction_id.*velocity_1h"):
@@ -119,13 +121,43 @@ def test_merging_labels_changes_nothing_else(spark, store, path):
     before = data_files(path)
     merge_labels(frame(spark, "label_updates", updates), store, path.parent)
     assert content(spark, path) == [EVENTS[0], EVENTS[1] | {"label": 1}, EVENTS[2]]
-    assert {file.parent.name for file in data_files(path) - before} == {"event_date=2026-04-26"}
+    written = {file.parent.name for file in data_files(path) - before}
+    assert written == {"event_date=2026-04-26", "verdicts"}
     assert tuples(spark.read.parquet(f"{path.parent}/set_aside"), "update_id", "reason") == [
         (3, "not_a_verdict"),
         (4, "unknown_transaction"),
     ]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_verdicts_merged_in_separate_runs_give_one_label_in_any_order(spark, store, path, order):
+    updates = [update(1, "recent", 1, at(days=5)), update(2, "recent", 0, at(days=1))]
+    for one in updates[::order]:
+        merge_labels(frame(spark, "label_updates", [one]), open_store(spark, str(path)), path.parent)
+    assert content(spark, path)[1]["label"] == 1
+
+
+def test_a_load_refuses_a_folder_of_plain_files(spark, path):
+    add_file(path.parent, "transaction_events", EVENTS)
+    with pytest.raises(FileExistsError, match="not a store"):
+        load(spark, path, [delivered()])
+    assert content(spark, path) == EVENTS
+
+
+def test_reading_a_period_lists_only_its_days(spark, store, path):
+    recent = read_events(spark, str(path.parent), since=at(days=-1) + TICK)
+    days = {Path(file).parent.name for file in recent.inputFiles()}
+    assert days == {"event_date=2026-04-26", "event_date=2026-04-27"} and dicts(recent) == EVENTS[2:]
+
+
+def test_appended_folders_are_merged_when_they_become_many(spark, store, path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTITION_FOLDERS", 2)
+    for n in range(4):
+        store.append(frame(spark, "transaction_events", [event(f"t{n}")]))
+        store.tidy(grace=0)
+    assert len(content(spark, path)) == 7 and len(list(path.glob("*/event_date=2026-04-27"))) == 1
+
+
 def test_a_purge_removes_expired_rows_from_the_files(spark, path):
     expired = event("just expired", event_time=at(days=-1) - TICK)
     store = create_store(frame(spark, "transaction_events", [*EVENTS, expired]), str(path))
@@ -141,6 +173,18 @@ def test_a_purge_lists_the_folders_of_earlier_runs_instead_of_deleting_them(spar
     assert content(spark, path) == EVENTS[1:]
 
 
+def test_a_rerun_purge_is_complete_only_once_the_expired_files_are_gone(spark, store, path):
+    def purge() -> list[str]:
+        return purge_expired(open_store(spark, str(path)), NOON + TICK, retention_days=1)
+
+    store.append(frame(spark, "transaction_events", [event("kept", event_time=at(hours=-23))]))
+    remaining = purge()
+    assert len(remaining) == 2 and purge() == remaining
+    for folder in remaining:
+        shutil.rmtree(folder)
+    assert purge() == [] and len(content(spark, path)) == 2
+
+
 @pytest.mark.parametrize("days", [0, -1])
 def test_a_purge_needs_a_positive_retention(spark, path, days):
     with pytest.raises(ValueError):
