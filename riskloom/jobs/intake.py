@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_date
-from riskloom.operators.batches import file_invalid_rates, file_reports, file_verdicts
+from riskloom.operators.batches import (
+    empty_file_reports,
+    file_invalid_rates,
+    file_reports,
+    file_verdicts,
+)
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.records import VALID, as_delivered, judge_records, valid_rows
 from riskloom.policy import DEFAULT_POLICY, Policy
@@ -45,15 +50,21 @@ def ingest(delivery: Delivery, output: str) -> DataFrame:
         return write_table(dated, f"{output}/transactions", partition_by="event_date")
 
 
-def inspect(raw: DataFrame, output: str, require_labels: bool = False) -> DataFrame:
+def inspect(
+    raw: DataFrame, output: str, require_labels: bool = False, empty_files: DataFrame | None = None
+) -> DataFrame:
     """Write each file's health to ``inspection`` as JSON, and return it.
 
-    With ``require_labels``, the valid rows that have a label are handed on in ``labelled``.
+    With ``require_labels``, the valid rows that have a label are handed on in ``labelled``. The
+    ``empty_files`` of a delivery are reported too, as unhealthy.
     """
     judged = judge_records(raw)
     if require_labels:
         write_table(valid_rows(judged).where(f"{LABEL_FIELD} IS NOT NULL"), f"{output}/labelled")
-    return write_json_report(file_reports(judged, require_labels), f"{output}/inspection")
+    reports = file_reports(judged, require_labels)
+    if empty_files is not None:
+        reports = reports.unionByName(empty_file_reports(empty_files))
+    return write_json_report(reports, f"{output}/inspection")
 
 
 def release_files(raw: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -68,12 +79,15 @@ def release_files(raw: DataFrame, output: str, policy: Policy = DEFAULT_POLICY)
     return rates
 
 
-def screen_files(raw: DataFrame, report_path: str, require_labels: bool = False) -> Screening:
-    """Keep only the files without an unfit row, and list the others as JSON at ``report_path``."""
-    verdicts = broadcast_if_small(file_verdicts(judge_records(raw), require_labels))
+def screen_files(judged: DataFrame, report_path: str, require_labels: bool = False) -> Screening:
+    """Keep only the files without an unfit row, and list the others as JSON at ``report_path``.
+
+    The judged rows are read twice, so they should be staged.
+    """
+    verdicts = broadcast_if_small(file_verdicts(judged, require_labels))
     refusals = verdicts.where("NOT accepted").drop("accepted")
     write_json_report(refusals, report_path)
     accepted, refused = verdicts.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first()
     if refused:
         logger.info("%d of %d files were refused; see %s", refused, accepted + refused, report_path)
-    return Screening(raw.join(refusals, "source_file", "left_anti"), accepted, refused)
+    return Screening(judged.join(refusals, "source_file", "left_anti"), accepted, refused)

@@ -62,6 +62,17 @@ def file_reports(judged: DataFrame, require_labels: bool = False) -> DataFrame:
     )
 
 
+def empty_file_reports(files: DataFrame) -> DataFrame:
+    """The rows of ``file_reports`` for each ``file`` that has no record, and so is not healthy."""
+    return files.selectExpr(
+        "file AS source_file",
+        *(f"0L AS {kind}_rows" for kind in ("total", "valid", "invalid", "unlabelled")),
+        "false AS is_healthy",
+        f"{EXIT_REFUSED} AS exit_code",
+        "CAST(array() AS ARRAY<STRING>) AS errors",
+    )
+
+
 def file_invalid_rates(judged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per file: its share of invalid rows, and whether the policy lets it through."""
     passed = within_invalid_rate("invalid_rows", "total_rows", policy)

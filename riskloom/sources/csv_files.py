@@ -1,11 +1,13 @@
 """Delivered CSV files, read by the names in each file's own header and with every field as text."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from riskloom.functions.sql import array, named, quoted, string_array
+from riskloom.functions.sql import array, is_in, named, quoted, string_array
 from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.ordered import over_earlier
 from riskloom.schema import RECORD_FIELDS, REQUIRED_FIELDS, TABLES, ddl
@@ -34,28 +36,73 @@ class Delivery(NamedTuple):
     """The records of the accepted files, in the layout of ``raw_transactions``."""
     refused_files: DataFrame
     """The ``file`` and the ``missing_fields`` of each file whose header lacks a required field."""
+    empty_files: DataFrame
+    """Each ``file`` that holds nothing, or only a header."""
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per file: its ``width``, its ``missing_fields`` and the ``places`` of the known columns."""
-    cells = f"regexp_extract_all(concat(',', first_line.value), {quoted(_HEADER_CELL)})"
+def _headers(lines: DataFrame) -> DataFrame:
+    """What each file's first line says, given the pieces of the files between line feeds.
+
+    That is its ``width``, its ``missing_fields``, the ``places`` of the known columns, whether it
+    ``has_rows``, and its ``line_end``.
+    """
+    header = "substring_index(first_line, chr(13), 1)"
+    lone_cr = "contains(btrim(first_line, chr(13)), chr(13))"
+    with_lf = "IF(endswith(first_line, chr(13)), chr(13), '') || chr(10)"
+    cells = f"regexp_extract_all(concat(',', {header}), {quoted(_HEADER_CELL)})"
     places = array(f"int(array_position(names, '{name}')) - 1" for name in _RAW_COLUMNS)
     return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        lines.where("_metadata.file_block_start = 0 AND btrim(value, ' ' || chr(13)) != ''")
         .selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS id", "value")
         .groupBy("file")
-        .agg(*named(first_line="min(struct(id, value))"))
-        .selectExpr("file", f"""transform({cells}, name -> btrim(name, '"')) AS names""")
+        .agg(*named(first_line="trim(LEADING chr(13) FROM min_by(value, id))", lines="count(*)"))
+        .selectExpr("*", f"""transform({cells}, name -> btrim(name, '"')) AS names""")
         .selectExpr(
             "file",
             "size(names) AS width",
             f"sort_array(array_except({string_array(REQUIRED_FIELDS)}, names)) AS missing_fields",
             f"{places} AS places",
+            f"IF({lone_cr}, chr(13), {with_lf}) AS line_end",
+            f"lines > 1 OR {lone_cr} AS has_rows",
         )
     )
 
 
+def _cells(spark: SparkSession, path: str, width: int, **options: object) -> DataFrame:
+    """Each record's ``cells`` by position, with its ``file`` and the ``part_start`` in it."""
+    # The names only spare files in the usual layout a warning.
+    cells = [*RECORD_FIELDS[:width], *(f"cell_{at}" for at in range(len(RECORD_FIELDS), width))]
+    return (
+        spark.read.options(**_READ_DIALECT, **options)
+        .schema(ddl(dict.fromkeys(cells, "string")))
+        .csv(path, header=True, recursiveFileLookup=True)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS part_start",
+            f"{array(cells)} AS cells",
+        )
+    )
+
+
+def _multiline_cells(spark: SparkSession, path: str, width: int, headers: DataFrame) -> DataFrame:
+    """Read the files of each line ending apart. A reader that detects it also rewrites fields."""
+    groups = dict(headers.groupBy("line_end").agg(*named(files="collect_list(file)")).collect())
+
+    def scan(line_end: str) -> DataFrame:
+        cells = _cells(spark, path, width, multiLine=True, lineSep=line_end)
+        return cells.where(is_in("file", groups[line_end])) if len(groups) > 1 else cells
+
+    return reduce(DataFrame.union, map(scan, groups or ["\n"]))
+
+
+def _empty_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The files without a record. No scan sees one of zero bytes, so they come from the listing."""
+    listing = pa.table({"file": pa.array(lines.inputFiles(), pa.string())})
+    spelled_alike = "regexp_replace(file, '^([a-z0-9]+):///', '$1:/') AS file"
+    listed = lines.sparkSession.createDataFrame(listing).selectExpr(spelled_alike)
+    return listed.subtract(headers.where("has_rows").selectExpr(spelled_alike))
+
+
 def _numbered(records: DataFrame) -> DataFrame:
     """Give records their place in their file, the header being 1, without sorting a file."""
     part = ["file", "part_start"]
@@ -78,28 +125,18 @@ def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> Del
     ``source_file``, ``line_no`` and ``folder`` come from columns of those names where a file has
     them, and otherwise from its path and the record's place in it. A file whose fields may hold
     line breaks can only be read from its start; pass ``multiline=False`` to have large files split.
-
-    In a file whose lines end in CR LF, that pair is read as LF inside a quoted field.
     """
-    headers = broadcast_if_small(_headers(spark, path))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    headers = broadcast_if_small(_headers(lines))
     accepted = headers.where("size(missing_fields) = 0")
     width, all_numbered = accepted.selectExpr(
         "coalesce(max(width), 1)",
         f"count_if(places[{_RAW_COLUMNS.index('line_no')}] < 0) = 0",
     ).first()
-
-    # Cells are read by position. Their names only spare files in the usual layout a warning.
-    cells = [*RECORD_FIELDS[:width], *(f"cell_{at}" for at in range(len(RECORD_FIELDS), width))]
     cell = {name: f"get(cells, places[{at}])" for at, name in enumerate(_RAW_COLUMNS)}
+    read_cells = partial(_multiline_cells, headers=headers) if multiline else _cells
     records = (
-        spark.read.options(**_READ_DIALECT)
-        .schema(ddl(dict.fromkeys(cells, "string")))
-        .csv(path, header=True, multiLine=multiline, recursiveFileLookup=True)
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS part_start",
-            f"{array(cells)} AS cells",
-        )
+        read_cells(spark, path, width)
         .join(accepted, "file")
         .selectExpr(
             "file",
@@ -113,6 +150,7 @@ def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> Del
     return Delivery(
         (records if all_numbered else _numbered(records)).select(*_RAW_COLUMNS),
         headers.where("size(missing_fields) > 0").select("file", "missing_fields"),
+        _empty_files(lines, headers),
     )
 
 

@@ -65,6 +65,21 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert intake.ingest(read_delivery(spark, f"{tmp_path}/in"), f"{tmp_path}/out").count() == 4
 
 
+def test_line_breaks_in_fields_survive_any_line_ending(spark, tmp_path):
+    rows = [delivered(customer_id=text, is_fraud=text) for text in ("a\r\nb", "c\nd", "e\rf", "1")]
+    rows.append(delivered(is_fraud=None))
+    crlf = csv_text(rows)
+    lines = [csv_text([]), *(csv_text([row]).removeprefix(csv_text([])) for row in rows)]
+    for name, ending in (("crlf", "\r\n"), ("lf", "\n"), ("cr", "\r")):
+        (tmp_path / name).write_bytes("".join(line[:-2] + ending for line in lines).encode())
+    raw = read_delivery(spark, str(tmp_path)).rows
+    assert tuples(raw, "line_no", "customer_id", "is_fraud") == sorted(
+        [(n, row["customer_id"], row["is_fraud"]) for n, row in enumerate(rows, 2)] * 3
+    )
+    digest = hashlib.sha256(crlf.encode()).hexdigest()
+    assert tuples(file_checksums(raw), "sha256") == [(digest,)] * 3
+
+
 def test_a_file_split_over_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     rows = [delivered(transaction_id=str(n)) for n in range(2, 502)]
     (tmp_path / "large.csv").write_text(csv_text(rows, lineterminator="\n"))
