@@ -1,24 +1,17 @@
 """The scheduled drift check on delivered files."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from riskloom.functions.verdicts import EXIT_REFUSED
-from riskloom.jobs.intake import screen_files
+from riskloom.jobs.intake import Screening, screen_files
 from riskloom.operators.drift import drift_summary, feature_drift
-from riskloom.operators.records import parse_records
+from riskloom.operators.records import judge_records
 from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.session import concurrently
 from riskloom.sources.tables import write_json_report
 from riskloom.workspace import staging
 
 
-class _Side(NamedTuple):
-    records: DataFrame
-    files_refused: int
-
-
 def monitor_drift(
     reference: DataFrame, current: DataFrame, output: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -31,16 +24,15 @@ def monitor_drift(
     spark = reference.sparkSession
     with staging(spark) as stage:
 
-        def screened(raw: DataFrame, side: str) -> _Side:
-            screening = screen_files(raw, f"{output}/drift_refusals/side={side}")
-            records = parse_records(screening.accepted_rows).drop("transaction_id", "customer_id")
-            return _Side(stage(records), screening.files_refused)
+        def screened(raw: DataFrame, side: str) -> Screening:
+            judged = judge_records(raw).drop("sent", "transaction_id", "customer_id")
+            return screen_files(stage(judged), f"{output}/drift_refusals/side={side}")
 
         before, after = concurrently(
             spark, lambda: screened(reference, "reference"), lambda: screened(current, "current")
         )
-        summary = drift_summary(feature_drift(before.records, after.records, policy=policy))
-        report = summary.selectExpr(
+        drift = feature_drift(before.accepted_rows, after.accepted_rows, policy=policy)
+        report = drift_summary(drift).selectExpr(
             "* EXCEPT (features)",
             f"{before.files_refused + after.files_refused}L AS files_refused",
             f"IF(overall_status = 'critical', {EXIT_REFUSED}, 0) AS exit_code",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from riskloom.model import Champion
-from riskloom.operators.constraints import LOGGED_DECISIONS, enforce
+from riskloom.operators.constraints import LOGGED_DECISIONS, publish_checked
 from riskloom.operators.logs import prediction_log_lines
 from riskloom.operators.scoring import answer_requests, decision_log
 from riskloom.sources.registry import version_at
@@ -17,13 +17,12 @@ def score_events(
 ) -> DataFrame:
     """Add a decision for every event to the table ``scored_events``, and return this run's.
 
-    ``run_at`` names the run. A retry with the same time writes the same request ids to the same
-    partition, so it doubles nothing. Decisions that break the log's constraints are not written.
+    ``run_at`` names the run. A retry with the same time finds the run's partition, or else writes
+    it with the same request ids. Decisions that break the log's constraints are not published.
     """
     run_id = version_at(run_at)
     decisions = decision_log(events, champion, run_id, run_at)
-    enforce(decisions, LOGGED_DECISIONS)
-    return write_table(decisions, f"{output}/scored_events/run={run_id}")
+    return publish_checked(decisions, LOGGED_DECISIONS, output, f"scored_events/run={run_id}")
 
 
 def serve_requests(

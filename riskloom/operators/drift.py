@@ -17,8 +17,8 @@ from riskloom.functions.sql import array, double, named, rounded
 from riskloom.functions.times import utc_date
 from riskloom.functions.verdicts import drift_status, worst_status
 from riskloom.operators.features import flag_values, numeric_values
-from riskloom.operators.lookups import broadcast_if_small
-from riskloom.operators.ordered import approximate_quantiles, exact_quantiles
+from riskloom.operators.lookups import broadcast_bounded, broadcast_if_small
+from riskloom.operators.ordered import approximate_quantiles, quantiles_of, value_counts
 from riskloom.policy import DEFAULT_POLICY, Policy
 
 BINS = 10
@@ -42,7 +42,8 @@ def _graded(psi: str, policy: Policy) -> list[str]:
 def cuts_of(deciles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its 11 rounded decile ``edges`` and the ``cuts``: the distinct inner ones."""
     distinct = "array_distinct(edges)"
-    return broadcast_if_small(
+    is_per_feature = list(keys) == ["feature_no"]
+    return (broadcast_bounded if is_per_feature else broadcast_if_small)(
         deciles.selectExpr(
             *keys, f"transform(quantiles, edge -> {rounded('edge', CUT_DECIMALS)}) AS edges"
         ).selectExpr("*", f"slice({distinct}, 2, greatest(size({distinct}) - 2, 0)) AS cuts")
@@ -54,13 +55,8 @@ def tallied_values(records: DataFrame, *kept: str) -> DataFrame:
     return numeric_values(records, *kept).union(flag_values(records, *kept))
 
 
-def feature_cuts(
-    reference: DataFrame, segments: Sequence[str] = (), approximate: bool = False
-) -> DataFrame:
-    """The cuts of each feature in each segment, from a distributed sort or from sketches."""
+def _sketched_cuts(reference: DataFrame, segments: Sequence[str]) -> DataFrame:
     keys = [*segments, "feature_no"]
-    if not approximate:
-        return cuts_of(exact_quantiles(tallied_values(reference, *segments), keys, BINS), keys)
     # A flag has two values, so its exact deciles take less memory than a sketch would.
     steps = array(f"{step}D / {BINS}" for step in range(BINS + 1))
     flags = (
@@ -72,6 +68,13 @@ def feature_cuts(
     return cuts_of(sketched.union(flags), keys)
 
 
+def exact_baseline(values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each group's cuts and its own bin counts, both from one count of its distinct values."""
+    counts = value_counts(values, keys)
+    cuts = cuts_of(quantiles_of(counts, keys, BINS), keys)
+    return cuts, count_bins(counts, cuts, keys)
+
+
 def count_bins(
     values: DataFrame, cuts: DataFrame, keys: Sequence[str], sides: Sequence[str] = ()
 ) -> DataFrame:
@@ -129,10 +132,8 @@ def column_drift(
         rows.where(f"{column} IS NOT NULL").selectExpr(*kept, f"{column} AS value", "1L AS copies")
         for rows, kept in ((reference, keys), (current, [*keys, *sides]))
     )
-    cuts = cuts_of(exact_quantiles(before, keys, BINS), keys)
-    return stability(
-        count_bins(before, cuts, keys), count_bins(after, cuts, keys, sides), keys, policy
-    )
+    cuts, reference_bins = exact_baseline(before, keys)
+    return stability(reference_bins, count_bins(after, cuts, keys, sides), keys, policy)
 
 
 def feature_drift(
@@ -147,9 +148,12 @@ def feature_drift(
 
     Each combination of ``segments`` has its own cuts, while ``sides`` only divide ``current``.
     """
-    keys = [*segments, "feature_no"]
-    cuts = feature_cuts(reference, segments, approximate)
-    before = count_bins(tallied_values(reference, *segments), cuts, keys)
+    keys, values = [*segments, "feature_no"], tallied_values(reference, *segments)
+    if approximate:
+        cuts = _sketched_cuts(reference, segments)
+        before = count_bins(values, cuts, keys)
+    else:
+        cuts, before = exact_baseline(values, keys)
     after = count_bins(tallied_values(current, *segments, *sides), cuts, keys, sides)
     return with_feature_names(stability(before, after, keys, policy).join(cuts, keys))
 

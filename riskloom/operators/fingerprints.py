@@ -24,13 +24,23 @@ _CHECKSUM_TYPES = {
 _HEADER = (",".join(RECORD_FIELDS) + "\r\n").encode()
 
 
-def dataset_fingerprints(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact sum of the row hashes of text records.
+def with_row_hash(raw: DataFrame) -> DataFrame:
+    """Add the ``row_hash`` of each text record."""
+    return raw.selectExpr("*", f"{row_hash(RECORD_FIELDS)} AS row_hash")
+
+
+def summed_hashes(hashed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact sum of the row hashes, as a ``fingerprint``.
 
     A sum ignores row order and file layout, needs no sort, and adds up over disjoint sets.
     """
-    total = f"string(coalesce(sum({row_hash(RECORD_FIELDS)}), 0))"
-    return raw.groupBy(*by).agg(*named(row_count="count(*)", fingerprint=total))
+    total = "string(coalesce(sum(row_hash), 0))"
+    return hashed.groupBy(*by).agg(*named(row_count="count(*)", fingerprint=total))
+
+
+def dataset_fingerprints(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``summed_hashes`` of text records."""
+    return summed_hashes(with_row_hash(raw), by)
 
 
 def _csv_cell(field: str) -> str:

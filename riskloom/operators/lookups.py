@@ -26,6 +26,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(settled) if size <= int(limit) else settled
 
 
+def broadcast_bounded(lookup: DataFrame) -> DataFrame:
+    """Compute once and broadcast a lookup whose size the code fixes, like a row per feature."""
+    return F.broadcast(checkpoint(lookup))
+
+
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, object]], types: Mapping[str, str]
 ) -> DataFrame:

@@ -70,19 +70,25 @@ def running(
     )
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Per group, the ``parts + 1`` evenly spaced ``quantiles`` of ``value``, and its ``row_count``.
+def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``copies`` of each distinct ``value`` of each group, in slices. Nulls are left out.
 
-    Quantile q lies at the zero-based rank q * (n - 1), interpolated linearly. Equal values are
-    counted before anything is sorted, and no task holds a group's values. A row stands for
-    as many values as its ``copies`` says, and nulls are left out.
+    An input row stands for as many values as its own ``copies`` says.
     """
     counts = (
         values.where("value IS NOT NULL")
         .groupBy(*keys, "value")
         .agg(*named(copies="sum(copies)"))
     )
-    ranked = running(range_slices(counts, keys, "value"), keys, "value", "sum", ["copies"])
+    return range_slices(counts, keys, "value")
+
+
+def quantiles_of(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Per group of ``value_counts``: ``parts + 1`` evenly spaced ``quantiles``, and ``row_count``.
+
+    Quantile q lies at the zero-based rank q * (n - 1), interpolated linearly.
+    """
+    ranked = running(counts, keys, "value", "sum", ["copies"])
 
     def quantile(step: int) -> str:
         rank = f"{step} * (copies_total - 1) div {parts}"
@@ -95,6 +101,11 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataF
     )
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """The ``quantiles_of`` values. Equal ones are counted first, and no task holds a group."""
+    return quantiles_of(value_counts(values, keys), keys, parts)
+
+
 def approximate_quantiles(
     values: DataFrame, keys: Sequence[str], parts: int, accuracy: int = 5_000
 ) -> DataFrame:

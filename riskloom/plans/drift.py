@@ -6,7 +6,7 @@ from riskloom.functions.times import utc_date
 from riskloom.jobs.monitoring import monitor_drift
 from riskloom.operators import drift
 from riskloom.plans.settings import SAMPLE, Settings
-from riskloom.sources.data_folder import read_table, stream_table
+from riskloom.sources.data_folder import read_events, read_table, stream_table
 from riskloom.streaming import monitors
 from riskloom.streaming.sinks import fresh_target
 from riskloom.workspace import run_folder
@@ -15,10 +15,9 @@ _SIZES = ("reference_rows", "current_rows")
 
 
 def _periods(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    events = read_table(spark, data_dir, "transaction_events")
     return (
-        events.where(settings.in_reference("event_time")),
-        events.where(settings.in_current("event_time")),
+        read_events(spark, data_dir, before=settings.reference_end),
+        read_events(spark, data_dir, since=settings.current_start),
     )
 
 
@@ -80,11 +79,10 @@ def daily_drift_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
 ) -> DataFrame:
     """Each feature's PSI on each day since the reference period, all days in one scan."""
-    events = read_table(spark, data_dir, "transaction_events")
-    dated = events.selectExpr("*", f"{utc_date('event_time')} AS event_date")
+    later = read_events(spark, data_dir, since=settings.reference_end)
     report = drift.feature_drift(
-        events.where(settings.in_reference("event_time")),
-        dated.where(settings.since_reference("event_time")),
+        read_events(spark, data_dir, before=settings.reference_end),
+        later.selectExpr("*", f"{utc_date('event_time')} AS event_date"),
         sides=["event_date"],
         policy=settings.policy,
     )

@@ -97,6 +97,24 @@ def test_without_a_champion_nothing_is_scored(spark):
     assert scoring.reason_codes(events, None).isEmpty()
 
 
+def test_without_a_champion_only_the_shape_of_a_request_is_judged(spark):
+    later = [{"currency": "XXX"}, {"event_time": "soon"}, {"customer_id": " "}]
+    at_once = [{"customer_id": ""}, {"is_new_device": 2}, {"country": None}, {"is_fraud": 0}]
+    bodies = [request(n, **change) for n, change in enumerate(later + at_once)]
+    answers = scoring.answer_requests(frame(spark, "scoring_requests", bodies), None, "run")
+    assert [row["status_code"] for row in dicts(answers, "request_no")] == [503] * 3 + [422] * 4
+
+
+@pytest.mark.parametrize(
+    ("ids", "fault"), [(["a", "a"], "primary_key on request_id"), ([None], "not_null on request_id")]
+)
+def test_decisions_that_break_a_constraint_leave_nothing(spark, champion, tmp_path, ids, fault):
+    events = frame(spark, "transaction_events", map(event, ids))
+    with pytest.raises(ConstraintViolation, match=fault):
+        serving.score_events(events, champion, str(tmp_path), NOON)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_backtest_covers_more_versions_than_one_scan_takes(spark, monkeypatch):
     monkeypatch.setattr(scoring, "VERSIONS_PER_SCAN", 2)
     versions = frame(spark, "model_versions", [version(f"v{n}", bias=n - 2.0) for n in range(5)])
