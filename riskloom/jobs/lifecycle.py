@@ -12,8 +12,8 @@ from riskloom.jobs.intake import Screening, screen_files
 from riskloom.model import LogisticModel
 from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.features import DEFAULT_SEED, DEFAULT_TEST_RATIO, split_labelled
-from riskloom.operators.fingerprints import dataset_fingerprints
-from riskloom.operators.records import events_as_text, parse_records
+from riskloom.operators.fingerprints import summed_hashes, with_row_hash
+from riskloom.operators.records import events_as_text, judge_records
 from riskloom.operators.registry import (
     VERSION_KEY,
     candidate_outcomes,
@@ -71,22 +71,22 @@ def _fit(split: DataFrame, solver: str) -> tuple[LogisticModel, dict[str, float]
 
 def register_candidate(
     split: DataFrame,
-    text: DataFrame,
+    hashed: DataFrame,
     registry: Registry,
     version: str | None,
     options: TrainingOptions,
 ) -> str:
     """Check the data, then fit, measure and register a model, and return its version.
 
-    Nothing is trained if the given ``version`` is registered already. ``text`` is the same data as
-    text records, by whose fingerprint it can be recognised later.
+    Nothing is trained if the given ``version`` is registered already. ``hashed`` has the data's
+    row hashes, by whose sum it can be recognised later.
     """
     name = options.model_name
     if version is None or not registry.has_version(name, version):
         (model, metrics, training_rows), fingerprint = concurrently(
             registry.spark,
             lambda: _fit(split, options.solver),
-            lambda: dataset_fingerprints(text).first().fingerprint,
+            lambda: summed_hashes(hashed).first().fingerprint,
         )
         version = registry.register(name, model, metrics, training_rows, fingerprint, version)
     params = {
@@ -102,10 +102,8 @@ def register_candidate(
 def promote_candidate(registry: Registry, name: str, version: str, policy: Policy) -> bool:
     """Gate a stored version by its recorded metrics, promote it if it passes, and tell if it did.
 
-    A version that was promoted before is left alone, so a retry does not undo a later rollback.
+    It may be an older version, or one that was promoted before.
     """
-    if not registry.promotions().where(is_version(name, version)).isEmpty():
-        return True
     verdict = gate_report(registry.versions().where(is_version(name, version)), policy).first()
     if verdict is None:
         raise RegistryError(f"{name} has no version {version}")
@@ -114,9 +112,15 @@ def promote_candidate(registry: Registry, name: str, version: str, policy: Polic
     return verdict.passed
 
 
+def promote_once(registry: Registry, name: str, version: str, policy: Policy) -> bool:
+    """``promote_candidate`` unless it was ever done, so that a retry undoes no later rollback."""
+    was_promoted = not registry.promotions().where(is_version(name, version)).isEmpty()
+    return was_promoted or promote_candidate(registry, name, version, policy)
+
+
 def _train(
     records: DataFrame,
-    text: DataFrame,
+    hashed: DataFrame,
     registry: Registry,
     version: str | None,
     options: TrainingOptions,
@@ -124,12 +128,12 @@ def _train(
     name = options.model_name
     split = split_labelled(records, options.seed, options.test_ratio)
     try:
-        version = register_candidate(split, text, registry, version, options)
+        version = register_candidate(split, hashed, registry, version, options)
     except UntrainableData as reason:
         logger.warning("%s was not trained: %s", name, reason)
         sizes = split.selectExpr(f"count_if({TRAIN})", f"count_if({TEST})").first()
         return TrainingResult("refused", *sizes)
-    promoted = options.promote and promote_candidate(registry, name, version, options.policy)
+    promoted = options.promote and promote_once(registry, name, version, options.policy)
     stored = registry.versions().where(is_version(name, version)).first()
     return TrainingResult(
         "promoted" if promoted else "registered",
@@ -146,14 +150,13 @@ def train_on_files(
     """Train on the delivered files whose rows are all valid and labelled.
 
     The others are listed in ``training_refusals``. The candidate is registered before the gate, so
-    one that fails stays on record.
+    one that fails stays on record. The text is read, judged and hashed once.
     """
-    screening = screen_files(raw, f"{output}/training_refusals", require_labels=True)
-    text = screening.accepted_rows
-    parsed = parse_records(text).withColumnRenamed(LABEL_FIELD, "label")
     with staging(registry.spark) as stage:
-        records = stage(parsed.drop("customer_id"))
-        return screening, _train(records, text, registry, None, options)
+        judged = stage(judge_records(with_row_hash(raw)).drop("sent", "customer_id"))
+        screening = screen_files(judged, f"{output}/training_refusals", require_labels=True)
+        records = screening.accepted_rows.withColumnRenamed(LABEL_FIELD, "label")
+        return screening, _train(records, records, registry, None, options)
 
 
 def retrain(
@@ -165,7 +168,8 @@ def retrain(
     retry goes on where the last attempt stopped, and registers and promotes only once.
     """
     labelled = events.where("label IS NOT NULL")
-    return _train(labelled, events_as_text(labelled), registry, version_at(scheduled_at), options)
+    hashed = with_row_hash(events_as_text(labelled))
+    return _train(labelled, hashed, registry, version_at(scheduled_at), options)
 
 
 def promote_newest(registry: Registry, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -199,3 +203,18 @@ def roll_back(
         raise RegistryError(f"{failed.model_name} still does not serve {failed.to_version}")
     registry.record_incidents(rollbacks, reason)
     return plan
+
+
+def leave_version(
+    registry: Registry, name: str, version: str, reason: str, policy: Policy = DEFAULT_POLICY
+) -> bool:
+    """Roll one name back from the version that it is expected to serve, and tell if it has left.
+
+    A retry finds that version gone and its incident on record, and changes nothing.
+    """
+    if (current := registry.promoted_version(name)) == version:
+        return roll_back(registry, reason, name, policy).first().rolled_back
+    left = f"model_name = {quoted(name)} AND from_version = {quoted(version)}"
+    if registry.incidents().where(left).isEmpty():
+        raise RegistryError(f"the promoted version of {name} is {current}, not {version}")
+    return True

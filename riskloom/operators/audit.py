@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import double, named
+from riskloom.functions.sql import double, first_label, named
 from riskloom.functions.times import seconds_between
+from riskloom.model import Champion
 from riskloom.operators.evaluation import METRIC_THRESHOLD
 from riskloom.operators.lookups import broadcast_if_small
-from riskloom.operators.registry import VERSION_KEY, promotion_periods, with_promotion_in_force
-from riskloom.operators.scoring import score_with_own_version
+from riskloom.operators.ordered import last_per_key
+from riskloom.operators.registry import (
+    VERSION_KEY,
+    promotion_periods,
+    usable_versions,
+    with_promotion_in_force,
+)
+from riskloom.operators.scoring import decide, score_with_own_version
 
 # Logged scores have six decimals, so smaller differences mean nothing.
 REPLAY_TOLERANCE = 1e-6
@@ -83,3 +90,32 @@ def replay_differences(decisions: DataFrame, events: DataFrame, versions: DataFr
             )
         )
     )
+
+
+def redecided(
+    decisions: DataFrame, events: DataFrame, versions: DataFrame, champion: Champion | None
+) -> DataFrame:
+    """The transactions whose last decision no usable version made, with the champion's own."""
+    standing = last_per_key(decisions, ["transaction_id"], ["decided_at", "request_id"])
+    trusted = broadcast_if_small(usable_versions(versions).select(*VERSION_KEY))
+    untrusted = standing.join(trusted, VERSION_KEY, "left_anti").selectExpr(
+        "transaction_id", "struct(request_id, model_version, decision, decided_at) AS old"
+    )
+    outcome = first_label(
+        {
+            "no_champion": str(champion is None),
+            "not_stored": "event_time IS NULL",
+            "confirmed": "decision = old.decision",
+        },
+        "changed",
+    )
+    new = {"new_version": "model_version", "new_score": "risk_score", "new_decision": "decision"}
+    return decide(untrusted.join(events, "transaction_id", "left"), champion).selectExpr(
+        "transaction_id",
+        "old.request_id AS old_request_id",
+        "old.model_version AS old_version",
+        "old.decision AS old_decision",
+        *(f"IF(event_time IS NULL, NULL, {value}) AS {name}" for name, value in new.items()),
+        f"{outcome} AS outcome",
+        "old.decided_at AS old_at",
+    )

@@ -43,7 +43,8 @@ def usable_versions(versions: DataFrame) -> DataFrame:
     return verified_versions(versions).where("status = 'ready'").drop("status")
 
 
-def _with_thresholds(promotions: DataFrame) -> DataFrame:
+def with_thresholds(promotions: DataFrame) -> DataFrame:
+    """Promotions with ``UNSTATED_THRESHOLD`` where they have none."""
     return promotions.selectExpr(
         "* EXCEPT (threshold)", f"coalesce(threshold, {double(UNSTATED_THRESHOLD)}) AS threshold"
     )
@@ -51,13 +52,13 @@ def _with_thresholds(promotions: DataFrame) -> DataFrame:
 
 def latest_promotions(promotions: DataFrame) -> DataFrame:
     """Where each name's champion pointer stands."""
-    return last_per_key(_with_thresholds(promotions), ["model_name"], PROMOTION_ORDER)
+    return last_per_key(with_thresholds(promotions), ["model_name"], PROMOTION_ORDER)
 
 
 def promotion_periods(promotions: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``replaced_at``, the time of the next promotion with the same ``keys``, or null."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(PROMOTION_ORDER)}"
-    return _with_thresholds(promotions).selectExpr(
+    return with_thresholds(promotions).selectExpr(
         "*", f"lead(promoted_at) OVER ({window}) AS replaced_at"
     )
 

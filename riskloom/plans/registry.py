@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import lifecycle
+from riskloom.jobs import lifecycle, promotion
 from riskloom.operators.registry import champion_report, feature_list_report, gate_report
 from riskloom.plans.settings import SAMPLE, Settings
+from riskloom.sources.data_folder import read_events
 from riskloom.sources.registry import Registry
 from riskloom.workspace import run_folder
 
@@ -39,3 +40,25 @@ def rollback_champion(spark: SparkSession, data_dir: str, settings: Settings = S
     """Where rolling back every model leads, in a copy of the registry."""
     registry = Registry(spark, data_dir).copy_to(run_folder(spark, "rollback"))
     return lifecycle.roll_back(registry, "rollback drill", policy=settings.policy)
+
+
+def promote_named_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recorded promotion does as an operator's command, in a registry without any."""
+    given = Registry(spark, data_dir)
+    registry = given.copy_to(run_folder(spark, "promote-named"), with_promotions=False)
+    return promotion.promote_named(registry, given.promotions())
+
+
+def drift_gated_promotion(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """Which versions since the reference period get promoted if critical drift blocks them."""
+    output, since = run_folder(spark, "promote-gated"), settings.reference_end
+    return promotion.promote_unless_drifting(
+        Registry(spark, data_dir).copy_to(f"{output}/registry", with_promotions=False),
+        read_events(spark, data_dir, before=since),
+        read_events(spark, data_dir, since=since - promotion.DRIFT_LOOKBACK),
+        since,
+        output,
+        settings.policy,
+    )

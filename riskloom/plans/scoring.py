@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import serving
+from riskloom.jobs import remedy, serving
 from riskloom.model import Champion
 from riskloom.operators import scoring
 from riskloom.operators.messages import valid_messages
@@ -48,6 +48,20 @@ def serve_scoring_requests(
     return answers.drop("received_at", "accepted", "violations")
 
 
+def rescore_untrusted_decisions(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """What the champion makes of the transactions that an untrusted version decided last."""
+    return remedy.rescore_untrusted(
+        read_table(spark, data_dir, "model_decisions"),
+        read_table(spark, data_dir, "transaction_events"),
+        Registry(spark, data_dir),
+        run_folder(spark, "rescore"),
+        settings.now,
+        settings.model_name,
+    )
+
+
 def request_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is wrong with each recorded request."""
     return contract_violations(read_table(spark, data_dir, "scoring_requests"))

@@ -5,15 +5,15 @@ Nothing in it names its own path, so it can be copied or moved. One job writes a
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import RegistryError
 from riskloom.functions.features import FEATURE_NAMES, FEATURE_SCHEMA_VERSION
-from riskloom.functions.sql import quoted
-from riskloom.functions.times import as_utc
+from riskloom.functions.sql import double, quoted
+from riskloom.functions.times import as_utc, instant
 from riskloom.model import ALGORITHM, Champion, LogisticModel
 from riskloom.operators.lookups import literal_rows
 from riskloom.operators.registry import (
@@ -60,6 +60,10 @@ class Registry:
         """Every registered version, as of now."""
         return self._read("model_versions")
 
+    def versions_since(self, moment: datetime) -> DataFrame:
+        """The versions that were registered at ``moment`` or later."""
+        return self.versions().where(f"registered_at >= {instant(moment)}")
+
     def promotions(self) -> DataFrame:
         """Every move of a champion pointer, as of now."""
         return self._read("model_promotions")
@@ -72,10 +76,11 @@ class Registry:
         """Every recorded rollback."""
         return self._read("rollback_incidents")
 
-    def copy_to(self, folder: str) -> "Registry":
-        """A new registry with the same versions and promotions."""
-        for table in ("model_versions", "model_promotions"):
-            self._read(table).write.parquet(table_path(folder, table))
+    def copy_to(self, folder: str, with_promotions: bool = True) -> "Registry":
+        """A new registry with the same versions and, by default, promotions."""
+        self.versions().write.parquet(table_path(folder, "model_versions"))
+        if with_promotions:
+            self.promotions().write.parquet(table_path(folder, "model_promotions"))
         return Registry(self.spark, folder)
 
     def has_version(self, name: str, version: str) -> bool:
@@ -137,34 +142,40 @@ class Registry:
             ),
         )
 
-    def promote_all(self, targets: DataFrame) -> None:
-        """Point each name in ``targets`` (one row per name) at its version, with its threshold.
+    def record_promotions(self, moves: DataFrame, order: Sequence[str]) -> None:
+        """Append ``moves`` (name, version, threshold) in this order, all together or not at all.
 
         The promotions are numbered and timed after all earlier ones, even if a clock was ahead.
         """
-        unusable = targets.join(usable_versions(self.versions()), VERSION_KEY, "left_anti").first()
-        if unusable:
-            raise RegistryError(f"{unusable.model_name} has no usable {unusable.model_version}")
         last = self.promotions().selectExpr(
             "struct(coalesce(max(promotion_no), 0) AS no, max(promoted_at) AS at)"
         )
         self._append(
             "model_promotions",
-            targets.withColumn("last", last.scalar()).selectExpr(
-                "last.no + row_number() OVER (ORDER BY model_name) AS promotion_no",
+            moves.withColumn("last", last.scalar()).selectExpr(
+                f"last.no + row_number() OVER (ORDER BY {', '.join(order)}) AS promotion_no",
                 *VERSION_KEY,
                 "threshold",
                 "greatest(current_timestamp(), last.at) AS promoted_at",
             ),
         )
 
+    def promote_all(self, targets: DataFrame) -> None:
+        """Point each name in ``targets`` (one row each) at its version, which must be usable."""
+        unusable = targets.join(usable_versions(self.versions()), VERSION_KEY, "left_anti").first()
+        if unusable:
+            raise RegistryError(f"{unusable.model_name} has no usable {unusable.model_version}")
+        self.record_promotions(targets, ["model_name"])
+
     def promote(self, name: str, version: str, threshold: float) -> None:
-        """Make a usable version the champion of its name."""
+        """Make a usable version the champion of its name, unless it is so with this threshold."""
         if not 0 <= threshold <= 1:
             raise ValueError(f"the threshold is {threshold}, outside [0, 1]")
-        target = {"model_name": name, "model_version": version, "threshold": threshold}
-        types = {column: TABLES["model_promotions"][column] for column in target}
-        self.promote_all(literal_rows(self.spark, [target], types))
+        in_place = f"{is_version(name, version)} AND threshold = {double(threshold)}"
+        if self._pointer(name).where(in_place).isEmpty():
+            target = {"model_name": name, "model_version": version, "threshold": threshold}
+            types = {column: TABLES["model_promotions"][column] for column in target}
+            self.promote_all(literal_rows(self.spark, [target], types))
 
     def record_incidents(self, rollbacks: DataFrame, reason: str) -> None:
         """Note each rollback with its two versions and the new champion's data fingerprint."""

@@ -2,15 +2,18 @@
 
 import shutil
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 
 from riskloom.errors import RegistryError
 from riskloom.jobs import lifecycle
+from riskloom.jobs.promotion import promote_named, promote_unless_drifting
+from riskloom.jobs.remedy import rescore_untrusted
 from riskloom.model import Champion
 from riskloom.policy import DEFAULT_POLICY
 from riskloom.sources.registry import Registry
-from tests.rows import add_file, at, flat_model, promotion, tuples, version
+from tests.rows import add_file, at, decision, event, flat_model, frame, promotion, tuples, version
 
 NAME = "risk-scorer"
 
@@ -71,8 +74,69 @@ def test_a_rollback_skips_weak_versions_and_outlasts_a_retried_promotion(spark,
     ]
     registry = registry_of(spark, tmp_path, [*versions, version("never promoted")], promotions)
     lifecycle.roll_back(registry, "errors rose", NAME)
-    lifecycle.promote_candidate(registry, NAME, "new", DEFAULT_POLICY)
+    lifecycle.promote_once(registry, NAME, "new", DEFAULT_POLICY)
 
     assert registry.champion(NAME) == Champion(NAME, "good", 0.1, flat_model())
     columns = ("from_version", "to_version", "data_fingerprint", "reason")
     assert tuples(registry.incidents(), *columns) == [("new", "good", "data-good", "errors rose")]
+
+
+def test_commands_are_recorded_in_their_order_after_the_earlier_promotions(spark, tmp_path):
+    versions = [version("v1"), version("v2", artifact="{}")]
+    registry = registry_of(spark, tmp_path, versions, [promotion(5, "v1", promoted_at=at(days=9))])
+    wanted = [("v1", None), ("v2", 0.2), ("V1", 0.5), ("v1", -0.1), ("v1", 0.5)]
+    commands = [promotion(n, name, threshold=limit) for n, (name, limit) in enumerate(wanted)]
+    outcomes = promote_named(registry, frame(spark, "model_promotions", commands))
+    assert tuples(outcomes, "promotion_no", "outcome", "version_after", "ready") == [
+        (0, "unchanged", "v1", True),
+        (1, "promoted", "v2", False),
+        (2, "version_missing", "v2", False),
+        (3, "bad_threshold", "v2", False),
+        (4, "promoted", "v1", True),
+    ]
+    recorded = tuples(registry.promotions(), "promotion_no", "model_version")
+    assert recorded == [(5, "v1"), (6, "v2"), (7, "v1")]
+
+
+def test_only_critical_or_unknown_drift_blocks_and_a_rerun_promotes_nothing(spark, tmp_path):
+    def day_of_events(day: int, amounts: list[int]) -> list[dict]:
+        time = at(days=day)
+        return [event(f"{day}/{n}", event_time=time, amount=Decimal(a)) for n, a in enumerate(amounts)]
+
+    usual = list(range(1, 101))
+    reference = frame(spark, "transaction_events", day_of_events(-50, usual))
+    recent = day_of_events(3, usual + [1] * 15) + day_of_events(19, [500] * 20)
+    days = {"warned": 10, "drifted": 20, "unmeasured": 19}
+    versions = [version(name, registered_at=at(days=day)) for name, day in days.items()]
+    registry = registry_of(spark, tmp_path, versions, [])
+    for _ in range(2):
+        outcomes = promote_unless_drifting(
+            registry, reference, frame(spark, "transaction_events", recent), at(), str(tmp_path)
+        )
+    assert tuples(outcomes, "current_rows", "drift_status", "outcome", "champion_after") == [
+        (0, "unknown", "drift_blocked", "warned"),
+        (20, "critical", "drift_blocked", "warned"),
+        (115, "warning", "promoted", "warned"),
+    ]
+    assert tuples(registry.promotions(), "model_version") == [("warned",)]
+    assert spark.read.json(f"{tmp_path}/candidate_drift").count() == 2 * 26
+
+
+def test_a_remedy_adds_standing_decisions_once(spark, tmp_path):
+    registry = registry_of(spark, tmp_path, [version("v1", bias=1)], [promotion(1, "v1")])
+    events = frame(spark, "transaction_events", [event("t1"), event("t2")])
+    logged = [
+        decision("r1", "t1", model_version="rogue", decided_at=at(days=9)),
+        decision("r2", "t2", model_version="rogue"),
+        decision("r3", "t2"),
+        decision("r4", "gone", model_version="rogue"),
+    ]
+    decisions = frame(spark, "model_decisions", logged)
+    for _ in range(2):
+        outcomes = rescore_untrusted(decisions, events, registry, str(tmp_path), at(days=1))
+    found = tuples(outcomes, "transaction_id", "new_score", "outcome")
+    assert found == [("gone", None, "not_stored"), ("t1", 0.731059, "changed")]
+    log = spark.read.parquet(f"{tmp_path}/decision_log")
+    assert log.count() == 5 and log.orderBy(log.decided_at.desc()).first().decision == "review"
+    record = spark.read.json(f"{tmp_path}/remedies")
+    assert tuples(record, "champion.data_fingerprint", "transactions") == [("data-v1", 1)] * 2
