@@ -84,26 +84,29 @@ def decision_outcomes(
     often_decided: Sequence[str] = (),
     often_labelled: Sequence[str] = (),
     spread: int = 1,
+    usual_lanes: int = 1,
     horizon: timedelta = VERDICT_HORIZON,
 ) -> DataFrame:
     """Pair each decision with every verdict that follows it within ``horizon``.
 
     Both sides may be streams, where nothing splits a hot key by itself. So the rows of an id that
     is hot on one side are dealt out over ``spread`` lanes, and the other side's are copied to each.
+    The decisions of any other id get ``usual_lanes``.
     """
 
-    def lanes(hot_ids: Sequence[str]) -> str:
-        return f"IF({is_in('transaction_id', hot_ids)}, {spread}, 1)" if hot_ids else "1"
+    def lanes(hot_ids: Sequence[str], usual: int) -> str:
+        return f"IF({is_in('transaction_id', hot_ids) if hot_ids else 'false'}, {spread}, {usual})"
 
+    decision_lanes, verdict_lanes = lanes(often_decided, usual_lanes), lanes(often_labelled, 1)
     dealt = decisions.selectExpr(
         "* EXCEPT (model_name, risk_score)",
-        f"pmod(hash(request_id), {lanes(often_decided)}) AS decision_lane",
-        f"explode(sequence(0, {lanes(often_labelled)} - 1)) AS verdict_lane",
+        f"pmod(hash(request_id), {decision_lanes}) AS decision_lane",
+        f"explode(sequence(0, {verdict_lanes} - 1)) AS verdict_lane",
     )
     verdicts = drop_copies(counting_updates(updates), ["update_id", "labeled_at"]).selectExpr(
         "*",
-        f"explode(sequence(0, {lanes(often_decided)} - 1)) AS decision_lane",
-        f"pmod(hash(update_id), {lanes(often_labelled)}) AS verdict_lane",
+        f"explode(sequence(0, {decision_lanes} - 1)) AS decision_lane",
+        f"pmod(hash(update_id), {verdict_lanes}) AS verdict_lane",
     )
     outcome = first_label(
         {

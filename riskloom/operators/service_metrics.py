@@ -118,24 +118,13 @@ def hourly_error_rates(requests: DataFrame, path: str = SCORING_PATH) -> DataFra
     )
 
 
-def decisions_per_minute(decisions: DataFrame) -> DataFrame:
-    """Decisions by class and minute. ``decisions`` may be a stream."""
-    minute = named(minute_start=period_start("decided_at", MINUTE))
-    return decisions.groupBy(*minute, "decision").agg(*named(decisions="count(*)"))
-
-
-def sliding_decision_rates(
-    per_minute: DataFrame, window: timedelta = DASHBOARD_WINDOW
-) -> DataFrame:
-    """Windows that start every minute, summed from minutes so that no decision is copied."""
-    starts = array(shifted("minute_start", -back * MINUTE) for back in range(window // MINUTE))
+def decision_rates(decisions: DataFrame, window: timedelta = DASHBOARD_WINDOW) -> DataFrame:
+    """Decisions by class in windows that start every minute. ``decisions`` may be a stream."""
+    minute = period_start("decided_at", MINUTE)
+    starts = array(shifted(minute, -back * MINUTE) for back in range(window // MINUTE))
+    per_second = f"count(*) / {double(window.total_seconds())}"
     return (
-        per_minute.selectExpr(f"explode({starts}) AS window_start", "decision", "decisions")
+        decisions.selectExpr(f"explode({starts}) AS window_start", "decision")
         .groupBy("window_start", "decision")
-        .agg(
-            *named(
-                decisions="sum(decisions)",
-                per_second=f"sum(decisions) / {double(window.total_seconds())}",
-            )
-        )
+        .agg(*named(decisions="count(*)", per_second=per_second))
     )

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import publishing
+from riskloom.jobs.store import create_store
 from riskloom.operators import messages, timeliness
+from riskloom.operators.privacy import Tokenizer
 from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import FILE_POSITION
-from riskloom.sources.data_folder import read_table, stream_table
+from riskloom.sources.data_folder import read_events, read_table, stream_table
 from riskloom.sources.topics import FolderTopic
-from riskloom.streaming import ingest
+from riskloom.streaming import ingest, store_feed
 from riskloom.streaming.sinks import fresh_target
 from riskloom.workspace import run_folder
 
@@ -50,6 +52,14 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.deduplicate(stream, fresh_target(spark, "deduplicate")).finish()
 
 
+def stream_topic_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each message when the topic feeds a copy of the store."""
+    target, tokenizer = fresh_target(spark, "feed-store"), Tokenizer.from_environment()
+    store = create_store(read_events(spark, data_dir), f"{target.output}/store")
+    stream = stream_table(spark, data_dir, _TOPIC, batched=False)
+    return store_feed.feed_store(stream, store, target, store_feed.stored_form(tokenizer)).finish()
+
+
 def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys producers fill, send as null, leave out or invent."""
     return messages.field_audit(read_table(spark, data_dir, _TOPIC))

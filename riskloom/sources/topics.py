@@ -18,6 +18,7 @@ from riskloom.sources.files import Folder
 from riskloom.sources.tables import output_writer, read_if_written, stream_files
 
 _MESSAGE_TYPES = TABLES["transaction_messages"]
+_BATCH_MESSAGES_PER_CORE = 250_000
 
 
 class Topic(Protocol):
@@ -84,9 +85,14 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """From the first offset on, with a backlog cut into batches that suit the cluster."""
+        batch = _BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(batch)}
+        return {"subscribe": self.name, **defaults, **self._connection()}
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
-        return from_kafka_records(spark.readStream.format("kafka").load(**options))
+        return from_kafka_records(spark.readStream.format("kafka").load(**self.read_options(spark)))
 
     def publish(self, messages: DataFrame, publication: str) -> int:
         records, sent = _counted(to_kafka_records(messages, publication))

@@ -1,21 +1,26 @@
 """Streams that land the transaction topic and the service logs in tables."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import named
 from riskloom.operators.copies import drop_copies
 from riskloom.operators.logs import SERVICE_NAME, parse_log_lines
+from riskloom.operators.lookups import broadcast_if_small
 from riskloom.operators.messages import judge_messages, lake_events, valid_messages
+from riskloom.operators.records import VALID
 from riskloom.operators.timeliness import WATERMARK_DELAY
 from riskloom.schema import ARRIVAL_ORDER, LOG_POSITION, RECORD_FIELDS, RECORD_TYPES, TOPIC_POSITION
 from riskloom.session import concurrently
 from riskloom.sources.store import VersionedTable, partition_names
+from riskloom.streaming.handlers import Handler, handle, unchanged
 from riskloom.streaming.sinks import RunningStream, StreamTarget, state_on_disk
 from riskloom.workspace import cached
 
-_UNIQUE_TYPES = {**RECORD_TYPES, **dict.fromkeys(TOPIC_POSITION, "bigint"), "first_read": "bigint"}
+_UNIQUE_TYPES = RECORD_TYPES | dict.fromkeys([*TOPIC_POSITION, "first_read", "filed"], "bigint")
+# A day and an hour.
+_FILING_MILLIS = (86_400_000, 3_600_000)
 
 
 def feed_lake(messages: DataFrame, target: StreamTarget) -> RunningStream:
@@ -29,63 +34,91 @@ def feed_lake(messages: DataFrame, target: StreamTarget) -> RunningStream:
     return target.append(events, "events", partition_by=["event_date"])
 
 
-def _handled(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome = 'handled'").select(*ARRIVAL_ORDER, *RECORD_FIELDS)
+class Consumer:
+    """Judges a stream of messages and sends each batch three ways.
 
+    Valid records, with the ``extra`` expressions over their judged rows, go to a handler. Failures
+    go to ``dead_letters`` with their original bytes and their error, and the positions of skipped
+    ``tombstones`` are noted.
+    """
 
-def _dead_letters(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome = 'dead_letter'").selectExpr(
-        *ARRIVAL_ORDER, "message_key", "payload", "stage AS error_stage", "bad_fields"
-    )
+    def __init__(self, messages: DataFrame, target: StreamTarget, **extra: str) -> None:
+        self._target, self._extra = target, extra
+        self.judged = judge_messages(messages).select("*", *named(**extra)).drop("sent")
+
+    def records(self, judged: DataFrame) -> DataFrame:
+        """What the handler gets."""
+        valid = judged.where("outcome = 'handled'")
+        return valid.select(*ARRIVAL_ORDER, *RECORD_FIELDS, *self._extra)
+
+    @staticmethod
+    def _dead_letters(judged: DataFrame, failures: DataFrame | None = None) -> DataFrame:
+        dead = judged.where("outcome = 'dead_letter'").selectExpr("*", "'invalid' AS error")
+        if failures is not None:
+            dead = dead.unionByName(judged.join(failures, list(TOPIC_POSITION)))
+        return dead.selectExpr(
+            *ARRIVAL_ORDER,
+            "message_key",
+            "payload",
+            f"IF({VALID}, 'handler', stage) AS error_stage",
+            "bad_fields",
+            "error",
+            f"IF({VALID}, transaction_id, NULL) AS transaction_id",
+        )
 
+    @staticmethod
+    def _tombstones(judged: DataFrame) -> DataFrame:
+        return judged.where("outcome = 'tombstone'").select(*ARRIVAL_ORDER)
 
-def _tombstones(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome = 'tombstone'").select(*ARRIVAL_ORDER)
+    def route(
+        self, batch: DataFrame, batch_id: int, handler: Handler, table: str, vet: Handler
+    ) -> None:
+        """Write one batch of ``judged``, with the handler's vetted results in ``table``."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            self._target.write_batch(rows, name, batch_id)
+
+        with cached(batch):
+            failures, *_ = concurrently(
+                batch.sparkSession,
+                lambda: handle(self.records(batch), handler, vet, partial(write, table)),
+                lambda: write("dead_letters", self._dead_letters(batch)),
+                lambda: write("tombstones", self._tombstones(batch)),
+            )
+            if failures is not None:
+                write("dead_letters", self._dead_letters(batch, broadcast_if_small(failures)))
+
+    def unhandled(self) -> DataFrame:
+        """The written dead letters and tombstones together, with their ``outcome``."""
+        dead = self._target.read_batches("dead_letters", self._dead_letters(self.judged))
+        skipped = self._target.read_batches("tombstones", self._tombstones(self.judged))
+        return dead.selectExpr("*", "'dead_letter' AS outcome").unionByName(
+            skipped.selectExpr("*", "'tombstone' AS outcome"), allowMissingColumns=True
+        )
 
 
 def consume(
-    messages: DataFrame,
-    target: StreamTarget,
-    handler: Callable[[DataFrame], DataFrame] = lambda records: records,
-    table: str = "handled",
+    messages: DataFrame, target: StreamTarget, handler: Handler = unchanged, table: str = "handled"
 ) -> RunningStream:
     """Pass each batch's valid records through ``handler`` into ``table``, which is the result.
 
-    Failures go to ``dead_letters`` with their original bytes and their error, and the positions of
-    skipped ``tombstones`` are noted. No message can stop the stream.
+    No message can stop the stream: one that is invalid, or that the handler refuses or raises on,
+    becomes a dead letter.
     """
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            concurrently(
-                batch.sparkSession,
-                lambda: target.write_batch(handler(_handled(batch)), table, batch_id),
-                lambda: target.write_batch(_dead_letters(batch), "dead_letters", batch_id),
-                lambda: target.write_batch(_tombstones(batch), "tombstones", batch_id),
-            )
-
-    judged = judge_messages(messages).selectExpr(
-        "* EXCEPT (sent, payload)", "IF(outcome = 'dead_letter', payload, NULL) AS payload"
-    )
-    query = target.for_each_batch(judged, route)
-    shape = handler(_handled(judged))
+    consumer = Consumer(messages, target)
+    shape = handler(consumer.records(consumer.judged)).drop("error")
+    route = partial(consumer.route, handler=handler, table=table, vet=unchanged)
+    query = target.for_each_batch(consumer.judged, route)
     return RunningStream(query, lambda: target.read_batches(table, shape).drop("batch_id"))
 
 
 def message_outcomes(messages: DataFrame, target: StreamTarget) -> DataFrame:
     """What ``consume`` has done with each message of this stream, read from its three tables."""
-    judged = judge_messages(messages)
-    tables = {
-        "handled": target.read_batches("handled", _handled(judged)),
-        "dead_letter": target.read_batches("dead_letters", _dead_letters(judged)),
-        "tombstone": target.read_batches("tombstones", _tombstones(judged)),
-    }
-    handled, dead_letters, tombstones = (
-        rows.selectExpr("*", f"'{outcome}' AS outcome") for outcome, rows in tables.items()
-    )
+    consumer = Consumer(messages, target)
     return (
-        handled.unionByName(dead_letters, allowMissingColumns=True)
-        .unionByName(tombstones, allowMissingColumns=True)
+        target.read_batches("handled", consumer.records(consumer.judged))
+        .selectExpr("*", "'handled' AS outcome")
+        .unionByName(consumer.unhandled(), allowMissingColumns=True)
         .select(
             *TOPIC_POSITION, "outcome", "transaction_id", "error_stage", "bad_fields", "payload"
         )
@@ -94,42 +127,61 @@ def message_outcomes(messages: DataFrame, target: StreamTarget) -> DataFrame:
 
 def unique_transactions(spark: SparkSession, output: str) -> VersionedTable:
     """The table that ``deduplicate`` keeps under ``output``."""
-    path = f"{output}/transactions"
-    return VersionedTable(spark, path, _UNIQUE_TYPES, "batch_time", "first_read")
+    return VersionedTable(spark, f"{output}/transactions", _UNIQUE_TYPES, "batch_time", "filed")
+
+
+def file_transactions(table: VersionedTable, rows: DataFrame) -> None:
+    """Upsert rows by the time of their ``first_read``, and merge the partitions of past periods.
+
+    The current hour has a partition per batch, the rest of its day one per hour, and earlier days
+    one each. So the table's listing stays short, and merging rewrites a row twice at most.
+    """
+    if not (times := partition_names(rows, "first_read")):
+        return
+    now = max(map(int, [*times, *table.partitions]))
+
+    def filed(time: int) -> int:
+        return time - time % next((s for s in _FILING_MILLIS if time < now - now % s), 1)
+
+    outdated = {name for name in table.partitions if filed(int(name)) != int(name)}
+    touched = outdated | {str(filed(int(name))) for name in [*times, *outdated]}
+    ends = (f"WHEN first_read < {now - now % span} THEN {span}" for span in _FILING_MILLIS)
+    period = f"first_read - first_read % CASE {' '.join(ends)} ELSE 1 END AS filed"
+    kept = table.read(touched).drop("filed").join(rows, "transaction_id", "left_anti")
+    table.replace(touched, kept.union(rows.select(*kept.columns)).selectExpr("*", period))
+    table.tidy()
 
 
 def deduplicate(messages: DataFrame, target: StreamTarget) -> RunningStream:
     """Keep each transaction's first valid message, by arrival at the broker, in ``transactions``.
 
-    Each id's first message is held in state, so a batch costs the same however large the table is.
-    The table is partitioned by the batch in which an id was first read. A batch normally adds one
-    partition; only if a lagging topic partition brings an earlier copy is an old one rewritten.
+    State holds only where each id's first message arrived and when the id was first read, so a
+    batch costs the same however large the table is. The fields pass beside the state, and are
+    stored if they belong to that message. A lagging topic partition can bring an earlier copy,
+    which then replaces the stored one.
     """
-    spark = messages.sparkSession
-    content = [field for field in RECORD_FIELDS if field != "transaction_id"]
-    table = unique_transactions(spark, target.output)
+    spark, valid = messages.sparkSession, valid_messages(messages)
+    table, place = unique_transactions(spark, target.output), ["transaction_id", *ARRIVAL_ORDER]
 
-    def store(touched: DataFrame, _: int) -> None:
-        news = touched.where("earliest.read = last_read")
-        with cached(news.select("transaction_id", "earliest.*", "first_read")) as rows:
-            table.upsert(partition_names(rows, "first_read"), rows, "transaction_id")
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            firsts = batch.where("first_read IS NOT NULL").select(*place, "first_read")
+            records = batch.where("first_read IS NULL").drop("first_read").dropDuplicates(place)
+            with cached(records.join(firsts, place)) as winners:
+                file_transactions(table, winners)
 
     # In a stream the current time is that of the batch, and stays the same when it is replayed.
-    firsts = (
-        valid_messages(messages)
-        .selectExpr("*", "unix_millis(current_timestamp()) AS read")
+    earliest = named(first=f"min(struct({', '.join(ARRIVAL_ORDER)}))", first_read="min(read)")
+    positions = (
+        valid.selectExpr("*", "unix_millis(current_timestamp()) AS read")
         .groupBy("transaction_id")
-        .agg(
-            *named(
-                earliest=f"min(struct({', '.join([*ARRIVAL_ORDER, 'read', *content])}))",
-                first_read="min(read)",
-                last_read="max(read)",
-            )
-        )
+        .agg(*earliest)
+        .select("transaction_id", "first.*", "first_read")
     )
+    both = positions.unionByName(valid, allowMissingColumns=True)
     with state_on_disk(spark):
-        query = target.for_each_batch(firsts, store, mode="update")
-    return RunningStream(query, lambda: table.read().drop("first_read"))
+        query = target.for_each_batch(both, store, mode="update")
+    return RunningStream(query, lambda: table.read().drop("first_read", "filed"))
 
 
 def index_logs(logs: DataFrame, target: StreamTarget, service: str = SERVICE_NAME) -> RunningStream:

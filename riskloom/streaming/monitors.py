@@ -13,20 +13,19 @@ from riskloom.functions.times import HOUR, period_start
 from riskloom.functions.verdicts import within_invalid_rate
 from riskloom.operators.drift import (
     count_bins,
-    feature_cuts,
+    exact_baseline,
     stability,
     tallied_values,
     with_feature_names,
 )
 from riskloom.operators.features import feature_values
 from riskloom.operators.labels import decision_outcomes, hot_transaction_ids
-from riskloom.operators.lookups import broadcast_if_small
+from riskloom.operators.lookups import broadcast_bounded
 from riskloom.operators.messages import judge_messages, valid_messages
 from riskloom.operators.service_metrics import (
     DASHBOARD_WINDOW,
     bucket_counts,
-    decisions_per_minute,
-    sliding_decision_rates,
+    decision_rates,
     with_bucket_percentile,
 )
 from riskloom.policy import DEFAULT_POLICY, Policy
@@ -34,6 +33,9 @@ from riskloom.sources.files import Folder
 from riskloom.sources.tables import write_table
 from riskloom.streaming.sinks import RunningStream, StreamTarget, state_on_disk, state_partitions
 
+# Every transaction's decisions are dealt over this many lanes, in case it turns hot later.
+DECISION_LANES = 4
+
 _FEATURE = ["feature_no"]
 
 
@@ -66,8 +68,7 @@ def _frozen_baseline(reference: DataFrame, path: str) -> DataFrame:
     spark = reference.sparkSession
     if Folder(spark, path).has("_SUCCESS"):
         return spark.read.parquet(path)
-    cuts = feature_cuts(reference)
-    counted = count_bins(tallied_values(reference), cuts, _FEATURE)
+    cuts, counted = exact_baseline(tallied_values(reference), _FEATURE)
     return write_table(counted.join(cuts, _FEATURE), path)
 
 
@@ -75,7 +76,7 @@ def watch_drift(
     messages: DataFrame, reference: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
 ) -> RunningStream:
     """Keep ``hourly_drift``: each feature's PSI against ``reference`` per hour of event time."""
-    baseline = broadcast_if_small(_frozen_baseline(reference, f"{target.checkpoint}/baseline"))
+    baseline = broadcast_bounded(_frozen_baseline(reference, f"{target.checkpoint}/baseline"))
     hour = f"{period_start('event_time', HOUR)} AS hour_start"
     values = feature_values(valid_messages(messages), hour)
 
@@ -90,10 +91,9 @@ def watch_drift(
 
 
 def watch_decision_rate(decisions: DataFrame, target: StreamTarget) -> RunningStream:
-    """Keep ``decisions_per_minute``; the results are five-minute rates that slide by the minute."""
-    per_minute = decisions_per_minute(decisions)
-    stream = target.keep_current(per_minute, "decisions_per_minute", ["minute_start", "decision"])
-    return stream.viewed(sliding_decision_rates)
+    """Keep ``decision_rates``: five-minute rates by class that slide by the minute."""
+    rates = decision_rates(decisions)
+    return target.keep_current(rates, "decision_rates", ["window_start", "decision"])
 
 
 def watch_latency(requests: DataFrame, target: StreamTarget) -> RunningStream:
@@ -120,8 +120,8 @@ def watch_outcomes(
     breaks the promise may then go unpaired.
 
     Transactions that are hot in ``history``, the decisions and the updates so far, are spread over
-    all state partitions. That choice is saved with the checkpoint, because a restart must look for
-    a row where it was put.
+    all state partitions, and all others over ``DECISION_LANES``. That choice is saved with the
+    checkpoint, because a restart must look for a row where it was put.
     """
     spark = decisions.sparkSession
     if max_lateness:
@@ -132,7 +132,8 @@ def watch_outcomes(
         lanes = {
             "often_decided": hot_transaction_ids(history[0]),
             "often_labelled": hot_transaction_ids(history[1]),
-            "spread": state_partitions(spark),
+            "spread": max(state_partitions(spark), DECISION_LANES),
+            "usual_lanes": DECISION_LANES,
         }
         saved.create_text("lanes.json", json.dumps(lanes))
     pairs = decision_outcomes(decisions, updates, **json.loads(saved.read_text("lanes.json")))

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskloom.operators.ordered import last_per_key
+from riskloom.functions.times import utc_date
 from riskloom.session import unless_configured
+from riskloom.sources.files import Folder
+from riskloom.sources.store import VersionedTable, partition_names
 from riskloom.sources.tables import output_writer, read_if_written
-from riskloom.workspace import run_folder
+from riskloom.workspace import cached, run_folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SINK_LOG = "_spark_metadata"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -93,9 +96,13 @@ class StreamTarget:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(rows.sparkSession, writer)
 
+    def batch_path(self, table: str, batch_id: int) -> str:
+        """The partition of ``table`` that belongs to one batch."""
+        return f"{self.output}/{table}/batch_id={batch_id}"
+
     def write_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Write a batch as its own partition of ``table``; a replay writes the same one anew."""
-        path = f"{self.output}/{table}/batch_id={batch_id}"
+        path = self.batch_path(table, batch_id)
         output_writer(rows, path).parquet(path)
 
     def read_batches(self, table: str, like: DataFrame) -> DataFrame:
@@ -110,23 +117,42 @@ class StreamTarget:
         keys: Sequence[str],
         present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> RunningStream:
-        """Keep a table of a streaming aggregate up to date.
+        """Keep a table with one row per group of a streaming aggregate, as ``present`` shows it.
 
-        Each batch adds the groups that it changed, as ``present`` shows them. The results are the
-        newest row of each group, so the cost of a batch does not grow with the table.
+        The first key is a time, by whose UTC day the table is partitioned. Each batch rewrites only
+        the days of the groups that it changed. Others read the table with ``read_current``.
         """
-        query = self.for_each_batch(
-            aggregate,
-            lambda changed, batch_id: self.write_batch(present(changed), table, batch_id),
-            mode="update",
-        )
-        shape = present(aggregate)
+        path, day = f"{self.output}/{table}", utc_date(keys[0])
+        types = dict(present(aggregate).dtypes)
+        current = VersionedTable(aggregate.sparkSession, path, types, "day", day)
+
+        def upsert(changed: DataFrame, _: int) -> None:
+            with cached(changed):
+                current.upsert(partition_names(changed, day), present(changed), keys)
+            current.tidy()
 
-        def newest() -> DataFrame:
-            written = self.read_batches(table, shape)
-            return last_per_key(written, keys, ["batch_id"]).select(*shape.columns)
+        return RunningStream(self.for_each_batch(aggregate, upsert, mode="update"), current.read)
 
-        return RunningStream(query, newest)
+
+def hand_over_sink(spark: SparkSession, old: str, new: str) -> None:
+    """Let a stream that has appended to the partitioned table ``old`` go on in its copy ``new``.
+
+    Readers of such a table see only the files in the file sink's log. The copy gets a log with the
+    same batches, the last of which lists all its files. Any other table is left alone.
+    """
+    log, copy = Folder(spark, f"{old}/{_SINK_LOG}"), Folder(spark, f"{new}/{_SINK_LOG}")
+    batches = sorted(log.names(), key=lambda name: int(name.partition(".")[0]))
+    entries = []
+    if batches and Folder(spark, new).names():
+        files = spark.read.load(f"{new}/*=*", "binaryFile", recursiveFileLookup=True)
+        entry = """to_json(struct(
+            _metadata.file_path AS path, length AS size, false AS isDir,
+            unix_millis(modificationTime) AS modificationTime, 1 AS blockReplication,
+            length AS blockSize, 'add' AS action))"""
+        entries = [line for (line,) in files.selectExpr(entry).collect()]
+    for name in batches:
+        if not copy.has(name):
+            copy.create_text(name, "\n".join(["v1", *(entries if name == batches[-1] else [])]))
 
 
 def fresh_target(spark: SparkSession, purpose: str) -> StreamTarget:

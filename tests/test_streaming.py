@@ -7,18 +7,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskloom.errors import DeliveryError
 from riskloom.jobs import publishing
+from riskloom.jobs.store import create_store
 from riskloom.operators.labels import hot_transaction_ids
+from riskloom.operators.messages import valid_messages
+from riskloom.operators.privacy import Tokenizer
 from riskloom.plans.catalog import plain_sql
 from riskloom.plans.settings import SAMPLE
 from riskloom.plans.topic import publish_transactions
 from riskloom.schema import RECORD_FIELDS
 from riskloom.sources.data_folder import read_table, stream_table
 from riskloom.sources.registry import Registry
+from riskloom.sources.store import open_store, read_current
 from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from riskloom.streaming import ingest, monitors, scoring
+from riskloom.streaming import ingest, monitors, scoring, store_feed
 from riskloom.streaming.sinks import StreamTarget
 from tests import rows
 from tests.comparing import assert_same_rows, run_sql
@@ -128,6 +133,88 @@ def test_only_an_earlier_copy_replaces_a_deduplicated_row(spark, tmp_path):
     assert tuples(kept, "transaction_id", "amount") == [("t1", 1), ("t2", 6)]
 
 
+def test_the_deduplicated_table_merges_past_hours_and_days(spark, tmp_path):
+    table = ingest.unique_transactions(spark, str(tmp_path))
+    record = valid_messages(frame(spark, MESSAGES, [message(0, fields())])).toArrow()
+    for minute in (1, 2, 61, 62, 1440, 1441, 1500, 2):
+        ingest.file_transactions(
+            table,
+            spark.createDataFrame(record).selectExpr(
+                "* EXCEPT (transaction_id)",
+                f"'t{minute}' AS transaction_id",
+                f"{minute * 60_000}L AS first_read",
+            ),
+        )
+    assert sorted(int(name) // 60_000 for name in table.partitions) == [0, 1440, 1500]
+    assert table.read().count() == 7
+
+
+def test_a_monitor_keeps_one_row_per_window_and_few_files(spark, tmp_path):
+    add_file(tmp_path, "model_decisions", [rows.decision("old", decided_at=at(days=-1))])
+    target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint", every="0 seconds")
+    decisions = stream_table(spark, str(tmp_path), "model_decisions")
+    query = monitors.watch_decision_rate(decisions, target).query
+    try:
+        for n in range(5):
+            query.processAllAvailable()
+            add_file(tmp_path, "model_decisions", [rows.decision(f"r{n}")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    table = tmp_path / "output/decision_rates"
+    assert tuples(read_current(spark, str(table)), "decisions") == [(1,)] * 5 + [(5,)] * 5
+    assert len(list(table.glob("*/day=2026-04-27"))) == len(list(table.glob("versions/0*"))) == 3
+
+
+def test_a_handler_can_refuse_or_raise_on_single_messages(spark, tmp_path):
+    def handler(records):
+        return records.selectExpr(
+            "*", "assert_true(amount != 13, 'unlucky') IS NULL", "IF(amount = 7, 'odd', NULL)"
+        ).toDF(*records.columns, "checked", "error")
+
+    amounts = [1, 13, 7, 4, -1]
+    add_file(tmp_path, MESSAGES, [message(n, fields(amount=a), n % 2) for n, a in enumerate(amounts)])
+    target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    handled = ingest.consume(stream_table(spark, str(tmp_path), MESSAGES), target, handler).finish()
+    assert tuples(handled, "amount") == [(1,), (4,)]
+    dead = dicts(spark.read.parquet(f"{tmp_path}/output/dead_letters"), "topic_offset")
+    assert [row["error_stage"] for row in dead] == ["handler", "handler", "range"]
+    assert "unlucky" in dead[0]["error"] and [row["error"] for row in dead[1:]] == ["odd", "invalid"]
+    assert dead[0]["payload"] == message(1, fields(amount=13))["payload"]
+
+
+def test_a_failure_that_is_no_messages_fault_stops_the_stream(spark, tmp_path):
+    add_file(tmp_path, MESSAGES, [message(0, fields())])
+    (tmp_path / "output/handled/batch_id=0").mkdir(parents=True)
+    target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="not the output of a job"):
+        ingest.consume(stream_table(spark, str(tmp_path), MESSAGES), target).wait()
+
+
+def test_a_replayed_batch_keeps_its_outcomes_and_inserts_once(spark, tmp_path):
+    def feed(progress: str):
+        target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/{progress}")
+        handler = store_feed.stored_form(Tokenizer(rows.SAMPLE_SECRET))
+        messages = stream_table(spark, str(tmp_path), MESSAGES)
+        return store_feed.feed_store(messages, open_store(spark, path), target, handler).finish()
+
+    path = f"{tmp_path}/store"
+    create_store(frame(spark, "transaction_events", [rows.event("stored")]), path)
+    first = [fields(amount=0.004), fields(), fields(is_fraud=1), fields(transaction_id="stored")]
+    add_file(tmp_path, MESSAGES, [message(n, payload) for n, payload in enumerate(first)])
+    feed("complete")
+    without_commits = shutil.ignore_patterns("commits")
+    shutil.copytree(tmp_path / "complete", tmp_path / "stopped", ignore=without_commits)
+    second = [fields(amount=42.499), fields(amount=9), None, fields(transaction_id="t2")]
+    add_file(tmp_path, MESSAGES, [message(n, payload) for n, payload in enumerate(second, 4)])
+    assert [row["error"] or row["outcome"] for row in dicts(feed("stopped"), "topic_offset")] == [
+        *("amount_check", "inserted", "duplicate", "key_conflict"),
+        *("duplicate", "key_conflict", "tombstone", "inserted"),
+    ]
+    stored = tuples(open_store(spark, path).read(), "transaction_id", "label", "created_at")
+    assert stored == [("stored", 0, NOON), ("t1", 0, at(seconds=1)), ("t2", 0, at(seconds=7))]
+
+
 def test_a_running_stream_takes_up_promotions(spark, tmp_path):
     versions = [rows.version("v1", -1), rows.version("v2", 1), rows.version("v3", artifact="{}")]
     add_file(tmp_path, "model_versions", versions)
@@ -166,6 +253,17 @@ def test_a_hot_transaction_is_spread_over_tasks_and_still_meets_its_verdicts(spa
     assert pairs.selectExpr("input_file_name()").distinct().count() > 2
 
 
+def test_a_transaction_that_turns_hot_after_the_start_is_spread(spark, tmp_path):
+    add_file(tmp_path, "model_decisions", [rows.decision(f"r{n}", "probe") for n in range(60)])
+    add_file(tmp_path, "label_updates", [rows.update(1, "probe", 1)])
+    for table in ("model_decisions", "label_updates"):
+        add_file(tmp_path / "history", table, [])
+    target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    streams = Streams(spark, tmp_path, f"{tmp_path}/history")
+    pairs = streams.stream_delayed_label_join(target).finish()
+    assert pairs.count() == 60 and pairs.selectExpr("input_file_name()").distinct().count() > 1
+
+
 def test_a_promised_lateness_lets_the_outcome_join_forget_old_rows(spark, tmp_path):
     add_file(tmp_path, "model_decisions", [rows.decision(f"r{n}", f"t{n}") for n in range(50)])
     add_file(tmp_path, "model_decisions", [rows.decision("late", decided_at=at(days=60))])
@@ -223,3 +321,4 @@ def test_messages_map_to_kafka_records_and_back(spark):
     assert KafkaTopic.from_url("kafka://a:1,b:2/payments?startingOffsets=latest") == KafkaTopic(
         "a:1,b:2", "payments", {"startingOffsets": "latest"}
     )
+    assert int(KafkaTopic("a:1", "payments").read_options(spark)["maxOffsetsPerTrigger"]) > 0
