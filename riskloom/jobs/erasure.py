@@ -1,17 +1,26 @@
-"""Erasing customers from every table that holds or refers to their transactions."""
+"""Erasing customers from every table that holds or refers to their transactions.
 
+Erasure writes cleaned copies into a folder of its own and verifies them. The jobs then go on in
+that folder, and deleting the old one is the last step, left to the owner of the storage.
+"""
+
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import ErasureIncomplete
+from riskloom.jobs.store import merged_verdicts, remember_verdicts
 from riskloom.operators.lookups import broadcast_if_small, literal_rows
 from riskloom.operators.privacy import Tokenizer, subjects_of, with_owner
 from riskloom.schema import TABLES, ddl
 from riskloom.session import concurrently
 from riskloom.sources.data_folder import read_table, table_path
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import read_if_written, write_table
+from riskloom.sources.store import open_store
+from riskloom.sources.tables import read_if_written, read_output, write_table
+from riskloom.streaming.sinks import hand_over_sink
 
 # Tables whose rows name their customer, and tables that only name a transaction.
 OWNED_TABLES = (
@@ -24,23 +33,97 @@ DEPENDENT_TABLES = ("model_decisions", "label_updates")
 
 LEDGER = "erased_transactions"
 
-_REPORT_TYPES = {
-    "table_name": "string",
-    "rows_before": "bigint",
-    "rows_removed": "bigint",
-    "rows_kept": "bigint",
+_COUNTS = ("rows_before", "rows_removed", "rows_kept")
+
+# Joins rows to the erased customers in the way named: 'left_semi' or 'left_anti'.
+type Match = Callable[[DataFrame, str], DataFrame]
+
+
+class Subjects:
+    """The customers to erase, and their transactions in the data folder ``source``.
+
+    The transactions go into a ledger in ``target`` before anything else is written, together with
+    the source's own ledger. A rerun thus finds dependent rows even if what led to them is gone.
+    """
+
+    def __init__(self, requests: DataFrame, source: str, target: str, tokenizer: Tokenizer) -> None:
+        spark, self._tokenizer = requests.sparkSession, tokenizer
+        self._owners = broadcast_if_small(
+            subjects_of(requests).selectExpr("customer_token AS owner")
+        )
+
+        def ledger(folder: str) -> DataFrame:
+            return read_if_written(spark, table_path(folder, LEDGER), ddl(TABLES[LEDGER]))
+
+        found = (
+            with_owner(read_table(spark, source, name), tokenizer)
+            .join(self._owners, "owner", "left_semi")
+            .selectExpr("owned_id", str(name == "transaction_events"))
+            for name in OWNED_TABLES
+        )
+        known = reduce(DataFrame.union, found, ledger(source)).where("transaction_id IS NOT NULL")
+        known.subtract(ledger(target)).write.mode("append").parquet(table_path(target, LEDGER))
+        self._ledger = broadcast_if_small(ledger(target))
+
+    def by_owner(self, rows: DataFrame, how: str) -> DataFrame:
+        """Match rows that name their customer."""
+        owned = with_owner(rows, self._tokenizer)
+        return owned.join(self._owners, "owner", how).select(*rows.columns)
+
+    def by_transaction(self, rows: DataFrame, how: str) -> DataFrame:
+        """Match rows about any transaction that a subject made, sent or asked for."""
+        return rows.join(self._ledger, "transaction_id", how).select(*rows.columns)
+
+    def by_event(self, rows: DataFrame, how: str) -> DataFrame:
+        """Match rows that were made from a subject's stored event."""
+        stored = self._ledger.where("was_stored IS NOT FALSE")
+        return rows.join(stored, "transaction_id", how).select(*rows.columns)
+
+
+class DataSet(NamedTuple):
+    """Where a job writes a data set under its output folder, and how rows lead to a customer."""
+
+    folder: str
+    partition_by: str | None
+    match: Callable[[Subjects, DataFrame, str], DataFrame]
+
+
+DERIVED_DATA = {
+    "features": DataSet("features", "feature_schema_version", Subjects.by_event),
+    "scores": DataSet("scored_events", "run", Subjects.by_event),
+    "audit_trail": DataSet("audit_trail", None, Subjects.by_transaction),
+    "lake": DataSet("events", "event_date", Subjects.by_owner),
+    "handled": DataSet("handled", "batch_id", Subjects.by_owner),
+    "dead_letters": DataSet("dead_letters", "batch_id", Subjects.by_owner),
+    "ingested": DataSet("transactions", "event_date", Subjects.by_owner),
+    "quarantine": DataSet("quarantine", None, Subjects.by_owner),
 }
 
 
-def _extend_ledger(found: DataFrame, source: str, target: str) -> DataFrame:
-    """Append to the target's ledger what it lacks of ``found`` and of the source's ledger."""
+def _require_own_folder(spark: SparkSession, target: str, *sources: str) -> None:
+    if Folder(spark, target).uri in {Folder(spark, source).uri for source in sources}:
+        raise ValueError("the cleaned tables need a folder of their own")
 
-    def ledger(folder: str) -> DataFrame:
-        return read_if_written(found.sparkSession, table_path(folder, LEDGER), ddl(TABLES[LEDGER]))
 
-    new = found.union(ledger(source)).where("transaction_id IS NOT NULL").subtract(ledger(target))
-    new.write.mode("append").parquet(table_path(target, LEDGER))
-    return ledger(target)
+def _clean(
+    name: str, rows: DataFrame, match: Match, write: Callable[[DataFrame], DataFrame]
+) -> tuple[int, int, int]:
+    """Write the rows that do not match, search what was written again, and return the counts."""
+    kept = write(match(rows, "left_anti"))
+    if remaining := match(kept, "left_semi").count():
+        raise ErasureIncomplete(f"{name} still holds {remaining} rows of erased customers")
+    before, after = rows.count(), kept.count()
+    return before, before - after, after
+
+
+def _report(
+    spark: SparkSession, key: str, names: Iterable[str], clean: Callable[[str], tuple]
+) -> DataFrame:
+    def row(name: str) -> dict[str, object]:
+        return {key: name, **dict(zip(_COUNTS, clean(name), strict=True))}
+
+    rows = concurrently(spark, *(partial(row, name) for name in names))
+    return literal_rows(spark, rows, {key: "string", **dict.fromkeys(_COUNTS, "bigint")})
 
 
 def erase_subjects(
@@ -48,38 +131,50 @@ def erase_subjects(
 ) -> DataFrame:
     """Write the tables of the data folder ``source`` to ``target`` without the requesters' rows.
 
-    The ids of the erased transactions go into a ledger before any table is written. A rerun thus
-    finds their decisions and verdicts even if the rows that led to them are gone. Each written
-    table is read back and searched for the subjects again. Returns the row counts per table.
+    The events become a transaction store there. Returns the row counts per table.
     """
     spark = requests.sparkSession
-    if Folder(spark, source).uri == Folder(spark, target).uri:
-        raise ValueError("the cleaned tables need a folder of their own")
-    subjects = broadcast_if_small(subjects_of(requests).selectExpr("customer_token AS owner"))
+    _require_own_folder(spark, target, source)
+    subjects = Subjects(requests, source, target, tokenizer)
 
-    def by_owner(name: str, rows: DataFrame, how: str) -> DataFrame:
-        return with_owner(name, rows, tokenizer).join(subjects, "owner", how)
+    def write(name: str, kept: DataFrame) -> DataFrame:
+        if name != "transaction_events":
+            return write_table(kept, table_path(target, name))
+        old, store = (open_store(spark, table_path(folder, name)) for folder in (source, target))
+        store.replace(store.partitions, kept)
+        if old.exists:
+            verdicts = merged_verdicts(spark, old.path)
+            remember_verdicts(subjects.by_transaction(verdicts, "left_anti"), store.path)
+        return store.read()
 
-    found = (
-        by_owner(name, read_table(spark, source, name), "left_semi").selectExpr(
-            "owned_id AS transaction_id"
-        )
-        for name in OWNED_TABLES
-    )
-    erased = broadcast_if_small(_extend_ledger(reduce(DataFrame.union, found), source, target))
-
-    def matched(name: str, rows: DataFrame, how: str) -> DataFrame:
-        if name in OWNED_TABLES:
-            return by_owner(name, rows, how).select(*rows.columns)
-        return rows.join(erased, "transaction_id", how).select(*rows.columns)
-
-    def clean(name: str) -> dict[str, object]:
-        rows = read_table(spark, source, name)
-        kept = write_table(matched(name, rows, "left_anti"), table_path(target, name))
-        if remaining := matched(name, kept, "left_semi").count():
-            raise ErasureIncomplete(f"{name} still holds {remaining} rows of erased customers")
-        before, after = rows.count(), kept.count()
-        return dict(zip(_REPORT_TYPES, (name, before, before - after, after), strict=True))
-
-    cleanings = (partial(clean, name) for name in OWNED_TABLES + DEPENDENT_TABLES)
-    return literal_rows(spark, concurrently(spark, *cleanings), _REPORT_TYPES)
+    def clean(name: str) -> tuple[int, int, int]:
+        match = subjects.by_owner if name in OWNED_TABLES else subjects.by_transaction
+        return _clean(name, read_table(spark, source, name), match, partial(write, name))
+
+    return _report(spark, "table_name", OWNED_TABLES + DEPENDENT_TABLES, clean)
+
+
+def erase_derived(
+    requests: DataFrame, data_dir: str, outputs: str, target: str, tokenizer: Tokenizer
+) -> DataFrame:
+    """Write the jobs' data sets under ``outputs`` to ``target`` without the requesters' rows.
+
+    ``data_dir`` holds the tables that they were made from, before or after ``erase_subjects``.
+    Columns and partitions stay, and streams can go on in ``target`` from their old checkpoints.
+    Returns the row counts per data set; one that was never written counts as empty.
+    """
+    spark = requests.sparkSession
+    _require_own_folder(spark, target, data_dir, outputs)
+    subjects = Subjects(requests, data_dir, target, tokenizer)
+
+    def clean(name: str) -> tuple[int, int, int]:
+        folder, partition_by, match = DERIVED_DATA[name]
+        old, new = f"{outputs}/{folder}", f"{target}/{folder}"
+        rows, counts = read_output(spark, old, partition_by), (0, 0, 0)
+        if rows is not None:
+            write = partial(write_table, path=new, partition_by=partition_by)
+            counts = _clean(name, rows, partial(match, subjects), write)
+        hand_over_sink(spark, old, new)
+        return counts
+
+    return _report(spark, "data_set", DERIVED_DATA, clean)

@@ -1,6 +1,7 @@
 """Pseudonyms for customers, and finding what is held about one."""
 
 import hashlib
+import os
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -13,13 +14,14 @@ from riskloom.functions.sql import named, once
 from riskloom.functions.times import as_utc
 from riskloom.operators.json_objects import with_object
 from riskloom.operators.lookups import broadcast_if_small
+from riskloom.operators.records import RECORD_READS
 from riskloom.workspace import checkpoint
 
 # Values from configuration templates that must never be used as a key.
 PLACEHOLDER_SECRETS = ("change-me-locally", "change-me", "changeme")
 
-# The tables that hold raw customer ids inside JSON, and where.
-_JSON_TEXT = {"transaction_messages": utf8_text("payload"), "scoring_requests": "body"}
+# The secret comes from the environment, because arguments show in process lists and Spark's logs.
+SECRET_VARIABLE = "RISKLOOM_TOKEN_SECRET"
 
 
 class Tokenizer:
@@ -41,6 +43,13 @@ class Tokenizer:
             "outer_pad": [bytes(byte ^ 0x5C for byte in block)],
         }
 
+    @classmethod
+    def from_environment(cls) -> "Tokenizer":
+        """The tokenizer for the secret in ``SECRET_VARIABLE``, which must be set."""
+        if SECRET_VARIABLE not in os.environ:
+            raise ValueError(f"set {SECRET_VARIABLE} to the token secret")
+        return cls(os.environ[SECRET_VARIABLE])
+
     def with_token(self, rows: DataFrame, customer_id: str, name: str) -> DataFrame:
         """Add the token of the expression ``customer_id`` as the column ``name``."""
         pads = rows.sparkSession.createDataFrame(pa.table(self._pads)).selectExpr("struct(*)")
@@ -71,18 +80,19 @@ def subjects_of(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_owner(table_name: str, rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def with_owner(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``owner``, the token of a row's customer, and ``owned_id``, its transaction id.
 
-    Validity plays no role: a row has an owner whenever a customer id can be read from it.
+    Validity plays no role: a row has an owner whenever a customer id can be read from it, in a
+    column or in the JSON of its ``payload`` or ``body``.
     """
     if "customer_token" in rows.columns:
         return rows.selectExpr("*", "customer_token AS owner", "transaction_id AS owned_id")
-    if table_name in _JSON_TEXT:
-        keys = {"customer_id": "string", "transaction_id": "string"}
-        identified = with_object(rows, "ids", _JSON_TEXT[table_name], keys)
-    else:
+    if "customer_id" in rows.columns:
         identified = rows.selectExpr("*", "struct(customer_id, transaction_id) AS ids")
+    else:
+        text = utf8_text("payload") if "payload" in rows.columns else "body"
+        identified = with_object(rows, "ids", text, RECORD_READS)
     return tokenizer.with_token(identified, "ids.customer_id", "owner").selectExpr(
         *rows.columns, "owner", f"{trimmed('ids.transaction_id')} AS owned_id"
     )

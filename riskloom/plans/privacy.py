@@ -6,38 +6,33 @@ from riskloom.jobs import exports
 from riskloom.jobs.erasure import erase_subjects
 from riskloom.operators.logs import leaked_keys
 from riskloom.operators.privacy import Tokenizer, subject_inventory
-from riskloom.plans.settings import SAMPLE, Settings
 from riskloom.schema import FILE_POSITION
 from riskloom.sources.data_folder import read_table
 from riskloom.workspace import run_folder
 
 
-def pseudonymize_customers(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
-) -> DataFrame:
+def pseudonymize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer token of every delivered row, from the written pseudonymized copy."""
     written = exports.export_pseudonymized(
         read_table(spark, data_dir, "raw_transactions"),
-        Tokenizer(settings.secret),
+        Tokenizer.from_environment(),
         run_folder(spark, "pseudonymize"),
     )
     return written.select(*FILE_POSITION, "transaction_id", "customer_token")
 
 
-def subject_data_inventory(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
-) -> DataFrame:
+def subject_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is held about each customer who asked to be erased."""
     names = ("deletion_requests", "transaction_events", "model_decisions", "raw_transactions")
     tables = (read_table(spark, data_dir, name) for name in names)
-    return subject_inventory(*tables, Tokenizer(settings.secret))
+    return subject_inventory(*tables, Tokenizer.from_environment())
 
 
-def subject_deletion(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def subject_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each table loses when it is copied without the customers to be erased."""
     requests = read_table(spark, data_dir, "deletion_requests")
     target = run_folder(spark, "erase")
-    return erase_subjects(requests, data_dir, target, Tokenizer(settings.secret))
+    return erase_subjects(requests, data_dir, target, Tokenizer.from_environment())
 
 
 def redact_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:

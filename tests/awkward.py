@@ -10,7 +10,7 @@ from riskloom.functions.features import FEATURE_NAMES
 from riskloom.plans.settings import SAMPLE
 from tests import rows
 from tests.brute_force import token
-from tests.rows import NOON, TICK, at, fields
+from tests.rows import NOON, SAMPLE_SECRET, TICK, at, fields
 
 _CUTOFF = datetime(2026, 1, 31, tzinfo=UTC)
 
@@ -44,6 +44,7 @@ _PAYLOADS = [
     fields(transaction_id="early", event_time="2026-04-27T12:00:11.5Z", Amount=1),
     fields(velocity_1h=1.0),
     fields(event_time=None, is_fraud=3_000_000_000, currency=["EUR"]),
+    fields(transaction_id="dust", amount=0.004),
     b"{}",
     b"null",
     b"",
@@ -114,10 +115,14 @@ AWKWARD_ROWS = {
         rows.promotion(101, "v1", threshold=None, **_EDGE_MODEL),
         rows.promotion(102, "v2", **_EDGE_MODEL),
         rows.promotion(103, "v1", model_name="never registered"),
+        *(
+            rows.promotion(n, "v1", threshold=threshold, promoted_at=at(days=-1), **_EDGE_MODEL)
+            for n, threshold in enumerate([math.nan, 1.5, 0.5], 104)
+        ),
     ],
     "deletion_requests": [
         {"deletion_no": -n, "customer_token": subject, "requested_at": at(days=n)}
-        for n, subject in enumerate([token("leaver", SAMPLE.secret)] * 2 + ["psn_c1", None], 1)
+        for n, subject in enumerate([token("leaver", SAMPLE_SECRET)] * 2 + ["psn_c1", None], 1)
     ],
     "http_requests": [
         *(
@@ -130,6 +135,9 @@ AWKWARD_ROWS = {
         ),
     ],
     "service_logs": [rows.log_line(n, text) for n, text in enumerate(_LOG_LINES)] * 2,
+    "instance_scrapes": [
+        rows.scrape(seconds, {200: True, 503: False}.get(status)) for seconds, status in _PROBES
+    ],
 }
 
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.operators.lookups import BROADCAST_LIMIT_SETTING
+from riskloom.operators.privacy import SECRET_VARIABLE
 from riskloom.session import build_session, unless_configured
 from tests.awkward import write_awkward_copy
+from tests.rows import SAMPLE_SECRET
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,7 @@ def spark() -> SparkSession:
 def sample_tables() -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    os.environ[SECRET_VARIABLE] = SAMPLE_SECRET
     return os.environ["TEST_DATA_DIR"]
 
 

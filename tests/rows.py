@@ -20,6 +20,8 @@ from riskloom.schema import METRIC_NAMES, RECORD_FIELDS, TABLES
 
 NOON = datetime(2026, 4, 27, 12, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
+# The made-up secret under which the sample tables were tokenised.
+SAMPLE_SECRET = "fixture-secret-1"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -157,6 +159,10 @@ def response(finished_at: datetime = NOON, **changes: object) -> dict:
     } | changes
 
 
+def scrape(seconds: float, is_up: bool | None, instance_name: str = "api-x") -> dict:
+    return {"scraped_at": at(seconds=seconds), "instance_name": instance_name, "is_up": is_up}
+
+
 def log_line(line_no: int, text: str) -> dict:
     return {"log_file": "x.jsonl", "line_no": line_no, "log_line": text}
 

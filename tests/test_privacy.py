@@ -5,10 +5,15 @@ import json
 import pytest
 
 from riskloom.errors import ErasureIncomplete
-from riskloom.jobs import erasure, exports
+from riskloom.jobs import erasure, exports, serving
+from riskloom.jobs.store import load_deliveries
+from riskloom.model import Champion
 from riskloom.operators.logs import ALLOWED_KEYS, redact
 from riskloom.operators.privacy import Tokenizer
-from riskloom.sources.data_folder import read_table
+from riskloom.sources.data_folder import read_table, stream_table
+from riskloom.sources.store import open_store
+from riskloom.streaming import ingest
+from riskloom.streaming.sinks import StreamTarget
 from tests import rows
 from tests.brute_force import strict_object, token
 from tests.rows import NOON, add_file, delivered, dicts, fields, frame, tuples
@@ -108,6 +113,42 @@ def test_a_rerun_finds_dependent_rows_whose_owners_are_gone(erase, source, tmp_p
     assert {name for name, count in removed.items() if count} == set(erasure.DEPENDENT_TABLES)
 
 
+def test_a_load_after_an_erasure_keeps_every_other_row(spark, erase, source, tmp_path):
+    erase(source, tmp_path / "clean")
+    store = open_store(spark, f"{tmp_path}/clean/transaction_events.parquet")
+    raw = frame(spark, "raw_transactions", [delivered(transaction_id="new")])
+    load_deliveries(raw, store, Tokenizer(SECRET), str(tmp_path), NOON)
+    events = read_table(spark, f"{tmp_path}/clean", "transaction_events")
+    assert tuples(events, "transaction_id") == [("new",), ("t1",)]
+
+
+def test_derived_data_is_erased_after_its_sources_and_streams_go_on(spark, erase, source, tmp_path):
+    def run_streams(output: str) -> None:
+        messages = stream_table(spark, str(source), "transaction_messages")
+        ingest.feed_lake(messages, StreamTarget(output, f"{tmp_path}/lake")).wait()
+        ingest.consume(messages, StreamTarget(output, f"{tmp_path}/consumer")).wait()
+
+    old, new = f"{tmp_path}/old", f"{tmp_path}/new"
+    add_file(source, "transaction_messages", [rows.message(3, fields(customer_id=" leaver"))])
+    events = read_table(spark, str(source), "transaction_events")
+    serving.score_events(events, Champion("m", "v", 0.5, rows.flat_model()), old, NOON)
+    run_streams(old)
+    erase(source, tmp_path / "clean")
+
+    requests = frame(spark, "deletion_requests", [{"customer_token": token("leaver", SECRET)}])
+    report = erasure.erase_derived(requests, f"{tmp_path}/clean", old, new, Tokenizer(SECRET))
+    assert tuples(report.where("rows_before > 0"), "data_set", "rows_removed", "rows_kept") == [
+        (name, 1, 1) for name in ("dead_letters", "handled", "lake", "scores")
+    ]
+    scores = spark.read.parquet(f"{new}/scored_events/run=20260427120000000000")
+    assert tuples(scores, "transaction_id") == [("t1",)]
+
+    add_file(source, "transaction_messages", [rows.message(4, fields())])
+    run_streams(new)
+    for table in ("events", "handled"):
+        assert tuples(spark.read.parquet(f"{new}/{table}"), "topic_offset") == [(1,), (4,)]
+
+
 def test_erasure_never_writes_over_its_source(erase, source):
     with pytest.raises(ValueError):
         erase(source, f"file://{source}/")
