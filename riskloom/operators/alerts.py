@@ -51,29 +51,25 @@ def silences(
     )
 
 
-def not_ready_periods(requests: DataFrame, patience: timedelta = INSTANCE_PATIENCE) -> DataFrame:
-    """The runs of failed readiness probes of each instance that lasted at least ``patience``.
+def failing_runs(checks: DataFrame, patience: timedelta) -> DataFrame:
+    """The runs of failed checks of each instance that lasted at least ``patience``.
 
-    A run is numbered by the successful probes before it, so the success that ends it carries the
-    same number and tells when it was resolved.
+    ``checks`` has one row per ``instance_name`` and ``checked_at``, with ``passed`` as 0 or 1. A
+    run is numbered by the passed checks before it, so the one that ends it carries the same number
+    and tells when it was resolved.
     """
-    instance, run = ["instance_name"], ["instance_name", "ready_before"]
-    probes = (
-        requests.where(f"url_path = {quoted(READINESS_PATH)} AND status_code IN (200, 503)")
-        .groupBy(*instance, "finished_at")
-        .agg(*named(ready="int(max(status_code) = 200)"))
-    )
-    sliced = range_slices(probes, instance, "finished_at")
-    numbered = running(sliced, instance, "finished_at", "sum", ["ready"])
+    instance, run = ["instance_name"], ["instance_name", "passed_before"]
+    sliced = range_slices(checks, instance, "checked_at")
+    numbered = running(sliced, instance, "checked_at", "sum", ["passed"])
     due = shifted("started_at", patience)
     long_runs = (
         numbered.groupBy(*run)
         .agg(
             *named(
-                started_at="min(IF(ready = 0, finished_at, NULL))",
-                last_failed_at="max(IF(ready = 0, finished_at, NULL))",
-                resolved_at="max(IF(ready = 1, finished_at, NULL))",
-                failed_times="count_if(ready = 0)",
+                started_at="min(IF(passed = 0, checked_at, NULL))",
+                last_failed_at="max(IF(passed = 0, checked_at, NULL))",
+                resolved_at="max(IF(passed = 1, checked_at, NULL))",
+                failed_times="count_if(passed = 0)",
             )
         )
         .where(f"last_failed_at >= {due}")
@@ -81,8 +77,33 @@ def not_ready_periods(requests: DataFrame, patience: timedelta = INSTANCE_PATIEN
     ending = ["last_failed_at", "resolved_at", "failed_times"]
     return (
         numbered.join(broadcast_if_small(long_runs), run)
-        .where(f"ready = 0 AND finished_at >= {due}")
+        .where(f"passed = 0 AND checked_at >= {due}")
         .groupBy(*instance, "started_at", *ending)
-        .agg(*named(fired_at="min(finished_at)"))
+        .agg(*named(fired_at="min(checked_at)"))
         .select(*instance, "started_at", "fired_at", *ending)
     )
+
+
+def not_ready_periods(requests: DataFrame, patience: timedelta = INSTANCE_PATIENCE) -> DataFrame:
+    """The ``failing_runs`` of readiness probes. A time fails if any probe at it does."""
+    probes = (
+        requests.where(f"url_path = {quoted(READINESS_PATH)} AND status_code IN (200, 503)")
+        .groupBy("instance_name", *named(checked_at="finished_at"))
+        .agg(*named(passed="int(max(status_code) = 200)"))
+    )
+    return failing_runs(probes, patience)
+
+
+def unreachable_periods(
+    scrapes: DataFrame, now: datetime, patience: timedelta = INSTANCE_PATIENCE
+) -> DataFrame:
+    """The ``failing_runs`` of the monitor's attempts to reach each instance, up to ``now``.
+
+    A time fails if any attempt at it does. Retiring an instance resolves its alert like an answer.
+    """
+    attempts = (
+        scrapes.where(f"scraped_at <= {instant(now)}")
+        .groupBy("instance_name", *named(checked_at="scraped_at"))
+        .agg(*named(passed="int(bool_and(is_up IS NOT FALSE))"))
+    )
+    return failing_runs(attempts, patience)

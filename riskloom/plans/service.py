@@ -67,6 +67,21 @@ def instance_silence_alerts(
     )
 
 
+def instance_down_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """The times when the monitor could not reach a listed instance for two minutes or more."""
+    return alerts.unreachable_periods(read_table(spark, data_dir, "instance_scrapes"), settings.now)
+
+
+def service_absent_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+) -> DataFrame:
+    """The times when the monitor had no instance at all to try for more than two minutes."""
+    attempts = read_table(spark, data_dir, "instance_scrapes").where("is_up IS NOT NULL")
+    return alerts.silences(attempts, "scraped_at", alerts.INSTANCE_PATIENCE, settings.now)
+
+
 def model_not_ready_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when an instance was up but without a model for two minutes or more."""
     return alerts.not_ready_periods(_requests(spark, data_dir))
