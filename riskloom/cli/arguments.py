@@ -1,7 +1,6 @@
 """Arguments that several commands share, and the objects they stand for."""
 
 import json
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import fields, replace
@@ -11,18 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import JobRefused, RegistryError
 from riskloom.model import Champion
-from riskloom.operators.privacy import Tokenizer
 from riskloom.policy import DEFAULT_POLICY, Policy
 from riskloom.schema import DEFAULT_MODEL_NAME
-from riskloom.sources.csv_files import read_delivery
-from riskloom.sources.data_folder import read_table_at
+from riskloom.sources.csv_files import Delivery, read_delivery
+from riskloom.sources.data_folder import read_events_at
 from riskloom.sources.registry import Registry
 from riskloom.sources.store import VersionedTable, open_store
 from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
-# The secret comes from the environment, because arguments show in process lists and Spark's logs.
-SECRET_VARIABLE = "RISKLOOM_TOKEN_SECRET"
-
 # What each kind of required location is.
 LOCATIONS = {
     "input": "a CSV file, or a folder of them",
@@ -37,6 +32,7 @@ LOCATIONS = {
     "logs": "Parquet files of log lines",
     "registry": "the folder of the model registry",
     "data": "a data folder, with each table at <name>.parquet",
+    "outputs": "the folder under which other jobs have written their results",
     "topic": "kafka://<servers>/<topic>[?<option>=<value>&...], or a folder of messages",
     "checkpoint": "the folder in which the stream keeps its progress",
 }
@@ -95,16 +91,6 @@ def policy_of(args: Namespace) -> Policy:
     )
 
 
-def secret() -> str:
-    """The token secret, empty if it is not set."""
-    return os.environ.get(SECRET_VARIABLE, "")
-
-
-def tokenizer() -> Tokenizer:
-    """A tokenizer for the secret, which must be set."""
-    return Tokenizer(secret())
-
-
 def topic_of(args: Namespace) -> Topic:
     """The Kafka topic or the folder that ``--topic`` names."""
     is_kafka = args.topic.startswith("kafka://")
@@ -127,17 +113,22 @@ def store_of(spark: SparkSession, args: Namespace) -> VersionedTable:
     return store
 
 
-def events_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The events at ``--events``."""
-    return read_table_at(spark, args.events, "transaction_events")
+def events_of(spark: SparkSession, args: Namespace, **period: datetime) -> DataFrame:
+    """The events at ``--events``, all or those ``since`` or ``before`` a time."""
+    return read_events_at(spark, args.events, **period)
 
 
-def delivered_rows(spark: SparkSession, args: Namespace, path: str) -> DataFrame:
-    """The rows of the CSV files at ``path``; a file with an incomplete header stops the job."""
+def delivery_of(spark: SparkSession, args: Namespace, path: str) -> Delivery:
+    """The CSV files at ``path``; a file with an incomplete header stops the job."""
     delivery = read_delivery(spark, path, multiline=not args.single_line)
     if refused := delivery.refused_files.first():
         raise JobRefused(f"the header of {refused.file} lacks {', '.join(refused.missing_fields)}")
-    return delivery.rows
+    return delivery
+
+
+def delivered_rows(spark: SparkSession, args: Namespace, path: str) -> DataFrame:
+    """The rows of ``delivery_of``."""
+    return delivery_of(spark, args, path).rows
 
 
 def tell(**summary: object) -> None:

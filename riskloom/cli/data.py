@@ -9,15 +9,16 @@ from riskloom.cli.arguments import (
     add_policy,
     add_time,
     delivered_rows,
+    delivery_of,
     events_of,
     policy_of,
     store_of,
     tell,
-    tokenizer,
     topic_of,
 )
 from riskloom.jobs import erasure, exports, intake, publishing, store
 from riskloom.operators.constraints import STORED_EVENTS, enforce
+from riskloom.operators.privacy import Tokenizer
 from riskloom.sources.csv_files import read_delivery
 from riskloom.sources.data_folder import read_table, read_table_at
 from riskloom.sources.store import open_store
@@ -33,9 +34,9 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
 
 
 def inspect(spark: SparkSession, args: Namespace) -> bool:
-    """Report on the health of each CSV file; code 2 if any is unhealthy or there are no rows."""
-    raw = delivered_rows(spark, args, args.input)
-    report = intake.inspect(raw, args.output, args.require_labels)
+    """Report on the health of each CSV file; code 2 if any is unhealthy or there is none."""
+    delivery = delivery_of(spark, args, args.input)
+    report = intake.inspect(delivery.rows, args.output, args.require_labels, delivery.empty_files)
     files, unhealthy = report.selectExpr("count(*)", "count_if(NOT is_healthy)").first()
     tell(files=files, unhealthy_files=unhealthy)
     return files > 0 and unhealthy == 0
@@ -60,7 +61,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def pseudonymize(spark: SparkSession, args: Namespace) -> None:
     """Copy the records of CSV files with a keyed token in the place of each customer id."""
     raw = delivered_rows(spark, args, args.input)
-    tell(rows_written=exports.export_pseudonymized(raw, tokenizer(), args.output).count())
+    written = exports.export_pseudonymized(raw, Tokenizer.from_environment(), args.output)
+    tell(rows_written=written.count())
 
 
 def create_store(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +76,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Tokenise the records of CSV files and upsert them into the transaction store."""
     table = open_store(spark, args.store)
     raw = delivered_rows(spark, args, args.input)
-    store.load_deliveries(raw, table, tokenizer(), args.output, args.now)
+    store.load_deliveries(raw, table, Tokenizer.from_environment(), args.output, args.now)
     tell(stored_events=table.read().count())
 
 
@@ -84,18 +86,28 @@ def merge_labels(spark: SparkSession, args: Namespace) -> None:
     store.merge_labels(updates, store_of(spark, args), args.output)
 
 
-def purge(spark: SparkSession, args: Namespace) -> None:
-    """Take expired events out of the store, and list the folders that may now be deleted."""
-    tell(unused_folders=store.purge_expired(store_of(spark, args), args.now, args.retention_days))
+def purge(spark: SparkSession, args: Namespace) -> bool:
+    """Take expired events out of the store; code 2 until the folders that it lists are deleted."""
+    remaining = store.purge_expired(store_of(spark, args), args.now, args.retention_days)
+    tell(expired_folders=remaining)
+    return not remaining
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Copy a data folder's tables without the customers in its deletion requests."""
     requests = read_table(spark, args.data, "deletion_requests")
-    report = erasure.erase_subjects(requests, args.data, args.output, tokenizer())
+    report = erasure.erase_subjects(requests, args.data, args.output, Tokenizer.from_environment())
     tell(rows_removed={row.table_name: row.rows_removed for row in report.collect()})
 
 
+def erase_derived(spark: SparkSession, args: Namespace) -> None:
+    """Copy what the jobs have written without the customers in a data folder's requests."""
+    requests = read_table(spark, args.data, "deletion_requests")
+    tokenizer = Tokenizer.from_environment()
+    report = erasure.erase_derived(requests, args.data, args.outputs, args.output, tokenizer)
+    tell(rows_removed={row.data_set: row.rows_removed for row in report.collect()})
+
+
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write stored events as CSV files in the record layout."""
     tell(rows_written=exports.export_records(events_of(spark, args), args.output))
@@ -129,6 +141,7 @@ def add_commands(commands: Commands) -> None:
     purging.add_argument("--retention-days", type=int, required=True)
     add_time(purging, "--now", "the end of the retention period")
     commands.add(erase, "data", "output")
+    commands.add(erase_derived, "data", "outputs", "output")
     commands.add(export_csv, "events", "output")
     commands.add(export_features, "events", "output")
     commands.add(redact_logs, "logs", "output")

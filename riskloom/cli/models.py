@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,10 @@ from riskloom.cli.arguments import (
     tell,
 )
 from riskloom.errors import JobRefused
-from riskloom.jobs import lifecycle, monitoring, serving
+from riskloom.jobs import lifecycle, monitoring, promotion, remedy, serving
 from riskloom.jobs.lifecycle import TrainingOptions, TrainingResult
+from riskloom.operators.lookups import literal_rows
+from riskloom.schema import TABLES
 from riskloom.sources.data_folder import read_table_at
 from riskloom.sources.registry import Registry
 
@@ -78,14 +81,61 @@ def promote(spark: SparkSession, args: Namespace) -> bool:
     return passed
 
 
-def roll_back(spark: SparkSession, args: Namespace) -> bool:
-    """Go back to the model's last healthy version; code 2 if there is none."""
+def set_champion(spark: SparkSession, args: Namespace) -> bool:
+    """Promote any registered version, past the gate; code 2 if it is refused or does not load."""
     registry = Registry(spark, args.registry)
-    outcome = lifecycle.roll_back(registry, args.reason, args.model_name, policy_of(args)).first()
-    if outcome is None:
-        raise JobRefused(f"{args.model_name} was never promoted")
+    command = {
+        "promotion_no": 1,
+        "model_name": args.model_name,
+        "model_version": args.version,
+        "threshold": args.threshold,
+    }
+    commands = literal_rows(spark, [command], TABLES["model_promotions"])
+    outcome = promotion.promote_named(registry, commands).drop("promotion_no").first()
     tell(**outcome.asDict())
-    return outcome.rolled_back
+    accepted = outcome.outcome in ("promoted", "unchanged")
+    return accepted and registry.champion(args.model_name) is not None
+
+
+def promote_new(spark: SparkSession, args: Namespace) -> bool:
+    """Promote newly registered versions that pass the gate; code 2 if drift blocks one."""
+    policy = policy_of(args)
+    outcomes = promotion.promote_unless_drifting(
+        Registry(spark, args.registry),
+        events_of(spark, args, before=args.reference_end or args.since),
+        events_of(spark, args, since=args.since - promotion.DRIFT_LOOKBACK),
+        args.since,
+        args.output,
+        policy,
+    )
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    tell(candidates_by_outcome=counts)
+    return "drift_blocked" not in counts
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> bool:
+    """Leave a version for the last healthy one, safely repeatable; code 2 if there is none."""
+    registry = Registry(spark, args.registry)
+    is_left = lifecycle.leave_version(
+        registry, args.model_name, args.from_version, args.reason, policy_of(args)
+    )
+    tell(rolled_back=is_left, promoted_version=registry.promoted_version(args.model_name))
+    return is_left
+
+
+def rescore(spark: SparkSession, args: Namespace) -> bool:
+    """Decide again what untrusted versions have decided; code 2 if there is no champion for it."""
+    outcomes = remedy.rescore_untrusted(
+        read_table_at(spark, args.decisions, "model_decisions"),
+        events_of(spark, args),
+        Registry(spark, args.registry),
+        args.output,
+        args.run_at,
+        args.model_name,
+    )
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    tell(transactions_by_outcome=counts)
+    return "no_champion" not in counts
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -123,11 +173,22 @@ def add_commands(commands: Commands) -> None:
     promoting = commands.add(promote, "registry")
     promoting.add_argument("--version", required=True)
     add_policy(promoting)
+    naming = commands.add(set_champion, "registry")
+    naming.add_argument("--version", required=True)
+    naming.add_argument("--threshold", type=float, help="default: 0.5")
+    gating = commands.add(promote_new, "events", "registry", "output")
+    gating.add_argument(
+        "--since", required=True, type=datetime.fromisoformat, help="the earliest registration"
+    )
+    gating.add_argument("--reference-end", type=datetime.fromisoformat, help="default: --since")
+    add_policy(gating)
     rolling_back = commands.add(roll_back, "registry")
+    rolling_back.add_argument("--from-version", required=True, help="the version to leave")
     rolling_back.add_argument("--reason", required=True, help="recorded with the incident")
     add_policy(rolling_back)
     for parser in (
         commands.add(score, "events", "registry", "output"),
+        commands.add(rescore, "decisions", "events", "registry", "output"),
         commands.add(answer, "requests", "registry", "output"),
     ):
         add_time(parser, "--run-at", "names the run, so repeat it on a retry")

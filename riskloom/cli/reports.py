@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from riskloom.cli.arguments import Commands, add_policy, add_time, policy_of, secret, tell
+from riskloom.cli.arguments import Commands, add_policy, add_time, policy_of, tell
 from riskloom.plans.catalog import named_queries
 from riskloom.plans.settings import Settings
 from riskloom.schema import DEFAULT_MODEL_NAME
@@ -21,7 +21,6 @@ def _settings_of(args: Namespace) -> Settings:
         now=args.now,
         reference_end=args.reference_end or current_start,
         current_start=current_start,
-        secret=secret(),
         model_name=args.model_name,
         policy=policy_of(args),
     )

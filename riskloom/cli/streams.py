@@ -14,12 +14,13 @@ from riskloom.cli.arguments import (
     policy_of,
     topic_of,
 )
-from riskloom.functions.times import instant
+from riskloom.operators.privacy import Tokenizer
 from riskloom.schema import TABLES
 from riskloom.sources.data_folder import read_table_at
 from riskloom.sources.registry import Registry
+from riskloom.sources.store import open_store
 from riskloom.sources.tables import stream_files
-from riskloom.streaming import ingest, monitors, scoring
+from riskloom.streaming import ingest, monitors, scoring, store_feed
 from riskloom.streaming.sinks import StreamTarget
 
 
@@ -41,6 +42,13 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     ingest.consume(_messages(spark, args), _target(args)).wait()
 
 
+def feed_store(spark: SparkSession, args: Namespace) -> None:
+    """Stream the topic into the transaction store, and what it refuses into dead letters."""
+    store = open_store(spark, args.store)
+    handler = store_feed.stored_form(Tokenizer.from_environment())
+    store_feed.feed_store(_messages(spark, args), store, _target(args), handler).wait()
+
+
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into a table that holds each transaction once."""
     ingest.deduplicate(_messages(spark, args), _target(args)).wait()
@@ -68,12 +76,12 @@ def watch_input(spark: SparkSession, args: Namespace) -> None:
 
 def watch_drift(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly drift of the topic against stored events up to date."""
-    reference = events_of(spark, args).where(f"event_time < {instant(args.reference_end)}")
+    reference = events_of(spark, args, before=args.reference_end)
     monitors.watch_drift(_messages(spark, args), reference, _target(args), policy_of(args)).wait()
 
 
 def watch_decisions(spark: SparkSession, args: Namespace) -> None:
-    """Keep the decisions per minute up to date."""
+    """Keep the five-minute rates of decisions up to date."""
     decisions = stream_files(spark, args.decisions, TABLES["model_decisions"])
     monitors.watch_decision_rate(decisions, _target(args)).wait()
 
@@ -103,6 +111,7 @@ def add_commands(commands: Commands) -> None:
 
     add(feed_lake, "topic")
     add(consume, "topic")
+    add(feed_store, "topic", "store")
     add(deduplicate, "topic")
     add(index_logs, "logs")
     add(score_stream, "topic", "registry").add_argument(

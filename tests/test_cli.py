@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from riskloom.cli import main
-from riskloom.cli.arguments import SECRET_VARIABLE
+from riskloom.operators.privacy import SECRET_VARIABLE
 from riskloom.session import concurrently
-from tests.rows import add_file, csv_text, delivered, update
+from tests.rows import add_file, at, csv_text, delivered, event, promotion, update, version
 
 # Made up for these tests.
 SECRET = "cli-test-secret"
@@ -54,10 +54,11 @@ def test_from_files_to_decisions(run, tmp_path, small_dir):
     assert run(f"score --events {store} {registry} {output}") == (0, scored)
     requests = f"--requests {small_dir}/scoring_requests.parquet"
     assert run(f"answer {requests} {registry} {output}")[0] == 0
-    assert run(f"roll-back {registry} --reason drill")[0] == 2
+    rollback = f"roll-back {registry} --from-version {trained['model_version']} --reason drill"
+    assert run(rollback)[0] == 2
 
     code, purged = run(f"purge --store {store} --retention-days 1 --now 2026-05-01")
-    assert (code, len(purged["unused_folders"])) == (0, 2)
+    assert (code, len(purged["expired_folders"])) == (2, 2)
     assert run(f"export-csv --events {store} {output}") == (0, {"rows_written": 0})
 
 
@@ -71,6 +72,44 @@ def test_unhealthy_input_ends_with_code_2(run, tmp_path):
     assert run(f"ingest {unlabelled}") == (2, {"rows_written": 0, "files_refused": 1})
 
 
+def test_files_without_rows_are_unhealthy(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_delivery(tmp_path / "in/good%20ü.csv")
+    (tmp_path / "in/header.csv").write_text(csv_text([]))
+    (tmp_path / "in/empty.csv").touch()
+    inspection = run(f"inspect --input {tmp_path}/in --output {tmp_path}/out")
+    assert inspection == (2, {"files": 3, "unhealthy_files": 2})
+
+
+def test_older_versions_can_be_promoted_and_a_retried_rollback_changes_nothing(run, tmp_path):
+    versions = [version("v0"), version("v1"), version("v2"), version("bad", artifact="{}")]
+    add_file(tmp_path, "model_versions", versions)
+    add_file(tmp_path, "model_promotions", [promotion(n, f"v{n}") for n in range(3)])
+    registry = f"--registry {tmp_path}"
+    for _ in range(2):
+        outcome = run(f"roll-back {registry} --from-version v2 --reason errors")
+        assert outcome == (0, {"rolled_back": True, "promoted_version": "v1"})
+    assert run(f"roll-back {registry} --from-version v0 --reason typo") == (2, {})
+    promoted = {"passed": True, "promoted_version": "v0"}
+    assert run(f"promote {registry} --version v0") == (0, promoted)
+    for command, code, outcome in [
+        ("v1 --threshold 0.3", 0, "promoted"),
+        ("v1 --threshold 0.3", 0, "unchanged"),
+        ("v2 --threshold nan", 2, "bad_threshold"),
+        ("bad", 2, "promoted"),
+    ]:
+        ended, summary = run(f"set-champion {registry} --version {command}")
+        assert (ended, summary["outcome"]) == (code, outcome)
+
+
+def test_a_promotion_that_drift_blocks_ends_with_code_2(run, tmp_path):
+    add_file(tmp_path, "model_versions", [version("v1")])
+    events = add_file(tmp_path, "transaction_events", [event("old", event_time=at(days=-30))])
+    command = f"promote-new --events {events} --registry {tmp_path} --output {tmp_path}/out"
+    blocked = {"candidates_by_outcome": {"drift_blocked": 1}}
+    assert run(f"{command} --since 2026-04-20") == (2, blocked)
+
+
 def test_critical_drift_ends_with_code_2_after_the_report_is_written(run, tmp_path):
     before = write_delivery(tmp_path / "a.csv")
     after = write_delivery(tmp_path / "b.csv", factor=40)
@@ -119,13 +158,16 @@ def test_every_other_command_writes_its_output(spark, small_dir, tmp_path, monke
         f"redact-logs {logs} {batch}": "redacted",
         f"retrain {events} --registry {{0}} --solver descent": "model_promotions.parquet",
         f"consume {topic} {stream}": "dead_letters",
+        f"feed-store {topic} --store {{0}}/store {stream}": "store",
+        f"rescore {decisions} {events} --registry {small_dir} {batch}": "decision_log",
+        f"erase-derived --data {small_dir} --outputs {{0}}/none {batch}": ".",
         f"deduplicate {topic} {stream}": "transactions",
         f"index-logs {logs} {stream}": "logs",
         f"score-stream {topic} --registry {small_dir} {stream}": "decisions",
         f"score-stream {topic} --registry {small_dir} --follow-promotions {stream}": "decisions",
         f"watch-input {topic} {stream}": "input_quality",
         f"watch-drift {topic} {events} {stream}": "hourly_drift",
-        f"watch-decisions {decisions} {stream}": "decisions_per_minute",
+        f"watch-decisions {decisions} {stream}": "decision_rates",
         f"watch-latency {requests} {stream}": "latency",
         f"watch-outcomes {decisions} {updates} {stream}": "outcomes",
     }
