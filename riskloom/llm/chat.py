@@ -170,7 +170,10 @@ def format_conversations(
     columns are ignored.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    cleaned = turns.select("conv_id", F.col("turn").cast("long"), role, text_or_empty().alias("text"))
-    return _in_order(cleaned, chunk_turns).select(
-        "conv_id", "position", _segments(template).alias("segments"), _fault(template).alias("fault")
+    turn, text = F.col("turn").cast("long"), text_or_empty().alias("text")
+    return _in_order(turns.select("conv_id", turn, role, text), chunk_turns).select(
+        "conv_id",
+        "position",
+        _segments(template).alias("segments"),
+        _fault(template).alias("fault"),
     )

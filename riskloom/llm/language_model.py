@@ -10,7 +10,7 @@ Slices follow from the texts, so the model does not depend on the cluster or the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -116,7 +116,7 @@ class LanguageModel(NamedTuple):
 
 
 def encode_texts(docs: DataFrame, is_training: Column, ranks: dict[bytes, int]) -> DataFrame:
-    """Each row's ``key``, whether it is for ``training``, and its ``text`` as packed subword ids."""
+    """Each row's ``key``, whether it is for ``training``, and its ``text`` as packed ids."""
     shared = share(docs.sparkSession, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,9 @@ def encode_texts(docs: DataFrame, is_training: Column, ranks: dict[bytes, int])
     return texts.mapInArrow(encode, f"{KEY_SCHEMA}, training boolean, text binary, n_subwords long")
 
 
-def _sum_over_corpus(encoded: DataFrame, size: int, vector_of) -> np.ndarray:
+def _sum_over_corpus(
+    encoded: DataFrame, size: int, vector_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Sum ``vector_of(ids, bounds)``, a vector of a fixed ``size``, over all blocks of texts."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,21 +147,27 @@ def _sum_over_corpus(encoded: DataFrame, size: int, vector_of) -> np.ndarray:
     return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), size)
 
 
-def _warm_up(model: LanguageModel, optimiser: Adam, encoded: DataFrame, settings: LanguageModelSettings) -> None:
-    """Take small steps on the first texts in a seeded order, up to the bounds of the settings."""
+def _warm_up_texts(encoded: DataFrame, settings: LanguageModelSettings) -> pa.Array:
+    """The first texts in a seeded order, up to the bounds of the settings."""
     lot = F.xxhash64(F.lit(settings.seed), "key").alias("lot")
-    sizes = encoded.where(F.col("n_subwords") <= settings.warm_up_tokens).select(lot, "n_subwords")
-    first = sizes.distinct().orderBy("lot").limit(settings.warm_up_texts).toArrow()
+    fitting = encoded.where(F.col("n_subwords") <= settings.warm_up_tokens)
+    sizes = fitting.select(lot, "n_subwords").distinct()
+    first = sizes.orderBy("lot").limit(settings.warm_up_texts).toArrow()
     lots = first["lot"].to_numpy()[np.cumsum(first["n_subwords"]) <= settings.warm_up_tokens]
-    if not len(lots):
-        return
-    sample = encoded.where((F.col("n_subwords") <= settings.warm_up_tokens) & (lot <= int(lots[-1])))
-    texts = sample.select(lot, "text").distinct().toArrow().sort_by("lot")["text"]
-    windows, _ = model.vocabulary.windows(*_ids(texts.combine_chunks()))
-    rng, starts = np.random.default_rng(settings.seed), range(0, len(windows.targets), _CHUNKS_AT_ONCE)
-    for step, start in enumerate(np.resize(rng.permutation(starts), settings.warm_up_steps)):
+    sample = fitting.where(lot <= int(lots[-1]) if len(lots) else "false")
+    return sample.select(lot, "text").distinct().toArrow().sort_by("lot")["text"].combine_chunks()
+
+
+def _warm_up(
+    model: LanguageModel, optimiser: Adam, texts: pa.Array, settings: LanguageModelSettings
+) -> None:
+    windows, _ = model.vocabulary.windows(*_ids(texts))
+    rng = np.random.default_rng(settings.seed)
+    starts = rng.permutation(range(0, len(windows.targets), _CHUNKS_AT_ONCE))
+    for step, start in enumerate(np.resize(starts, settings.warm_up_steps)):
         batch = windows.part(start, _CHUNKS_AT_ONCE)
-        means = {name: total / batch.real.sum() for name, total in model.gradient_sums(batch).items()}
+        sums = model.gradient_sums(batch)
+        means = {name: total / batch.real.sum() for name, total in sums.items()}
         optimiser.step(means, settings.warm_up_rate * (1 - step / settings.warm_up_steps))
 
 
@@ -171,28 +179,32 @@ def _mean_gradients(model: LanguageModel, encoded: DataFrame) -> Weights:
         sums = shared.value.gradient_sums(shared.value.vocabulary.windows(ids, bounds)[0])
         return np.concatenate([[len(ids)], *(total.ravel() for total in sums.values())])
 
-    cuts = np.cumsum([1, *(value.size for value in model.weights.values())])
-    (tokens,), *sums = np.split(_sum_over_corpus(encoded, cuts[-1], tokens_and_gradients), cuts[:-1])
+    *cuts, size = np.cumsum([1, *(value.size for value in model.weights.values())])
+    (tokens,), *sums = np.split(_sum_over_corpus(encoded, size, tokens_and_gradients), cuts)
     shared.destroy()
     pairs = zip(model.weights.items(), sums, strict=True)
     return {name: total.reshape(value.shape) / max(tokens, 1) for (name, value), total in pairs}
 
 
-def fit_language_model(encoded: DataFrame, id_count: int, settings: LanguageModelSettings) -> LanguageModel:
+def fit_language_model(
+    encoded: DataFrame, id_count: int, settings: LanguageModelSettings
+) -> LanguageModel:
     """Train on all rows of ``encode_texts`` given. Without any, the network stays as it starts."""
-    counts = _sum_over_corpus(encoded, id_count, lambda ids, _: np.bincount(ids, minlength=id_count))
+    counts = _sum_over_corpus(encoded, id_count, lambda ids, _: np.bincount(ids, None, id_count))
     vocabulary, rng = Vocabulary.of(counts, settings.classes), np.random.default_rng(settings.seed)
     weights = initial_weights(rng, vocabulary.rows.max() + 1, settings.width, settings.classes)
     model, optimiser = LanguageModel(vocabulary, weights), Adam(weights)
-    _warm_up(model, optimiser, encoded, settings)
+    if len(texts := _warm_up_texts(encoded, settings)):
+        _warm_up(model, optimiser, texts, settings)
     slice_no = F.pmod(F.xxhash64("key"), F.lit(settings.corpus_steps))
     for step in range(settings.corpus_steps):
-        optimiser.step(_mean_gradients(model, encoded.where(slice_no == step)), settings.corpus_rate)
+        gradients = _mean_gradients(model, encoded.where(slice_no == step))
+        optimiser.step(gradients, settings.corpus_rate)
     return model
 
 
 def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``key``, ``n_subwords`` and log10 probability ``score`` of each row of ``encode_texts``."""
+    """The ``key``, ``n_subwords`` and log10 probability ``score`` of each encoded row."""
     shared = share(encoded.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -132,7 +132,7 @@ def hypergeometric(good: Column, total: Column, drawn: Column, seed: Column) ->
 
 
 def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
-    """Halve each node's ``shards``, drawing the first half's blocks from one source after another."""
+    """Halve each node's ``shards``, drawing the first half's blocks source by source."""
     half = F.expr("shards div 2")
     total = F.expr("aggregate(quotas, 0L, (sum, quota) -> sum + quota.blocks)")
 
@@ -153,12 +153,11 @@ def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
 
     wanted = F.call_function("div", total * half, F.col("shards"))
     counts = F.aggregate("quotas", urn(total, wanted, F.array().cast("array<long>")), draw)
-    halves = """inline(array(
-        struct(shard, shards div 2 AS shards, zip_with(quotas, counts, (q, count) ->
-            struct(q.no AS no, q.first AS first, count AS blocks)) AS quotas),
+    shares = "zip_with(quotas, counts, (q, n) -> struct(q.no AS no, {} AS first, {} AS blocks))"
+    halves = f"""inline(array(
+        struct(shard, shards div 2 AS shards, {shares.format("q.first", "n")} AS quotas),
         struct(shard + shards div 2 AS shard, shards - shards div 2 AS shards,
-            zip_with(quotas, counts, (q, count) ->
-            struct(q.no AS no, q.first + count AS first, q.blocks - count AS blocks)) AS quotas)))"""
+            {shares.format("q.first + n", "q.blocks - n")} AS quotas)))"""
     children = nodes.withColumn("counts", counts["counts"]).selectExpr(halves).where("shards > 0")
     return children.withColumn("quotas", F.expr("filter(quotas, quota -> quota.blocks > 0)"))
 
@@ -210,8 +209,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     middle = F.expr("copy div rows * source_size + words_before + (copy % rows + 0.5D) * size")
     block = F.floor(middle / settings.block_words)
     shift = F.pmod(F.xxhash64(F.lit(settings.seed), "origin"), F.col("blocks"))
-    rank = (block * _PERMUTING_PRIME + shift) % F.col("blocks")
-    taken = copies.where(middle < F.col("target")).select("member", "copy", "no", rank.alias("rank"))
+    rank = ((block * _PERMUTING_PRIME + shift) % F.col("blocks")).alias("rank")
+    taken = copies.where(middle < F.col("target")).select("member", "copy", "no", rank)
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "copy", "member"), "member", "copy"
     )
@@ -246,4 +245,5 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     added = ["copy", "shard", "position"]
     rows = docs.drop(*added).select(_member_key(), F.struct("*").alias("row"))
     drawn = rows.dropDuplicates(["member"]).join(checkpoint(mix.draws), "member")
-    return drawn.select("row.*", *added).repartition("shard").sortWithinPartitions("shard", "position")
+    sharded = drawn.select("row.*", *added).repartition("shard")
+    return sharded.sortWithinPartitions("shard", "position")

@@ -72,7 +72,8 @@ class Block(NamedTuple):
         bounds = bounds_of(lengths)
         data = np.empty(bounds[-1], np.uint8)
         for first, end in even_cuts(bounds, 1 << 17):
-            data[bounds[first] : bounds[end]] = self.data[ranges(starts[first:end], lengths[first:end])]
+            places = ranges(starts[first:end], lengths[first:end])
+            data[bounds[first] : bounds[end]] = self.data[places]
         return binary_array(data, bounds)
 
 
@@ -236,7 +237,8 @@ class _Steps:
         places, counts, ids = places[sent], counts[sent], _unpacked(messages, "ids", np.int64)[sent]
 
         piece_bounds = bounds_of(counts + self.min_bytes - 1)
-        pieces = binary_array(_unpacked(messages, "pieces", np.uint8), piece_bounds).dictionary_encode()
+        received = binary_array(_unpacked(messages, "pieces", np.uint8), piece_bounds)
+        pieces = received.dictionary_encode()
         piece_nos, (data, bounds) = pieces.indices.to_numpy(), flat_bytes(pieces.dictionary)
         suffix_bounds = bounds_of(np.diff(bounds) - self.min_bytes + 1)
         classes = self._suffix_classes(data, ranges(bounds[:-1], np.diff(suffix_bounds)))

@@ -38,7 +38,9 @@ class Subwords:
     """Encodes texts word by word, with A-Z in lower case and one blank before each word."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._encoding = tiktoken.Encoding("words", pat_str=_PART, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_PART, mergeable_ranks=ranks, special_tokens={}
+        )
         self._end = end_id(ranks)
         self._begins_word = np.zeros(self._end, bool)
         self._begins_word[[rank for piece, rank in ranks.items() if piece[:1] == b" "]] = True

@@ -113,7 +113,8 @@ class CoverSorter:
         while pending:
             bucket = pending.pop()
             if len(bucket) > bucket_size:
-                before = self._precede(bucket, self._sort_bucket(rng.choice(bucket, 2, False), rng)[1])
+                _, splitter = self._sort_bucket(rng.choice(bucket, 2, replace=False), rng)
+                before = self._precede(bucket, splitter)
                 pending += [bucket[~before], bucket[before]]
             elif len(bucket):
                 yield self._sort_bucket(bucket, rng)

@@ -5,7 +5,6 @@ network scores every overlapping window of a text, and a text is as toxic as its
 fitted in NumPy on a bounded sample of labelled texts; scoring needs no shuffle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -86,7 +85,8 @@ class Tokens(NamedTuple):
     def windows(self, text_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' windows as columns of word numbers, padded with -1, and each text's bounds."""
         starts, ends = self.bounds[text_nos], self.bounds[text_nos + 1]
-        counts = 1 + np.maximum(ends - starts - WINDOW_WORDS + WINDOW_STRIDE - 1, 0) // WINDOW_STRIDE
+        beyond_first = np.maximum(ends - starts - WINDOW_WORDS, 0)
+        counts = 1 + (beyond_first + WINDOW_STRIDE - 1) // WINDOW_STRIDE
         first = np.repeat(starts, counts) + WINDOW_STRIDE * ranges(np.zeros_like(counts), counts)
         places = first + np.arange(WINDOW_WORDS)[:, None]
         places[places >= np.repeat(ends, counts)] = -1
@@ -119,10 +119,13 @@ class ToxicityModel(NamedTuple):
     network: Weights
     leniency: float = 0.0
 
-    def inputs(self, word_rows: np.ndarray, ngram_rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def inputs(
+        self, word_rows: np.ndarray, ngram_rows: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The input vector of each word, and a last row of zeros for padding."""
         spelled = np.add.reduceat(self.ngrams.vectors.take(ngram_rows, axis=0), bounds[:-1])
-        return np.pad(np.hstack((self.words.vectors[word_rows], np.tanh(spelled))), ((0, 1), (0, 0)))
+        vectors = np.hstack((self.words.vectors[word_rows], np.tanh(spelled)))
+        return np.pad(vectors, ((0, 1), (0, 0)))
 
     def window_logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The network's logit for each column of ``windows``."""
@@ -235,7 +238,10 @@ class _Trainer:
         dropped = np.flatnonzero(rng.random(len(words)) < _WORD_DROPOUT * inputs[:-1, size])
         inputs[dropped, :size], word_rows[dropped] = 0, -1
         evidence = inputs[:, 0] + inputs[:, size]
-        badness = evidence[windows].max(axis=0) if is_early else model.window_logits(inputs, windows)
+        if is_early:
+            badness = evidence[windows].max(axis=0)
+        else:
+            badness = model.window_logits(inputs, windows)
         worst = windows[:, np.lexsort((-badness, owners(bounds)))[bounds[:-1]]]
         worst = _recut(worst, evidence[worst].argmax(axis=0), rng)
 
@@ -286,18 +292,19 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
 
     They are chosen by keys and sizes, so no text outside the sample is shuffled.
     """
-    verdicts = labels.select(document_id(), F.col("toxic").try_cast("int").alias("toxic"))
-    verdicts = verdicts.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = docs.select(document_id(), document_key(), F.octet_length(text_or_empty()).alias("size"))
+    marks = labels.select(document_id(), F.col("toxic").try_cast("int").alias("toxic"))
+    verdicts = marks.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = (
-        sizes.join(verdicts, "doc_id")
+        docs.select(document_id(), document_key(), F.octet_length(text_or_empty()).alias("size"))
+        .join(verdicts, "doc_id")
         .where(F.col("size") <= settings.max_bytes_per_class)
         .groupBy(F.xxhash64(F.lit(settings.seed), "key.text_hash").alias("lot"))
         .agg(F.min("key").alias("key"), F.max("size").alias("size"), F.max("toxic").alias("toxic"))
     )
     clean = texts.where("toxic = 0").orderBy("lot").limit(settings.max_clean_texts)
     toxic = texts.where("toxic = 1").orderBy("lot").limit(settings.max_toxic_texts)
-    filled = clean.union(toxic).selectExpr("*", "sum(size) OVER (PARTITION BY toxic ORDER BY lot) AS up_to")
+    up_to = F.expr("sum(size) OVER (PARTITION BY toxic ORDER BY lot)")
+    filled = clean.union(toxic).withColumn("up_to", up_to)
     # At most max_clean_texts + max_toxic_texts keys.
     chosen = F.broadcast(filled.where(F.col("up_to") <= settings.max_bytes_per_class))
     sample = docs.select(document_key(), _valid_text()).join(chosen, "key")
@@ -327,7 +334,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return toxicity(_valid_text())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM
+) -> DataFrame:
     """Per row: ``doc_id``, its ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
     Only the text counts, all of it, so repeated rows and null ids need no rule. A null or wordless

@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import SPLIT_AT_SPACE, bounds_of, list_array, owners, split_words, text_blocks
+from riskloom.llm.arrays import (
+    SPLIT_AT_SPACE,
+    bounds_of,
+    list_array,
+    owners,
+    split_words,
+    text_blocks,
+)
 from riskloom.llm.documents import KEY_SCHEMA, document_key, utf8_text
 from riskloom.llm.sharing import share
 from riskloom.workspace import checkpoint, staging

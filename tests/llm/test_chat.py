@@ -21,7 +21,7 @@ def in_order(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
         conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
-    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in conversations.items()}
+    return {key: [turn[2:] for turn in sorted(turns)] for key, turns in conversations.items()}
 
 
 def expected_digests(rows):
@@ -51,7 +51,8 @@ def hostile_rows():
 
 
 def test_digests_equal_those_of_the_input(spark, small_dir):
-    rows = sample_rows(small_dir, "conversations", "conv_id", "turn", "role", "text") + hostile_rows()
+    rows = sample_rows(small_dir, "conversations", "conv_id", "turn", "role", "text")
+    rows += hostile_rows()
     digests = conversation_digests(format_conversations(turns_table(spark, rows), chunk_turns=4))
     assert bag(digests, *digests.columns[:5]) == Counter(expected_digests(rows))
 
@@ -81,9 +82,9 @@ def test_the_machine_rejects_bad_orders_across_chunks(spark):
     faults = {"suaua": None, "uau": None, "a": "unexpected_role", "uaau": "unexpected_role"}
     faults |= {"uasu": "unexpected_role", "s": "unfinished", "ut": "unknown_role"}
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
-    rows = [(no, at, roles[r], "x") for no, order in enumerate(faults) for at, r in enumerate(order)]
+    rows = [(n, at, roles[r], "x") for n, order in enumerate(faults) for at, r in enumerate(order)]
     digests = conversation_digests(format_conversations(turns_table(spark, rows), chunk_turns=2))
-    assert [row.first_fault for row in digests.orderBy("conv_id").collect()] == list(faults.values())
+    assert bag(digests, "conv_id", "first_fault") == Counter(enumerate(faults.values()))
 
 
 def test_no_turns_give_no_conversations(spark):

@@ -76,4 +76,5 @@ def test_longest_matches_are_located_and_never_cross_documents(spark):
 
 
 def test_an_empty_benchmark_removes_nothing(spark):
-    assert drop_contaminated(documents(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())
+    kept = drop_contaminated(documents(spark, odd_rows()), benchmark(spark, []))
+    assert kept.count() == len(odd_rows())

@@ -41,7 +41,8 @@ def assert_same_scores(found, expected):
 
 @pytest.fixture
 def tiny_model():
-    rng, vocabulary = np.random.default_rng(0), Vocabulary.of(np.array([9, 0, 4, 30, 1, 0, 2, 5]), 4)
+    rng = np.random.default_rng(0)
+    vocabulary = Vocabulary.of(np.array([9, 0, 4, 30, 1, 0, 2, 5]), 4)
     weights = initial_weights(rng, 7, 4, 4)
     return LanguageModel(vocabulary, {k: rng.normal(0, 0.6, v.shape) for k, v in weights.items()})
 
@@ -64,7 +65,7 @@ def test_gradients_equal_finite_differences(tiny_model):
 @pytest.mark.parametrize("length", [1, 15, 16, 17, 40, 1536, 4000])
 def test_the_continuations_of_a_text_share_its_probability(tiny_model, length):
     text = np.random.default_rng(length).integers(8, size=length)
-    own, *longer = log10_probabilities(tiny_model, text, *(np.append(text, last) for last in range(8)))
+    own, *longer = log10_probabilities(tiny_model, text, *(np.append(text, n) for n in range(8)))
     assert sum(10 ** (score - own) for score in longer) == pytest.approx(1)
 
 
@@ -72,7 +73,7 @@ def test_subwords_spell_the_words_of_each_text():
     ranks, texts = read_ranks(), [text or "" for _, text in odd_rows()] + ["<|endoftext|> X"]
     pieces = {rank: piece for piece, rank in ranks.items()} | {end_id(ranks): b"$"}
     ids, bounds = Subwords(ranks).encode(pa.array(texts))
-    spelled = [b"".join(map(pieces.get, part.tolist())).decode() for part in np.split(ids, bounds[1:-1])]
+    spelled = [b"".join(map(pieces.get, part)).decode() for part in np.split(ids, bounds[1:-1])]
     assert spelled == ["".join(f" {w}" for w in words_of(ascii_lower(t))) + "$" for t in texts]
 
 

@@ -25,7 +25,8 @@ def expected(rows):
 
 
 def test_the_report_equals_brute_force(spark, medium_dir):
-    assert bag(queries.repeated_lines(spark, medium_dir), *COLUMNS) == expected(sample_rows(medium_dir))
+    report = queries.repeated_lines(spark, medium_dir)
+    assert bag(report, *COLUMNS) == expected(sample_rows(medium_dir))
 
 
 def test_few_distinct_lines_and_odd_rows(spark, as_on_a_cluster):
@@ -42,7 +43,7 @@ def test_overlapping_and_touching_windows_merge(spark):
 
 
 def test_the_filter_drops_only_documents_that_lost_all_words(spark):
-    docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "a\nb\nc\nd"), (4, None), (5, "")])
+    docs = documents(spark, enumerate(["a\nb\nc", "a\nb\nc\n", "a\nb\nc\nd", None, ""], 1))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == Counter([(1, "a\nb\nc"), (3, "d"), (4, None), (5, "")])

@@ -41,7 +41,8 @@ def assert_meets_targets(report, rows):
     targets = reshared_targets({source: sum(each) for source, each in sizes.items()})
     for row in report:
         assert row.taken in (0, row.size, 2 * row.size)
-        assert (row.source_size, row.target) == pytest.approx((sum(sizes[row.source]), targets[row.source]))
+        assert row.source_size == sum(sizes[row.source])
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= max(sizes[row.source]) / 2
 
 
@@ -55,9 +56,10 @@ def test_odd_rows_give_the_same_mix_in_any_layout(spark, as_on_a_cluster):
     names = ["hot", "hot", None, "", "Z", "￿", "😀"]
     sources = ["blank" if not words_of(text) else names[len(text) % 7] for _, text in rows]
     docs, settings = documents(spark, rows, sources), MixSettings(block_words=300, min_shards=5)
-    mix, again = (plan_mix(d, cyclic_weights(d, (3, 1, 2)), settings) for d in (docs, docs.repartition(7)))
+    weights = cyclic_weights(docs, (3, 1, 2))
+    mix, again = (plan_mix(table, weights, settings) for table in (docs, docs.repartition(7)))
     report = mix_report(mix).collect()
-    assert_meets_targets(report, [(*row, source) for row, source in zip(rows, sources, strict=True)])
+    assert_meets_targets(report, [(*row, name) for row, name in zip(rows, sources, strict=True)])
 
     written = mixed_documents(docs, again)
     places = bag(written, "doc_id", "shard", "position")
@@ -70,7 +72,8 @@ def test_odd_rows_give_the_same_mix_in_any_layout(spark, as_on_a_cluster):
 
 def test_sources_without_a_positive_weight_give_nothing(spark):
     docs = documents(spark, [(no, "a b c") for no in range(4)], ["in", "zero", "null", "absent"])
-    weights = spark.createDataFrame([("in", 1), ("zero", 0), ("null", None)], "source string, weight int")
+    stated = [("in", 1), ("zero", 0), ("null", None)]
+    weights = spark.createDataFrame(stated, "source string, weight int")
     taken = dict(bag(mix_report(plan_mix(docs, weights)), "source", "taken").keys())
     assert taken == {"in": 6, "zero": 0, "null": 0, "absent": 0}
 
@@ -78,7 +81,8 @@ def test_sources_without_a_positive_weight_give_nothing(spark):
 @pytest.mark.parametrize("shards", [1, 13, 300])
 def test_the_tree_splits_quotas_exactly_into_even_shards(spark, shards):
     quotas = {1: 50_000, 2: 700, 3: 0, 4: 1, 5: 9_000}
-    split = shard_quotas(spark.createDataFrame(quotas.items(), "no int, blocks long"), shards, 1).collect()
+    table = spark.createDataFrame(quotas.items(), "no int, blocks long")
+    split = shard_quotas(table, shards, seed=1).collect()
     ranks, sizes = defaultdict(list), Counter()
     for shard, no, first, blocks in split:
         ranks[no] += range(first, first + blocks)

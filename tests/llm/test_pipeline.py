@@ -34,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
     (item,), *_ = sample_rows(medium_dir, "benchmark", "text")
     clean = {5000: lines, 5001: long_line, 5002: f"{lines}\n{prose(21, 30)}"}
     # The insult is made up for the test.
-    planted = [f"{prose(22, 50)} worthless idiot moron", lines, f"{long_line} x", f"{prose(23, 300)} {item}"]
+    insult = f"{prose(22, 50)} worthless idiot moron"
+    planted = [insult, lines, f"{long_line} x", f"{prose(23, 300)} {item}"]
     rows = [*sample_rows(medium_dir), *odd_rows(), *clean.items(), *enumerate(planted, 6000)]
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     for stage_no, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):

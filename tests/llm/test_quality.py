@@ -11,7 +11,7 @@ from riskloom.llm import queries
 from riskloom.llm.quality import fit_label_model, judge_quality, quality_signals
 from tests.llm.corpora import bag, documents, odd_rows, sample_rows, words_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_counts(doc_id, text):
@@ -21,7 +21,8 @@ def base_counts(doc_id, text):
     repeats = len({at + no for at, w in enumerate(windows) if times[w] > 1 for no in range(5)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    doubled = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, doubled, repeats, failed
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +44,11 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(verdicts, medium_di
 
 def test_odd_rows(spark):
     rng = random.Random(0)
-    rows = [(no, "".join(rng.choices(["a ", "b ", "#\n", "\n", "😀\r\n"], k=no))) for no in range(70)]
+    rows = [(n, "".join(rng.choices(["a ", "b ", "#\n", "\n", "😀\r\n"], k=n))) for n in range(70)]
     rows += odd_rows()
     judged = judge_quality(documents(spark, rows))
     assert bag(judged, *BASE) == Counter(base_counts(*row) for row in rows)
-    assert judged.where("quality BETWEEN 0 AND 1 AND NOT (kept AND base_failed)").count() == len(rows)
+    assert all(0 <= r.quality <= 1 and not (r.kept and r.base_failed) for r in judged.collect())
 
 
 def test_accuracies_are_recovered_from_votes_alone():

@@ -13,8 +13,12 @@ from riskloom.llm.secrets import BASE_RULES, FORMAT_RULES, scan_secrets
 from riskloom.llm.trigrams import EVERY_TEXT, TrigramIndex, trigram_query, trigrams_in
 from tests.llm.corpora import bag, documents, odd_rows, sample_rows
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FULL_SCANS = (("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
+NAMES = "password|passwd|secret|token|api_?key"
+FULL_SCANS = (
+    ("assign", rf"""(?ia)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+)
 
 _ATOMS = st.sampled_from(["a", "bab", "aBb", "éa", "[ab]", "[^a]", ".", r"\b", "(?=a)", "(?i:AB)"])
 patterns = st.recursive(
@@ -46,7 +50,7 @@ def candidates(pattern, texts):
 @settings(deadline=None, max_examples=300, database=None)
 @given(patterns, st.randoms(use_true_random=True))
 def test_every_matching_text_is_a_candidate(pattern, rng):
-    texts = ["".join(rng.choices(["a", "b", "bab", "aBb", "é", " "], k=no % 9)) for no in range(200)]
+    texts = ["".join(rng.choices(["a", "b", "bab", "aBb", "é", " "], k=n % 9)) for n in range(200)]
     matching = {no for no, text in enumerate(texts) if re.search(pattern, text, re.ASCII)}
     assert matching <= set(candidates(pattern, texts))
 

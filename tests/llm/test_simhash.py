@@ -90,7 +90,8 @@ def test_crowded_buckets_lose_no_link(spark, segments):
     rng = random.Random(segments)
     prints = [rng.getrandbits(64) for _ in range(8)]
     for _ in range(400):
-        prints.append(rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(3, 5))))
+        flipped = rng.sample(range(64), rng.randint(3, 5))
+        prints.append(rng.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = set(np.array(prints, np.uint64).view(np.int64).tolist())
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     links = fingerprint_links(distinct, 4, segments, tile_rows=2).collect()
@@ -99,7 +100,10 @@ def test_crowded_buckets_lose_no_link(spark, segments):
 
 @pytest.mark.parametrize(("distance", "segments"), [(0, 3), (3, 4), (4, 2), (4, 3), (4, 6), (7, 4)])
 def test_every_close_pair_falls_in_some_ball(distance, segments):
-    balls = [(mask & ALL_BITS, {f & ALL_BITS for f in flips}) for mask, flips in segment_balls(distance, segments)]
+    balls = [
+        (mask & ALL_BITS, {flip & ALL_BITS for flip in flips})
+        for mask, flips in segment_balls(distance, segments)
+    ]
     rng = random.Random(0)
     for _ in range(3000):
         difference = sum(1 << bit for bit in rng.sample(range(64), distance))

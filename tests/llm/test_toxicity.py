@@ -54,7 +54,7 @@ def test_held_out_sample_labels_are_predicted(spark, sample_tables):
     folder = f"{sample_tables}/sf0.1"
     labels = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
     held_out = queries.toxicity_scores(spark, folder).where("held_out").collect()
-    counts = Counter((labels[row.doc_id], row.predicted) for row in held_out if row.doc_id in labels)
+    counts = Counter((labels.get(row.doc_id), row.predicted) for row in held_out)
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0])
     assert counts[0, 1] <= 0.01 * (counts[0, 1] + counts[0, 0])
 
@@ -74,7 +74,8 @@ def test_characters_give_away_an_unseen_insult(model):
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "you snarfle")])
     scored, kept = score_toxicity(docs, model), drop_toxic(docs, model)
-    assert bag(scored.where("score BETWEEN 0 AND 1"), "predicted") == {(0,): len(odd_rows()), (1,): 1}
+    verdicts = bag(scored.where("score BETWEEN 0 AND 1"), "predicted")
+    assert verdicts == {(0,): len(odd_rows()), (1,): 1}
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(odd_rows())
 
 
