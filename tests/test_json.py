@@ -23,9 +23,9 @@ def topic(spark, *members: str):
 
 @pytest.mark.parametrize("value", [REPEATED_KEY, DEEP, "9" * 1200], ids=["keys", "deep", "long"])
 def test_an_awkward_value_affects_only_its_own_field(spark, value):
-    lines = log_table(spark, f'{{"status_code":{value},"customer_id":"c-secret","duration_ms":1e2}}')
-    parsed = logs.parse_log_lines(lines)
-    assert tuples(parsed, "is_json", "message", "status_code", "duration_ms") == [(True, None, None, 100)]
+    lines = log_table(spark, f'{{"status_code":{value},"customer_id":"c1","duration_ms":1e2}}')
+    parsed = tuples(logs.parse_log_lines(lines), "is_json", "message", "status_code", "duration_ms")
+    assert parsed == [(True, None, None, 100)]
     assert tuples(logs.leaked_keys(lines), "leaked_key") == [("customer_id",)]
     redacted = f'{{"status_code":{value},"duration_ms":1e2}}'
     assert tuples(logs.redact(lines), "redacted_line", "removed_keys") == [(redacted, 1)]

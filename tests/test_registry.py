@@ -100,8 +100,10 @@ def test_commands_are_recorded_in_their_order_after_the_earlier_promotions(spark
 
 def test_only_critical_or_unknown_drift_blocks_and_a_rerun_promotes_nothing(spark, tmp_path):
     def day_of_events(day: int, amounts: list[int]) -> list[dict]:
-        time = at(days=day)
-        return [event(f"{day}/{n}", event_time=time, amount=Decimal(a)) for n, a in enumerate(amounts)]
+        return [
+            event(f"{day}/{n}", event_time=at(days=day), amount=Decimal(amount))
+            for n, amount in enumerate(amounts)
+        ]
 
     usual = list(range(1, 101))
     reference = frame(spark, "transaction_events", day_of_events(-50, usual))

@@ -106,7 +106,8 @@ def test_without_a_champion_only_the_shape_of_a_request_is_judged(spark):
 
 
 @pytest.mark.parametrize(
-    ("ids", "fault"), [(["a", "a"], "primary_key on request_id"), ([None], "not_null on request_id")]
+    ("ids", "fault"),
+    [(["a", "a"], "primary_key on request_id"), ([None], "not_null on request_id")],
 )
 def test_decisions_that_break_a_constraint_leave_nothing(spark, champion, tmp_path, ids, fault):
     events = frame(spark, "transaction_events", map(event, ids))

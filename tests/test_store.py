@@ -133,7 +133,8 @@ def test_merging_labels_changes_nothing_else(spark, store, path):
 def test_verdicts_merged_in_separate_runs_give_one_label_in_any_order(spark, store, path, order):
     updates = [update(1, "recent", 1, at(days=5)), update(2, "recent", 0, at(days=1))]
     for one in updates[::order]:
-        merge_labels(frame(spark, "label_updates", [one]), open_store(spark, str(path)), path.parent)
+        reopened = open_store(spark, str(path))
+        merge_labels(frame(spark, "label_updates", [one]), reopened, path.parent)
     assert content(spark, path)[1]["label"] == 1
 
 
@@ -147,7 +148,8 @@ def test_a_load_refuses_a_folder_of_plain_files(spark, path):
 def test_reading_a_period_lists_only_its_days(spark, store, path):
     recent = read_events(spark, str(path.parent), since=at(days=-1) + TICK)
     days = {Path(file).parent.name for file in recent.inputFiles()}
-    assert days == {"event_date=2026-04-26", "event_date=2026-04-27"} and dicts(recent) == EVENTS[2:]
+    assert days == {"event_date=2026-04-26", "event_date=2026-04-27"}
+    assert dicts(recent) == EVENTS[2:]
 
 
 def test_appended_folders_are_merged_when_they_become_many(spark, store, path, monkeypatch):

@@ -172,14 +172,15 @@ def test_a_handler_can_refuse_or_raise_on_single_messages(spark, tmp_path):
             "*", "assert_true(amount != 13, 'unlucky') IS NULL", "IF(amount = 7, 'odd', NULL)"
         ).toDF(*records.columns, "checked", "error")
 
-    amounts = [1, 13, 7, 4, -1]
-    add_file(tmp_path, MESSAGES, [message(n, fields(amount=a), n % 2) for n, a in enumerate(amounts)])
+    amounts = enumerate([1, 13, 7, 4, -1])
+    add_file(tmp_path, MESSAGES, [message(n, fields(amount=a), n % 2) for n, a in amounts])
     target = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
     handled = ingest.consume(stream_table(spark, str(tmp_path), MESSAGES), target, handler).finish()
     assert tuples(handled, "amount") == [(1,), (4,)]
     dead = dicts(spark.read.parquet(f"{tmp_path}/output/dead_letters"), "topic_offset")
     assert [row["error_stage"] for row in dead] == ["handler", "handler", "range"]
-    assert "unlucky" in dead[0]["error"] and [row["error"] for row in dead[1:]] == ["odd", "invalid"]
+    assert "unlucky" in dead[0]["error"]
+    assert [row["error"] for row in dead[1:]] == ["odd", "invalid"]
     assert dead[0]["payload"] == message(1, fields(amount=13))["payload"]
 
 

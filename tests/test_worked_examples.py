@@ -62,7 +62,7 @@ TABLES = {
         delivered(2, "b.csv", transaction_id=" twice", customer_id="leaver", amount="42.50"),
         delivered(3, "b.csv", transaction_id="twice", amount="1"),
         delivered(4, "b.csv", transaction_id="plain"),
-        delivered(5, "b.csv", transaction_id="fraud", amount="0.004", currency="EURO", country=None),
+        delivered(5, "b.csv", transaction_id="open", amount="0.004", currency="EURO", country=None),
     ],
     "transaction_messages": [
         rows.message(0, fields(transaction_id="fraud", amount=42.495)),
@@ -108,7 +108,12 @@ EXAMPLES = {
     "roc_curve": (
         "true",
         "risk_score true_positive false_positive false_positive_rate roc_auc",
-        [(0.1, 3, 2, 1, 0.75), (0.2, 3, 1, 0.5, 0.75), (0.6, 2, 1, 0.5, 0.75), (0.9, 1, 0, 0, 0.75)],
+        [
+            (0.1, 3, 2, 1, 0.75),
+            (0.2, 3, 1, 0.5, 0.75),
+            (0.6, 2, 1, 0.5, 0.75),
+            (0.9, 1, 0, 0, 0.75),
+        ],
     ),
     "segment_performance": (
         "dimension = 'country'",
@@ -150,7 +155,11 @@ EXAMPLES = {
             ("width", "currency", 1, 5),
         ],
     ),
-    "duplicate_transaction_ids": ("true", "*", [("plain", 1, 1, 1, True), ("twice", 3, 2, 2, False)]),
+    "duplicate_transaction_ids": (
+        "true",
+        "*",
+        [("plain", 1, 1, 1, True), ("twice", 3, 2, 2, False)],
+    ),
     "payload_field_audit": (
         "with_value < 4",
         "*",
@@ -182,7 +191,7 @@ EXAMPLES = {
     "categorical_drift": (
         "psi > 0",
         "*",
-        [("country", 2, 1, math.log(1.5) / 3 + (1 / 3 - 1e-6) * math.log(1e6 / 3), "critical")],
+        [("country", 2, 1, math.log(4 / 3) / 4 + (1 / 4 - 1e-6) * math.log(1e6 / 4), "critical")],
     ),
     "score_reason_codes": (
         "true",
