@@ -214,7 +214,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "copy", "member"), "member", "copy"
     )
-    draws = taken.join(slots, ["no", "rank"]).select(
+    # The slots unfold from a few rows to one per block; by its estimate Spark would broadcast them.
+    draws = taken.join(slots.hint("merge"), ["no", "rank"]).select(
         "member", "copy", "shard", (F.row_number().over(shuffled) - 1).alias("position")
     )
     return Mix(documents.select("member", "size", "rows", "source_size", "target"), draws)
