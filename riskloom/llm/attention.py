@@ -6,6 +6,7 @@ learned bias by distance. With one head, the query and key matrices fold into ``
 value and output matrices into ``value``.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,9 @@ from riskloom.llm.adam import Weights, random_matrix
 STRIDE = 16
 WINDOW = 2 * STRIDE
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
-# Exponentials within this limit, and their sums, stay far inside the range of a float.
-_LOGIT_LIMIT = 40
+# Logits are exponents of two. Within this limit, the powers and their sums fit a float with ease.
+_LOGIT_LIMIT = 50
+_SLAB_ROWS = 256
 
 
 class Windows(NamedTuple):
@@ -44,7 +46,7 @@ def initial_weights(rng: np.random.Generator, rows: int, width: int, classes: in
     return {
         "embedding": random_matrix(rng, rows, width, inputs=4 * width),
         "match": random_matrix(rng, width, width, inputs=width * width),
-        "distance": -np.log1p(np.arange(WINDOW, dtype=np.float32)),
+        "distance": -np.log2(1 + np.arange(WINDOW, dtype=np.float32)),
         "value": random_matrix(rng, width, width, inputs=width),
         "expand": random_matrix(rng, width, 2 * width, inputs=width),
         "contract": random_matrix(rng, 2 * width, width, inputs=4 * width),
@@ -52,68 +54,110 @@ def initial_weights(rng: np.random.Generator, rows: int, width: int, classes: in
     }
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _powers(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
 
 
+def _slabs(rows: np.ndarray) -> np.ndarray:
+    """Rows in groups small enough for BLAS to multiply them without repacking."""
+    return rows.reshape(-1, math.gcd(len(rows), _SLAB_ROWS), rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_slabs(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_slabs(left).transpose(0, 2, 1) @ _slabs(right)).sum(axis=0)
+
+
+def _against_window(rows: np.ndarray, matrix: np.ndarray, embedded: np.ndarray) -> np.ndarray:
+    """``row @ matrix @ other`` for each token's row and each embedded token of its window."""
+    columns, width = matrix @ embedded.T, len(matrix)
+    down, along = columns.strides
+    chunks = rows.reshape(-1, STRIDE, width)
+    return chunks @ as_strided(columns, (len(chunks), width, WINDOW), (STRIDE * along, down, along))
+
+
 class Pass:
     """The network's pass over a batch of windows. Rows of the two-dimensional values are tokens."""
 
     def __init__(self, weights: Weights, windows: Windows) -> None:
         self._weights, self._windows = weights, windows
-        embedded = weights["embedding"].take(windows.inputs, axis=0)
-        chunks, width = len(windows.targets), embedded.shape[2]
-        self._seen = as_strided(embedded, (chunks, WINDOW, width), embedded.strides)
-        self._tokens = embedded[1:].reshape(-1, width)
-        self._queries = (self._tokens @ weights["match"]).reshape(chunks, STRIDE, width)
-        self._affinity = _exponentials(self._queries @ self._seen.transpose(0, 2, 1))
-        self._affinity *= np.where(_DISTANCE >= 0, np.exp(weights["distance"])[_DISTANCE], 0)
+        by_chunk = weights["embedding"].take(windows.inputs, axis=0)
+        chunks, width = len(windows.targets), by_chunk.shape[2]
+        self._seen = as_strided(by_chunk, (chunks, WINDOW, width), by_chunk.strides)
+        self._embedded = by_chunk.reshape(-1, width)
+        tokens = self._embedded[STRIDE:]
+        self._affinity = _powers(_against_window(tokens, weights["match"], self._embedded))
+        self._affinity *= np.where(_DISTANCE >= 0, np.exp2(weights["distance"])[_DISTANCE], 0)
         self._affinity[windows.opens, :, :STRIDE] = 0
         self._scale = 1 / _row_sums(self._affinity.reshape(-1, WINDOW))[:, None]
-        self._context = (self._affinity @ self._seen).reshape(-1, width) * self._scale
-        self._mixed = self._tokens + self._context @ weights["value"]
-        self._hidden = np.maximum(self._mixed @ weights["expand"], 0)
-        self._final = self._mixed + self._hidden @ weights["contract"]
-        self._odds = _exponentials(self._final @ weights["output"])
+        self._context = (self._affinity @ self._seen).reshape(-1, width)
+        self._context *= self._scale
+        self._mixed = _times(self._context, weights["value"])
+        self._mixed += tokens
+        self._hidden = _times(self._mixed, weights["expand"])
+        self._hidden.clip(0, np.inf, out=self._hidden)
+        self._final = _times(self._hidden, weights["contract"])
+        self._final += self._mixed
+        self._odds = _powers(_times(self._final, weights["output"]))
         self._totals = _row_sums(self._odds)
-        self._hits = np.arange(len(self._odds)) * self._odds.shape[1] + windows.targets.ravel()
+        self._hits = np.arange(0, self._odds.size, self._odds.shape[1]) + windows.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log of each target's probability, 0 for padding."""
-        logs = np.log(self._odds.ravel()[self._hits] / self._totals)
+        logs = np.log(self._odds.take(self._hits) / self._totals)
         return logs.reshape(-1, STRIDE) * self._windows.real
 
     def add_gradients(self, sums: Weights) -> None:
-        """Add the gradients of the summed negative log probabilities to ``sums``."""
-        weights, real, width = self._weights, self._windows.real.ravel(), self._tokens.shape[1]
-        d_logits = self._odds * (real / self._totals)[:, None]
-        d_logits.ravel()[self._hits] -= real
-        d_final = d_logits @ weights["output"].T
-        d_hidden = d_final @ weights["contract"].T
+        """Add the gradients of the summed negative log probabilities. This uses the pass up."""
+        d_mixed = self._through_output(sums)
+        d_embedded = self._through_attention(sums, d_mixed)
+        width = d_embedded.shape[-1]
+        cells = np.repeat(self._windows.inputs.ravel() * width, width).reshape(-1, STRIDE * width)
+        cells += np.arange(STRIDE * width) % width
+        np.add.at(sums["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+
+    def _through_output(self, sums: Weights) -> np.ndarray:
+        weights, errors = self._weights, self._odds
+        errors.ravel()[self._hits] -= self._totals
+        # The errors still lack this factor, which is cheaper to apply to the narrow matrices.
+        factor = (math.log(2) * self._windows.real.ravel() / self._totals)[:, None]
+        d_final = _times(errors, weights["output"].T)
+        d_final *= factor
+        self._final *= factor
+        sums["output"] += _outer_sum(self._final, errors)
+        sums["contract"] += _outer_sum(self._hidden, d_final)
+        d_hidden = _times(d_final, weights["contract"].T)
         d_hidden *= self._hidden > 0
-        d_mixed = d_final + d_hidden @ weights["expand"].T
-        d_context = d_mixed @ weights["value"].T * self._scale
-        d_chunks = d_context.reshape(-1, STRIDE, width)
-        d_scores = d_chunks @ self._seen.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * self._context).reshape(-1, STRIDE, 1)
+        sums["expand"] += _outer_sum(self._mixed, d_hidden)
+        d_final += _times(d_hidden, weights["expand"].T)
+        return d_final
+
+    def _through_attention(self, sums: Weights, d_mixed: np.ndarray) -> np.ndarray:
+        weights, tokens = self._weights, self._embedded[STRIDE:]
+        chunked = (-1, STRIDE, tokens.shape[1])
+        sums["value"] += _outer_sum(self._context, d_mixed)
+        d_scaled = d_mixed * self._scale
+        d_context = _times(d_scaled, weights["value"].T)
+        d_scores = _against_window(d_scaled, math.log(2) * weights["value"].T, self._embedded)
+        d_scores -= math.log(2) * _row_sums(d_context * self._context).reshape(-1, STRIDE, 1)
         d_scores *= self._affinity
-        d_queries = (d_scores @ self._seen).reshape(-1, width)
-        d_seen = self._affinity.transpose(0, 2, 1) @ d_chunks
-        d_seen += d_scores.transpose(0, 2, 1) @ self._queries
-        d_embedded = np.zeros((len(d_seen) + 1, STRIDE, width), d_seen.dtype)
-        d_embedded[1:] = (d_mixed + d_queries @ weights["match"].T).reshape(-1, STRIDE, width)
-        d_embedded[1:] += d_seen[:, STRIDE:]
-        d_embedded[:-1] += d_seen[:, :STRIDE]
-
-        sums["output"] += self._final.T @ d_logits
-        sums["contract"] += self._hidden.T @ d_final
-        sums["expand"] += self._mixed.T @ d_hidden
-        sums["value"] += self._context.T @ d_mixed
-        sums["match"] += self._tokens.T @ d_queries
         np.add.at(sums["distance"], _DISTANCE.ravel(), d_scores.sum(axis=0).ravel())
-        cells = self._windows.inputs.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(sums["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+        d_queries = (d_scores @ self._seen).reshape(tokens.shape)
+        sums["match"] += _outer_sum(tokens, d_queries)
+
+        d_seen = self._affinity.transpose(0, 2, 1) @ d_context.reshape(chunked)
+        d_seen += d_scores.transpose(0, 2, 1) @ _times(tokens, weights["match"]).reshape(chunked)
+        d_mixed += _times(d_queries, weights["match"].T)
+        d_embedded = np.zeros_like(self._embedded).reshape(chunked)
+        np.add(d_mixed.reshape(chunked), d_seen[:, STRIDE:], out=d_embedded[1:])
+        d_embedded[:-1] += d_seen[:, :STRIDE]
+        return d_embedded

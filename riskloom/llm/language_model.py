@@ -29,7 +29,7 @@ from riskloom.workspace import checkpoint, staging
 
 _TEXT_BLOCK_BYTES = 8 << 20
 _ID_BLOCK_BYTES = 256 << 10
-_CHUNKS_AT_ONCE = 96
+_CHUNKS_AT_ONCE = 256
 _PSEUDO_COUNT = 0.1
 
 
@@ -42,6 +42,7 @@ class LanguageModelSettings:
     warm_up_texts: int = 2_000
     warm_up_tokens: int = 2_000_000
     warm_up_steps: int = 1_000
+    warm_up_chunks: int = 96
     warm_up_rate: float = 0.02
     corpus_steps: int = 4
     corpus_rate: float = 0.005
@@ -163,9 +164,9 @@ def _warm_up(
 ) -> None:
     windows, _ = model.vocabulary.windows(*_ids(texts))
     rng = np.random.default_rng(settings.seed)
-    starts = rng.permutation(range(0, len(windows.targets), _CHUNKS_AT_ONCE))
+    starts = rng.permutation(range(0, len(windows.targets), settings.warm_up_chunks))
     for step, start in enumerate(np.resize(starts, settings.warm_up_steps)):
-        batch = windows.part(start, _CHUNKS_AT_ONCE)
+        batch = windows.part(start, settings.warm_up_chunks)
         sums = model.gradient_sums(batch)
         means = {name: total / batch.real.sum() for name, total in sums.items()}
         optimiser.step(means, settings.warm_up_rate * (1 - step / settings.warm_up_steps))
