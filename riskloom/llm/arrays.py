@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 _BLANK = ord(" ")
+# Working on this much text at a time keeps the temporary arrays small and in the cache.
+_CACHED_BYTES = 1 << 18
 
 
 def _folding(separators: bytes) -> bytes:
@@ -97,8 +99,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             yield batch.slice(first, end - first)
 
 
-def split_words(texts: pa.Array, folding: bytes) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts under a folding table, and each text's bounds among them."""
+def _split_part(texts: pa.Array, folding: bytes) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     folded = data.tobytes().translate(folding)
     inside = np.frombuffer(folded, np.uint8) != _BLANK
@@ -108,4 +109,11 @@ def split_words(texts: pa.Array, folding: bytes) -> tuple[pa.Array, np.ndarray]:
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
     letters = np.frombuffer(folded.translate(None, b" "), np.uint8)
-    return binary_array(letters, bounds_of(lengths)), np.searchsorted(starts, bounds)
+    return binary_array(letters, bounds_of(lengths)), np.diff(np.searchsorted(starts, bounds))
+
+
+def split_words(texts: pa.Array, folding: bytes) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts under a folding table, and each text's bounds among them."""
+    cuts = list(even_cuts(flat_bytes(texts)[1], _CACHED_BYTES)) or [(0, 0)]
+    words, counts = zip(*(_split_part(texts[a:b], folding) for a, b in cuts), strict=True)
+    return pa.concat_arrays(words), bounds_of(np.concatenate(counts))

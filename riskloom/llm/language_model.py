@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.adam import Adam, Weights
-from riskloom.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, text_blocks
+from riskloom.llm.arrays import binary_array, bounds_of, ranges, text_blocks
 from riskloom.llm.attention import STRIDE, Pass, Windows, initial_weights
 from riskloom.llm.documents import KEY_SCHEMA, document_key, utf8_text
 from riskloom.llm.sharing import share
-from riskloom.llm.subwords import ID_TYPE, Subwords, end_id, read_ranks
+from riskloom.llm.subwords import Subwords, end_id, read_ranks, unpack_ids
 from riskloom.workspace import checkpoint, staging
 
 _TEXT_BLOCK_BYTES = 8 << 20
@@ -85,11 +85,6 @@ class Vocabulary(NamedTuple):
         return Windows(inputs, targets, real, opens), chunk_bounds
 
 
-def _ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(encoded)
-    return np.frombuffer(data.tobytes(), ID_TYPE), bounds // ID_TYPE().itemsize
-
-
 class LanguageModel(NamedTuple):
     """A trained model. Its size is bounded by the subword vocabulary, whatever the corpus."""
 
@@ -140,7 +135,7 @@ def _sum_over_corpus(
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for block in text_blocks(batches, _ID_BLOCK_BYTES):
-            total += vector_of(*_ids(block["text"]))
+            total += vector_of(*unpack_ids(block["text"]))
         yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
 
     cells = encoded.select("text").mapInArrow(task_sum, "cell long, value double")
@@ -162,7 +157,7 @@ def _warm_up_texts(encoded: DataFrame, settings: LanguageModelSettings) -> pa.Ar
 def _warm_up(
     model: LanguageModel, optimiser: Adam, texts: pa.Array, settings: LanguageModelSettings
 ) -> None:
-    windows, _ = model.vocabulary.windows(*_ids(texts))
+    windows, _ = model.vocabulary.windows(*unpack_ids(texts))
     rng = np.random.default_rng(settings.seed)
     starts = rng.permutation(range(0, len(windows.targets), settings.warm_up_chunks))
     for step, start in enumerate(np.resize(starts, settings.warm_up_steps)):
@@ -210,7 +205,7 @@ def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _ID_BLOCK_BYTES):
-            scores = shared.value.log10_probabilities(*_ids(block["text"]))
+            scores = shared.value.log10_probabilities(*unpack_ids(block["text"]))
             yield block.set_column(2, "score", pa.array(scores))
 
     texts = encoded.select("key", "n_subwords", "text")

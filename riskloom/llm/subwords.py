@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from riskloom.llm.arrays import SPLIT_AT_SPACE, bounds_of, flat_bytes, ranges, split_words
+from riskloom.llm.arrays import SPLIT_AT_SPACE, binary_array, flat_bytes, split_words
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.uint16
@@ -34,6 +34,12 @@ def end_id(ranks: dict[bytes, int]) -> int:
     return max(ranks.values()) + 1
 
 
+def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of an Arrow array whose values are ids packed into bytes."""
+    data, bounds = flat_bytes(packed)
+    return np.frombuffer(data.tobytes(), ID_TYPE), bounds // ID_TYPE().itemsize
+
+
 class Subwords:
     """Encodes texts word by word, with A-Z in lower case and one blank before each word."""
 
@@ -52,7 +58,8 @@ class Subwords:
         spaced, _ = flat_bytes(pc.binary_join_element_wise(b"", distinct.dictionary, b" "))
         text = spaced.tobytes().decode(errors="replace")
         pieces = self._encoding.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE)
-        starts, word_nos = np.flatnonzero(self._begins_word[pieces]), distinct.indices.to_numpy()
-        lengths = np.diff(starts, append=len(pieces))[word_nos]
-        ids, bounds = pieces[ranges(starts[word_nos], lengths)], bounds_of(lengths)[bounds]
+        starts = np.flatnonzero(self._begins_word[pieces])
+        spelled = binary_array(pieces, np.append(starts, len(pieces))).take(distinct.indices)
+        ids, word_bounds = unpack_ids(spelled)
+        bounds = word_bounds[bounds]
         return np.insert(ids, bounds[1:], self._end), bounds + np.arange(len(bounds))

@@ -25,7 +25,7 @@ PSEUDO_COUNT = 0.1
 # No word is empty, so the empty word stands for the end of a text.
 _END = b""
 _BLOCK_BYTES = 8 << 20
-_WORDS_HELD = 1 << 20
+_HELD_BYTES = 8 << 20
 _LONGEST_COMMON_WORD = 32
 
 
@@ -33,17 +33,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How many ``times`` each ``word`` occurs. Tasks count by themselves before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = nothing = pa.schema({"word": pa.binary(), "times": pa.int64()}).empty_table()
+        held = nothing = pa.record_batch({"word": [_END], "times": [0]})
         for block in text_blocks(batches, _BLOCK_BYTES):
             words, times = pc.value_counts(split_words(block["text"], SPLIT_AT_SPACE)[0]).flatten()
-            ends = pa.table({"word": [_END], "times": [len(block)]})
-            held = pa.concat_tables([held, ends, pa.table({"word": words, "times": times})])
-            summed = held.group_by("word", use_threads=False).aggregate([("times", "sum")])
-            held = summed.rename_columns({"times_sum": "times"})
-            if len(held) > _WORDS_HELD or held.nbytes > 4 * _BLOCK_BYTES:
-                yield from held.to_batches()
+            merged = pa.concat_arrays([held["word"], words]).dictionary_encode()
+            sums = np.bincount(merged.indices, np.append(held["times"], times)).astype(np.int64)
+            sums[0] += len(block)
+            held = pa.record_batch({"word": merged.dictionary, "times": sums})
+            if held.nbytes > _HELD_BYTES:
+                yield held
                 held = nothing
-        yield from held.to_batches()
+        if held is not nothing:
+            yield held
 
     counted = docs.select(utf8_text()).mapInArrow(count, "word binary, times long")
     return counted.groupBy("word").agg(F.sum("times").alias("times"))
