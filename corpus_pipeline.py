@@ -14,7 +14,8 @@ from riskloom.llm.mixing import mixed_documents
 from riskloom.llm.queries import corpus_table, production_mix, production_toxicity_model
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
-from riskloom.workspace import run_folder
+from riskloom.sources.files import Folder, OwnFolders
+from riskloom.workspace import shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the mix."""
-    docs, folder = corpus_table(spark, sf_dir), run_folder(spark, "corpus")
+    """Apply all stages to the folder's documents, and return the mix.
+
+    A stage's output is removed as soon as the next one has been written.
+    """
+    docs, shared = corpus_table(spark, sf_dir), Folder(spark, shared_folder(spark))
+    own, previous = OwnFolders(shared), ""
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, output = stage(spark, docs, sf_dir), own.new(f"{name}-")
+        result.write.parquet(f"{shared.path}/{output}")
+        docs = spark.read.schema(result.schema).parquet(f"{shared.path}/{output}")
+        own.remove_if_own(previous)
+        previous = output
     return docs
