@@ -121,6 +121,22 @@ def _earliest(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
+def _repeated_suffixes(repeats: pa.Table, size: int) -> np.ndarray:
+    """The starts of a block's suffixes that are repeats, or copies of such at some distance."""
+    starts, counts, distances = (
+        _unpacked(repeats, column, np.uint32).astype(np.int64)
+        for column in ("starts", "counts", "notes")
+    )
+    repeated, is_copy = np.zeros(size, bool), distances > 0
+    repeated[ranges(starts[~is_copy], counts[~is_copy])] = True
+    copies = ranges(starts[is_copy], counts[is_copy])
+    origins = copies - np.repeat(distances[is_copy], counts[is_copy])
+    # A piece's origin may have been split into suffixes that are copies in their turn.
+    for _ in range(2):
+        repeated[copies] = repeated[origins]
+    return np.flatnonzero(repeated)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do. An anchor is its shard's number above 32 bits of its hash."""
@@ -164,6 +180,7 @@ class _Steps:
         return starts, counts, self._address(least[starts])
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
+        """Tell each shard which of its anchors the block has, and how many times."""
         block = Block.of(rows)
         starts, _, anchors = self._pieces(block)
         order = np.argsort(anchors)
@@ -176,6 +193,7 @@ class _Steps:
         return _signed(sent, "block", rows)
 
     def find_shared(self, reports: pa.Table) -> pa.Table:
+        """Tell each block which of its anchors occur again, and which are crowded."""
         anchors = _unpacked(reports, "anchors", np.uint32)
         anchor_nos = pa.array(anchors).dictionary_encode().indices.to_numpy()
         times = np.bincount(anchor_nos, _unpacked(reports, "times", np.uint16))[anchor_nos]
@@ -184,37 +202,44 @@ class _Steps:
         sent = _messages("block", blocks[shared], anchors=anchors[shared], crowded=crowded)
         return _signed(sent, "shard", reports)
 
-    def _first_copies(self, block: Block, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A mask of the pieces that no earlier document of the block has too."""
+    def _origins(self, block: Block, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Where in the block each piece occurs first."""
         pieces = block.excerpts(starts, counts + self.min_bytes - 1)
-        piece_nos, ids = pieces.dictionary_encode().indices.to_numpy(), block.ids_at(starts)
-        return ids == _earliest(piece_nos, ids)[piece_nos]
+        piece_nos = pieces.dictionary_encode().indices.to_numpy()
+        return _earliest(piece_nos, starts)[piece_nos]
 
     def send_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """Later copies within the block are sent without their bytes, as known repeats."""
+        """Send each distinct piece once, with its document's id as the ``note``.
+
+        A copy within the block only passes through a shard, without bytes and with its count
+        negated. Its note is 0 if its origin is an earlier document, and else the distance back.
+        """
         block = Block.of(rows)
         shared = _senders(answers, "shard", "anchors", np.uint32) << 32
         shared |= _unpacked(answers, "anchors", np.uint32)
         starts, counts, anchors = self._pieces(block)
         answer_nos = pc.index_in(anchors, pa.array(shared)).fill_null(-1).to_numpy()
         starts, counts, anchors = (values[answer_nos >= 0] for values in (starts, counts, anchors))
-        first = self._first_copies(block, starts, counts)
-        split = first & _unpacked(answers, "crowded", bool)[answer_nos[answer_nos >= 0]]
+        origins = self._origins(block, starts, counts)
+        crowded = _unpacked(answers, "crowded", bool)[answer_nos[answer_nos >= 0]]
+        split = crowded & (origins == starts)
 
         singles, words = ranges(starts[split], counts[split]), byte_words(block.data)
         hashes, ones = np.zeros(len(singles), np.uint64), np.ones_like(singles)
         for offset in _word_offsets(self.min_bytes):
             hashes = _mixed(hashes ^ words[singles + offset])
         starts, counts = np.append(starts[~split], singles), np.append(counts[~split], ones)
-        first = np.append(first[~split], self._first_copies(block, singles, ones))
+        origins = np.append(origins[~split], self._origins(block, singles, ones))
         shards = np.append(anchors[~split], self._address(hashes)) >> 32
+
+        first, ids = origins == starts, block.ids_at(starts)
         sent = _messages(
             "shard",
             np.where(first, shards, rows["block"][0].as_py()),
             pieces=block.excerpts(starts, first * (counts + self.min_bytes - 1)),
             counts=np.where(first, counts, -counts).astype(np.int8),
             starts=starts.astype(np.uint32),
-            ids=first * block.ids_at(starts),
+            notes=np.where(first, ids, (ids == block.ids_at(origins)) * (starts - origins)),
         )
         return _signed(sent, "block", rows)
 
@@ -229,12 +254,12 @@ class _Steps:
         return classes[starts]
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
+        """Sort a shard's suffixes, and tell each block which runs of them are repeats."""
         counts = _unpacked(messages, "counts", np.int8).astype(np.int64)
         places = _senders(messages, "block", "counts", np.int8) << 32
         places |= _unpacked(messages, "starts", np.uint32)
-        known, sent = counts < 0, counts > 0
-        known_places, known_counts = places[known], -counts[known]
-        places, counts, ids = places[sent], counts[sent], _unpacked(messages, "ids", np.int64)[sent]
+        entries = np.stack((places, np.abs(counts), _unpacked(messages, "notes", np.int64)))
+        copies, (places, counts, ids) = entries[:, counts < 0], entries[:, counts > 0]
 
         piece_bounds = bounds_of(counts + self.min_bytes - 1)
         received = binary_array(_unpacked(messages, "pieces", np.uint8), piece_bounds)
@@ -247,16 +272,16 @@ class _Steps:
         repeated = earliest[ranges(suffix_bounds[piece_nos], counts)] < np.repeat(ids, counts)
         found = ranges(places, counts)[repeated]
         runs = run_bounds(found - np.arange(len(found)))
-        places = np.append(found[runs[:-1]], known_places)
-        counts = np.append(np.diff(runs), known_counts).astype(np.uint32)
-        return _messages("block", places >> 32, starts=places.astype(np.uint32), counts=counts)
+        repeats = np.stack((found[runs[:-1]], np.diff(runs), np.zeros_like(runs[1:])))
+        entries = np.hstack((repeats, copies))
+        starts, counts, distances = entries.astype(np.uint32)
+        return _messages("block", entries[0] >> 32, starts=starts, counts=counts, notes=distances)
 
     def cut_texts(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+        """Merge the repeats of a block into spans, and remove those."""
         block = Block.of(rows)
-        starts = _unpacked(repeats, "starts", np.uint32).astype(np.int64)
-        ends = np.sort(starts + _unpacked(repeats, "counts", np.uint32) + self.min_bytes - 1)
-        starts.sort()
-        text_nos = np.searchsorted(block.bounds, starts, "right") - 1
+        starts = _repeated_suffixes(repeats, len(block.data))
+        ends, text_nos = starts + self.min_bytes, owners(np.searchsorted(starts, block.bounds))
         heads = run_heads(text_nos) | (starts > np.roll(ends, 1))
         starts, ends, text_nos = starts[heads], ends[np.roll(heads, -1)], text_nos[heads]
 
@@ -314,10 +339,11 @@ def deduplicate_substrings(
     )
     pieces = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, answered: steps.send_pieces(rows, answered),
-        "shard long, pieces binary, counts binary, starts binary, ids binary, block long",
+        "shard long, pieces binary, counts binary, starts binary, notes binary, block long",
     )
     repeats = pieces.groupBy("shard").applyInArrow(
-        lambda rows: steps.find_repeats(rows), "block long, starts binary, counts binary"
+        lambda rows: steps.find_repeats(rows),
+        "block long, starts binary, counts binary, notes binary",
     )
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda rows, found: steps.cut_texts(rows, found),

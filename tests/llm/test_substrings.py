@@ -90,3 +90,10 @@ def test_strings_need_the_full_length_inside_one_document(spark):
     rows = [(1, text[:40]), (2, text[40:]), (3, text), (4, text[:49]), (5, text[:50])]
     result = deduplicate_substrings(documents(spark, rows))
     assert dict(bag(result, "doc_id", "n_removed").keys()) == {1: 0, 2: 0, 3: 0, 4: 0, 5: 50}
+
+
+def test_a_long_repetitive_text_shares_the_verdict_of_its_first_period(spark):
+    period = prose(6, 30).encode()
+    rows = [(1, period.decode()), (2, f"{period.decode()}|" * 20_000), (3, "y" * 2_000_000)]
+    result = deduplicate_substrings(documents(spark, rows))
+    assert dict(bag(result, "doc_id", "n_removed").keys()) == {1: 0, 2: 20_000 * len(period), 3: 0}
