@@ -34,6 +34,7 @@ from riskloom.workspace import checkpoint
 HASH_SEED = 42
 _BLOCK_BYTES = 1 << 20
 _COMPARISONS_AT_ONCE = 1 << 20
+_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(float)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -44,12 +45,14 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     first, text_no = ranges(bounds[:-1], counts), owners(bounds_of(counts))
     ends = word_at[np.minimum(first + shingle_words, bounds[text_no + 1])] - 1
     data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-    spans = zip(word_at[first].tolist(), ends.tolist(), strict=True)
-    hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in spans], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = np.zeros((len(texts), 64), np.int64)
-    votes[counts > 0] = np.add.reduceat(bits, bounds_of(counts)[:-1][counts > 0], dtype=np.int32)
-    return np.packbits(2 * votes > counts[:, None]).view("<i8")
+    spans = zip(word_at[first].data, ends.data, strict=True)
+    hashes = np.fromiter((digest(data[start:end], HASH_SEED) for start, end in spans), "<u8")
+    # Counting the values of each byte spares a long text 64 cells per shingle.
+    votes = [
+        np.bincount(text_no * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BYTE_BITS
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return np.packbits(2 * np.hstack(votes) > counts[:, None]).view("<i8")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

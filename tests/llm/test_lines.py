@@ -47,3 +47,9 @@ def test_the_filter_drops_only_documents_that_lost_all_words(spark):
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == Counter([(1, "a\nb\nc"), (3, "d"), (4, None), (5, "")])
+
+
+def test_a_text_of_very_many_lines_and_spans(spark):
+    text = "".join(f"{no}\na\nb\nc\n" for no in range(30_000))
+    result = deduplicate_lines(documents(spark, [(1, text)])).first()
+    assert (result.n_removed, len(result.spans)) == (3 * 29_999, 29_999)

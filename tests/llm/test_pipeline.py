@@ -1,11 +1,14 @@
 """The stages' decisions take effect, and nothing fails on tables without content."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from riskloom.llm import queries
+from riskloom.session import concurrently
 from riskloom.workspace import checkpoint
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 
@@ -54,6 +57,11 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [0, 2])
-@pytest.mark.parametrize("report", REPORTS)
-def test_reports_on_empty_and_all_null_tables(spark, small_dir, tmp_path, report, rows):
-    assert len(report(spark, folder_of_nulls(small_dir, tmp_path, rows)).collect()) == rows
+def test_reports_on_empty_and_all_null_tables(spark, small_dir, tmp_path, rows):
+    folder = folder_of_nulls(small_dir, tmp_path, rows)
+
+    def size_of(report):
+        return len(report(spark, folder).collect())
+
+    sizes = concurrently(spark, *(partial(size_of, report) for report in REPORTS))
+    assert sizes == [rows] * len(REPORTS)
