@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy helpers that run inside tasks travel with those tasks, so executors do not need
-# this package installed.
+# The NumPy code that runs inside tasks travels with those tasks, so executors do not need this
+# package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """The command line: one subcommand per job.
 
 Exit code 0 means done. Code 2 tells a scheduler to stop: the arguments or the input were refused,
-a model failed its gate, or drift is critical.
+a model failed its gate, drift is critical, or expired files remain.
 """
 
 import logging
