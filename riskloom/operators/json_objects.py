@@ -43,11 +43,12 @@ class Read(Enum):
 
 def _is_rare(keys: Mapping[str, Read]) -> str:
     """Whether ``bare`` may hold a nested value, or a number that would not be read as it is."""
-    risks = [r"\s*+(?:[\[{]|-0(?!\.)|-?[\d.]++[eE]|-?[\d.]{16})"]
+    risks = [r"\s*+(?:[\[{]|-0(?!\.)|-?[\d.]{1,15}+[\d.eE])"]
     if Read.TEXT in keys.values():
         others = "".join(f'(?<!"{key}":)' for key, read in keys.items() if read != Read.TEXT)
-        risks.append(rf"(?=\s*+-?\d++\.){others}")
-    pattern = rf':(?<=["\s]:)(?:{"|".join(risks)})'
+        risks.append(rf'(?=\s*+-?\d++\.)(?<=["\s]:){others}')
+    # Most values are strings, and are passed over at once.
+    pattern = f':(?! ?")(?:{"|".join(risks)})'
     return f"endswith(bare, '}}') AND bare RLIKE {quoted(pattern)}"
 
 
