@@ -5,6 +5,8 @@ network scores every overlapping window of a text, and a text is as toxic as its
 fitted in NumPy on a bounded sample of labelled texts; scoring needs no shuffle.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +36,7 @@ WINDOW_WORDS = 40
 WINDOW_STRIDE = 32
 NGRAM_BYTES = (5, 8)
 
+_SAMPLE = pa.schema({"lot": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
 _BLOCK_BYTES = 4 << 20
 _WINDOWS_AT_ONCE = 512
 # An embedding starts from the odds that its feature marks toxic texts: this prior, times a
@@ -133,18 +136,24 @@ class ToxicityModel(NamedTuple):
         traces = (recurrent.forward(self.network, inputs.take(p, axis=0), p >= 0) for p in parts)
         return np.concatenate([trace.logits for trace in traces])
 
-    def worst_windows(self, tokens: Tokens, text_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's highest logit, and the log of its number of windows per toxic window."""
+    def _worst_in_block(self, texts: pa.Array) -> np.ndarray:
+        tokens = tokenize(texts)
         word_rows, ngram_rows = self.words.rows(tokens.words), self.ngrams.rows(tokens.ngrams)
         inputs = self.inputs(word_rows, ngram_rows, tokens.ngram_bounds)
-        windows, bounds = tokens.windows(text_nos)
-        logits = self.window_logits(inputs, windows).astype(np.float64)
+        windows, bounds = tokens.windows(np.arange(len(texts)))
+        logits = self.window_logits(inputs, windows)
         toxic_windows = np.maximum(np.add.reduceat(logits > 0, bounds[:-1], dtype=np.int64), 1)
-        return np.maximum.reduceat(logits, bounds[:-1]), np.log(np.diff(bounds) / toxic_windows)
+        worst = np.maximum.reduceat(logits, bounds[:-1])
+        return np.stack((worst, np.log(np.diff(bounds) / toxic_windows)))
+
+    def worst_windows(self, texts: pa.Array) -> np.ndarray:
+        """Two rows: each text's highest logit, and the log of its windows per toxic window."""
+        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
+        return np.hstack([np.empty((2, 0)), *(self._worst_in_block(b["text"]) for b in blocks)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        worst, dilution = self.worst_windows(tokenize(texts), np.arange(len(texts)))
+        worst, dilution = self.worst_windows(texts)
         return recurrent.sigmoid(worst - self.leniency * dilution)
 
 
@@ -276,7 +285,7 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     for progress in np.linspace(0, 1, settings.steps, endpoint=False).tolist():
         batch = np.concatenate([rng.choice(texts, settings.batch_texts // 2) for texts in classes])
         trainer.step(batch, toxic[batch], settings.learning_rate * (1 - progress), progress < 0.5)
-    worst, dilution = model.worst_windows(tokens, chosen)
+    worst, dilution = model.worst_windows(texts.take(chosen))
     verdicts = recurrent.sigmoid(worst - _LENIENCIES[:, None] * dilution) >= TOXIC_FROM
     errors = (verdicts != toxic[chosen]).sum(axis=1)
     # The strictest choice whose errors lie within one standard deviation of the fewest.
@@ -287,7 +296,7 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
+def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The first distinct texts of each class in a seeded order, up to the bounds of the settings.
 
     They are chosen by keys and sizes, so no text outside the sample is shuffled.
@@ -308,7 +317,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     # At most max_clean_texts + max_toxic_texts keys.
     chosen = F.broadcast(filled.where(F.col("up_to") <= settings.max_bytes_per_class))
     sample = docs.select(document_key(), _valid_text()).join(chosen, "key")
-    return sample.select("lot", "text", "toxic").distinct().toArrow().sort_by("lot")
+    return sample.select("lot", "text", "toxic").distinct()
 
 
 def fit_toxicity(
@@ -317,10 +326,24 @@ def fit_toxicity(
     """Fit the model to the texts for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1.
 
     Other labels and null ids are ignored, and a text with both labels counts as toxic. The result
-    does not depend on the order or partitioning of the rows.
+    does not depend on the order or partitioning of the rows. The bounded sample is fitted in a
+    task, and only the model comes back.
     """
-    sample = _training_sample(docs, labels, settings)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE)
+        sample = sample.sort_by("lot")
+        words, ngrams, *rest = train(
+            sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings
+        )
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"model": [pickle.dumps([tuple(words), tuple(ngrams), *rest])]})
+
+    fitted = _training_sample(docs, labels, settings).repartition(1).mapInArrow(fit, "model binary")
+    # Spark may start no task at all for a sample without rows.
+    (model,) = fitted.toArrow()["model"] or next(fit(iter(())))["model"]
+    words, ngrams, *rest = pickle.loads(model.as_py())
+    return ToxicityModel(Embedding(*words), Embedding(*ngrams), *rest)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -328,8 +351,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        return pa.array(np.concatenate([[], *(shared.value.score(b["text"]) for b in blocks)]))
+        return pa.array(shared.value.score(texts))
 
     return toxicity(_valid_text())
 
