@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_SCHEMA = "key struct<doc_id: long, text_hash: long>"
+_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+KEY_SCHEMA = f"key {_KEY_TYPE}"
 
 
 def text_or_empty() -> Column:
@@ -29,7 +30,8 @@ def document_key() -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and one struct ``row``, so that no column name can clash."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. A join that had to cast to that would shuffle rows again.
+    return docs.select(document_key().cast(_KEY_TYPE).alias("key"), F.struct("*").alias("row"))
 
 
 def count_matches(text: Column, pattern: str) -> Column:

@@ -176,5 +176,4 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, the one with the smallest id."""
     classes = near_duplicate_classes(docs, **options)
     staying = checkpoint(classes.select(F.col("representative").alias("key")).distinct())
-    rows = keyed_rows(docs).join(staying, "key", "left_semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    return keyed_rows(docs).dropDuplicates(["key"]).join(staying, "key").select("row.*")

@@ -16,6 +16,7 @@ from riskloom.llm.simhash import (
     near_duplicate_classes,
     segment_balls,
 )
+from tests.comparing import physical_plan
 from tests.llm.corpora import (
     ascii_lower,
     bag,
@@ -85,6 +86,11 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert bag(kept, "doc_id") == Counter((leaders[value],) for value in classes)
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, as_on_a_cluster):
+    kept = drop_near_duplicates(queries.corpus_table(spark, small_dir))
+    assert physical_plan(kept).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("segments", [2, 3])
 def test_crowded_buckets_lose_no_link(spark, segments):
     rng = random.Random(segments)
