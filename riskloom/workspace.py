@@ -38,19 +38,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a function that computes a frame once into Parquet, for use within this block.
 
     It suits wide rows whose readers each need a few columns. Such rows may name customers, so the
-    files are removed when the block ends.
+    files are removed when the block ends. Columns named after the frame partition the files, so
+    that a filter on them reads only its part; they come last in the result.
     """
     shared = Folder(spark, shared_folder(spark))
     own = OwnFolders(shared)
     name = own.new("staging-")
 
-    def stage(frame: DataFrame) -> DataFrame:
+    def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
         path = f"{shared.path}/{name}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
         return spark.read.schema(frame.schema).parquet(path)
 
     try:
