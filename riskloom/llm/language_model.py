@@ -6,7 +6,8 @@ vocabulary, at the cost of a small softmax.
 
 Training begins with small steps on a bounded sample, which only finds a starting point. Then every
 training token is used: each step sums the gradients of one slice of the corpus on the executors.
-Slices follow from the texts, so the model does not depend on the cluster or the partitioning.
+Slices follow from the texts, so the model does not depend on the cluster or the partitioning. They
+are stored apart, so all steps together read the corpus once.
 """
 
 import math
@@ -111,8 +112,10 @@ class LanguageModel(NamedTuple):
         return sums
 
 
-def encode_texts(docs: DataFrame, is_training: Column, ranks: dict[bytes, int]) -> DataFrame:
-    """Each row's ``key``, whether it is for ``training``, and its ``text`` as packed ids."""
+def encode_texts(
+    docs: DataFrame, is_training: Column, ranks: dict[bytes, int], slices: int
+) -> DataFrame:
+    """Each row's ``key``, its ``text`` as packed ids, and its ``slice_no``, -1 if held out."""
     shared = share(docs.sparkSession, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +125,9 @@ def encode_texts(docs: DataFrame, is_training: Column, ranks: dict[bytes, int])
             encoded = block.set_column(2, "text", binary_array(ids, bounds))
             yield encoded.append_column("n_subwords", pa.array(np.diff(bounds)))
 
-    training = F.coalesce(is_training, F.lit(False)).alias("training")
-    texts = docs.select(document_key(), training, utf8_text())
-    return texts.mapInArrow(encode, f"{KEY_SCHEMA}, training boolean, text binary, n_subwords long")
+    slice_no = F.when(is_training, F.pmod(F.xxhash64(document_key()), F.lit(slices))).otherwise(-1)
+    texts = docs.select(document_key(), slice_no.alias("slice_no"), utf8_text())
+    return texts.mapInArrow(encode, f"{KEY_SCHEMA}, slice_no long, text binary, n_subwords long")
 
 
 def _sum_over_corpus(
@@ -192,9 +195,8 @@ def fit_language_model(
     model, optimiser = LanguageModel(vocabulary, weights), Adam(weights)
     if len(texts := _warm_up_texts(encoded, settings)):
         _warm_up(model, optimiser, texts, settings)
-    slice_no = F.pmod(F.xxhash64("key"), F.lit(settings.corpus_steps))
     for step in range(settings.corpus_steps):
-        gradients = _mean_gradients(model, encoded.where(slice_no == step))
+        gradients = _mean_gradients(model, encoded.where(F.col("slice_no") == step))
         optimiser.step(gradients, settings.corpus_rate)
     return model
 
@@ -224,8 +226,8 @@ def score_language(
     probability. A null or wordless text is just its end token. A null ``is_training`` means false.
     Repeated rows are each learnt from and scored.
     """
-    ranks = read_ranks(vocabulary_path)
+    ranks, slices = read_ranks(vocabulary_path), max(settings.corpus_steps, 1)
     with staging(docs.sparkSession) as stage:
-        encoded = stage(encode_texts(docs, is_training, ranks))
-        model = fit_language_model(encoded.where("training"), end_id(ranks) + 1, settings)
+        encoded = stage(encode_texts(docs, is_training, ranks, slices), "slice_no")
+        model = fit_language_model(encoded.where("slice_no >= 0"), end_id(ranks) + 1, settings)
         return checkpoint(score_encoded(encoded, model))
