@@ -34,6 +34,7 @@ from riskloom.workspace import checkpoint
 HASH_SEED = 42
 _BLOCK_BYTES = 1 << 20
 _COMPARISONS_AT_ONCE = 1 << 20
+_MOST_FOR_THREE_SEGMENTS = 1 << 30
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(float)
 
 
@@ -71,6 +72,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select(document_key(), utf8_text()).mapInArrow(fingerprint_blocks, schema)
 
 
+def segments_for(distinct_fingerprints: int) -> int:
+    """The cheaper number of segments. Either finds every link.
+
+    Three segments need few probes, but have only about two million buckets each. Once a bucket
+    holds some 500 fingerprints, comparing them costs more than the larger balls of two segments.
+    """
+    return 3 if distinct_fingerprints <= _MOST_FOR_THREE_SEGMENTS else 2
+
+
 def segment_balls(max_distance: int, segments: int) -> list[tuple[int, list[int]]]:
     """Each segment's bit mask, with the masks that flip it into every value of its Hamming ball.
 
@@ -143,7 +153,7 @@ def near_duplicate_classes(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     tile_rows: int = 256,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, ``component_id`` and its class's ``representative``.
@@ -153,12 +163,13 @@ def near_duplicate_classes(
     other. Repeated rows each get their result row. A null id sorts last, so ``component_id`` is
     null only in a class without ids. ``representative`` is the document key of that smallest row.
 
-    ``segments`` and ``tile_rows`` change only the cost. A segment should have about log2(n) bits
-    for n distinct fingerprints: 3 suits up to a billion, and 2 suits more.
+    ``segments`` and ``tile_rows`` change only the cost. By default ``segments_for`` chooses the
+    former from the number of distinct fingerprints.
     """
     printed = checkpoint(fingerprints(docs, shingle_words))
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = checkpoint(printed.groupBy("fingerprint").agg(F.min(rank).alias("least")))
+    segments = segments or segments_for(distinct.count())
     roots = connected_components(fingerprint_links(distinct, max_distance, segments, tile_rows))
     rooted = checkpoint(
         distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(

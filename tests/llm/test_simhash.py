@@ -15,6 +15,7 @@ from riskloom.llm.simhash import (
     fingerprint_links,
     near_duplicate_classes,
     segment_balls,
+    segments_for,
 )
 from tests.comparing import physical_plan
 from tests.llm.corpora import (
@@ -125,3 +126,13 @@ def test_components_of_chains_and_stars(spark):
     frame = spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long")
     assert dict(connected_components(frame).collect()) == expected
     assert dict(zip(*spanning_stars(*np.array(links).T), strict=True)) == expected
+
+
+def test_the_segments_of_a_huge_corpus_give_the_same_classes(spark):
+    assert [segments_for(count) for count in (0, 10**9, 10**10)] == [3, 3, 2]
+    docs = documents(spark, [(no, f"{prose(no % 3, 600)} end{no}") for no in range(12)])
+    few, many = (
+        sorted(near_duplicate_classes(docs, segments=segments).collect())
+        for segments in (None, segments_for(10**10))
+    )
+    assert few == many and len({row.component_id for row in few}) == 3
