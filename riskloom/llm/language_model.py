@@ -4,24 +4,26 @@ The network reads subword ids and predicts the *class* of the next one; within i
 probability is its share of the corpus counts. That is a proper distribution over the whole
 vocabulary, at the cost of a small softmax.
 
-Training begins with small steps on a bounded sample, which only finds a starting point. Then every
-training token is used: each step sums the gradients of one slice of the corpus on the executors.
-Slices follow from the texts, so the model does not depend on the cluster or the partitioning. They
-are stored apart, so all steps together read the corpus once.
+Training is one pass over all training tokens, on the executors, slice by slice. A slice is dealt
+into shards, whose number grows with the corpus. Each shard takes mini-batch steps through all its
+texts, and the next slice starts from the mean of their weights. Slices, shards and their order
+follow from the texts, so the model does not depend on the cluster or the partitioning.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.adam import Adam, Weights
-from riskloom.llm.arrays import binary_array, bounds_of, ranges, text_blocks
+from riskloom.llm.arrays import binary_array, bounds_of, ranges, run_bounds, text_blocks
 from riskloom.llm.attention import STRIDE, Pass, Windows, initial_weights
 from riskloom.llm.documents import KEY_SCHEMA, document_key, utf8_text
 from riskloom.llm.sharing import share
@@ -32,21 +34,25 @@ _TEXT_BLOCK_BYTES = 8 << 20
 _ID_BLOCK_BYTES = 256 << 10
 _CHUNKS_AT_ONCE = 256
 _PSEUDO_COUNT = 0.1
+_CELLS_PER_LINE = 16
+
+# The ids and bounds of one block of texts after the other.
+type Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """The size of the network and of its two phases of training."""
+    """The size of the network, and how its pass over the corpus is divided.
+
+    A shard has about ``shard_tokens`` at most, and covers whatever it has in ``shard_steps``.
+    """
 
     width: int = 16
     classes: int = 64
-    warm_up_texts: int = 2_000
-    warm_up_tokens: int = 2_000_000
-    warm_up_steps: int = 1_000
-    warm_up_chunks: int = 96
-    warm_up_rate: float = 0.02
-    corpus_steps: int = 4
-    corpus_rate: float = 0.005
+    slices: int = 4
+    shard_tokens: int = 2_000_000
+    shard_steps: int = 250
+    learning_rate: float = 0.02
     seed: int = 42
 
 
@@ -104,9 +110,9 @@ class LanguageModel(NamedTuple):
         in_classes = np.add.reduceat(self.vocabulary.log_shares[ids], bounds[:-1])
         return (of_classes + in_classes) / math.log(10)
 
-    def gradient_sums(self, windows: Windows) -> Weights:
-        """The gradients of the negative log probability of all tokens in ``windows``."""
-        sums = {name: np.zeros_like(value) for name, value in self.weights.items()}
+    def gradient_sums(self, windows: Windows, sums: Weights | None = None) -> Weights:
+        """The gradients of the negative log probability of ``windows``, added to any ``sums``."""
+        sums = sums or {name: np.zeros_like(value) for name, value in self.weights.items()}
         for done in self._passes(windows):
             done.add_gradients(sums)
         return sums
@@ -130,74 +136,102 @@ def encode_texts(
     return texts.mapInArrow(encode, f"{KEY_SCHEMA}, slice_no long, text binary, n_subwords long")
 
 
-def _sum_over_corpus(
-    encoded: DataFrame, size: int, vector_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+def _sum_over_partitions(
+    encoded: DataFrame, size: int, vector_of: Callable[[Blocks], np.ndarray]
 ) -> np.ndarray:
-    """Sum ``vector_of(ids, bounds)``, a vector of a fixed ``size``, over all blocks of texts."""
+    """Sum ``vector_of`` each partition's texts, a vector of a fixed ``size``."""
+    cells = [f"cell_{no}" for no in range(_CELLS_PER_LINE)]
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for block in text_blocks(batches, _ID_BLOCK_BYTES):
-            total += vector_of(*unpack_ids(block["text"]))
-        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
-
-    cells = encoded.select("text").mapInArrow(task_sum, "cell long, value double")
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), size)
-
+        vector = vector_of(unpack_ids(b["text"]) for b in text_blocks(batches, _ID_BLOCK_BYTES))
+        lines = np.pad(vector, (0, -size % len(cells))).reshape(-1, len(cells))
+        used = np.flatnonzero(lines.any(axis=1))
+        yield pa.record_batch([used, *lines[used].T], ["line", *cells])
 
-def _warm_up_texts(encoded: DataFrame, settings: LanguageModelSettings) -> pa.Array:
-    """The first texts in a seeded order, up to the bounds of the settings."""
-    lot = F.xxhash64(F.lit(settings.seed), "key").alias("lot")
-    fitting = encoded.where(F.col("n_subwords") <= settings.warm_up_tokens)
-    sizes = fitting.select(lot, "n_subwords").distinct()
-    first = sizes.orderBy("lot").limit(settings.warm_up_texts).toArrow()
-    lots = first["lot"].to_numpy()[np.cumsum(first["n_subwords"]) <= settings.warm_up_tokens]
-    sample = fitting.where(lot <= int(lots[-1]) if len(lots) else "false")
-    return sample.select(lot, "text").distinct().toArrow().sort_by("lot")["text"].combine_chunks()
+    schema = ", ".join(["line long", *(f"{cell} double" for cell in cells)])
+    lines = encoded.select("text").mapInArrow(task_sum, schema)
+    used, *sums = (column.to_numpy() for column in lines.groupBy("line").sum(*cells).toArrow())
+    total = np.zeros((-(-size // len(cells)), len(cells)))
+    total[used] = np.column_stack(sums)
+    return total.ravel()[:size]
 
 
-def _warm_up(
-    model: LanguageModel, optimiser: Adam, texts: pa.Array, settings: LanguageModelSettings
+def _train_on_shard(
+    model: LanguageModel, blocks: Blocks, chunks: int, rates: np.ndarray
+) -> np.ndarray:
+    """Step through all ``chunks`` in even batches, one per rate. Count each embedding's uses."""
+    optimiser, uses = Adam(model.weights), np.zeros(len(model.weights["embedding"]))
+    seen, tokens, sums = 0, 0, None
+    for ids, bounds in blocks:
+        windows, _ = model.vocabulary.windows(ids, bounds)
+        uses += np.bincount(model.vocabulary.rows[ids], None, len(uses))
+        # The step of each chunk and of the next block's first, as a batch may go on there.
+        steps = (seen + np.arange(len(windows.targets) + 1)) * len(rates) // chunks
+        for first, end in pairwise(run_bounds(steps[:-1]).tolist()):
+            batch = windows.part(first, end - first)
+            tokens, sums = tokens + int(batch.real.sum()), model.gradient_sums(batch, sums)
+            if steps[end] > steps[first]:
+                means = {name: total / tokens for name, total in sums.items()}
+                optimiser.step(means, float(rates[steps[first]]))
+                tokens, sums = 0, None
+        seen += len(windows.targets)
+    return uses
+
+
+def _train_on_slice(
+    model: LanguageModel, dealt: DataFrame, chunks: np.ndarray, rates: np.ndarray
 ) -> None:
-    windows, _ = model.vocabulary.windows(*unpack_ids(texts))
-    rng = np.random.default_rng(settings.seed)
-    starts = rng.permutation(range(0, len(windows.targets), settings.warm_up_chunks))
-    for step, start in enumerate(np.resize(starts, settings.warm_up_steps)):
-        batch = windows.part(start, settings.warm_up_chunks)
-        sums = model.gradient_sums(batch)
-        means = {name: total / batch.real.sum() for name, total in sums.items()}
-        optimiser.step(means, settings.warm_up_rate * (1 - step / settings.warm_up_steps))
-
-
-def _mean_gradients(model: LanguageModel, encoded: DataFrame) -> Weights:
-    """The gradients per token over all of ``encoded``."""
-    shared = share(encoded.sparkSession, model)
-
-    def tokens_and_gradients(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        sums = shared.value.gradient_sums(shared.value.vocabulary.windows(ids, bounds)[0])
-        return np.concatenate([[len(ids)], *(total.ravel() for total in sums.values())])
+    """Move the weights by the mean change of the shards, given each shard's number of ``chunks``.
 
-    *cuts, size = np.cumsum([1, *(value.size for value in model.weights.values())])
-    (tokens,), *sums = np.split(_sum_over_corpus(encoded, size, tokens_and_gradients), cuts)
+    A shard counts by its tokens, and for an embedding by its uses of it. So what one shard learns
+    about a rare subword is not watered down by those that never met it.
+    """
+    shared = share(dealt.sparkSession, (model, chunks))
+
+    def evidence(name: str, uses: np.ndarray) -> np.ndarray:
+        return uses[:, None] if name == "embedding" else uses.sum()
+
+    def uses_and_changes(blocks: Blocks) -> np.ndarray:
+        start, sizes = shared.value
+        own = start._replace(weights={name: value.copy() for name, value in start.weights.items()})
+        uses = _train_on_shard(own, blocks, sizes[TaskContext.get().partitionId()], rates)
+        changes = ((own.weights[n] - start.weights[n]) * evidence(n, uses) for n in start.weights)
+        return np.concatenate([uses, *(change.ravel() for change in changes)])
+
+    shards = dealt.repartitionById(len(chunks), "shard_no").sortWithinPartitions("lot", "key")
+    sizes = [len(model.weights["embedding"]), *(value.size for value in model.weights.values())]
+    *cuts, size = np.cumsum(sizes)
+    uses, *sums = np.split(_sum_over_partitions(shards, size, uses_and_changes), cuts)
     shared.destroy()
-    pairs = zip(model.weights.items(), sums, strict=True)
-    return {name: total.reshape(value.shape) / max(tokens, 1) for (name, value), total in pairs}
+    for (name, value), total in zip(model.weights.items(), sums, strict=True):
+        value += total.reshape(value.shape) / np.maximum(evidence(name, uses), 1)
 
 
 def fit_language_model(
     encoded: DataFrame, id_count: int, settings: LanguageModelSettings
 ) -> LanguageModel:
     """Train on all rows of ``encode_texts`` given. Without any, the network stays as it starts."""
-    counts = _sum_over_corpus(encoded, id_count, lambda ids, _: np.bincount(ids, None, id_count))
+
+    def id_counts(blocks: Blocks) -> np.ndarray:
+        return sum((np.bincount(ids, None, id_count) for ids, _ in blocks), np.zeros(id_count))
+
+    counts = _sum_over_partitions(encoded, id_count, id_counts)
     vocabulary, rng = Vocabulary.of(counts, settings.classes), np.random.default_rng(settings.seed)
     weights = initial_weights(rng, vocabulary.rows.max() + 1, settings.width, settings.classes)
-    model, optimiser = LanguageModel(vocabulary, weights), Adam(weights)
-    if len(texts := _warm_up_texts(encoded, settings)):
-        _warm_up(model, optimiser, texts, settings)
-    for step in range(settings.corpus_steps):
-        gradients = _mean_gradients(model, encoded.where(F.col("slice_no") == step))
-        optimiser.step(gradients, settings.corpus_rate)
+    model = LanguageModel(vocabulary, weights)
+
+    shards = max(math.ceil(counts.sum() / settings.slices / settings.shard_tokens), 1)
+    lot = F.xxhash64(F.lit(settings.seed), "key")
+    dealt = encoded.withColumns({"lot": lot, "shard_no": F.pmod(lot, F.lit(shards)).cast("int")})
+    sizes = dealt.groupBy("slice_no", "shard_no").agg(F.sum(F.ceil(F.col("n_subwords") / STRIDE)))
+    chunks = np.zeros((settings.slices, shards), np.int64)
+    for slice_no, shard_no, size in sizes.collect():
+        chunks[slice_no, shard_no] = size
+
+    steps = settings.slices * settings.shard_steps
+    rates = np.split(np.linspace(settings.learning_rate, 0, steps, endpoint=False), settings.slices)
+    for no in np.flatnonzero(chunks.any(axis=1)).tolist():
+        _train_on_slice(model, dealt.where(F.col("slice_no") == no), chunks[no], rates[no])
     return model
 
 
@@ -226,8 +260,8 @@ def score_language(
     probability. A null or wordless text is just its end token. A null ``is_training`` means false.
     Repeated rows are each learnt from and scored.
     """
-    ranks, slices = read_ranks(vocabulary_path), max(settings.corpus_steps, 1)
+    ranks = read_ranks(vocabulary_path)
     with staging(docs.sparkSession) as stage:
-        encoded = stage(encode_texts(docs, is_training, ranks, slices), "slice_no")
+        encoded = stage(encode_texts(docs, is_training, ranks, settings.slices), "slice_no")
         model = fit_language_model(encoded.where("slice_no >= 0"), end_id(ranks) + 1, settings)
         return checkpoint(score_encoded(encoded, model))

@@ -105,10 +105,19 @@ def test_the_base_is_exact_on_odd_rows_whatever_is_broadcast(spark, common_words
 
 def test_odd_rows_get_the_same_scores_in_any_layout(spark):
     docs = documents(spark, odd_rows())
-    settings = LanguageModelSettings(warm_up_tokens=5_000, warm_up_steps=20, corpus_steps=2)
+    settings = LanguageModelSettings(shard_tokens=5_000, shard_steps=20, slices=2)
     one, other = (
         score_language(table, F.col("doc_id") > 9001, settings=settings).collect()
         for table in (docs.coalesce(1), docs)
     )
     assert len(one) == len(odd_rows()) and all(-math.inf < row.score < 0 for row in one)
     assert_same_scores(one, other)
+
+
+def test_word_order_is_learnt_from_a_text_of_millions_of_words(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    rows = [(no, prose(no, 20)) for no in range(100)] + [(100, " ".join(words * 210_000))]
+    rows += [(-1, " ".join(words * 30)), (-2, " ".join(words[::-1] * 30))]
+    scores = score_language(documents(spark, rows), F.col("doc_id") >= 0).where("key.doc_id < 0")
+    per_token = {row.key.doc_id: 10 ** (row.score / row.n_subwords) for row in scores.collect()}
+    assert per_token[-1] > 0.5 and per_token[-2] < 1 / len(words)
