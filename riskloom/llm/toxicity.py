@@ -46,7 +46,6 @@ _MISS_RATE = 0.02
 # In training, a word with a telling spelling is this often known by that alone; inputs are noisy.
 _WORD_DROPOUT = 0.3
 _INPUT_NOISE = 0.05
-_LENIENCIES = np.linspace(0, 2, 21)
 
 
 @dataclass(frozen=True)
@@ -112,15 +111,11 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 class ToxicityModel(NamedTuple):
-    """The two embeddings and the network. Its size is bounded by that of the training sample.
-
-    ``leniency`` discounts a lone toxic window in a long text, as far as the labels do.
-    """
+    """The two embeddings and the network. Its size is bounded by that of the training sample."""
 
     words: Embedding
     ngrams: Embedding
     network: Weights
-    leniency: float = 0.0
 
     def inputs(
         self, word_rows: np.ndarray, ngram_rows: np.ndarray, bounds: np.ndarray
@@ -141,20 +136,13 @@ class ToxicityModel(NamedTuple):
         word_rows, ngram_rows = self.words.rows(tokens.words), self.ngrams.rows(tokens.ngrams)
         inputs = self.inputs(word_rows, ngram_rows, tokens.ngram_bounds)
         windows, bounds = tokens.windows(np.arange(len(texts)))
-        logits = self.window_logits(inputs, windows)
-        toxic_windows = np.maximum(np.add.reduceat(logits > 0, bounds[:-1], dtype=np.int64), 1)
-        worst = np.maximum.reduceat(logits, bounds[:-1])
-        return np.stack((worst, np.log(np.diff(bounds) / toxic_windows)))
-
-    def worst_windows(self, texts: pa.Array) -> np.ndarray:
-        """Two rows: each text's highest logit, and the log of its windows per toxic window."""
-        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        return np.hstack([np.empty((2, 0)), *(self._worst_in_block(b["text"]) for b in blocks)])
+        return np.maximum.reduceat(self.window_logits(inputs, windows), bounds[:-1])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        worst, dilution = self.worst_windows(texts)
-        return recurrent.sigmoid(worst - self.leniency * dilution)
+        """The probability that each text is toxic: that of its worst window, however long it is."""
+        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
+        worst = np.hstack([np.empty(0), *(self._worst_in_block(b["text"]) for b in blocks)])
+        return recurrent.sigmoid(worst)
 
 
 def _independent_texts(tokens: Tokens, toxic: np.ndarray, rng: np.random.Generator) -> list[int]:
@@ -272,6 +260,8 @@ class _Trainer:
 def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Fit the model on batches with equally many clean and toxic texts.
 
+    One wrong window condemns a whole text, and clean texts with such a window are too rare to be
+    drawn often. So each later batch holds one of those that the half-trained model calls toxic.
     Without texts of both classes nothing can be learnt, and every score is 0.5.
     """
     rng, tokens = np.random.default_rng(settings.seed), tokenize(texts)
@@ -281,15 +271,16 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     if not all(map(len, classes)):
         model.network["output"][:] = 0
         return model
-    trainer = _Trainer(model, tokens, rng)
+    trainer, misjudged = _Trainer(model, tokens, rng), None
     for progress in np.linspace(0, 1, settings.steps, endpoint=False).tolist():
         batch = np.concatenate([rng.choice(texts, settings.batch_texts // 2) for texts in classes])
-        trainer.step(batch, toxic[batch], settings.learning_rate * (1 - progress), progress < 0.5)
-    worst, dilution = model.worst_windows(texts.take(chosen))
-    verdicts = recurrent.sigmoid(worst - _LENIENCIES[:, None] * dilution) >= TOXIC_FROM
-    errors = (verdicts != toxic[chosen]).sum(axis=1)
-    # The strictest choice whose errors lie within one standard deviation of the fewest.
-    return model._replace(leniency=_LENIENCIES[errors <= errors.min() + errors.min() ** 0.5 + 1][0])
+        if not (is_early := progress < 0.5):
+            if misjudged is None:
+                misjudged = classes[0][model.score(texts.take(classes[0])) >= TOXIC_FROM]
+            if len(misjudged):
+                batch[0] = rng.choice(misjudged)
+        trainer.step(batch, toxic[batch], settings.learning_rate * (1 - progress), is_early)
+    return model
 
 
 def _valid_text() -> Column:

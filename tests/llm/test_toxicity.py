@@ -67,6 +67,16 @@ def test_one_insult_is_found_anywhere_in_a_long_text(model):
     assert model.score(pa.array([" ".join(words)]))[0] < 0.3
 
 
+def test_length_does_not_excuse_a_toxic_passage_under_the_sample_labels(spark, sample_tables):
+    folder = f"{sample_tables}/sf0.1"
+    fitted = queries.production_toxicity_model(queries.corpus_table(spark, folder), folder)
+    # An insult made up for the test.
+    words, passage = prose(5002, 20_000).split(), "you stupid worthless idiot"
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 10_000, 20_000)]
+    assert fitted.score(pa.array(texts)).min() >= TOXIC_FROM
+    assert fitted.score(pa.array([" ".join(words)]))[0] < TOXIC_FROM
+
+
 def test_characters_give_away_an_unseen_insult(model):
     assert model.score(pa.array([f"{prose(5001, 20)} grumpkuz"]))[0] >= TOXIC_FROM
 
