@@ -34,7 +34,7 @@ patterns = st.recursive(
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in FULL_SCANS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -88,6 +88,16 @@ def test_edges_of_the_base_rules_and_odd_rows(spark):
     )
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    texts = ["é Token = '" + "ab" * 8 + "'", "password = " + "z" * 11]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:27,hex:11:27"
+    assert sorted(map(tuple, queries.secret_findings(spark, str(tmp_path)).collect())) == [
+        (0, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_each_format_rule_finds_its_kind(spark):
     filler = "Z" * 40
     texts = {
