@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from riskloom.policy import Policy
 from riskloom.schema import METRIC_NAMES
 from riskloom.sources.data_folder import read_table
 from riskloom.sources.registry import Registry
-from riskloom.training import examples, experiments
+from riskloom.training import examples, experiments, trees
 from riskloom.training.examples import Blocks, TrainingSet
 from riskloom.training.logistic import fit_logistic
 from riskloom.training.network import fit_network
@@ -124,6 +125,42 @@ def test_boosted_trees_rank_about_as_well_as_the_baseline(spark, medium_dir, sto
     assert pairwise_auc(scores, store.labels[store.test]) > baseline_auc - 0.05
 
 
+def ruled_events(spark):
+    """Fraud is a new device that is far away, or any device with little trust."""
+    cases = product((False, True), range(0, 2000, 100), range(10), range(3))
+    events = [
+        event(
+            str(no),
+            is_new_device=is_new,
+            distance_km=float(distance),
+            device_trust_score=trust / 10,
+            label=int(is_new and distance > 1200 or trust < 1),
+        )
+        for no, (is_new, distance, trust, _) in enumerate(cases)
+    ]
+    return frame(spark, "transaction_events", events)
+
+
+def test_trees_find_a_rule_and_take_the_boosting_steps(spark):
+    events = ruled_events(spark)
+    scored = dicts(fit_trees(TrainingSet.of(events), trees=7).score(events))
+    logit = 2
+    for _ in range(6):
+        logit += 2 * 0.06 * 4 / (1 + np.exp(logit))
+    expected = [1 / (1 + np.exp(-logit if row["label"] else logit)) for row in scored]
+    assert [row["risk_score"] for row in scored] == pytest.approx(expected, abs=1e-5)
+
+
+def test_trees_are_the_same_however_many_tasks_share_the_rows(spark, monkeypatch):
+    noisy = "smallint(IF(crc32(transaction_id) % 5 = 0, 1 - label, label)) AS label"
+    events, scores = ruled_events(spark).selectExpr("* EXCEPT (label)", noisy), []
+    for partitions, rows in ((1, 10_000), (7, 100)):
+        monkeypatch.setattr(trees, "MIN_TASK_ROWS", rows)
+        fitted = fit_trees(TrainingSet.of(events.repartition(partitions)), trees=3)
+        scores.append([row["risk_score"] for row in dicts(fitted.score(events), "transaction_id")])
+    assert scores[0] == scores[1] and len(set(scores[0])) > 16
+
+
 def test_families_are_compared_on_the_same_rows(medium_dir, split, store, baseline_auc):
     # The full ensemble has a test of its own.
     families = experiments.FAMILIES | {"boosted_trees": partial(fit_trees, trees=20)}
