@@ -69,6 +69,30 @@ def test_the_continuations_of_a_text_share_its_probability(tiny_model, length):
     assert sum(10 ** (score - own) for score in longer) == pytest.approx(1)
 
 
+def single_precision(model):
+    return model._replace(weights={k: v.astype(np.float32) for k, v in model.weights.items()})
+
+
+@pytest.mark.parametrize("sharpness", [1, 30])
+def test_single_precision_agrees_with_double(tiny_model, sharpness):
+    tiny_model.weights["output"] *= sharpness
+    ids, single = np.random.default_rng(2).integers(8, size=9000), single_precision(tiny_model)
+    windows, _ = tiny_model.vocabulary.windows(ids, np.array([0, 50, 51, 9000]))
+    found, exact = (Pass(m.weights, windows).log_probabilities() for m in (single, tiny_model))
+    assert found == pytest.approx(exact, abs=2e-4 * sharpness)
+    gradients = single.gradient_sums(windows)
+    for name, exact in tiny_model.gradient_sums(windows).items():
+        assert gradients[name] == pytest.approx(exact, abs=1e-3 * np.abs(exact).max())
+
+
+def test_tokens_do_not_go_through_the_slow_exponential(tiny_model, monkeypatch):
+    sizes, exp2 = [], np.exp2
+    monkeypatch.setattr(np, "exp2", lambda x, **kwargs: sizes.append(x.size) or exp2(x, **kwargs))
+    text = np.random.default_rng(3).integers(8, size=9000)
+    log10_probabilities(single_precision(tiny_model), text)
+    assert sum(sizes) < len(text)
+
+
 def test_subwords_spell_the_words_of_each_text():
     ranks, texts = read_ranks(), [text or "" for _, text in odd_rows()] + ["<|endoftext|> X"]
     pieces = {rank: piece for piece, rank in ranks.items()} | {end_id(ranks): b"$"}
