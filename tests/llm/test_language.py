@@ -1,6 +1,7 @@
 """The attention model is causal, normalised and learns; the unigram base equals plain counting."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -93,6 +94,38 @@ def test_tokens_do_not_go_through_the_slow_exponential(tiny_model, monkeypatch):
     assert sum(sizes) < len(text)
 
 
+def test_a_pass_is_not_affected_by_earlier_ones_in_its_memory(tiny_model):
+    model, rng = single_precision(tiny_model), np.random.default_rng(4)
+    scratch = model.scratch()
+    for length in (40, 9000, 3, 4000):
+        ids, bounds = rng.integers(8, size=length), np.array([0, 2, length])
+        windows, _ = model.vocabulary.windows(ids, bounds)
+        reused, fresh = (
+            (model.log10_probabilities(ids, bounds, own), model.gradient_sums(windows, None, own))
+            for own in (scratch, None)
+        )
+        np.testing.assert_equal(reused, fresh)
+
+
+def test_later_passes_allocate_little():
+    rng, peaks = np.random.default_rng(5), []
+    model = LanguageModel(Vocabulary.of(np.arange(100), 64), initial_weights(rng, 100, 16, 64))
+    windows, _ = model.vocabulary.windows(rng.integers(100, size=4000), np.array([0, 4000]))
+    scratch = model.scratch()
+    for _ in range(2):
+        tracemalloc.start()
+        model.gradient_sums(windows, None, scratch)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 10
+
+
+def test_no_word_spells_the_end_of_a_text():
+    ranks = read_ranks()
+    ids, _ = Subwords(ranks).encode(pa.array(["END end THEEND"]))
+    assert np.flatnonzero(ids == end_id(ranks)).tolist() == [len(ids) - 1]
+
+
 def test_subwords_spell_the_words_of_each_text():
     ranks, texts = read_ranks(), [text or "" for _, text in odd_rows()] + ["<|endoftext|> X"]
     pieces = {rank: piece for piece, rank in ranks.items()} | {end_id(ranks): b"$"}
